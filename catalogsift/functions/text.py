@@ -2,17 +2,20 @@
 
 import re
 import sys
+from collections.abc import Iterable
 from functools import cache, reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Bodies of regular-expression character classes.
 LETTERS = r"\p{L}"
-LETTERS_AND_DIGITS = r"\p{L}\p{Nd}"
-IDENTIFIER_CHARS = r"\p{L}\p{Nd}_"
-DOTTED_NAME_CHARS = r"\p{L}\p{Nd}_."
+LETTERS_AND_DIGITS = r"\p{javaLetterOrDigit}"
+IDENTIFIER_CHARS = f"{LETTERS_AND_DIGITS}_"
+DOTTED_NAME_CHARS = f"{IDENTIFIER_CHARS}."
+
+_MAX_CHAR_BYTES = 4
 
 # Java looks behind by code point only if the pattern holds a character beyond U+FFFF.
 _ASTRAL_LETTER = "\N{DESERET SMALL LETTER LONG I}"
@@ -29,8 +32,11 @@ def not_after(chars: str) -> str:
 
 
 def standing_alone(regex: str, chars: str) -> str:
-    """``regex`` where it touches none of the given letters on either side."""
-    return f"(?={regex}){not_after(chars)}{regex}(?![{chars}])"
+    """A fixed-length ``regex`` where it touches none of the given letters on either side.
+
+    The checks come last, so that they run only where ``regex`` itself has matched.
+    """
+    return f"{regex}(?![{chars}])(?<![{chars}{_ASTRAL_LETTER}]{regex})"
 
 
 def any_case_regex(word: str) -> str:
@@ -70,14 +76,39 @@ def occurrences(text: Column, literal: str) -> Column:
     return (removed / len(literal.encode())).cast("int")
 
 
-def closest_edits(value: Column, keyword: str, max_edits: int) -> Column:
-    """The fewest edits that turn a piece of ``value`` into ``keyword``; null above ``max_edits``.
+def contains_any(text: Column, literals: Iterable[str]) -> Column:
+    """Whether the text has at least one of the literals."""
+    return reduce(or_, (text.contains(literal) for literal in literals))
+
 
-    An edit spoils at most two of the keyword's letter pairs, so values with too few of them are
-    turned away by substring tests before any distance is computed.
+def shorten(text: Column, keep: Column, margin: int, filler: str) -> Column:
+    """Unless ``keep``, only the first and last ``margin`` characters with ``filler`` between.
+
+    A fragment without a hit matters only where it touches its neighbours, so its middle need not
+    be shuffled. Sizes are taken in bytes, since counting characters walks the whole text.
+    """
+    last_bytes = F.substring(text.cast("binary"), -_MAX_CHAR_BYTES * margin, _MAX_CHAR_BYTES * margin)
+    head, tail = F.left(text, F.lit(margin)), F.right(last_bytes.cast("string"), F.lit(margin))
+    is_short = F.octet_length(text) <= _MAX_CHAR_BYTES * (2 * margin + len(filler))
+    return F.when(is_short | keep, text).otherwise(F.concat(head, F.lit(filler), tail))
+
+
+def may_be_close(value: Column, keyword: str, max_edits: int) -> Column:
+    """A quick test that every value within ``max_edits`` by `closest_edits` passes.
+
+    An edit spoils at most two of the keyword's letter pairs, and takes away one of its letters.
     """
     pairs = [keyword[at : at + 2] for at in range(len(keyword) - 1)]
-    shared = reduce(add, (value.contains(pair).cast("int") for pair in pairs), F.lit(0))
+    shared_pairs = reduce(add, (value.contains(pair).cast("int") for pair in pairs), F.lit(0))
+    shared_letters = reduce(
+        add,
+        (F.least(occurrences(value, char), F.lit(keyword.count(char))) for char in sorted(set(keyword))),
+    )
+    return (shared_pairs >= len(pairs) - 2 * max_edits) & (shared_letters >= len(keyword) - max_edits)
+
+
+def closest_edits(value: Column, keyword: str, max_edits: int) -> Column:
+    """The fewest edits that turn a piece of ``value`` into ``keyword``; null above ``max_edits``."""
     widths = range(max(len(keyword) - max_edits, 0), len(keyword) + max_edits + 1)
 
     def best_from(start: Column) -> Column:
@@ -86,5 +117,13 @@ def closest_edits(value: Column, keyword: str, max_edits: int) -> Column:
 
     starts = F.sequence(F.lit(1), F.greatest(F.length(value) - widths[0] + 1, F.lit(1)))
     close = F.filter(F.transform(starts, best_from), lambda edits: edits <= max_edits)
-    promising = shared >= len(pairs) - 2 * max_edits
-    return F.when(value.contains(keyword), 0).when(promising, F.array_min(close))
+    return F.when(value.contains(keyword), 0).otherwise(F.array_min(close))
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` as a new column that filters can use without computing it again.
+
+    The optimizer copies a projection's expression into each use of it in a later filter, but it
+    leaves a generator alone.
+    """
+    return F.explode(F.array(value))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from catalogsift.functions.collation import IGNORE_ACCENTS, IGNORE_CASE
 from catalogsift.functions.names import flag_columns, flag_names
 from catalogsift.functions.patterns import check_keywords, in_report_order
-from catalogsift.functions.text import closest_edits
+from catalogsift.functions.text import closest_edits, computed_once, may_be_close
 from catalogsift.operators.databases import DatabaseScope, exclude_system_databases
 from catalogsift.operators.entities import (
     NO_PARENT,
@@ -120,12 +120,13 @@ def near_miss_names(catalog: Catalog, keyword: str, max_edits: int = 2) -> DataF
     names = catalog.objects.select(*OBJECT_KEY, F.lit("object").alias("kind"), "name").unionByName(
         catalog.columns.select(*OBJECT_KEY, F.lit("column").alias("kind"), "name")
     )
-    # Exploding the one result keeps the optimizer from computing it again inside the filter.
-    edits = F.explode(F.array(closest_edits(F.col("lowered"), keyword.lower(), max_edits)))
+    lowered, wanted = F.col("lowered"), keyword.lower()
+    edits = computed_once(closest_edits(lowered, wanted, max_edits)).alias("edits")
     return (
         exclude_system_databases(names)
-        .withColumn("lowered", F.lower("name"))
-        .select(*names.columns, edits.alias("edits"))
+        .withColumn("lowered", computed_once(F.lower("name")))
+        .where(may_be_close(lowered, wanted, max_edits))
+        .select(*names.columns, edits)
         .where(F.isnotnull("edits"))
         .distinct()
     )

@@ -71,7 +71,7 @@ class DatabaseScope:
         if self._inline:
 
             def under(*rules: int) -> Column:
-                return F.col("db").isin([row.db for row in first if row.rule in rules])
+                return _is_one_of([row.db for row in first if row.rule in rules])
 
             self._member = under(EXACT, IGNORE_CASE, IGNORE_ACCENTS)
             self._rule = (
@@ -98,3 +98,12 @@ def database_scope(
 ) -> DatabaseScope:
     """The scope of one search; by default, every user database that is online."""
     return DatabaseScope(select_databases(databases, profile, listed))
+
+
+def _is_one_of(names: Sequence[str]) -> Column:
+    """``db IN (...)`` in one call to the JVM, where ``isin`` makes several per name.
+
+    The names are written in hexadecimal, so none of their characters is read as SQL.
+    """
+    literals = ", ".join(f"CAST(X'{name.encode().hex()}' AS STRING)" for name in names)
+    return F.expr(f"db IN ({literals})") if names else F.lit(False)

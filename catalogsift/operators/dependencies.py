@@ -8,12 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogsift.operators.propagation import HOPS_PER_CHECKPOINT, Links, own, received
+from catalogsift.operators.propagation import Links, own, received
 from catalogsift.operators.skew import join_salted
 from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.workspace import checkpoint
 
 DAMPING = 0.85
+BASE_IMPORTANCE = 0.15
+MERGE_HOPS = 4
 
 _NODE = ["db", "node"]
 
@@ -35,7 +37,7 @@ def dependents(mentions: DataFrame, seeds: DataFrame) -> DataFrame:
         "active": own("hops").isNull() & nearest.isNotNull(),
     }
     state = links.nodes.join(start, _NODE, "left").withColumn("active", reached)
-    found = links.settle(state, updates, final=reached).where(F.col("hops") > 0)
+    found = links.spread(state, updates, final=reached).where(F.col("hops") > 0)
     return start.unionByName(found.select(*start.columns)).withColumnRenamed("node", "object_id")
 
 
@@ -58,7 +60,7 @@ def waves(mentions: DataFrame) -> DataFrame:
         "active": (reports > 0) & (own("waiting") == reports),
     }
     ready = F.col("waiting") == 0
-    return links.settle(state, updates, final=ready).select(
+    return links.spread(state, updates, final=ready).select(
         "db", F.col("node").alias("object_id"), F.when(ready, F.col("wave")).alias("wave"), "needs"
     )
 
@@ -66,23 +68,31 @@ def waves(mentions: DataFrame) -> DataFrame:
 def importance(mentions: DataFrame, objects: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank of the distinct ``objects``, from 1 each and without rescaling.
 
-    ``mentioned_by`` counts the objects that mention one directly.
+    It is summed as a series over the length of chains: ``flow`` is what reaches an object over
+    chains of the current length. An object that no chain of some length reaches is finished, which
+    soon holds for most. ``mentioned_by`` counts the objects that mention one directly.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     links = Links(_edges(mentions, "from_id", "to_id"))
-    inflow = F.sum(received(F.col("importance") / F.greatest("links_out", F.lit(1))))
+    flow = F.col("flow")
+    inflow = DAMPING * F.sum(received(F.try_divide(flow, "links_out")))
     updates = {
-        "importance": (1 - DAMPING) + DAMPING * F.coalesce(inflow, F.lit(0.0)),
-        **{name: own(name) for name in ("links_out", "links_in", "active")},
+        "flow": inflow,
+        "earlier": own("earlier") + F.coalesce(own("flow"), F.lit(0.0)),
+        "links_out": own("links_out"),
+        "links_in": own("links_in"),
+        "active": inflow.isNotNull(),
     }
-    state = links.nodes.withColumns({"importance": F.lit(1.0), "active": F.col("links_out") > 0})
-    ranked = links.advance(state, updates, iterations).where(F.col("links_in") > 0)
-    ranked = ranked.select(*_NODE, "importance", "links_in").toDF(
-        *OBJECT_KEY, "importance", "mentioned_by"
+    state = links.nodes.withColumns({"flow": F.lit(1.0), "earlier": F.lit(0.0), "active": F.lit(True)})
+    ranked = links.spread(state, updates, final=flow.isNull(), max_hops=iterations).select(
+        "db",
+        F.col("node").alias("object_id"),
+        (BASE_IMPORTANCE * F.col("earlier") + F.coalesce(flow, F.lit(0.0))).alias("importance"),
+        F.col("links_in").alias("mentioned_by"),
     )
-    unmentioned = {"importance": round(1 - DAMPING, 12), "mentioned_by": 0}
-    return objects.select(*OBJECT_KEY).join(ranked, OBJECT_KEY, "left").fillna(unmentioned)
+    unlinked = {"importance": BASE_IMPORTANCE, "mentioned_by": 0}
+    return objects.select(*OBJECT_KEY).join(ranked, OBJECT_KEY, "left").fillna(unlinked)
 
 
 def connected_groups(mentions: DataFrame) -> DataFrame:
@@ -95,7 +105,7 @@ def connected_groups(mentions: DataFrame) -> DataFrame:
     merges = []
     while not merges or not edges.isEmpty():
         links = Links(edges)
-        state = links.advance(_self_labelled(links), _leading_label(), HOPS_PER_CHECKPOINT)
+        state = links.spread(_self_labelled(links), _leading_label(), max_hops=MERGE_HOPS)
         labels = state.select(*_NODE, "label")
         merges.append(labels)
         between = _label_ends(edges, labels).where(F.col("src_label") != F.col("dst_label"))
@@ -124,7 +134,7 @@ def rings(mentions: DataFrame) -> DataFrame:
     found = []
     while not found or not edges.isEmpty():
         links = Links(_both_ways(edges), graph=["db", "forward"])
-        state = links.settle(_self_labelled(links), _leading_label())
+        state = links.spread(_self_labelled(links), _leading_label())
         labels = state.groupBy(*_NODE).agg(F.array(along, against).alias("label"))
         found.append(labels.where(closed).withColumn("label", F.col("label")[0]))
         within = _label_ends(edges, labels.where(~closed)).where("src_label = dst_label")

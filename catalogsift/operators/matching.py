@@ -16,6 +16,7 @@ from collections.abc import Iterable
 from functools import cached_property
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -188,9 +189,14 @@ def _found_by_automaton(words: list[str]) -> Column:
 
     @F.arrow_udf("array<string>")
     def keywords_in(values: pa.Array, rules: pa.Array) -> pa.Array:
-        pairs = list(zip(values.to_pylist(), rules.to_numpy().tolist()))
-        found = {pair: held(*pair) for pair in set(pairs) if pair[0] is not None}
-        return pa.array([found.get(pair, []) for pair in pairs], pa.list_(pa.string()))
+        # Names repeat a lot, so each distinct pair of value and rule is searched once.
+        encoded = values.dictionary_encode(null_encoding="encode")
+        texts = encoded.dictionary.to_pylist()
+        pairs = encoded.indices.to_numpy() * len(searchers) + rules.to_numpy()
+        distinct, places = np.unique(pairs, return_inverse=True)
+        decoded = (divmod(pair, len(searchers)) for pair in distinct.tolist())
+        found = [[] if texts[at] is None else held(texts[at], rule) for at, rule in decoded]
+        return pa.array(found, pa.list_(pa.string())).take(places)
 
     return keywords_in("folded", "rule")
 

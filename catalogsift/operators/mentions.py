@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from catalogsift.functions.names import qualify_name
 from catalogsift.functions.patterns import check_keywords
-from catalogsift.functions.text import DOTTED_NAME_CHARS, runs, unbracketed
+from catalogsift.functions.text import DOTTED_NAME_CHARS, contains_any, occurrences, runs, unbracketed
 from catalogsift.operators.databases import exclude_system_databases
 from catalogsift.operators.entities import distinct_objects, named_objects
-from catalogsift.operators.texts import Passages, contains_any
+from catalogsift.operators.texts import Passages
 from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.snapshot import Catalog
 from catalogsift.sources.workspace import checkpoint
@@ -24,17 +24,11 @@ from catalogsift.sources.workspace import checkpoint
 CALLABLE_TYPES = ("U", "V", "P", "FN", "IF", "TF")
 
 
-def token_counts(definitions: DataFrame, wanted: Column) -> DataFrame:
-    """Per object and ``token`` that satisfies ``wanted``, the number of its ``mentions``."""
-    token = F.explode(runs(unbracketed(F.col("text")), DOTTED_NAME_CHARS)).alias("token")
-    tokens = Passages(definitions).rows.select(*OBJECT_KEY, token).where(wanted)
-    return tokens.groupBy(*OBJECT_KEY, "token").agg(F.count("*").alias("mentions"))
-
-
 def object_mentions(catalog: Catalog) -> DataFrame:
     """Per user database, how often object ``from_id`` has the ``schema.name`` of ``to_id``."""
-    definitions = exclude_system_databases(catalog.definitions)
-    return _resolve(token_counts(definitions, F.col("token").contains(".")), catalog)
+    tokens = _tokens(exclude_system_databases(catalog.definitions))
+    dotted = _mark_schema_prefix(tokens.where(F.col("token").contains(".")), catalog)
+    return _resolve(_counted(dotted.where("has_schema")), catalog)
 
 
 def objects_named(catalog: Catalog, keywords: Iterable[str]) -> DataFrame:
@@ -47,12 +41,14 @@ def objects_named(catalog: Catalog, keywords: Iterable[str]) -> DataFrame:
 def unresolved_names(catalog: Catalog) -> DataFrame:
     """Two-part tokens that start with a schema of their database but name none of its objects."""
     token = F.col("token")
-    two_parts = token.contains(".") & token.rlike(r"\A[^.]*+\.[^.]++\z")
+    two_parts = token.contains(".") & ~token.endswith(".") & (occurrences(token, ".") == 1)
     schemas = catalog.schemas.select("db", F.lower("name").alias("schema"))
     return (
-        token_counts(exclude_system_databases(catalog.definitions), two_parts)
-        .withColumn("schema", F.substring_index(token, ".", 1))
+        _tokens(exclude_system_databases(catalog.definitions))
+        .where(two_parts)
+        .withColumn("schema", _first_piece(token))
         .join(schemas, ["db", "schema"], "left_semi")
+        .transform(_counted)
         .join(_name_tokens(catalog), ["db", "token"], "left_anti")
         .select(*OBJECT_KEY, token.alias("missing_name"), "mentions")
     )
@@ -61,19 +57,20 @@ def unresolved_names(catalog: Catalog) -> DataFrame:
 def outward_mentions(catalog: Catalog) -> DataFrame:
     """Per database and other catalogued database, the three-part tokens that point there."""
     token = F.col("token")
-    target = F.substring_index(token, ".", 1)
-    three_parts = token.contains(".") & token.rlike(r"\A[^.]++\.[^.]++\.[^.]++\z")
+    target = _first_piece(token)
+    two_dots = token.contains(".") & (occurrences(token, ".") == 2)
+    three_parts = two_dots & token.like("_%._%._%")
     catalogued = catalog.databases.select(F.lower("db").alias("target_db"))
-    definitions = exclude_system_databases(catalog.definitions)
     return (
-        token_counts(definitions, three_parts & (target != F.lower("db")))
+        _tokens(exclude_system_databases(catalog.definitions))
+        .where(three_parts & (target != F.lower("db")))
         .withColumn("target_db", target)
         .join(catalogued, "target_db", "left_semi")
         .groupBy("db", "target_db")
         .agg(
             F.count_distinct("object_id").alias("objects"),
             F.count_distinct("token").alias("targets"),
-            F.sum("mentions").alias("mentions"),
+            F.count("*").alias("mentions"),
         )
     )
 
@@ -91,7 +88,7 @@ def unused_objects(catalog: Catalog) -> DataFrame:
         .select(*OBJECT_KEY, "name", "object_name", "type")
     )
     users = checkpoint(
-        token_counts(catalog.definitions, F.lit(True))
+        _tokens(catalog.definitions)
         .groupBy("db", "token")
         .agg(F.min("object_id").alias("lowest"), F.max("object_id").alias("highest"))
     )
@@ -120,10 +117,12 @@ def column_users(catalog: Catalog, keywords: Iterable[str]) -> DataFrame:
     """
     literals = [word.lower() for word in check_keywords(keywords)]
     token = F.col("token")
-    definitions = exclude_system_databases(catalog.definitions)
-    tokens = checkpoint(token_counts(definitions, token.contains(".") | contains_any(token, literals)))
+    has_keyword = contains_any(token, literals)
+    tokens = _tokens(exclude_system_databases(catalog.definitions))
+    tokens = _mark_schema_prefix(tokens.where(token.contains(".") | has_keyword), catalog)
+    tokens = checkpoint(_counted(tokens.where(F.col("has_schema") | has_keyword)))
     words = (
-        tokens.where(contains_any(token, literals))
+        tokens.where(has_keyword)
         .withColumn("word", F.explode(F.split(token, r"\.")))
         .where(contains_any(F.col("word"), literals))
         .groupBy("db", F.col("object_id").alias("from_id"), "word")
@@ -147,6 +146,29 @@ def column_users(catalog: Catalog, keywords: Iterable[str]) -> DataFrame:
     )
 
 
+def _tokens(definitions: DataFrame) -> DataFrame:
+    token = F.explode(runs(unbracketed(F.col("text")), DOTTED_NAME_CHARS)).alias("token")
+    return Passages(definitions).rows.select(*OBJECT_KEY, token)
+
+
+def _counted(tokens: DataFrame) -> DataFrame:
+    return tokens.groupBy(*OBJECT_KEY, "token").agg(F.count("*").alias("mentions"))
+
+
+def _first_piece(token: Column) -> Column:
+    return F.substring_index(token, ".", 1)
+
+
+def _mark_schema_prefix(tokens: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add ``has_schema``, true if a token starts like a schema of its database, else null.
+
+    Most dotted tokens are ``alias.column``, and this sheds them before they are counted.
+    """
+    prefixes = catalog.schemas.select("db", _first_piece(F.lower("name")).alias("prefix")).distinct()
+    prefixed = tokens.withColumn("prefix", _first_piece(F.col("token")))
+    return prefixed.join(prefixes.withColumn("has_schema", F.lit(True)), ["db", "prefix"], "left")
+
+
 def _name_tokens(catalog: Catalog) -> DataFrame:
     return named_objects(catalog).select(
         "db", F.lower("object_name").alias("token"), F.col("object_id").alias("to_id")
@@ -158,6 +180,6 @@ def _resolve(tokens: DataFrame, catalog: Catalog) -> DataFrame:
     return (
         tokens.join(_name_tokens(catalog), ["db", "token"])
         .where(F.col("object_id") != F.col("to_id"))
-        .join(distinct_objects(catalog), OBJECT_KEY, "left_semi")
+        .join(distinct_objects(catalog), OBJECT_KEY)
         .select("db", F.col("object_id").alias("from_id"), "to_id", "mentions")
     )

@@ -12,16 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogsift.functions.patterns import check_keywords
-from catalogsift.functions.text import LETTERS_AND_DIGITS, occurrences, standing_alone
-from catalogsift.operators.regions import self_contained_passages, split_regions
-from catalogsift.operators.texts import (
-    PASSAGE_KEY,
-    Passages,
-    breaks_outside,
+from catalogsift.functions.text import (
+    LETTERS_AND_DIGITS,
+    computed_once,
     contains_any,
-    filler_outside,
+    occurrences,
     shorten,
+    standing_alone,
 )
+from catalogsift.operators.regions import self_contained_passages, split_regions
+from catalogsift.operators.texts import PASSAGE_KEY, Passages, breaks_outside, filler_outside
 from catalogsift.sources.schemas import OBJECT_KEY
 
 # Pairs are counted within stretches of this many characters, which bounds each window.
@@ -77,9 +77,9 @@ def hits_by_region(definitions: DataFrame, keywords: Iterable[str]) -> DataFrame
     """
     literals = _literals(keywords)
     lowered = list(literals.values())
-    passages = _lowered(self_contained_passages(definitions))
+    passages = self_contained_passages(definitions).withColumn("text", computed_once(F.lower("text")))
     counts = _counts_by_object(
-        split_regions(_with_a_hit(passages, lowered), filler_outside(lowered)),
+        split_regions(passages.where(contains_any(F.col("text"), lowered)), filler_outside(lowered)),
         literals,
         total=lambda literal: occurrences(F.col("text"), literal),
         in_comments=lambda literal: occurrences(F.col("comments"), literal),
@@ -173,12 +173,6 @@ def _lowered(passages: DataFrame) -> DataFrame:
     return passages.withColumn("text", F.lower("text"))
 
 
-def _with_a_hit(passages: DataFrame, literals: list[str]) -> DataFrame:
-    """Filter by ``text``, behind a generator so that the text is not computed again per test."""
-    computed = passages.withColumn("text", F.explode(F.array("text")))
-    return computed.where(contains_any(F.col("text"), literals))
-
-
 def _without_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 

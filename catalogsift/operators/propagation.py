@@ -6,8 +6,9 @@ to. A node that links to everything has its neighbours dealt into *lanes* of bou
 are separate join keys.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,6 @@ from catalogsift.sources.workspace import checkpoint, stash
 LANE_SIZE = 50_000
 HOPS_PER_CHECKPOINT = 5
 
-Updates = Mapping[str, Column]
-
 
 def own(column: str) -> Column:
     """Aggregate: the node's own value before the hop."""
@@ -58,41 +57,48 @@ class Links:
         )
         self._lists = stash(lists, "links")
 
-    def advance(self, state: DataFrame, updates: Updates, hops: int) -> DataFrame:
-        """The state after some hops, in each of which ``updates`` aggregates its new columns."""
+    def spread(
+        self,
+        state: DataFrame,
+        updates: Mapping[str, Column],
+        final: Column | None = None,
+        max_hops: float = inf,
+    ) -> DataFrame:
+        """The state once no node is active any more, or after ``max_hops``.
+
+        In each hop, ``updates`` aggregates the new columns of a node. Inactive nodes whose values
+        are ``final`` are set aside, so that long thin chains are followed with little data.
+        """
+        hop = self._hop(updates)
+        finished = []
+        while True:
+            for _ in range(min(HOPS_PER_CHECKPOINT, max_hops)):
+                state, max_hops = hop(state), max_hops - 1
+            state = checkpoint(state)
+            if max_hops == 0 or state.where("active").isEmpty():
+                return reduce(DataFrame.unionByName, finished, state)
+            if final is not None:
+                done = final & ~F.col("active")
+                finished.append(state.where(done))
+                state = state.where(~done)
+
+    def _hop(self, updates: Mapping[str, Column]) -> Callable[[DataFrame], DataFrame]:
         active = F.col("active")
-        lanes = F.explode(F.sequence(F.lit(0), F.when(active, F.col("lanes") - 1).otherwise(0)))
+        lane = F.explode(F.sequence(F.lit(0), F.when(active, F.col("lanes") - 1).otherwise(0)))
         reached = F.coalesce(F.when(active, F.col("neighbours")), F.array())
         targets = F.posexplode(F.concat(F.array("node"), reached)).alias("position", "target")
         addressed = {"is_own": F.col("position") == 0, "node": F.col("target")}
-        aggregates = [value.alias(name) for name, value in {"lanes": own("lanes"), **updates}.items()]
-        in_state = F.isnotnull("lanes")
-        for hop in range(1, hops + 1):
-            state = (
-                state.withColumn("lane", lanes)
+        aggregates = [value.alias(name) for name, value in updates.items()]
+
+        def hop(state: DataFrame) -> DataFrame:
+            return (
+                state.withColumn("lane", lane)
                 .join(self._lists, [*self._node, "lane"], "left")
                 .select("*", targets)
                 .withColumns(addressed)
                 .groupBy(*self._node)
-                .agg(*aggregates)
-                .where(in_state)
+                .agg(own("lanes").alias("lanes"), *aggregates)
+                .where("lanes IS NOT NULL")
             )
-            if hop % HOPS_PER_CHECKPOINT == 0 or hop == hops:
-                state = checkpoint(state)
-        return state
-
-    def settle(self, state: DataFrame, updates: Updates, final: Column | None = None) -> DataFrame:
-        """The state once no node is active any more, however many hops that takes.
 
-        Inactive nodes whose values are ``final`` are set aside, so that long thin chains are
-        followed with little data.
-        """
-        finished = []
-        while True:
-            state = self.advance(state, updates, HOPS_PER_CHECKPOINT)
-            if state.where("active").isEmpty():
-                return reduce(DataFrame.unionByName, finished, state)
-            if final is not None:
-                done = final & ~F.col("active")
-                finished.append(state.where(done))
-                state = state.where(~done)
+        return hop

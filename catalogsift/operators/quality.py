@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from catalogsift.operators.databases import is_system_database
 from catalogsift.operators.entities import NO_PARENT, SYSTEM_TABLE, distinct_objects
-from catalogsift.sources.schemas import OBJECT_KEY
+from catalogsift.sources.schemas import FRAGMENT_KEY, OBJECT_KEY
 from catalogsift.sources.snapshot import Catalog
 from catalogsift.sources.workspace import stash
 
@@ -17,22 +17,28 @@ CHECKED_TABLES = ("catalog_objects", "catalog_definitions", "catalog_columns")
 def offending_rows(catalog: Catalog) -> DataFrame:
     """One row per distinct offending row of the checked tables and ``problem`` that it has.
 
-    ``row`` is the whole row as JSON and ``copies`` tells how often it came. The checks work on
-    ids and a digest of each row; only the offending rows are then fetched in full.
+    ``row`` is the whole row as JSON and ``copies`` tells how often it came. Fragments are checked
+    by a digest of their text, and only the text of those that offend is fetched.
     """
-    findings = reduce(DataFrame.unionByName, (_findings(catalog, name) for name in CHECKED_TABLES))
-    findings = stash(findings, "findings")
-
-    def fetched(table: str) -> DataFrame:
-        rows = catalog.table(table)
-        found = findings.where(F.col("table_name") == table)
-        suspects = rows.join(found, OBJECT_KEY, "left_semi")
-        distinct = suspects.select(*OBJECT_KEY, _as_json(rows).alias("row")).distinct()
-        return distinct.withColumn("digest", _digest("row")).join(found, [*OBJECT_KEY, "digest"])
-
-    return reduce(DataFrame.unionByName, map(fetched, CHECKED_TABLES)).select(
-        "table_name", *OBJECT_KEY, "problem", "copies", "row"
+    digested = catalog.definitions.withColumn("digest", F.concat_ws("", F.sha2("text", 256)))
+    bad_fragments = stash(_orphans_and_repeats(digested.drop("text"), catalog), "bad-fragments")
+    texts = digested.join(bad_fragments, FRAGMENT_KEY, "left_semi").distinct()
+    findings = {
+        "catalog_objects": _faulty_objects(catalog),
+        "catalog_definitions": bad_fragments.join(texts, [*FRAGMENT_KEY, "digest"]),
+        "catalog_columns": _orphans_and_repeats(catalog.columns, catalog),
+    }
+    quarantined = (
+        found.select(
+            F.lit(table).alias("table_name"),
+            *OBJECT_KEY,
+            "problem",
+            "copies",
+            F.to_json(F.struct(*catalog.table(table).columns)).alias("row"),
+        )
+        for table, found in findings.items()
     )
+    return reduce(DataFrame.unionByName, quarantined)
 
 
 def problem_counts(offending: DataFrame) -> DataFrame:
@@ -93,40 +99,34 @@ def load_summary(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _findings(catalog: Catalog, table: str) -> DataFrame:
-    rows = catalog.table(table)
-    pointers = ["schema_id", "parent_object_id"] if table == "catalog_objects" else []
-    checked = rows.groupBy(*OBJECT_KEY, *pointers, _digest(_as_json(rows)).alias("digest")).agg(
-        F.count("*").alias("copies")
-    )
-    checked = _mark_found(checked, "has_database", catalog.databases, "db")
-    problems = {"repeated": F.col("copies") > 1, "unknown_database": ~F.col("has_database")}
-    if pointers:
-        # An object without a parent stands in for it, which also spreads the commonest join key.
-        parent = F.coalesce(F.nullif("parent_object_id", F.lit(NO_PARENT)), "object_id")
-        parents = catalog.objects.withColumnRenamed("object_id", "parent")
-        checked = checked.withColumn("parent", parent)
-        checked = _mark_found(checked, "has_parent", parents, "db", "parent")
-        checked = _mark_found(checked, "has_schema", catalog.schemas, "db", "schema_id")
-        problems |= {"no_parent": ~F.col("has_parent"), "no_schema": ~F.col("has_schema")}
-    else:
-        checked = _mark_found(checked, "has_object", catalog.objects, *OBJECT_KEY)
-        problems["no_object"] = ~F.col("has_object")
-    problem = F.explode(F.array(*(F.when(test, name) for name, test in problems.items())))
-    return checked.select(
-        F.lit(table).alias("table_name"), *OBJECT_KEY, "digest", "copies", problem.alias("problem")
-    ).where(F.isnotnull("problem"))
+def _faulty_objects(catalog: Catalog) -> DataFrame:
+    # An object without a parent stands in for it, which also spreads the commonest join key.
+    parent = F.coalesce(F.nullif("parent_object_id", F.lit(NO_PARENT)), "object_id")
+    parents = catalog.objects.withColumnRenamed("object_id", "parent")
+    objects = _with_copies(catalog.objects).withColumn("parent", parent)
+    objects = _mark_found(objects, "has_parent", parents, "db", "parent")
+    objects = _mark_found(objects, "has_schema", catalog.schemas, "db", "schema_id")
+    return _problems(objects, catalog, no_parent=~F.col("has_parent"), no_schema=~F.col("has_schema"))
 
 
-def _mark_found(rows: DataFrame, name: str, lookup: DataFrame, *key: str) -> DataFrame:
-    """Add a boolean that tells whether ``lookup`` has a row with the same key."""
-    known = lookup.select(*key).distinct().withColumn(name, F.lit(True))
-    return rows.join(known, list(key), "left").withColumn(name, F.isnotnull(name))
+def _orphans_and_repeats(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    owned = _mark_found(_with_copies(rows), "has_object", catalog.objects, *OBJECT_KEY)
+    return _problems(owned, catalog, no_object=~F.col("has_object"))
 
 
-def _as_json(rows: DataFrame) -> Column:
-    return F.to_json(F.struct(*rows.columns))
+def _with_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def _digest(json: Column | str) -> Column:
-    return F.unhex(F.sha2(json, 256))
+def _problems(rows: DataFrame, catalog: Catalog, **tests: Column) -> DataFrame:
+    """One row per row and ``problem``: one of ``tests``, or of those that any table can have."""
+    tests |= {"repeated": F.col("copies") > 1, "unknown_database": ~F.col("has_database")}
+    problem = F.explode(F.array(*(F.when(test, name) for name, test in tests.items())))
+    rows = _mark_found(rows, "has_database", catalog.databases, "db")
+    return rows.withColumn("problem", problem).where(F.isnotnull("problem"))
+
+
+def _mark_found(rows: DataFrame, name: str, lookup: DataFrame, *key: str) -> DataFrame:
+    """Add a boolean that tells whether ``lookup`` has a row with the same key."""
+    known = lookup.select(*key).distinct().withColumn(name, F.lit(True))
+    return rows.join(known, list(key), "left").withColumn(name, F.isnotnull(name))

@@ -6,15 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogsift.functions.collation import RULES, fold_keyword
+from catalogsift.functions.text import shorten
 from catalogsift.operators.databases import DatabaseScope
 from catalogsift.operators.matching import KeywordList, fold_values, keyword_list
-from catalogsift.operators.texts import (
-    block_number,
-    filler_outside,
-    has_long_texts,
-    joined_text,
-    shorten,
-)
+from catalogsift.operators.texts import block_number, filler_outside, has_long_texts, joined_text
 from catalogsift.sources.schemas import FRAGMENT_KEY, OBJECT_KEY
 
 

@@ -8,8 +8,6 @@ stay whole while the passages of one object are processed in parallel.
 
 import re
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,21 +66,6 @@ def cut_into_fragments(texts: DataFrame) -> DataFrame:
     return numbered.withColumns({"seq": F.col("seq") + 1, "text": F.col("fragment")}).drop("fragment")
 
 
-def shorten(text: Column, keep: Column, margin: int, filler: str) -> Column:
-    """Unless ``keep``, only the first and last ``margin`` characters with ``filler`` between.
-
-    A fragment without a hit matters only where it touches its neighbours, so its middle need not
-    be shuffled.
-    """
-    edges = F.concat(F.left(text, F.lit(margin)), F.lit(filler), F.right(text, F.lit(margin)))
-    return F.when(keep | (F.length(text) <= 2 * margin + len(filler)), text).otherwise(edges)
-
-
-def contains_any(text: Column, literals: Sequence[str]) -> Column:
-    """Whether the text has at least one of the literals."""
-    return reduce(or_, (text.contains(literal) for literal in literals))
-
-
 def breaks_outside(keywords: Sequence[str], candidates: str = WHITE_SPACE) -> str:
     """The break characters at which a cut cannot go through one of the keywords."""
     return "".join(char for char in candidates if not any(char in word for word in keywords))

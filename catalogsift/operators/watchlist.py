@@ -6,7 +6,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogsift.functions.names import display_name, flag_columns, qualify_name
+from catalogsift.functions.names import display_name, flag, flag_names, qualify_name
 from catalogsift.operators.databases import DatabaseScope
 from catalogsift.operators.entities import (
     distinct_objects,
@@ -116,18 +116,22 @@ def wide_flags(definitions: DataFrame, databases: DatabaseScope, keywords: Keywo
 
     Objects are shuffled with the short array of their keywords and widened only afterwards.
     """
-    flags = flag_columns(F.col("held"), listed_words(keywords), OBJECT_KEY)
-    return held_keywords(definitions, databases, keywords).select(*OBJECT_KEY, *flags)
+    words = listed_words(keywords)
+    hits = held_keywords(definitions, databases, keywords).withColumn("keyword", F.explode("held"))
+    wide = hits.groupBy(*OBJECT_KEY).pivot("keyword", words).agg(F.max(flag(F.lit(True))))
+    return wide.toDF(*OBJECT_KEY, *flag_names(words, OBJECT_KEY))
 
 
 def raised_flags(wide: DataFrame) -> DataFrame:
     """For each row of `wide_flags`, the names of the flags that are set, and their number."""
     names = wide.columns[len(OBJECT_KEY) :]
     numbered = [f"flag_{number}" for number in range(len(names))]
-    raised = F.array(*(F.when(F.isnotnull(column), name) for column, name in zip(numbered, names)))
+    flags = F.expr(f"CAST(array({', '.join(numbered)}) AS array<smallint>)").alias("flag")
+    labelled = F.arrays_zip(flags, F.lit(names).cast("array<string>").alias("name"))
+    raised = F.filter(labelled, lambda pair: pair["flag"].isNotNull())["name"]
     return (
         wide.toDF(*OBJECT_KEY, *numbered)
-        .select(*OBJECT_KEY, F.array_compact(raised).cast("array<string>").alias("flagged"))
+        .select(*OBJECT_KEY, raised.alias("flagged"))
         .withColumn("score", F.size("flagged"))
     )
 

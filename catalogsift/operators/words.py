@@ -13,6 +13,7 @@ from catalogsift.functions.text import (
     IDENTIFIER_CHARS,
     LETTERS,
     any_case_regex,
+    computed_once,
     runs,
     standing_alone,
 )
@@ -28,30 +29,37 @@ BM25_LENGTH_WEIGHT = 0.75
 class WordIndex:
     """A stored index from lower-case words to the objects that use them.
 
-    Entries are sorted by word and object across all files. A lookup thus reads only the row
-    groups of its words, and a very common word is spread over many files.
+    A word's entries lie together in files that are sorted by a hash of the word, so a lookup reads
+    only the pages with that hash. A very common word is spread over several files.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         """Open the index at ``path``, which need not exist yet."""
-        schema = "word string, db string, object_id bigint, occurrences bigint"
-        self._table = Table(spark, path, schema, sort_by=["word", *OBJECT_KEY])
+        schema = "word string, db string, object_id bigint, occurrences bigint, word_hash int"
+        self._table = Table(spark, path, schema)
 
     def build(self, definitions: DataFrame) -> None:
         """Index every run of letters, digits and underscores, replacing an earlier index."""
         word = F.explode(runs(F.lower("text"), IDENTIFIER_CHARS)).alias("word")
-        words = Passages(definitions).rows.select(word, *OBJECT_KEY)
-        entries = words.groupBy("word", *OBJECT_KEY).agg(F.count("*").alias("occurrences"))
-        # Sorting samples its input first, which would otherwise split all text into words twice.
-        self._table.replace(checkpoint(entries))
+        self._table.replace(
+            Passages(definitions)
+            .rows.select(word, *OBJECT_KEY)
+            .groupBy("word", *OBJECT_KEY)
+            .agg(F.count("*").alias("occurrences"))
+            .withColumn("word_hash", F.hash("word"))
+            .hint("rebalance", "word_hash")
+            .sortWithinPartitions("word_hash")
+        )
 
     def entries(self) -> DataFrame:
         """One row per ``word`` and object, with its ``occurrences`` there."""
-        return self._table.read()
+        return self._table.read().drop("word_hash")
 
     def lookup(self, words: Iterable[str]) -> DataFrame:
         """The entries of the given words, in any case, without reading source text."""
-        return self.entries().where(F.col("word").isin([w.lower() for w in check_keywords(words)]))
+        wanted = [F.lit(word.lower()) for word in check_keywords(words)]
+        is_wanted = F.col("word_hash").isin(*map(F.hash, wanted)) & F.col("word").isin(*wanted)
+        return self._table.read().where(is_wanted).drop("word_hash")
 
     def vocabulary(self) -> DataFrame:
         """One row per word, with its numbers of databases, objects and occurrences."""
@@ -115,7 +123,7 @@ def rename_identifier(definitions: DataFrame, old: str, new: str) -> DataFrame:
     mentions = F.lower("text").contains(old.lower())
     return (
         whole_texts(definitions)
-        .select(*OBJECT_KEY, F.explode(F.array("text")).alias("text"))
+        .select(*OBJECT_KEY, computed_once(F.col("text")).alias("text"))
         .where(mentions & F.rlike("text", identifier))
         .select(
             *OBJECT_KEY,
