@@ -34,13 +34,18 @@ def anchor(keyword: str) -> str:
     return max(re.split("[%_]", keyword), key=len)
 
 
+def regex_parts(keyword: str) -> list[str]:
+    """A regular expression of fixed length for each part of a keyword between its ``%``."""
+    return [".".join(map(re.escape, part.split("_"))) for part in keyword.split("%") if part]
+
+
 def keyword_regex(keyword: str) -> str:
-    """A regular expression, valid in Java and Python, that is found in the matching values.
+    """A Java regular expression that is found in the matching values.
 
     The parts between ``%`` are taken leftmost in atomic groups, so time stays linear in the
     value's length however many wildcards there are; ``LIKE`` would backtrack through each.
     """
-    parts = [".".join(map(re.escape, part.split("_"))) for part in keyword.split("%") if part]
+    parts = regex_parts(keyword)
     if len(parts) == 1:
         return f"(?s){parts[0]}"
     return r"(?s)\A" + "".join(f"(?>.*?{part})" for part in parts)

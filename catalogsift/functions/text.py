@@ -2,6 +2,7 @@
 
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterable
 from functools import cache, reduce
 from operator import add, or_
@@ -87,7 +88,8 @@ def shorten(text: Column, keep: Column, margin: int, filler: str) -> Column:
     A fragment without a hit matters only where it touches its neighbours, so its middle need not
     be shuffled. Sizes are taken in bytes, since counting characters walks the whole text.
     """
-    last_bytes = F.substring(text.cast("binary"), -_MAX_CHAR_BYTES * margin, _MAX_CHAR_BYTES * margin)
+    margin_bytes = _MAX_CHAR_BYTES * margin
+    last_bytes = F.substring(text.cast("binary"), -margin_bytes, margin_bytes)
     head, tail = F.left(text, F.lit(margin)), F.right(last_bytes.cast("string"), F.lit(margin))
     is_short = F.octet_length(text) <= _MAX_CHAR_BYTES * (2 * margin + len(filler))
     return F.when(is_short | keep, text).otherwise(F.concat(head, F.lit(filler), tail))
@@ -100,15 +102,13 @@ def may_be_close(value: Column, keyword: str, max_edits: int) -> Column:
     """
     pairs = [keyword[at : at + 2] for at in range(len(keyword) - 1)]
     shared_pairs = reduce(add, (value.contains(pair).cast("int") for pair in pairs), F.lit(0))
-    shared_letters = reduce(
-        add,
-        (F.least(occurrences(value, char), F.lit(keyword.count(char))) for char in sorted(set(keyword))),
-    )
-    return (shared_pairs >= len(pairs) - 2 * max_edits) & (shared_letters >= len(keyword) - max_edits)
+    letters = (F.least(occurrences(value, char), F.lit(n)) for char, n in Counter(keyword).items())
+    enough_pairs = shared_pairs >= len(pairs) - 2 * max_edits
+    return enough_pairs & (reduce(add, letters) >= len(keyword) - max_edits)
 
 
 def closest_edits(value: Column, keyword: str, max_edits: int) -> Column:
-    """The fewest edits that turn a piece of ``value`` into ``keyword``; null above ``max_edits``."""
+    """The fewest edits from a piece of ``value`` to ``keyword``; null above ``max_edits``."""
     widths = range(max(len(keyword) - max_edits, 0), len(keyword) + max_edits + 1)
 
     def best_from(start: Column) -> Column:

@@ -51,7 +51,7 @@ class CatalogStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         """Open the store at ``path``, which need not exist yet."""
         objects = f"{SCHEMAS['catalog_objects']}, {VERSION_SCHEMA}, dropped boolean"
-        fragments = SCHEMAS["catalog_definitions"]
+        fragments = f"{SCHEMAS['catalog_definitions']}, chars int"
         self._objects = KeyedTable(spark, f"{path}/objects", objects, OBJECT_KEY)
         self._fragments = KeyedTable(spark, f"{path}/definitions", fragments, OBJECT_KEY)
 
@@ -62,14 +62,14 @@ class CatalogStore:
             "change_id": F.lit(None).cast("bigint"),
             "dropped": F.lit(False),
         }
-        self._fragments.replace(catalog.definitions)
+        self._fragments.replace(_with_chars(catalog.definitions))
         self._objects.replace(catalog.objects.distinct().withColumns(unchanged))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply any part of the change log. The children of a dropped object stay."""
         fresh = checkpoint(unapplied_changes(changes, self._objects.read()))
         if not fresh.isEmpty():
-            self._fragments.merge(cut_into_fragments(fresh), delete_when=is_drop())
+            self._fragments.merge(_with_chars(cut_into_fragments(fresh)), delete_when=is_drop())
             self._objects.merge(fresh.withColumn("dropped", is_drop()))
 
     def objects(self) -> DataFrame:
@@ -78,7 +78,7 @@ class CatalogStore:
 
     def definitions(self) -> DataFrame:
         """The fragments that exist now."""
-        return self._fragments.read()
+        return self._fragments.read().drop("chars")
 
     def as_catalog(self, snapshot: Catalog) -> Catalog:
         """The snapshot with its objects and fragments as they are now, ready for any search."""
@@ -87,10 +87,10 @@ class CatalogStore:
         )
 
     def inventory(self) -> DataFrame:
-        """The objects, with the number of their distinct ``fragments`` and those's ``chars``."""
+        """The objects with their numbers of distinct ``fragments`` and of ``chars``."""
         sizes = (
-            self.definitions()
-            .select(*FRAGMENT_KEY, F.length("text").alias("chars"))
+            self._fragments.read()
+            .select(*FRAGMENT_KEY, "chars")
             .distinct()
             .groupBy(*OBJECT_KEY)
             .agg(F.count("*").alias("fragments"), F.sum("chars").alias("chars"))
@@ -140,6 +140,10 @@ class RefreshedHitTable:
         return _compare(before, self.hits()).join(applied, OBJECT_KEY, "left")
 
 
+def _with_chars(fragments: DataFrame) -> DataFrame:
+    return fragments.withColumn("chars", F.length("text"))
+
+
 def _compare(old: DataFrame, new: DataFrame) -> DataFrame:
     both = old.withColumn("step", F.lit(-1)).unionByName(new.withColumn("step", F.lit(1)))
     balance = F.sum("step")

@@ -11,10 +11,10 @@ from catalogsift.functions.patterns import check_keywords, in_report_order
 from catalogsift.functions.text import closest_edits, computed_once, may_be_close
 from catalogsift.operators.databases import DatabaseScope, exclude_system_databases
 from catalogsift.operators.entities import (
-    NO_PARENT,
     distinct_objects,
     exclude_system_objects,
     join_objects,
+    parent_or_self,
 )
 from catalogsift.operators.hits import (
     ALL_SETS,
@@ -65,15 +65,13 @@ def family_search(catalog: Catalog, databases: DatabaseScope, keywords: Iterable
     the hits that an object received.
     """
     wanted = keyword_list(keywords)
-    has_parent = F.col("parent_object_id") != NO_PARENT
-    heir = F.when(has_parent, F.col("parent_object_id")).otherwise(F.col("object_id"))
     existing = distinct_objects(catalog, "type").toDF("db", "heir", "heir_type")
     receiver = F.when(F.isnotnull("heir_type"), F.col("heir")).otherwise(F.col("object_id"))
     counts = F.array(*(F.count_if(F.col("keyword") == word) for word in wanted.words))
     received = (
         object_hits(catalog, databases, wanted, ALL_SETS)
         .join(distinct_objects(catalog, "parent_object_id"), OBJECT_KEY)
-        .withColumn("heir", heir)
+        .withColumn("heir", parent_or_self())
         .join(existing, ["db", "heir"], "left")
         .groupBy("db", receiver.alias("object_id"))
         .agg(counts.alias("counts"))

@@ -40,7 +40,7 @@ def times_listed(name: Column | str, listed: DatabaseList) -> Column:
     if listed is None:
         return F.lit(1)
     if isinstance(listed, str):
-        items = list_items(F.lit(listed))
+        items = F.array_remove(list_items(F.lit(listed)), "")
     else:
         items = F.lit(list(listed)).cast("array<string>")
     return F.size(F.filter(items, lambda item: F.lower(item) == F.lower(name)))

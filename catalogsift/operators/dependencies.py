@@ -1,23 +1,28 @@
 """Analyses of the graph of mentions, given as distinct rows of ``db``, ``from_id`` and ``to_id``.
 
-No depth is assumed and no database's graph has to fit in one task.
+No object mentions itself, and no link leaves its database. Links are counted per database first:
+those with up to `MAX_TASK_LINKS` are analysed side by side after a single shuffle
+(`small_graphs`), and larger ones are spread over the cluster and followed hop by hop
+(`large_graphs`). Both ways are exact at any depth.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogsift.operators.propagation import Links, own, received
-from catalogsift.operators.skew import join_salted
+from catalogsift.operators import large_graphs, small_graphs
 from catalogsift.sources.schemas import OBJECT_KEY
-from catalogsift.sources.workspace import checkpoint
+from catalogsift.sources.workspace import checkpoint, stash
+
+# 16 MB of ids, and about a second of work.
+MAX_TASK_LINKS = 1_000_000
 
 DAMPING = 0.85
 BASE_IMPORTANCE = 0.15
-MERGE_HOPS = 4
 
-_NODE = ["db", "node"]
+_LINK = ["db", "from_id", "to_id"]
 
 
 def dependents(mentions: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -25,159 +30,62 @@ def dependents(mentions: DataFrame, seeds: DataFrame) -> DataFrame:
 
     ``hops`` is the length of the shortest chain and ``seed_id`` the lowest seed at that distance.
     """
-    links = Links(_edges(mentions, "to_id", "from_id"))
-    start = seeds.select(
-        "db", F.col("object_id").alias("node"), F.lit(0).alias("hops"), F.col("node").alias("seed_id")
-    )
-    reached = F.isnotnull("hops")
-    nearest = F.min(received(F.col("hops"))) + 1
-    updates = {
-        "hops": F.coalesce(own("hops"), nearest),
-        "seed_id": F.coalesce(own("seed_id"), F.min(received(F.col("seed_id")))),
-        "active": own("hops").isNull() & nearest.isNotNull(),
-    }
-    state = links.nodes.join(start, _NODE, "left").withColumn("active", reached)
-    found = links.spread(state, updates, final=reached).where(F.col("hops") > 0)
-    return start.unionByName(found.select(*start.columns)).withColumnRenamed("node", "object_id")
+    # A seed travels as a link to itself, and so counts towards the size of its database.
+    links = mentions.select(*_LINK).union(seeds.select("db", "object_id", "object_id"))
+    columns = "hops int, seed_id bigint"
+    found = _analyse(links, small_graphs.nearest_seeds, large_graphs.nearest_seeds, columns)
+    return found.where(F.isnotnull("hops"))
 
 
 def waves(mentions: DataFrame) -> DataFrame:
     """Each linked object's ``wave``, one above the highest among the objects that it ``needs``.
 
-    An object reports its wave once all that it mentions have reported theirs. That never happens
-    on a ring or on the way to one, where the wave is null.
+    The wave is null on a ring and on the way to one.
     """
-    links = Links(_edges(mentions, "to_id", "from_id"))
-    needs = F.col("links_in")
-    state = links.nodes.withColumns(
-        {"needs": needs, "waiting": needs, "wave": F.lit(0), "active": needs == 0}
-    )
-    reports = F.count(received(F.col("wave")))
-    updates = {
-        "needs": own("needs"),
-        "waiting": own("waiting") - reports,
-        "wave": F.greatest(own("wave"), F.max(received(F.col("wave"))) + 1),
-        "active": (reports > 0) & (own("waiting") == reports),
-    }
-    ready = F.col("waiting") == 0
-    return links.spread(state, updates, final=ready).select(
-        "db", F.col("node").alias("object_id"), F.when(ready, F.col("wave")).alias("wave"), "needs"
-    )
+    return _analyse(mentions, small_graphs.waves, large_graphs.waves, "wave int, needs bigint")
 
 
 def importance(mentions: DataFrame, objects: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank of the distinct ``objects``, from 1 each and without rescaling.
 
-    It is summed as a series over the length of chains: ``flow`` is what reaches an object over
-    chains of the current length. An object that no chain of some length reaches is finished, which
-    soon holds for most. ``mentioned_by`` counts the objects that mention one directly.
+    ``mentioned_by`` counts the objects that mention one directly.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    links = Links(_edges(mentions, "from_id", "to_id"))
-    flow = F.col("flow")
-    inflow = DAMPING * F.sum(received(F.try_divide(flow, "links_out")))
-    updates = {
-        "flow": inflow,
-        "earlier": own("earlier") + F.coalesce(own("flow"), F.lit(0.0)),
-        "links_out": own("links_out"),
-        "links_in": own("links_in"),
-        "active": inflow.isNotNull(),
-    }
-    state = links.nodes.withColumns({"flow": F.lit(1.0), "earlier": F.lit(0.0), "active": F.lit(True)})
-    ranked = links.spread(state, updates, final=flow.isNull(), max_hops=iterations).select(
-        "db",
-        F.col("node").alias("object_id"),
-        (BASE_IMPORTANCE * F.col("earlier") + F.coalesce(flow, F.lit(0.0))).alias("importance"),
-        F.col("links_in").alias("mentioned_by"),
+    settings = {"base": BASE_IMPORTANCE, "damping": DAMPING, "steps": iterations}
+    ranked = _analyse(
+        mentions,
+        partial(small_graphs.importance, **settings),
+        partial(large_graphs.importance, **settings),
+        "importance double, mentioned_by bigint",
     )
     unlinked = {"importance": BASE_IMPORTANCE, "mentioned_by": 0}
     return objects.select(*OBJECT_KEY).join(ranked, OBJECT_KEY, "left").fillna(unlinked)
 
 
 def connected_groups(mentions: DataFrame) -> DataFrame:
-    """Each linked object's group when mentions are followed both ways, with its lowest id and size.
-
-    Nodes adopt the leading label within a few hops, and those with one label merge into one node.
-    The graph shrinks by a constant factor each time, so even a long chain takes few passes.
-    """
-    edges = checkpoint(_both_ways(mentions.select("db", "from_id", "to_id")).drop("forward").distinct())
-    merges = []
-    while not merges or not edges.isEmpty():
-        links = Links(edges)
-        state = links.spread(_self_labelled(links), _leading_label(), max_hops=MERGE_HOPS)
-        labels = state.select(*_NODE, "label")
-        merges.append(labels)
-        between = _label_ends(edges, labels).where(F.col("src_label") != F.col("dst_label"))
-        edges = checkpoint(between.select("db", "src_label", "dst_label").distinct().toDF(*edges.columns))
-
-    def follow(coarser: DataFrame, finer: DataFrame) -> DataFrame:
-        merged_into = coarser.toDF("db", "label", "merged_into")
-        joined = join_salted(finer, merged_into, ["db", "label"], spread_by=["node"], how="left")
-        return joined.select(*_NODE, F.coalesce("merged_into", "label").alias("label"))
-
-    return _describe_groups(checkpoint(reduce(follow, reversed(merges))), "group")
+    """Each linked object's group when mentions count both ways, with its lowest id and size."""
+    columns = "group_id bigint, group_size bigint"
+    return _analyse(mentions, small_graphs.groups, large_graphs.groups, columns)
 
 
 def rings(mentions: DataFrame) -> DataFrame:
-    """The objects that lead to each other by mentions, with their ring's lowest id and size.
-
-    Objects that have a wave are on no ring. For the rest, the leading label is spread along and
-    against the mentions. An object that gets the same label both ways is on that label's ring; any
-    other ring lies within one pair of labels, so the links between pairs are cut and it starts over.
-    """
-    mentions = checkpoint(mentions.select("db", "from_id", "to_id"))
-    blocked = waves(mentions).where(F.isnull("wave")).select("db", F.col("object_id").alias("to_id"))
-    edges = _edges(mentions.join(blocked, ["db", "to_id"], "left_semi"), "from_id", "to_id")
-    along, against = (F.max(F.when(F.col("forward") == way, F.col("label"))) for way in (True, False))
-    closed = F.col("label")[0] == F.col("label")[1]
-    found = []
-    while not found or not edges.isEmpty():
-        links = Links(_both_ways(edges), graph=["db", "forward"])
-        state = links.spread(_self_labelled(links), _leading_label())
-        labels = state.groupBy(*_NODE).agg(F.array(along, against).alias("label"))
-        found.append(labels.where(closed).withColumn("label", F.col("label")[0]))
-        within = _label_ends(edges, labels.where(~closed)).where("src_label = dst_label")
-        edges = _edges(within, "src", "dst")
-    members = checkpoint(reduce(DataFrame.unionByName, found))
-    return _describe_groups(members, "ring").where(F.col("ring_size") > 1)
-
-
-def _edges(rows: DataFrame, source: str, target: str) -> DataFrame:
-    return checkpoint(rows.select("db", source, target).toDF("db", "src", "dst"))
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    """Each link of three columns as it is (``forward``) and reversed."""
-    edges = edges.toDF("db", "one", "other").withColumn("forward", F.explode(F.lit([True, False])))
-    one, other, forward = F.col("one"), F.col("other"), F.col("forward")
-    return edges.select(
-        "db",
-        F.when(forward, one).otherwise(other).alias("src"),
-        F.when(forward, other).otherwise(one).alias("dst"),
-        forward,
-    )
-
-
-def _self_labelled(links: Links) -> DataFrame:
-    return links.nodes.withColumns({"label": F.col("node"), "active": F.col("links_out") > 0})
-
-
-def _leading_label() -> dict[str, Column]:
-    """Adopt the label with the lowest hash; ids that rise along a chain would merge one by one."""
-    leading = F.min_by("label", F.xxhash64("label"))
-    return {"label": leading, "active": leading != own("label")}
-
-
-def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The links whose ends both have a label, with ``src_label`` and ``dst_label``."""
-    for end in ("src", "dst"):
-        edges = edges.join(labels.toDF("db", end, f"{end}_label"), ["db", end])
-    return edges
-
-
-def _describe_groups(members: DataFrame, noun: str) -> DataFrame:
-    facts = {f"{noun}_id": F.min("node"), f"{noun}_size": F.count("*")}
-    groups = members.groupBy("db", "label").agg(*(fact.alias(name) for name, fact in facts.items()))
-    described = join_salted(members, groups, ["db", "label"], spread_by=["node"])
-    return described.select("db", F.col("node").alias("object_id"), *facts)
+    """The objects that lead to each other by mentions, with their ring's lowest id and size."""
+    columns = "ring_id bigint, ring_size bigint"
+    found = _analyse(mentions, small_graphs.rings, large_graphs.rings, columns)
+    return found.where(F.col("ring_size") > 1)
+
+
+def _analyse(
+    mentions: DataFrame,
+    in_one_task: small_graphs.Analysis,
+    hop_by_hop: Callable[[DataFrame], DataFrame],
+    columns: str,
+) -> DataFrame:
+    links = stash(mentions.select(*_LINK), "links")
+    large = links.groupBy("db").count().where(F.col("count") > MAX_TASK_LINKS)
+    if large.isEmpty():
+        return small_graphs.per_database(links, in_one_task, columns)
+    large = stash(large, "large-databases")
+    few = small_graphs.per_database(links.join(large, "db", "left_anti"), in_one_task, columns)
+    return few.unionByName(hop_by_hop(checkpoint(links.join(large, "db", "left_semi"))))

@@ -1,6 +1,6 @@
 """Copies of one object in several databases whose source texts have come to differ."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from catalogsift.operators.skew import join_salted
 from catalogsift.operators.texts import Passages, breaks_outside
 from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.snapshot import Catalog
-from catalogsift.sources.workspace import checkpoint
+from catalogsift.sources.workspace import checkpoint, stash
 
 
 def drifted_copies(catalog: Catalog, keywords: Iterable[str]) -> DataFrame:
@@ -25,6 +25,32 @@ def drifted_copies(catalog: Catalog, keywords: Iterable[str]) -> DataFrame:
     by digest and never with each other, and the copies of a name never meet in one task.
     """
     words = check_keywords(keywords)
+    shown = [*OBJECT_KEY, "name_key", "copies", "versions", "same_text"]
+    return name_flags(_drifted(catalog, words), words, shown)
+
+
+def differing_lines(catalog: Catalog) -> DataFrame:
+    """For each name that has drifted, the source lines that only some of its ``copies`` have.
+
+    ``with_line`` counts those copies and ``example_db`` is the first database with one. Lines are
+    compared without their outer white space, and blank ones are left out.
+    """
+    copies = stash(_drifted(catalog, []).select(*OBJECT_KEY, "name_key", "copies"), "copies")
+    texts = Passages(catalog.definitions.join(copies, OBJECT_KEY, "left_semi"), breaks="\n").rows
+    line = F.btrim("line", F.lit(" \t\r")).alias("line_text")
+    return (
+        texts.join(copies, OBJECT_KEY)
+        .withColumn("line", F.explode(F.split("text", "\n")))
+        .select(*copies.columns, line)
+        .where(F.col("line_text") != "")
+        .distinct()
+        .groupBy("name_key", "line_text", "copies")
+        .agg(F.count("*").alias("with_line"), F.min("db").alias("example_db"))
+        .where(F.col("with_line") < F.col("copies"))
+    )
+
+
+def _drifted(catalog: Catalog, words: Sequence[str]) -> DataFrame:
     flags = {
         name: flag(F.lower("text").contains(word.lower()))
         for word, name in zip(words, flags_of(words))
@@ -46,5 +72,4 @@ def drifted_copies(catalog: Catalog, keywords: Iterable[str]) -> DataFrame:
         .where(F.col("spans_databases") & (F.col("versions") > 1))
     )
     drifted_versions = join_salted(versions, drifted, ["name_key"], spread_by=["digest"])
-    report = join_salted(copies, drifted_versions, ["name_key", "digest"], spread_by=OBJECT_KEY)
-    return name_flags(report, words, [*OBJECT_KEY, "name_key", "copies", "versions", "same_text"])
+    return join_salted(copies, drifted_versions, ["name_key", "digest"], spread_by=OBJECT_KEY)

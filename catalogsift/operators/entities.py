@@ -6,7 +6,7 @@ multiply. None is broadcast by hint: Spark chooses by measured size, and splits
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogsift.functions.names import qualify_name
@@ -31,10 +31,9 @@ def distinct_objects(catalog: Catalog, *columns: str) -> DataFrame:
     return unpadded.select(*OBJECT_KEY, *columns).distinct()
 
 
-def join_schemas(objects: DataFrame, catalog: Catalog, how: str = "inner") -> DataFrame:
-    """Add ``object_name``, as ``schema.name``; an inner join drops objects without a schema."""
-    schemas = catalog.schemas.select("db", "schema_id", F.col("name").alias("schema")).distinct()
-    joined = objects.join(schemas, ["db", "schema_id"], how)
+def join_schemas(objects: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add ``object_name``, as ``schema.name``; objects without a schema are dropped."""
+    joined = objects.join(_distinct_schemas(catalog), ["db", "schema_id"])
     return joined.withColumn("object_name", qualify_name("schema", "name")).drop("schema")
 
 
@@ -54,28 +53,48 @@ def join_objects(rows: DataFrame, catalog: Catalog, *columns: str) -> DataFrame:
 
 def join_parents(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Add `PARENT_COLUMNS` by ``parent_object_id``, each null where it is not available."""
-    objects = distinct_objects(catalog, "schema_id", "name", "type", "type_desc")
-    parents = join_schemas(objects, catalog, "left").select(
-        "db",
-        F.col("object_id").alias("lookup_id"),
-        *(F.col(name.removeprefix("parent_")).alias(name) for name in PARENT_COLUMNS),
+    parents = distinct_objects(catalog, "schema_id", "name", "type", "type_desc").toDF(
+        "db", "lookup_id", "parent_schema_id", "parent_name", "parent_type", "parent_type_desc"
     )
-    # Most objects have no parent. They look themselves up, or they would all share one join key.
+    schemas = _distinct_schemas(catalog).toDF("db", "parent_schema_id", "parent_schema")
     has_parent = F.col("parent_object_id") != NO_PARENT
-    lookup_id = F.when(has_parent, F.col("parent_object_id")).otherwise(F.col("object_id"))
+    shown = {
+        "parent_object_name": F.when(has_parent, qualify_name("parent_schema", "parent_name")),
+        "parent_type": F.when(has_parent, F.col("parent_type")),
+        "parent_type_desc": F.when(has_parent, F.col("parent_type_desc")),
+    }
     return (
-        rows.withColumn("lookup_id", lookup_id)
+        rows.withColumn("lookup_id", parent_or_self())
         .join(parents, ["db", "lookup_id"], "left")
-        .withColumns({name: F.when(has_parent, F.col(name)) for name in PARENT_COLUMNS})
-        .drop("lookup_id")
+        .join(schemas, ["db", "parent_schema_id"], "left")
+        .withColumns(shown)
+        .drop("lookup_id", "parent_schema_id", "parent_schema", "parent_name")
     )
 
 
+def parent_or_self() -> Column:
+    """The id to look a parent up by. Most objects have none, and would share a single join key."""
+    return F.coalesce(F.nullif("parent_object_id", F.lit(NO_PARENT)), "object_id")
+
+
 def exclude_system_objects(rows: DataFrame, include_system: bool = False) -> DataFrame:
     """Drop the rows of system tables, unless they are asked for."""
     return rows if include_system else rows.where(F.col("type") != SYSTEM_TABLE)
 
 
+def object_directory(catalog: Catalog) -> DataFrame:
+    """Every object that a search can report, under the names that it and its parent have there."""
+    objects = join_parents(named_objects(catalog, "type", "type_desc", "parent_object_id"), catalog)
+    return objects.select(*OBJECT_KEY, "object_name", "type", "type_desc", *PARENT_COLUMNS)
+
+
+def column_directory(catalog: Catalog) -> DataFrame:
+    """Every column that a search can report, with its owner's name and type."""
+    columns = catalog.columns.select(*OBJECT_KEY, F.col("name").alias("column_name")).distinct()
+    owned = join_objects(columns, catalog)
+    return owned.select(*OBJECT_KEY, "column_name", "object_name", "type")
+
+
 def broker_entities(catalog: Catalog) -> DataFrame:
     """Message types, contracts and services as one table of ``db``, ``name`` and ``type_desc``."""
     tagged = (
@@ -83,3 +102,7 @@ def broker_entities(catalog: Catalog) -> DataFrame:
         for table, kind in BROKER_KINDS.items()
     )
     return reduce(DataFrame.unionByName, tagged)
+
+
+def _distinct_schemas(catalog: Catalog) -> DataFrame:
+    return catalog.schemas.select("db", "schema_id", F.col("name").alias("schema")).distinct()

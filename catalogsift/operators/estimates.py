@@ -59,7 +59,7 @@ class ReachSummaries:
 
 
 def frequent_words(definitions: DataFrame, share: float = 0.002) -> DataFrame:
-    """The words that make up ``share`` of all words in the distinct fragments, with ``occurrences``.
+    """The ``occurrences`` of the words that make up ``share`` of all in the distinct fragments.
 
     None below half that share is reported, and counts are off by less than a quarter of it. Each
     task keeps one frequent-items sketch of fixed size, and the sketches merge in two stages.
@@ -105,7 +105,8 @@ def hit_shares(
     """
     needed = ceil(log(2 / risk) / (2 * tolerance**2))
     sample, size = _sample_fragments(databases.restrict(definitions), needed)
-    hits = match_text(databases.with_rule(sample), keyword_table(watchlist)).groupBy("keyword").count()
+    matches = match_text(databases.with_rule(sample), keyword_table(watchlist))
+    hits = matches.groupBy("keyword").count()
     share = F.coalesce("count", F.lit(0)) / max(size, 1)
     return watchlist.join(hits, "keyword", "left").select("keyword", share.alias("share"))
 

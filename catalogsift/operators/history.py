@@ -45,7 +45,7 @@ class KeywordTimeline:
         self._states = changed.unionByName(at_first, allowMissingColumns=True)
 
     def as_of(self, moment: datetime) -> DataFrame:
-        """The objects that held a keyword at ``moment``, with flags and their last ``change_id``."""
+        """The objects that held a keyword at ``moment``, with flags and last ``change_id``."""
         if moment.tzinfo is None:
             raise ValueError("the moment needs a time zone")
         earlier = self._states.where(F.isnull("changed_at") | (F.col("changed_at") <= moment))

@@ -4,7 +4,6 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from catalogsift.functions.patterns import check_keywords
 from catalogsift.operators.databases import DatabaseScope, select_databases
@@ -53,7 +52,8 @@ class GrowingHitTable:
         if not words:
             raise ValueError("no keywords are stored yet")
         matrix = keyword_matrix(self.hits(), OBJECT_KEY, words)
-        return name_flags(matrix.withColumn("score", match_score(words)), words, OBJECT_KEY, ["score"])
+        scored = matrix.withColumn("score", match_score(words))
+        return name_flags(scored, words, OBJECT_KEY, ["score"])
 
 
 class ResumableSearch:
@@ -63,7 +63,9 @@ class ResumableSearch:
     sorted by ``db`` only once. Use one path per snapshot and set of keywords.
     """
 
-    def __init__(self, spark: SparkSession, path: str, catalog: Catalog, keywords: Keywords) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, catalog: Catalog, keywords: Keywords
+    ) -> None:
         """Open the search at ``path``, new or half done."""
         self._table = LedgerTable(spark, path, HIT_SCHEMA, "db string")
         self._catalog = catalog

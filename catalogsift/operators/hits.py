@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from catalogsift.functions.names import display_name, qualify_name
 from catalogsift.operators.databases import DatabaseScope
 from catalogsift.operators.entities import (
-    NO_PARENT,
     PARENT_COLUMNS,
     broker_entities,
     exclude_system_objects,
@@ -89,16 +88,8 @@ def broker_hits(catalog: Catalog, databases: DatabaseScope, keywords: Keywords)
 def flat_hits(
     catalog: Catalog, databases: DatabaseScope, keywords: Keywords, sets: Collection[int] = ALL_SETS
 ) -> DataFrame:
-    """Hits as `FLAT_ENTITY`, ``set`` and ``keyword``; a column is ``schema.owner.column``.
-
-    A row repeats only if different objects are shown alike.
-    """
-    hits = join_objects(object_hits(catalog, databases, keywords, sets), catalog, "type_desc")
-    as_column = {
-        "object_name": qualify_name("object_name", "column_name"),
-        "type_desc": F.concat("type_desc", F.lit(" / COLUMN")),
-    }
-    return _relabel(hits, COLUMN, as_column).select(*FLAT_ENTITY, "set", "keyword")
+    """The hits of the flat search in the given sets, as `shown_flat` describes them."""
+    return shown_flat(object_hits(catalog, databases, keywords, sets), catalog)
 
 
 def detailed_hits(
@@ -108,27 +99,49 @@ def detailed_hits(
     sets: Collection[int] = ALL_SETS,
     include_system: bool = False,
 ) -> DataFrame:
-    """Hits as `DETAILED_ENTITY` and ``keyword``; a column's parent is its owner.
+    """The hits of the detailed search in the given sets, as `DETAILED_ENTITY` and ``keyword``."""
+    branches = []
+    if set(sets) - {BROKER}:
+        found = object_hits(catalog, databases, keywords, sets)
+        branches.append(shown_in_detail(found, catalog, include_system))
+    if BROKER in sets:
+        no_parent = dict.fromkeys(PARENT_COLUMNS, F.lit(None).cast("string"))
+        found = broker_hits(catalog, databases, keywords).withColumns(no_parent)
+        branches.append(found.select(*DETAILED_ENTITY, "keyword"))
+    return reduce(DataFrame.unionByName, branches)
+
+
+def shown_flat(found: DataFrame, catalog: Catalog) -> DataFrame:
+    """`object_hits` as `FLAT_ENTITY`, ``set`` and ``keyword``.
+
+    A column is an entity named ``schema.owner.column``, so its hits count as `NAME`. A row repeats
+    only if different objects are shown alike.
+    """
+    as_column = {
+        "object_name": qualify_name("object_name", "column_name"),
+        "type_desc": F.concat("type_desc", F.lit(" / COLUMN")),
+        "set": _set(NAME),
+    }
+    hits = _relabel(join_objects(found, catalog, "type_desc"), COLUMN, as_column)
+    return hits.select(*FLAT_ENTITY, "set", "keyword")
+
+
+def shown_in_detail(found: DataFrame, catalog: Catalog, include_system: bool) -> DataFrame:
+    """`object_hits` as `DETAILED_ENTITY` and ``keyword``; a column's parent is its owner.
 
     A row repeats only if different objects are shown alike.
     """
-    found = object_hits(catalog, databases, keywords, sets)
     hits = join_objects(found, catalog, "type_desc", "parent_object_id")
-    hits = exclude_system_objects(hits, include_system)
-    hits = join_parents(_relabel(hits, COLUMN, {"parent_object_id": F.lit(NO_PARENT)}), catalog)
-
-    shown_name = display_name(F.col("type"), F.col("name"), F.col("object_name"))
+    hits = join_parents(exclude_system_objects(hits, include_system), catalog)
+    as_name = {"object_name": display_name(F.col("type"), F.col("name"), F.col("object_name"))}
     as_column = {
         "object_name": F.col("column_name"),
         "type": F.lit("C"),
         "type_desc": F.lit("COLUMN"),
         **{name: F.col(name.removeprefix("parent_")) for name in PARENT_COLUMNS},
     }
-    hits = _relabel(_relabel(hits, NAME, {"object_name": shown_name}), COLUMN, as_column)
-    hits = hits.select(*DETAILED_ENTITY, "keyword")
-    if BROKER in sets:
-        hits = hits.unionByName(broker_hits(catalog, databases, keywords), allowMissingColumns=True)
-    return hits
+    hits = _relabel(_relabel(hits, NAME, as_name), COLUMN, as_column)
+    return hits.select(*DETAILED_ENTITY, "keyword")
 
 
 def _set(number: int) -> Column:

@@ -1,0 +1,165 @@
+"""The analyses of `dependencies` for databases whose graphs are spread over many tasks.
+
+Each function takes materialized links as ``db``, ``from_id`` and ``to_id``.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from catalogsift.operators.propagation import Links, own, received
+from catalogsift.operators.skew import join_salted
+from catalogsift.sources.workspace import checkpoint
+
+MERGE_HOPS = 4
+
+_NODE = ["db", "node"]
+_WAYS = [True, False]
+
+
+def nearest_seeds(mentions: DataFrame) -> DataFrame:
+    """Breadth-first search against the links, from the objects that link to themselves."""
+    links = Links(_directed(mentions, "to_id", "from_id"))
+    seeds = mentions.where("from_id = to_id").select("db", F.col("to_id").alias("node"))
+    start = seeds.withColumns({"hops": F.lit(0), "seed_id": F.col("node")})
+    reached = F.isnotnull("hops")
+    nearest = F.min(received(F.col("hops"))) + 1
+    updates = {
+        "hops": F.coalesce(own("hops"), nearest),
+        "seed_id": F.coalesce(own("seed_id"), F.min(received(F.col("seed_id")))),
+        "active": own("hops").isNull() & nearest.isNotNull(),
+    }
+    state = links.nodes.join(start, _NODE, "left").withColumn("active", reached)
+    return _by_object(links.spread(state, updates, final=reached), "hops", "seed_id")
+
+
+def waves(mentions: DataFrame) -> DataFrame:
+    """An object reports its wave once all that it mentions have, which never happens on a ring."""
+    links = Links(_directed(mentions, "to_id", "from_id"))
+    needs = F.col("links_in")
+    state = links.nodes.withColumns(
+        {"needs": needs, "waiting": needs, "wave": F.lit(0), "active": needs == 0}
+    )
+    reports = F.count(received(F.col("wave")))
+    updates = {
+        "needs": own("needs"),
+        "waiting": own("waiting") - reports,
+        "wave": F.greatest(own("wave"), F.max(received(F.col("wave"))) + 1),
+        "active": (reports > 0) & (own("waiting") == reports),
+    }
+    ready = F.col("waiting") == 0
+    wave = F.when(ready, F.col("wave")).alias("wave")
+    return _by_object(links.spread(state, updates, final=ready), wave, "needs")
+
+
+def importance(mentions: DataFrame, base: float, damping: float, steps: int) -> DataFrame:
+    """PageRank, summed as a series over the length of chains.
+
+    ``flow`` is what reaches an object over chains of the current length. An object that no chain
+    of some length reaches is finished, which soon holds for most.
+    """
+    links = Links(_directed(mentions, "from_id", "to_id"))
+    flow = F.col("flow")
+    inflow = damping * F.sum(received(F.try_divide(flow, "links_out")))
+    updates = {
+        "flow": inflow,
+        "earlier": own("earlier") + F.coalesce(own("flow"), F.lit(0.0)),
+        "links_out": own("links_out"),
+        "links_in": own("links_in"),
+        "active": inflow.isNotNull(),
+    }
+    start = {"flow": F.lit(1.0), "earlier": F.lit(0.0), "active": F.lit(True)}
+    return _by_object(
+        links.spread(links.nodes.withColumns(start), updates, final=flow.isNull(), max_hops=steps),
+        (base * F.col("earlier") + F.coalesce(flow, F.lit(0.0))).alias("importance"),
+        F.col("links_in").alias("mentioned_by"),
+    )
+
+
+def groups(mentions: DataFrame) -> DataFrame:
+    """Nodes adopt the leading label within a few hops, and those with one label merge.
+
+    The graph shrinks by a constant factor each time, so even a long chain takes few passes.
+    """
+    edges = checkpoint(_both_ways(mentions).drop("forward").distinct())
+    merges = []
+    while not merges or not edges.isEmpty():
+        links = Links(edges)
+        state = links.spread(_self_labelled(links), _leading_label(), max_hops=MERGE_HOPS)
+        labels = state.select(*_NODE, "label")
+        merges.append(labels)
+        between = _label_ends(edges, labels).where("src_label != dst_label")
+        edges = checkpoint(_directed(between, "src_label", "dst_label").distinct())
+
+    def follow(coarser: DataFrame, finer: DataFrame) -> DataFrame:
+        merged_into = coarser.toDF("db", "label", "merged_into")
+        joined = join_salted(finer, merged_into, ["db", "label"], spread_by=["node"], how="left")
+        return joined.select(*_NODE, F.coalesce("merged_into", "label").alias("label"))
+
+    return _describe_groups(checkpoint(reduce(follow, reversed(merges))), "group")
+
+
+def rings(mentions: DataFrame) -> DataFrame:
+    """Spread the leading label along and against the links between objects without a wave.
+
+    An object that gets the same label both ways is on that label's ring. Any other ring lies
+    within one pair of labels, so the links between pairs are cut and the rest starts over.
+    """
+    blocked = waves(mentions).where(F.isnull("wave")).withColumnRenamed("object_id", "to_id")
+    unsorted = mentions.join(blocked, ["db", "to_id"], "left_semi")
+    edges = checkpoint(_directed(unsorted, "from_id", "to_id"))
+    along, against = (F.max(F.when(F.col("forward") == way, F.col("label"))) for way in _WAYS)
+    closed = F.col("label")[0] == F.col("label")[1]
+    found = []
+    while not found or not edges.isEmpty():
+        links = Links(_both_ways(edges), graph=["db", "forward"])
+        state = links.spread(_self_labelled(links), _leading_label())
+        labels = state.groupBy(*_NODE).agg(F.array(along, against).alias("label"))
+        found.append(labels.where(closed).withColumn("label", F.col("label")[0]))
+        within = _label_ends(edges, labels.where(~closed)).where("src_label = dst_label")
+        edges = checkpoint(_directed(within, "src", "dst"))
+    return _describe_groups(checkpoint(reduce(DataFrame.unionByName, found)), "ring")
+
+
+def _directed(rows: DataFrame, source: str, target: str) -> DataFrame:
+    return rows.select("db", source, target).toDF("db", "src", "dst")
+
+
+def _by_object(state: DataFrame, *columns: Column | str) -> DataFrame:
+    return state.select("db", F.col("node").alias("object_id"), *columns)
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Each link of three columns as it is (``forward``) and reversed."""
+    edges = edges.toDF("db", "one", "other").withColumn("forward", F.explode(F.lit(_WAYS)))
+    one, other, forward = F.col("one"), F.col("other"), F.col("forward")
+    return edges.select(
+        "db",
+        F.when(forward, one).otherwise(other).alias("src"),
+        F.when(forward, other).otherwise(one).alias("dst"),
+        forward,
+    )
+
+
+def _self_labelled(links: Links) -> DataFrame:
+    return links.nodes.withColumns({"label": F.col("node"), "active": F.col("links_out") > 0})
+
+
+def _leading_label() -> dict[str, Column]:
+    """Adopt the label with the lowest hash; ids that rise along a chain would merge one by one."""
+    leading = F.min_by("label", F.xxhash64("label"))
+    return {"label": leading, "active": leading != own("label")}
+
+
+def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The links whose ends both have a label, with ``src_label`` and ``dst_label``."""
+    for end in ("src", "dst"):
+        edges = edges.join(labels.toDF("db", end, f"{end}_label"), ["db", end])
+    return edges
+
+
+def _describe_groups(members: DataFrame, noun: str) -> DataFrame:
+    facts = {f"{noun}_id": F.min("node"), f"{noun}_size": F.count("*")}
+    totals = members.groupBy("db", "label").agg(*(fact.alias(name) for name, fact in facts.items()))
+    return _by_object(join_salted(members, totals, ["db", "label"], spread_by=["node"]), *facts)

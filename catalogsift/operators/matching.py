@@ -10,17 +10,13 @@ The number of keywords decides how:
 All three give the same rows.
 """
 
-import re
-from collections import defaultdict
 from collections.abc import Iterable
 from functools import cached_property
 
-import ahocorasick
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalogsift.functions.automaton import keywords_in
 from catalogsift.functions.collation import (
     EXACT,
     IGNORE_ACCENTS,
@@ -30,18 +26,15 @@ from catalogsift.functions.collation import (
     strip_accents,
 )
 from catalogsift.functions.patterns import (
-    anchor,
     check_keywords,
     contains_keyword,
     in_report_order,
-    keyword_regex,
     keyword_regex_column,
 )
 
 MAX_EXPRESSION_KEYWORDS = 8
 MAX_AUTOMATON_KEYWORDS = 20_000
 
-_AUTOMATON_DEPTH = 16
 _GRAM_WIDTHS = (8, 4, 2, 1, 0)
 
 
@@ -78,7 +71,7 @@ class KeywordList:
     def _found(self) -> Column:
         if 0 < len(self.words) <= MAX_EXPRESSION_KEYWORDS:
             return F.array(*(F.when(_holds(word), word) for word in self.words))
-        return _found_by_automaton(self.words)
+        return keywords_in("folded", "rule", self.words)
 
 
 class KeywordJoin:
@@ -94,7 +87,8 @@ class KeywordJoin:
             F.lit(""),
             lambda best, piece: F.when(F.length(piece) > F.length(best), piece).otherwise(best),
         )
-        prefixes = (F.when(F.length("anchor") >= n, F.left("anchor", F.lit(n))) for n in _GRAM_WIDTHS)
+        length = F.length("anchor")
+        prefixes = (F.when(length >= n, F.left("anchor", F.lit(n))) for n in _GRAM_WIDTHS)
         self._patterns = (
             fold_values(by_rule, "form", lowered=False)
             .withColumns({"anchor": longest, "regex": keyword_regex_column(F.col("folded"))})
@@ -110,7 +104,7 @@ class KeywordJoin:
         digest to confirm each candidate.
         """
         values = folded.where(F.isnotnull("folded")).withColumn("digest", F.sha2("folded", 256))
-        grams = F.array_distinct(F.concat(*(_substrings(F.col("folded"), n) for n in self._widths)))
+        grams = F.array_distinct(F.concat(*(_substrings("folded", n) for n in self._widths)))
         candidates = (
             values.select("rule", "digest", F.explode(grams).alias("gram"))
             .distinct()
@@ -178,47 +172,5 @@ def _holds(keyword: str) -> Column:
     )
 
 
-def _found_by_automaton(words: list[str]) -> Column:
-    searchers = [_searcher(words, rule) for rule in RULES]
-
-    def held(value: str, rule: int) -> list[str]:
-        automaton, by_anchor, unanchored = searchers[rule]
-        seen = {number for _, number in automaton.iter(value)} if by_anchor else ()
-        candidates = unanchored + [pair for number in seen for pair in by_anchor[number]]
-        return [word for word, check in candidates if check is None or check.search(value)]
-
-    @F.arrow_udf("array<string>")
-    def keywords_in(values: pa.Array, rules: pa.Array) -> pa.Array:
-        # Names repeat a lot, so each distinct pair of value and rule is searched once.
-        encoded = values.dictionary_encode(null_encoding="encode")
-        texts = encoded.dictionary.to_pylist()
-        pairs = encoded.indices.to_numpy() * len(searchers) + rules.to_numpy()
-        distinct, places = np.unique(pairs, return_inverse=True)
-        decoded = (divmod(pair, len(searchers)) for pair in distinct.tolist())
-        found = [[] if texts[at] is None else held(texts[at], rule) for at, rule in decoded]
-        return pa.array(found, pa.list_(pa.string())).take(places)
-
-    return keywords_in("folded", "rule")
-
-
-def _searcher(words: list[str], rule: int) -> tuple[ahocorasick.Automaton, list[list], list]:
-    """An automaton over the keywords' anchors, the keywords of each, and those without one.
-
-    A keyword comes with a regular expression to confirm it, unless its anchor is all of it.
-    """
-    by_anchor = defaultdict(list)
-    for word in words:
-        form = fold_keyword(word, rule)
-        literal = anchor(form)[:_AUTOMATON_DEPTH]
-        check = None if literal == form else re.compile(keyword_regex(form))
-        by_anchor[literal].append((word, check))
-    unanchored = by_anchor.pop("", [])
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, literal in enumerate(by_anchor):
-        automaton.add_word(literal, number)
-    automaton.make_automaton()
-    return automaton, list(by_anchor.values()), unanchored
-
-
-def _substrings(value: Column, width: int) -> Column:
+def _substrings(value: Column | str, width: int) -> Column:
     return F.regexp_extract_all(value, F.lit(f"(?s)(?=(.{{{width}}}))(?:.|\\z)"), 1)

@@ -12,13 +12,20 @@ from pyspark.sql import functions as F
 
 from catalogsift.functions.names import qualify_name
 from catalogsift.functions.patterns import check_keywords
-from catalogsift.functions.text import DOTTED_NAME_CHARS, contains_any, occurrences, runs, unbracketed
+from catalogsift.functions.text import (
+    DOTTED_NAME_CHARS,
+    contains_any,
+    occurrences,
+    runs,
+    unbracketed,
+)
+from catalogsift.operators.changes import is_drop, latest_changes
 from catalogsift.operators.databases import exclude_system_databases
-from catalogsift.operators.entities import distinct_objects, named_objects
+from catalogsift.operators.entities import distinct_objects, join_schemas, named_objects
 from catalogsift.operators.texts import Passages
 from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.snapshot import Catalog
-from catalogsift.sources.workspace import checkpoint
+from catalogsift.sources.workspace import checkpoint, stash
 
 # Tables, views, procedures and functions: the objects that others use by name.
 CALLABLE_TYPES = ("U", "V", "P", "FN", "IF", "TF")
@@ -94,7 +101,7 @@ def unused_objects(catalog: Catalog) -> DataFrame:
     )
     local_names = F.explode(F.array(F.lower("name"), F.lower("object_name")))
     full_name = F.lower(qualify_name("db", "object_name"))
-    someone_else = (F.col("lowest") != F.col("object_id")) | (F.col("highest") != F.col("object_id"))
+    someone_else = F.expr("lowest != object_id OR highest != object_id")
     used_locally = (
         candidates.select(*OBJECT_KEY, local_names.alias("token"))
         .join(users, ["db", "token"])
@@ -138,14 +145,74 @@ def column_users(catalog: Catalog, keywords: Iterable[str]) -> DataFrame:
         .where(contains_any(F.col("word"), literals))
         .distinct()
     )
+    mentions = _resolve(tokens.where(token.contains(".")), catalog)
+    return _triangles(mentions, stash(columns, "columns"), stash(words, "words")).select(
+        "db", F.col("to_id").alias("owner_id"), "column_name", "from_id", "uses"
+    )
+
+
+def broken_mentions(catalog: Catalog, changes: DataFrame) -> DataFrame:
+    """Texts that, after all changes, still name an object that those changes took away.
+
+    A ``missing_name`` is a ``schema.name`` that the snapshot had and that no object has any more.
+    ``change_id`` is the latest change of its last bearer, which ``fate`` shows to have been
+    dropped or renamed.
+    """
+    latest = stash(latest_changes(exclude_system_databases(changes)), "latest-changes")
+    live = latest.where(~is_drop())
+
+    names = _name_tokens(catalog).withColumnRenamed("to_id", "object_id")
+    outcomes = latest.select(*OBJECT_KEY, "changed_at", "change_id", is_drop().alias("dropped"))
+    new_names = join_schemas(live, catalog).select("db", F.lower("object_name").alias("token"))
+    gone = stash(
+        names.join(outcomes, OBJECT_KEY, "left")
+        .unionByName(new_names, allowMissingColumns=True)
+        .groupBy("db", "token")
+        .agg(
+            F.bool_or(F.isnull("change_id")).alias("borne"),
+            F.max(F.struct("changed_at", "change_id", "dropped")).alias("last"),
+        )
+        .where(~F.col("borne")),
+        "lost-names",
+    )
+
+    def uses(definitions: DataFrame) -> DataFrame:
+        dotted = _tokens(definitions).where(F.col("token").contains("."))
+        return _counted(dotted.join(gone, ["db", "token"], "left_semi"))
+
+    unchanged = uses(exclude_system_databases(catalog.definitions))
+    unchanged = unchanged.join(outcomes, OBJECT_KEY, "left").where(F.isnull("change_id"))
+    changed = uses(live.withColumn("seq", F.lit(1)))
     return (
-        _resolve(tokens.where(token.contains(".")), catalog)
-        .join(columns, ["db", "to_id"])
-        .join(words, ["db", "from_id", "word"])
-        .select("db", F.col("to_id").alias("owner_id"), "column_name", "from_id", "uses")
+        changed.union(unchanged.select(*changed.columns))
+        .join(gone, ["db", "token"])
+        .select(
+            *OBJECT_KEY,
+            F.col("token").alias("missing_name"),
+            "mentions",
+            F.when(F.col("last.dropped"), "dropped").otherwise("renamed").alias("fate"),
+            "last.change_id",
+        )
     )
 
 
+def _triangles(mentions: DataFrame, columns: DataFrame, words: DataFrame) -> DataFrame:
+    """Each mention with every ``word`` that its target has as a column and its source as a word.
+
+    A table that everything mentions may have very many columns, and a text that mentions
+    everything very many words. So each mention is expanded by whichever of the two is fewer.
+    """
+    owner, user = ["db", "to_id"], ["db", "from_id"]
+    sized = checkpoint(
+        mentions.join(columns.groupBy(owner).agg(F.count("*").alias("columns")), owner)
+        .join(words.groupBy(user).agg(F.count("*").alias("words")), user)
+        .select(*owner, "from_id", F.expr("columns <= words").alias("by_columns"))
+    )
+    by_columns = sized.where("by_columns").join(columns, owner).join(words, [*user, "word"])
+    by_words = sized.where("NOT by_columns").join(words, user).join(columns, [*owner, "word"])
+    return by_columns.unionByName(by_words)
+
+
 def _tokens(definitions: DataFrame) -> DataFrame:
     token = F.explode(runs(unbracketed(F.col("text")), DOTTED_NAME_CHARS)).alias("token")
     return Passages(definitions).rows.select(*OBJECT_KEY, token)
@@ -164,9 +231,11 @@ def _mark_schema_prefix(tokens: DataFrame, catalog: Catalog) -> DataFrame:
 
     Most dotted tokens are ``alias.column``, and this sheds them before they are counted.
     """
-    prefixes = catalog.schemas.select("db", _first_piece(F.lower("name")).alias("prefix")).distinct()
+    prefixes = catalog.schemas.select(
+        "db", _first_piece(F.lower("name")).alias("prefix"), F.lit(True).alias("has_schema")
+    )
     prefixed = tokens.withColumn("prefix", _first_piece(F.col("token")))
-    return prefixed.join(prefixes.withColumn("has_schema", F.lit(True)), ["db", "prefix"], "left")
+    return prefixed.join(prefixes.distinct(), ["db", "prefix"], "left")
 
 
 def _name_tokens(catalog: Catalog) -> DataFrame:

@@ -77,9 +77,13 @@ def hits_by_region(definitions: DataFrame, keywords: Iterable[str]) -> DataFrame
     """
     literals = _literals(keywords)
     lowered = list(literals.values())
-    passages = self_contained_passages(definitions).withColumn("text", computed_once(F.lower("text")))
+    passages = (
+        self_contained_passages(definitions)
+        .withColumn("text", computed_once(F.lower("text")))
+        .where(contains_any(F.col("text"), lowered))
+    )
     counts = _counts_by_object(
-        split_regions(passages.where(contains_any(F.col("text"), lowered)), filler_outside(lowered)),
+        split_regions(passages, filler_outside(lowered)),
         literals,
         total=lambda literal: occurrences(F.col("text"), literal),
         in_comments=lambda literal: occurrences(F.col("comments"), literal),
@@ -137,7 +141,7 @@ def nearby_pairs(definitions: DataFrame, first: str, second: str, max_gap: int)
 
     # An occurrence looks back for the other keyword from its start, and is seen by its end.
     start, end, side = F.col("start"), F.col("end"), F.col("side")
-    within_reach = F.sequence(F.floor(end / STRETCH_CHARS), F.floor((end + max_gap) / STRETCH_CHARS))
+    within_reach = F.sequence(*(F.floor(at / STRETCH_CHARS) for at in (end, end + max_gap)))
 
     def event(stretch: Column, leader: Column, at: Column, is_end: bool) -> Column:
         fields = {"stretch": stretch, "leader": leader, "at": at, "is_end": F.lit(is_end)}
@@ -177,7 +181,9 @@ def _without_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _passages_around(definitions: DataFrame, literals: dict[str, str], context: int = 0) -> Passages:
+def _passages_around(
+    definitions: DataFrame, literals: dict[str, str], context: int = 0
+) -> Passages:
     """Passages that keep every occurrence and at least ``context`` + 1 characters around it."""
     lowered = list(literals.values())
     margin = max(map(len, lowered)) + context

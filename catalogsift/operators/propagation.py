@@ -55,7 +55,7 @@ class Links:
             .groupBy(*self._node, lane.alias("lane"))
             .agg(F.collect_list("dst").alias("neighbours"))
         )
-        self._lists = stash(lists, "links")
+        self._lists = stash(lists, "neighbours")
 
     def spread(
         self,

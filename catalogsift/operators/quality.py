@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogsift.operators.databases import is_system_database
-from catalogsift.operators.entities import NO_PARENT, SYSTEM_TABLE, distinct_objects
+from catalogsift.operators.entities import SYSTEM_TABLE, distinct_objects, parent_or_self
 from catalogsift.sources.schemas import FRAGMENT_KEY, OBJECT_KEY
 from catalogsift.sources.snapshot import Catalog
 from catalogsift.sources.workspace import stash
@@ -20,7 +20,7 @@ def offending_rows(catalog: Catalog) -> DataFrame:
     ``row`` is the whole row as JSON and ``copies`` tells how often it came. Fragments are checked
     by a digest of their text, and only the text of those that offend is fetched.
     """
-    digested = catalog.definitions.withColumn("digest", F.concat_ws("", F.sha2("text", 256)))
+    digested = catalog.definitions.withColumn("digest", F.xxhash64("text"))
     bad_fragments = stash(_orphans_and_repeats(digested.drop("text"), catalog), "bad-fragments")
     texts = digested.join(bad_fragments, FRAGMENT_KEY, "left_semi").distinct()
     findings = {
@@ -42,7 +42,7 @@ def offending_rows(catalog: Catalog) -> DataFrame:
 
 
 def problem_counts(offending: DataFrame) -> DataFrame:
-    """Per table, object and problem, the distinct rows affected; for repeats, the surplus copies."""
+    """Per table, object and problem, the distinct rows affected, or the surplus copies."""
     weight = F.when(F.col("problem") == "repeated", F.col("copies") - 1).otherwise(1)
     groups = offending.groupBy("table_name", *OBJECT_KEY, "problem")
     return groups.agg(F.sum(weight).alias("row_count"))
@@ -100,13 +100,13 @@ def load_summary(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _faulty_objects(catalog: Catalog) -> DataFrame:
-    # An object without a parent stands in for it, which also spreads the commonest join key.
-    parent = F.coalesce(F.nullif("parent_object_id", F.lit(NO_PARENT)), "object_id")
     parents = catalog.objects.withColumnRenamed("object_id", "parent")
-    objects = _with_copies(catalog.objects).withColumn("parent", parent)
+    objects = _with_copies(catalog.objects).withColumn("parent", parent_or_self())
     objects = _mark_found(objects, "has_parent", parents, "db", "parent")
     objects = _mark_found(objects, "has_schema", catalog.schemas, "db", "schema_id")
-    return _problems(objects, catalog, no_parent=~F.col("has_parent"), no_schema=~F.col("has_schema"))
+    return _problems(
+        objects, catalog, no_parent=~F.col("has_parent"), no_schema=~F.col("has_schema")
+    )
 
 
 def _orphans_and_repeats(rows: DataFrame, catalog: Catalog) -> DataFrame:

@@ -57,9 +57,8 @@ def pooled_matrix(
         )
     )
     product = reduce(F.try_multiply, (F.coalesce(name, F.lit(1)) for name in flags))
-    pools = counts.select(
-        "pool", *(flag(F.col(name) > 0).alias(name) for name in flags), product.alias("multiplicity")
-    )
+    raised = (flag(F.col(name) > 0).alias(name) for name in flags)
+    pools = counts.select("pool", *raised, product.alias("multiplicity"))
     entities = hits.select(*entity, "pool").distinct()
     return join_salted(entities, pools, ["pool"], spread_by=entity).drop("pool")
 

@@ -1,5 +1,7 @@
 """Searches that are rows of a table: checked, resolved and run together in one plan."""
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +18,16 @@ from catalogsift.operators.databases import (
 from catalogsift.operators.entities import SYSTEM_TABLE
 from catalogsift.operators.hits import (
     BODY,
+    BROKER,
     COLUMN,
     DETAILED_ENTITY,
     FLAT_ENTITY,
+    NAME,
     SETS_BY_SCOPE,
     detailed_hits,
-    flat_hits,
+    object_hits,
+    shown_flat,
+    shown_in_detail,
 )
 from catalogsift.operators.matching import keyword_table
 from catalogsift.operators.report import MATCH_RULES
@@ -59,7 +65,8 @@ def validate_searches(searches: DataFrame) -> DataFrame:
 def parse_database_lists(searches: DataFrame) -> DataFrame:
     """One row per search and item of its ``db_list``, as ``item_no`` and the cleaned ``name``."""
     items = F.posexplode(list_items(F.col("db_list"))).alias("item_no", "name")
-    return searches.select("search_id", "profile", items).withColumn("item_no", F.col("item_no") + 1)
+    numbered = searches.select("search_id", "profile", items)
+    return numbered.withColumn("item_no", F.col("item_no") + 1)
 
 
 def classify_list_items(searches: DataFrame, databases: DataFrame) -> DataFrame:
@@ -102,47 +109,66 @@ def resolve_databases(searches: DataFrame, databases: DataFrame) -> DataFrame:
     )
 
 
-def run_searches(catalog: Catalog, searches: DataFrame, profile: str) -> DataFrame:
-    """The results of all valid searches of one profile; invalid ones are skipped.
+def run_searches(
+    catalog: Catalog, searches: DataFrame, profiles: Collection[str] = PROFILES
+) -> dict[str, DataFrame]:
+    """The results of all valid searches, by profile; invalid ones are skipped.
 
-    The catalog is read once, for the searches' distinct keywords in the databases that any of
-    them covers. Each hit is then handed to the searches that want it. ``matched`` lists the
+    The catalog is read once, for the searches' distinct keywords in the databases and places that
+    any of them covers. Each hit is then handed to the searches that want it. ``matched`` lists the
     keywords that an entity holds and ``score`` counts them.
     """
-    wants = stash(_wanted_hits(catalog, searches, profile), "wanted-hits")
+    chosen = searches.where(F.col("profile").isin(*profiles))
+    wants = stash(_wanted_hits(catalog, chosen), "wanted-hits")
     databases = DatabaseScope(catalog.databases.join(wants, "db", "left_semi"))
     keywords = keyword_table(wants.select("keyword").distinct())
-
-    admitted = F.col("scope") != F.when(F.col("set") == BODY, "names").otherwise("body")
-    if profile == FLAT:
-        entity, hits = FLAT_ENTITY, flat_hits(catalog, databases, keywords)
-    else:
-        entity = DETAILED_ENTITY
-        hits = detailed_hits(catalog, databases, keywords, include_system=True)
+    scopes = [row.scope for row in wants.select("scope").distinct().collect()]
+    sets = {number for scope in scopes for number in SETS_BY_SCOPE[scope]} or {NAME}
+
+    found = object_hits(catalog, databases, keywords, sets)
+    if len(profiles) > 1:
+        found = stash(found, "hits")
+    results = {}
+    if FLAT in profiles:
+        offered = _offer(shown_flat(found, catalog), wants, FLAT)
+        results[FLAT] = _results(offered, FLAT_ENTITY)
+    if DETAILED in profiles:
+        hits = shown_in_detail(found, catalog, include_system=True)
+        if BROKER in sets:
+            hits = hits.unionByName(detailed_hits(catalog, databases, keywords, [BROKER]))
         owner_type = F.when(F.col("set") == COLUMN, F.col("parent_type")).otherwise(F.col("type"))
-        admitted &= F.col("include_system") | (owner_type != SYSTEM_TABLE)
+        admitted = F.col("include_system") | (owner_type != SYSTEM_TABLE)
+        results[DETAILED] = _results(_offer(hits, wants, DETAILED).where(admitted), DETAILED_ENTITY)
+    return results
 
-    in_order = F.sort_array(F.collect_set(F.struct(F.lower("keyword"), "keyword")))
-    return (
-        hits.join(wants, ["db", "keyword"])
-        .where(admitted)
-        .groupBy("search_id", *entity, "needed")
-        .agg(in_order["keyword"].alias("matched"))
-        .withColumn("score", F.size("matched"))
-        .where(F.col("score") >= F.col("needed"))
-        .drop("needed")
-    )
 
-
-def _wanted_hits(catalog: Catalog, searches: DataFrame, profile: str) -> DataFrame:
+def _wanted_hits(catalog: Catalog, searches: DataFrame) -> DataFrame:
     """One row per valid search, database and keyword, with the number of keywords ``needed``."""
-    valid = validate_searches(searches).where(F.isnull("problem") & (F.col("profile") == profile))
+    valid = validate_searches(searches).where(F.isnull("problem"))
     needed = F.when(F.col("match_rule") == "all", F.size("keywords")).otherwise(1)
     return valid.join(resolve_databases(searches, catalog.databases), "search_id").select(
         "search_id",
+        "profile",
         "scope",
         "include_system",
         needed.alias("needed"),
         "db",
         F.explode("keywords").alias("keyword"),
     )
+
+
+def _offer(hits: DataFrame, wants: DataFrame, profile: str) -> DataFrame:
+    """Each hit once per search of the profile whose keywords, databases and scope take it in."""
+    in_scope = F.col("scope") != F.when(F.col("set") == BODY, "names").otherwise("body")
+    return hits.join(wants.where(F.col("profile") == profile), ["db", "keyword"]).where(in_scope)
+
+
+def _results(offered: DataFrame, entity: Sequence[str]) -> DataFrame:
+    in_order = F.sort_array(F.collect_set(F.struct(F.lower("keyword"), "keyword")))
+    return (
+        offered.groupBy("search_id", *entity, "needed")
+        .agg(in_order["keyword"].alias("matched"))
+        .withColumn("score", F.size("matched"))
+        .where(F.col("score") >= F.col("needed"))
+        .drop("needed")
+    )

@@ -45,7 +45,12 @@ def _join_edges(pieces: DataFrame, wanted: KeywordList, *within: Column) -> Data
     return (
         pieces.select(*FRAGMENT_KEY, "rule", "uncut", "held", _edges(wanted).alias("text"))
         .groupBy(*OBJECT_KEY, "rule", *within)
-        .agg(F.min("seq").alias("seq"), joined_text().alias("folded"), *map(united, ["uncut", "held"]))
+        .agg(
+            F.min("seq").alias("seq"),
+            joined_text().alias("folded"),
+            united("uncut"),
+            united("held"),
+        )
         .withColumn("held", F.array_union("held", wanted.held()))
     )
 

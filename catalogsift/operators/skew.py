@@ -32,7 +32,8 @@ def with_rank(sliced: DataFrame, group: Sequence[str], order: Order, name: str)
     part = [*group, "slice"]
     running = F.sum("count").over(Window.partitionBy(*group).orderBy("slice"))
     offsets = sliced.groupBy(*part).count().select(*part, (running - F.col("count")).alias(name))
-    ranked = sliced.withColumn("local_rank", F.rank().over(Window.partitionBy(*part).orderBy(*order)))
+    within_slice = Window.partitionBy(*part).orderBy(*order)
+    ranked = sliced.withColumn("local_rank", F.rank().over(within_slice))
     rank = F.col(name) + F.col("local_rank")
     return ranked.join(offsets, part).withColumn(name, rank).drop("local_rank")
 

@@ -1,0 +1,125 @@
+"""The analyses of `dependencies` for a database whose links are known to fit in one task.
+
+Links never leave their database, so one shuffle brings such a graph together, and following a
+chain then costs no further shuffle. Each function takes the two ends of the links, with the
+objects numbered from 0 in the order of their ids, and returns one value per object and column.
+"""
+
+import sys
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# Sent along with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Columns = dict[str, np.ndarray | pa.Array]
+Analysis = Callable[[np.ndarray, np.ndarray, np.ndarray], Columns]
+
+
+def per_database(links: DataFrame, analysis: Analysis, columns: str) -> DataFrame:
+    """One row per linked object, with the ``columns`` that the analysis of its database gives."""
+
+    def analyse(key: tuple, rows: pa.Table) -> pa.Table:
+        ends = np.stack([rows["from_id"].to_numpy(), rows["to_id"].to_numpy()])
+        ids, numbered = np.unique(ends, return_inverse=True)
+        found = analysis(ids, *numbered.reshape(2, -1))
+        return pa.table({"db": pa.repeat(key[0], len(ids)), "object_id": ids, **found})
+
+    return links.groupBy("db").applyInArrow(analyse, f"db string, object_id bigint, {columns}")
+
+
+def nearest_seeds(ids: np.ndarray, users: np.ndarray, used: np.ndarray) -> Columns:
+    """Breadth-first search against the links, from the objects that link to themselves."""
+    users_of = _neighbours(used, users, len(ids))
+    hops, seed = np.full(len(ids), -1, np.int32), np.full(len(ids), len(ids) - 1)
+    frontier, distance = users[users == used], 0
+    seed[frontier] = frontier
+    while len(frontier):
+        hops[frontier], distance = distance, distance + 1
+        lists = users_of.take(frontier)
+        reached = lists.flatten().to_numpy()
+        offered = seed[frontier].repeat(lists.value_lengths())
+        is_new = hops[reached] < 0
+        np.minimum.at(seed, reached[is_new], offered[is_new])
+        frontier = np.unique(reached[is_new])
+    return {"hops": pa.array(hops, mask=hops < 0), "seed_id": ids[seed]}
+
+
+def waves(ids: np.ndarray, users: np.ndarray, used: np.ndarray) -> Columns:
+    """A topological sort, layer by layer."""
+    wave = _layers(users, used, len(ids))
+    return {"wave": pa.array(wave, mask=wave < 0), "needs": np.bincount(users, minlength=len(ids))}
+
+
+def importance(
+    ids: np.ndarray, users: np.ndarray, used: np.ndarray, base: float, damping: float, steps: int
+) -> Columns:
+    """Power iteration."""
+    share = 1 / np.bincount(users)[users]
+    rank = np.ones(len(ids))
+    for _ in range(steps):
+        rank = base + damping * np.bincount(used, rank[users] * share, len(ids))
+    return {"importance": rank, "mentioned_by": np.bincount(used, minlength=len(ids))}
+
+
+def groups(ids: np.ndarray, one: np.ndarray, other: np.ndarray) -> Columns:
+    """Union-find: each group hooks onto its lowest neighbour until no link joins two groups."""
+    lowest = np.arange(len(ids))
+    while len(one):
+        np.minimum.at(lowest, np.maximum(one, other), np.minimum(one, other))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+        apart = lowest[one] != lowest[other]
+        one, other = lowest[one[apart]], lowest[other[apart]]
+    return {"group_id": ids[lowest], "group_size": np.bincount(lowest)[lowest]}
+
+
+def rings(ids: np.ndarray, users: np.ndarray, used: np.ndarray) -> Columns:
+    """Kosaraju's two walks, over the links that both come from a ring and lead to one."""
+    size = len(ids)
+    between = (_layers(used, users, size)[users] < 0) & (_layers(users, used, size)[used] < 0)
+    users, used = users[between], used[between]
+    finished = [node for tree in _walk(_neighbours(users, used, size), users) for node in tree]
+    lowest = np.arange(size)
+    for ring in _walk(_neighbours(used, users, size), reversed(finished)):
+        lowest[ring] = min(ring)
+    return {"ring_id": ids[lowest], "ring_size": np.bincount(lowest)[lowest]}
+
+
+def _neighbours(sources: np.ndarray, targets: np.ndarray, size: int) -> pa.ListArray:
+    order = sources.argsort()
+    starts = sources[order].searchsorted(np.arange(size + 1))
+    return pa.ListArray.from_arrays(starts, targets[order])
+
+
+def _layers(users: np.ndarray, used: np.ndarray, size: int) -> np.ndarray:
+    """The length of the longest chain from each object, or -1 where one leads to a ring."""
+    users_of = _neighbours(used, users, size)
+    waiting, layer = np.bincount(users, minlength=size), np.full(size, -1, np.int32)
+    ready, depth = np.flatnonzero(waiting == 0), 0
+    while len(ready):
+        layer[ready], depth = depth, depth + 1
+        served, times = np.unique(users_of.take(ready).flatten(), return_counts=True)
+        waiting[served] -= times
+        ready = served[waiting[served] == 0]
+    return layer
+
+
+def _walk(neighbours: pa.ListArray, starts: Iterable[int]) -> Iterator[list[int]]:
+    """The trees of a depth-first walk, each in the order in which its objects were left."""
+    seen = set()
+    for start in starts:
+        tree, pending = [], [(start, False)]
+        while pending:
+            node, leaving = pending.pop()
+            if leaving:
+                tree.append(node)
+            elif node not in seen:
+                seen.add(node)
+                pending += [(node, True), *((other, False) for other in neighbours[node].as_py())]
+        if tree:
+            yield tree

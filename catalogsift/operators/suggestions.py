@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogsift.functions.patterns import keyword_regex_column
-from catalogsift.functions.text import LETTERS, plain_words, split_camel_case
+from catalogsift.functions.text import LETTERS, computed_once, plain_words, split_camel_case
 from catalogsift.operators.texts import Passages
 from catalogsift.sources.workspace import checkpoint, stash
 
@@ -42,6 +42,7 @@ def suggest_keywords(
     listed = watchlist.select(F.lower("keyword").alias("word"))
     candidates = profiles.where(F.octet_length("word") >= _SHORTEST_SUGGESTION)
     already_found = F.rlike("word", keyword_regex_column(F.lower("keyword")))
+    known = already_found | F.array_contains(own_words, F.col("word"))
     ranking = Window.partitionBy("keyword").orderBy(F.desc("similarity"), "word")
     return (
         _normalized(wanted, "keyword")
@@ -49,7 +50,7 @@ def suggest_keywords(
         .join(candidates.join(listed, "word", "left_anti"), ["side", "neighbour"])
         .groupBy("keyword", "word", "uses")
         .agg(F.round(F.sum(F.col("wanted") * F.col("weight")), 6).alias("similarity"))
-        .withColumn("known", F.explode(F.array(already_found | F.array_contains(own_words, F.col("word")))))
+        .withColumn("known", computed_once(known))
         .where(~F.col("known"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
@@ -75,7 +76,7 @@ def _neighbour_counts(definitions: DataFrame, columns: DataFrame) -> DataFrame:
 
 
 def _profiles(pairs: DataFrame, min_uses: int) -> DataFrame:
-    """Unit-length profiles as rows of ``word``, ``uses``, ``side``, ``neighbour`` and ``weight``."""
+    """Unit-length profiles, as ``word``, ``uses``, ``side``, ``neighbour`` and ``weight``."""
     pairs = checkpoint(pairs)
     uses = stash(pairs.groupBy("first").agg(F.sum("count").alias("uses")), "word-uses")
     (total,) = uses.agg(F.sum("uses").cast("double")).first()
@@ -98,6 +99,7 @@ def _profiles(pairs: DataFrame, min_uses: int) -> DataFrame:
 
 def _normalized(vectors: DataFrame, key: str) -> DataFrame:
     """Sparse vectors, given as one row per entry, scaled to unit length."""
-    lengths = checkpoint(vectors.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")))
+    length = F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
+    lengths = checkpoint(vectors.groupBy(key).agg(length))
     scaled = vectors.join(lengths, key).withColumn("weight", F.col("weight") / F.col("length"))
     return scaled.drop("length")

@@ -62,8 +62,8 @@ def cut_into_fragments(texts: DataFrame) -> DataFrame:
     """Cut each ``text`` into fragments numbered by ``seq``; null or empty text gives one."""
     pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{FRAGMENT_CHARS}}}+"), 0)
     fragments = F.when(F.length("text") > FRAGMENT_CHARS, pieces).otherwise(F.array("text"))
-    numbered = texts.select("*", F.posexplode(fragments).alias("seq", "fragment"))
-    return numbered.withColumns({"seq": F.col("seq") + 1, "text": F.col("fragment")}).drop("fragment")
+    numbered = texts.select("*", F.posexplode(fragments).alias("seq", "fragment")).drop("text")
+    return numbered.withColumn("seq", F.col("seq") + 1).withColumnRenamed("fragment", "text")
 
 
 def breaks_outside(keywords: Sequence[str], candidates: str = WHITE_SPACE) -> str:
@@ -121,13 +121,15 @@ class Passages:
         first, last = F.col("offset"), F.col("offset") + F.greatest(F.length("text") - 1, F.lit(0))
         start = F.greatest(F.col("chunk") * width - first, F.lit(0))
         end = (F.col("chunk") + 1) * width - first
+        chunks = F.sequence(F.floor(first / width), F.floor(last / width))
+        piece = F.substring("text", (start + 1).cast("int"), (end - start).cast("int"))
         greatest = [F.max(name).alias(name) for name in measures]
         return (
             self.with_offset(F.length)
             .where((F.col("text") != "") | (first == 0))
             .withColumns(measures)
-            .withColumn("chunk", F.explode(F.sequence(F.floor(first / width), F.floor(last / width))))
-            .withColumn("text", F.substring("text", (start + 1).cast("int"), (end - start).cast("int")))
+            .withColumn("chunk", F.explode(chunks))
+            .withColumn("text", piece)
             .groupBy(*OBJECT_KEY, "chunk")
             .agg(F.sha2(joined_text("passage"), 256).alias("text"), *greatest)
             .groupBy(*OBJECT_KEY)

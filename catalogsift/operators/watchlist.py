@@ -139,7 +139,36 @@ def raised_flags(wide: DataFrame) -> DataFrame:
 def keyword_overlap(
     definitions: DataFrame, databases: DatabaseScope, keywords: Keywords
 ) -> DataFrame:
-    """For keywords that occur together, how many objects hold both and how many hold either.
+    """For keywords that occur together, how many objects hold both and how many hold either."""
+    pair = F.least("keyword", "other"), F.greatest("keyword", "other")
+    both = F.max("both")
+    return (
+        _held_together(definitions, databases, keywords)
+        .groupBy(pair[0].alias("keyword_a"), pair[1].alias("keyword_b"))
+        .agg(both.alias("with_both"), (F.sum("holders") - both).alias("with_either"))
+        .withColumn("overlap", F.col("with_both") / F.col("with_either"))
+    )
+
+
+def covered_keywords(
+    definitions: DataFrame, databases: DatabaseScope, keywords: Keywords
+) -> DataFrame:
+    """The keywords that find no text of their own, each with all that it is ``covered_by``.
+
+    One keyword covers another if it is held by all ``objects`` that hold the other.
+    """
+    return (
+        _held_together(definitions, databases, keywords)
+        .where(F.col("both") == F.col("holders"))
+        .groupBy("keyword", F.col("holders").alias("objects"))
+        .agg(F.sort_array(F.collect_list("other")).alias("covered_by"))
+    )
+
+
+def _held_together(
+    definitions: DataFrame, databases: DatabaseScope, keywords: Keywords
+) -> DataFrame:
+    """Per ``keyword``, its ``holders`` and how many of them hold ``both`` it and some ``other``.
 
     No pairs are listed per object. Objects with the same keywords collapse into one weighted
     vector, and summing the vectors that have a keyword gives that keyword's row of the matrix.
@@ -148,21 +177,13 @@ def keyword_overlap(
     vectorizer = CountVectorizerModel.from_vocabulary(words, inputCol="held", outputCol="vector")
     combinations = held_keywords(definitions, databases, keywords).groupBy("held").count()
     together = vector_to_array(Summarizer.sum(F.col("vector"), F.col("count").cast("double")))
-    cells = (
+    return (
         vectorizer.transform(combinations)
         .withColumn("keyword", F.explode("held"))
         .groupBy("keyword")
         .agg(F.sum("count").alias("holders"), together.alias("together"))
         .select("keyword", "holders", F.posexplode("together").alias("position", "both"))
         .withColumn("other", F.get(F.lit(words), "position"))
+        .withColumn("both", F.round("both").cast("bigint"))
         .where((F.col("both") > 0) & (F.col("keyword") != F.col("other")))
     )
-    both = F.round(F.max("both")).cast("bigint")
-    return (
-        cells.groupBy(
-            F.least("keyword", "other").alias("keyword_a"),
-            F.greatest("keyword", "other").alias("keyword_b"),
-        )
-        .agg(both.alias("with_both"), (F.sum("holders") - both).alias("with_either"))
-        .withColumn("overlap", F.col("with_both") / F.col("with_either"))
-    )

@@ -29,8 +29,9 @@ BM25_LENGTH_WEIGHT = 0.75
 class WordIndex:
     """A stored index from lower-case words to the objects that use them.
 
-    A word's entries lie together in files that are sorted by a hash of the word, so a lookup reads
-    only the pages with that hash. A very common word is spread over several files.
+    The index is sharded by object, so no word is ever shuffled and the commonest one is spread as
+    evenly as the texts are. Each file is sorted by a hash of the word, and a lookup reads only the
+    pages with that hash.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -47,7 +48,6 @@ class WordIndex:
             .groupBy("word", *OBJECT_KEY)
             .agg(F.count("*").alias("occurrences"))
             .withColumn("word_hash", F.hash("word"))
-            .hint("rebalance", "word_hash")
             .sortWithinPartitions("word_hash")
         )
 

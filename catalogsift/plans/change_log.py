@@ -48,7 +48,7 @@ def search_as_of(
 def keyword_history(
     spark: SparkSession, snapshot: str, *, keywords: Sequence[str] = DEAD_LOCK
 ) -> DataFrame:
-    """Give the periods in which objects held a keyword, and the changes that began and ended them."""
+    """Give the periods in which objects held a keyword, with the changes at both ends."""
     return _timeline(spark, snapshot, keywords).periods()
 
 

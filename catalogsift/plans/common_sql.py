@@ -85,14 +85,17 @@ broker_hits AS (
 OBJECT_HITS = f"{OBJECTS}, {TEXT_HITS}, {NAME_HITS}, {COLUMN_HITS}"
 
 FLAT_HITS = f"""{OBJECT_HITS},
+column_paths AS (
+    SELECT db, object_name || '.' || column_name AS object_name, type,
+           type_desc || ' / COLUMN' AS type_desc, keyword
+    FROM column_hits JOIN named USING (db, object_id)),
 hits AS (
     SELECT {FLAT_ENTITY}, 1::TINYINT AS "set", keyword
     FROM text_hits JOIN named USING (db, object_id)
     UNION
     SELECT {FLAT_ENTITY}, 2::TINYINT, keyword FROM name_hits JOIN named USING (db, object_id)
     UNION
-    SELECT db, object_name || '.' || column_name, type, type_desc || ' / COLUMN', 3::TINYINT, keyword
-    FROM column_hits JOIN named USING (db, object_id))"""
+    SELECT {FLAT_ENTITY}, 2::TINYINT, keyword FROM column_paths)"""
 
 DETAILED_HITS = f"""{OBJECT_HITS}, {BROKER_HITS},
 hits AS (

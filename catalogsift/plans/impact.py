@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalogsift.operators import dependencies, mentions
 from catalogsift.plans.common import DEAD_LOCK
-from catalogsift.sources.snapshot import Catalog
+from catalogsift.sources.snapshot import Catalog, read_table
 from catalogsift.sources.tables import save_table
 from catalogsift.sources.workspace import new_folder
 
 
-def object_references(spark: SparkSession, snapshot: str, *, output: str | None = None) -> DataFrame:
+def object_references(
+    spark: SparkSession, snapshot: str, *, output: str | None = None
+) -> DataFrame:
     """Store who mentions whom within each database, and how often."""
     found = mentions.object_mentions(Catalog.from_folder(spark, snapshot))
     return save_table(found, output or new_folder(spark, "mentions"))
@@ -27,6 +29,12 @@ def unresolved_references(spark: SparkSession, snapshot: str) -> DataFrame:
     return mentions.unresolved_names(Catalog.from_folder(spark, snapshot))
 
 
+def references_broken_by_changes(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Find the texts that still name an object which the change log has dropped or renamed."""
+    changes = read_table(spark, snapshot, "object_changes")
+    return mentions.broken_mentions(Catalog.from_folder(spark, snapshot), changes)
+
+
 def cross_database_references(spark: SparkSession, snapshot: str) -> DataFrame:
     """Show which databases name objects of others, as needed before moving or retiring one."""
     return mentions.outward_mentions(Catalog.from_folder(spark, snapshot))

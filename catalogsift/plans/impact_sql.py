@@ -1,12 +1,12 @@
 """The results of the jobs in `impact`, in DuckDB SQL."""
 
+from catalogsift.plans.change_log_sql import latest
 from catalogsift.plans.common_sql import OBJECTS, USER_DB, texts
 
-_TOKENS = rf"""{texts("true")}, {OBJECTS},
-tokens AS (
-    SELECT db, object_id,
-           unnest(regexp_extract_all(translate(lower(text), '[]', ''), '[\pL\p{{Nd}}_.]+')) AS token
-    FROM texts)"""
+_TOKEN = r"unnest(regexp_extract_all(translate(lower(text), '[]', ''), '[\pL\p{Nd}_.]+'))"
+
+_TOKENS = f"""{texts("true")}, {OBJECTS},
+tokens AS (SELECT db, object_id, {_TOKEN} AS token FROM texts)"""
 
 _MENTIONS = f"""{_TOKENS},
 mentions AS MATERIALIZED (
@@ -16,7 +16,8 @@ mentions AS MATERIALIZED (
     GROUP BY ALL),
 linked AS (SELECT db, from_id AS object_id FROM mentions UNION SELECT db, to_id FROM mentions),
 seeds AS (
-    SELECT db, object_id FROM objects WHERE {USER_DB} AND regexp_matches(lower(name), 'dead|lock'))"""
+    SELECT db, object_id FROM objects
+    WHERE {USER_DB} AND regexp_matches(lower(name), 'dead|lock'))"""
 
 _CHAINS = f"""{_MENTIONS},
 chains AS (
@@ -45,10 +46,33 @@ WITH {_TOKENS}
 SELECT db, object_id, token AS missing_name, count(*) AS mentions
 FROM tokens t
 WHERE {USER_DB} AND regexp_full_match(token, '[^.]*\.[^.]+')
-  AND EXISTS (FROM catalog_schemas s WHERE s.db = t.db AND lower(s.name) = split_part(token, '.', 1))
+  AND EXISTS (FROM catalog_schemas s
+              WHERE s.db = t.db AND lower(s.name) = split_part(token, '.', 1))
   AND NOT EXISTS (FROM named n WHERE n.db = t.db AND lower(n.object_name) = token)
 GROUP BY ALL"""
 
+REFERENCES_BROKEN_BY_CHANGES = f"""
+WITH {texts()}, {OBJECTS}, {latest(f"object_changes WHERE {USER_DB}")},
+live AS (FROM latest WHERE action <> 'DROP'),
+names_now AS (
+    SELECT db, lower(object_name) AS token FROM named ANTI JOIN latest USING (db, object_id)
+    UNION
+    SELECT db, lower(s.name || '.' || live.name)
+    FROM live JOIN catalog_schemas s USING (db, schema_id)),
+gone AS (
+    SELECT db, lower(object_name) AS token, change_id,
+           if(action = 'DROP', 'dropped', 'renamed') AS fate
+    FROM named JOIN latest USING (db, object_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY db, lower(object_name) ORDER BY changed_at DESC, change_id DESC) = 1),
+tokens_now AS (
+    SELECT db, object_id, {_TOKEN} AS token
+    FROM (FROM texts ANTI JOIN latest USING (db, object_id)
+          UNION ALL SELECT db, object_id, text FROM live))
+SELECT db, object_id, token AS missing_name, count(*) AS mentions, fate, change_id
+FROM tokens_now JOIN gone USING (db, token) ANTI JOIN names_now USING (db, token)
+GROUP BY ALL"""
+
 CROSS_DATABASE_REFERENCES = rf"""
 WITH {_TOKENS}
 SELECT db, split_part(token, '.', 1) AS target_db, count(DISTINCT object_id) AS objects,

@@ -25,7 +25,8 @@ def hit_relevance_model(
     """
     reviews = read_table(spark, snapshot, "hit_reviews")
     reviews = reviews.withColumn("held_out", F.col("object_id") % 5 == 0)
-    described = checkpoint(describe_hits(reviews, read_table(spark, snapshot, "catalog_definitions")))
+    definitions = read_table(spark, snapshot, "catalog_definitions")
+    described = checkpoint(describe_hits(reviews, definitions))
     path = output or new_folder(spark, "relevance-model")
     RelevanceModel.train(described.where(~F.col("held_out"))).save(path)
     return RelevanceModel.load(path).score(described).select("review_id", "held_out", "probability")

@@ -49,8 +49,10 @@ def saved_searches_run_detailed(
     return _run_and_store(spark, snapshot, DETAILED, output)
 
 
-def _run_and_store(spark: SparkSession, snapshot: str, profile: str, output: str | None) -> DataFrame:
+def _run_and_store(
+    spark: SparkSession, snapshot: str, profile: str, output: str | None
+) -> DataFrame:
     searches = read_table(spark, snapshot, "saved_searches")
-    results = saved_searches.run_searches(Catalog.from_folder(spark, snapshot), searches, profile)
+    results = saved_searches.run_searches(Catalog.from_folder(spark, snapshot), searches, [profile])
     path = output or new_folder(spark, f"{profile}-results")
-    return save_table(results, path, ["search_id"], sort_by=["db", "object_name"])
+    return save_table(results[profile], path, ["search_id"], sort_by=["db", "object_name"])

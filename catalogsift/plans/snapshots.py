@@ -18,7 +18,9 @@ def snapshot_folders_load(
     return quality.load_summary(load_exports(spark, f"{folder}/exports", f"{folder}/stacked"))
 
 
-def snapshot_validate(spark: SparkSession, snapshot: str, *, output: str | None = None) -> DataFrame:
+def snapshot_validate(
+    spark: SparkSession, snapshot: str, *, output: str | None = None
+) -> DataFrame:
     """Quarantine repeated rows and rows that point to nothing, and count them per object."""
     check_tables(spark, snapshot, ["catalog_databases", "catalog_schemas", *quality.CHECKED_TABLES])
     offending = quality.offending_rows(Catalog.from_folder(spark, snapshot))

@@ -21,7 +21,8 @@ WITH distinct_rows AS (
     SELECT 'catalog_definitions' AS table_name, *, count(*) AS copies
     FROM catalog_definitions GROUP BY ALL
     UNION ALL BY NAME
-    SELECT 'catalog_columns' AS table_name, *, count(*) AS copies FROM catalog_columns GROUP BY ALL),
+    SELECT 'catalog_columns' AS table_name, *, count(*) AS copies
+    FROM catalog_columns GROUP BY ALL),
 problems AS (
     SELECT *, 'repeated' AS problem, copies - 1 AS weight FROM distinct_rows WHERE copies > 1
     UNION ALL

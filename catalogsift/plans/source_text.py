@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogsift.operators import occurrences, words
-from catalogsift.operators.drift import drifted_copies
+from catalogsift.operators.drift import differing_lines, drifted_copies
 from catalogsift.operators.seams import whole_text_hits
 from catalogsift.operators.texts import whole_texts
 from catalogsift.plans.common import DEAD_LOCK, open_catalog, user_definitions
@@ -100,6 +100,11 @@ def same_name_drift(
     return drifted_copies(Catalog.from_folder(spark, snapshot), keywords)
 
 
+def same_name_drift_lines(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Show the lines in which an object's copies differ, to tell a missed fix from a local one."""
+    return differing_lines(Catalog.from_folder(spark, snapshot))
+
+
 def rename_scripts(
     spark: SparkSession,
     snapshot: str,

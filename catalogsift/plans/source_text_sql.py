@@ -61,7 +61,8 @@ stretches AS (
         lower(text), '(?s)--[^\n]*|/\*.*?(\*/|\z)|''[^'']*''?|[^-/'']+')) AS stretch
     FROM texts),
 counted AS (
-    SELECT db, object_id, keyword, len(string_split(stretch, keyword)) - 1 AS n, stretch[1] AS opener
+    SELECT db, object_id, keyword, len(string_split(stretch, keyword)) - 1 AS n,
+           stretch[1] AS opener
     FROM stretches JOIN keywords ON contains(stretch, keyword))
 SELECT db, object_id, keyword,
        sum(if(opener IN ('-', '/', ''''), 0, n))::BIGINT AS in_code,
@@ -87,7 +88,8 @@ GROUP BY ALL"""
 
 SEARCH_RELEVANCE_SCORES = rf"""
 WITH {texts()},
-tokens AS (SELECT db, object_id, unnest(regexp_extract_all(lower(text), '\pL+')) AS word FROM texts),
+tokens AS (
+    SELECT db, object_id, unnest(regexp_extract_all(lower(text), '\pL+')) AS word FROM texts),
 lengths AS (
     SELECT db, object_id, count(*) AS words, count(*) OVER () AS total,
            avg(count(*)) OVER () AS mean
@@ -119,6 +121,15 @@ FROM texts JOIN named USING (db, object_id)
 WINDOW same_name AS (PARTITION BY lower(object_name))
 QUALIFY versions > 1 AND count(DISTINCT db) OVER same_name > 1"""
 
+SAME_NAME_DRIFT_LINES = f"""
+WITH drifted AS ({SAME_NAME_DRIFT}), {texts()},
+lines AS (
+    SELECT DISTINCT db, object_id, name_key, copies,
+           trim(unnest(string_split(text, chr(10))), ' ' || chr(9) || chr(13)) AS line_text
+    FROM texts JOIN drifted USING (db, object_id))
+SELECT name_key, line_text, copies, count(*) AS with_line, min(db) AS example_db
+FROM lines WHERE line_text <> '' GROUP BY ALL HAVING with_line < copies"""
+
 RENAME_SCRIPTS = rf"""
 WITH {texts()},
 pieces AS (

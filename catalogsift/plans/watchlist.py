@@ -59,3 +59,10 @@ def keyword_pairs(spark: SparkSession, snapshot: str) -> DataFrame:
     catalog, databases = open_catalog(spark, snapshot)
     keywords = watch_keywords(spark, snapshot)
     return watchlist.keyword_overlap(catalog.definitions, databases, keywords)
+
+
+def watchlist_redundant_keywords(spark: SparkSession, snapshot: str) -> DataFrame:
+    """List the watch keywords whose every text another one finds too, to shorten the list."""
+    catalog, databases = open_catalog(spark, snapshot)
+    keywords = watch_keywords(spark, snapshot)
+    return watchlist.covered_keywords(catalog.definitions, databases, keywords)

@@ -59,3 +59,13 @@ SELECT a.keyword AS keyword_a, b.keyword AS keyword_b, count(*) AS with_both,
 FROM sized a JOIN sized b USING (db, object_id)
 WHERE a.keyword < b.keyword
 GROUP BY a.keyword, b.keyword, a.holders, b.holders"""
+
+WATCHLIST_REDUNDANT_KEYWORDS = f"""{_WITH_HITS},
+sized AS (SELECT *, count(*) OVER (PARTITION BY keyword) AS holders FROM text_hits),
+covering AS (
+    SELECT a.keyword, a.holders, b.keyword AS other
+    FROM sized a JOIN text_hits b USING (db, object_id)
+    WHERE a.keyword <> b.keyword
+    GROUP BY ALL HAVING count(*) = a.holders)
+SELECT keyword, holders AS objects, list(other ORDER BY other) AS covered_by
+FROM covering GROUP BY ALL"""

@@ -12,6 +12,8 @@ SETTINGS = {
     # Let the equal stages of an iteration or a stream share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM lower-cases text several times faster than ICU. Keep ICU under a Turkish locale.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -23,17 +25,28 @@ LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Stream state grows with the number of hits, so a cluster keeps it on disk and not on the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for ``master``, or for the cluster that ``spark-submit`` names.
 
-    No result depends on these settings, so any other session serves as well.
+    The settings are only for speed, so any other session serves as well.
     """
-    builder = SparkSession.builder.appName("catalogsift").config(map=SETTINGS)
-    if master is not None:
-        builder = builder.master(master)
-        if master.startswith("local"):
-            builder = builder.config(map=LOCAL_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    by_place = LOCAL_SETTINGS if master is not None and is_local(master) else CLUSTER_SETTINGS
+    chosen = SETTINGS | by_place | dict(settings or {})
+    builder = SparkSession.builder.appName("catalogsift").config(map=chosen)
+    return (builder if master is None else builder.master(master)).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether all tasks run in the application's own process."""
+    return master == "local" or master.startswith("local[")

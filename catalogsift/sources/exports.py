@@ -4,14 +4,12 @@ JSON keeps apart what delimited text confuses: nulls and empty strings, padding,
 breaks. The files have no ``db`` field; the folder's name carries it.
 """
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Iterable
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalogsift.concurrency import side_by_side
 from catalogsift.sources.schemas import SCHEMAS
 from catalogsift.sources.snapshot import Catalog, literal_path
 from catalogsift.sources.tables import Table
@@ -26,8 +24,6 @@ PER_DATABASE_TABLES = (
     "broker_services",
 )
 
-_Result = TypeVar("_Result")
-
 
 def export_databases(
     spark: SparkSession, catalog: Catalog, folder: str, tables: Iterable[str] = PER_DATABASE_TABLES
@@ -37,7 +33,7 @@ def export_databases(
     def export(table: str) -> None:
         catalog.table(table).write.partitionBy("db").json(f"{folder}/{table}")
 
-    _side_by_side(spark, export, tables)
+    side_by_side(spark, export, tables)
 
 
 def stack_databases(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -60,15 +56,4 @@ def load_exports(
         stacked.replace(stack_databases(spark, folder, table))
         return stacked.read()
 
-    return _side_by_side(spark, load, tables)
-
-
-def _side_by_side(
-    spark: SparkSession, job: Callable[[str], _Result], tables: Iterable[str]
-) -> dict[str, _Result]:
-    """Submit one job per table at once, so that small tables leave no executor idle."""
-    with ThreadPoolExecutor(len(PER_DATABASE_TABLES)) as pool:
-        running = {
-            table: pool.submit(inheritable_thread_target(spark)(job), table) for table in tables
-        }
-        return {table: future.result() for table, future in running.items()}
+    return side_by_side(spark, load, tables)

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalogsift.concurrency import side_by_side
 from catalogsift.operators.databases import DETAILED, FLAT, PROFILES
 from catalogsift.operators.saved_searches import run_searches, validate_searches
 from catalogsift.sources.schemas import SCHEMAS
@@ -27,8 +28,8 @@ def result_table(spark: SparkSession, folder: str, profile: str) -> Table:
 def answered_requests(requests: DataFrame, catalog: Catalog, folder: str) -> Feed:
     """Answer each request once, and log whether it was answered or rejected.
 
-    All requests of a micro-batch share one pass over the catalog per profile. The outcome is
-    written after the results, so a logged search always has its rows.
+    All requests of a micro-batch share one pass over the catalog. The outcome is written after
+    the results, so a logged search always has its rows.
     """
     spark = requests.sparkSession
     received = Table(spark, f"{folder}/requests", SCHEMAS["saved_searches"])
@@ -40,17 +41,24 @@ def answered_requests(requests: DataFrame, catalog: Catalog, folder: str) -> Fee
         label = batch_label(batch_id)
         append_once(received, batch, batch_id)
         searches = validate_searches(received.read([label]))
-        asked = searches.where(F.isnull("problem")).select("profile").distinct().collect()
-        tables = {profile: result_table(spark, folder, profile) for profile in PROFILES}
-        for (profile,) in asked:
-            if label not in tables[profile].labels():
-                tables[profile].append(run_searches(catalog, searches, profile), label)
-        results = (table.read([label]).select("search_id", "db") for table in tables.values())
-        append_once(outcomes, _outcomes(searches, reduce(DataFrame.union, results)), batch_id)
+        results = _answer(searches, catalog, folder, label)
+        append_once(outcomes, _outcomes(searches, results), batch_id)
 
     return Feed(requests.dropDuplicates(["search_id"]), outcomes, write_batch, folder)
 
 
+def _answer(searches: DataFrame, catalog: Catalog, folder: str, label: str) -> DataFrame:
+    """Store the results that are not stored under ``label`` yet, and read back where all lie."""
+    spark = searches.sparkSession
+    tables = {profile: result_table(spark, folder, profile) for profile in PROFILES}
+    asked = searches.where(F.isnull("problem")).select("profile").distinct().collect()
+    if pending := [profile for (profile,) in asked if label not in tables[profile].labels()]:
+        results = run_searches(catalog, searches, pending)
+        side_by_side(spark, lambda name: tables[name].append(results[name], label), pending)
+    stored = (table.read([label]).select("search_id", "db") for table in tables.values())
+    return reduce(DataFrame.union, stored)
+
+
 def _outcomes(searches: DataFrame, results: DataFrame) -> DataFrame:
     counts = {"result_rows": F.count("*"), "db_count": F.count_distinct("db")}
     found = results.groupBy("search_id").agg(*(count.alias(name) for name, count in counts.items()))
