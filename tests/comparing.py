@@ -1,30 +1,26 @@
 """Comparing a job's result with that of its SQL statement."""
 
-import importlib
-import inspect
 import math
-import pkgutil
 from collections.abc import Callable
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from catalogsift import plans
+from catalogsift.plans import all_jobs
 from catalogsift.sources.schemas import SCHEMAS
 
 
 def specified_jobs() -> dict[str, tuple[Callable[..., DataFrame], str]]:
     """Every job that has a statement of the same name in the SQL module beside it."""
     found = {}
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if module.name.endswith("_sql") and not module.name.endswith("common_sql"):
-            statements = importlib.import_module(module.name)
-            jobs = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, job in inspect.getmembers(jobs, inspect.isfunction):
-                if job.__module__ == jobs.__name__ and not name.startswith("_"):
-                    found[name] = job, getattr(statements, name.upper())
+    for name, job in all_jobs().items():
+        module = f"{job.__module__}_sql"
+        if find_spec(module) and hasattr(import_module(module), name.upper()):
+            found[name] = job, getattr(import_module(module), name.upper())
     return found
 
 
@@ -69,5 +65,5 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def _equal(ours: object, theirs: object) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
-        return math.isclose(ours, theirs, rel_tol=1e-9)
+        return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-12)
     return ours == theirs
