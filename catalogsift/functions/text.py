@@ -82,6 +82,12 @@ def contains_any(text: Column, literals: Iterable[str]) -> Column:
     return reduce(or_, (text.contains(literal) for literal in literals))
 
 
+def lowered_contains_any(text: Column, literals: Iterable[str]) -> Column:
+    """`contains_any` of the lower-cased text, which a chain of ORs would lower once per literal."""
+    lowered = F.lower(text)
+    return F.array_max(F.array(*(lowered.contains(literal) for literal in literals)))
+
+
 def shorten(text: Column, keep: Column, margin: int, filler: str) -> Column:
     """Unless ``keep``, only the first and last ``margin`` characters with ``filler`` between.
 

@@ -16,6 +16,7 @@ from catalogsift.functions.text import (
     LETTERS_AND_DIGITS,
     computed_once,
     contains_any,
+    lowered_contains_any,
     occurrences,
     shorten,
     standing_alone,
@@ -107,10 +108,9 @@ def matching_lines(definitions: DataFrame, keywords: Iterable[str]) -> DataFrame
         F.repeat(F.lit("\n"), line_feeds(text)),
         F.substring_index(text, "\n", -1),
     )
-    needed = contains_any(F.col("lowered"), lowered) | ~text.contains("\n")
-    thinned = _readable(definitions).withColumn("text", F.when(needed, text).otherwise(outer_lines))
+    needed = lowered_contains_any(text, lowered) | ~text.contains("\n")
     lines = (
-        Passages(thinned, breaks="\n")
+        Passages(definitions, breaks="\n", thinned=F.when(needed, text).otherwise(outer_lines))
         .with_offset(line_feeds)
         .select(*OBJECT_KEY, "offset", F.posexplode(F.split(text, "\n")).alias("position", "line"))
         .where(F.col("line") != "")
@@ -169,10 +169,6 @@ def _literals(keywords: Iterable[str]) -> dict[str, str]:
     return {word: word.lower() for word in check_keywords(keywords)}
 
 
-def _readable(definitions: DataFrame) -> DataFrame:
-    return definitions.where(F.isnotnull("text")).withColumn("lowered", F.lower("text"))
-
-
 def _lowered(passages: DataFrame) -> DataFrame:
     return passages.withColumn("text", F.lower("text"))
 
@@ -187,9 +183,9 @@ def _passages_around(
     """Passages that keep every occurrence and at least ``context`` + 1 characters around it."""
     lowered = list(literals.values())
     margin = max(map(len, lowered)) + context
-    has_hit = contains_any(F.col("lowered"), lowered)
+    has_hit = lowered_contains_any(F.col("text"), lowered)
     short = shorten(F.col("text"), has_hit, margin, filler_outside(lowered))
-    return Passages(_readable(definitions).withColumn("text", short), breaks_outside(lowered))
+    return Passages(definitions, breaks_outside(lowered), thinned=short)
 
 
 def _measure(

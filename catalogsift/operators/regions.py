@@ -27,7 +27,6 @@ def self_contained_passages(definitions: DataFrame) -> DataFrame:
     passages = Passages(definitions, breaks="\n")
     if not passages.divided:
         return passages.rows
-    long_objects = passages.rows.where(F.col("passage") > 0).select(*OBJECT_KEY).distinct()
     left_open = F.map_from_arrays(
         F.lit(list(_OPENERS)),
         F.array(*(_left_open(F.concat(F.lit(opener), "text")) for opener in _OPENERS)),
@@ -42,7 +41,7 @@ def self_contained_passages(definitions: DataFrame) -> DataFrame:
         lambda a, b: F.signum(a["passage"] - b["passage"]).cast("int"),
     )
     starts = (
-        passages.rows.join(long_objects, OBJECT_KEY, "left_semi")
+        passages.of_long_texts()
         .groupBy(*OBJECT_KEY)
         .agg(steps.alias("steps"))
         .select(

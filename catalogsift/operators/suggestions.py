@@ -15,7 +15,7 @@ from catalogsift.sources.workspace import checkpoint, stash
 
 # The end of a line or name counts as a neighbour too.
 _EDGE = "\n"
-_SHORTEST_SUGGESTION = 3
+_SHORTEST_WORD = 3
 
 
 def suggest_keywords(
@@ -24,12 +24,13 @@ def suggest_keywords(
     watchlist: DataFrame,
     places: int = 10,
     min_uses: int = 10,
+    min_similarity: float = 0.2,
 ) -> DataFrame:
     """For each keyword, the words that are used most like it, by cosine ``similarity``.
 
     A keyword of several words has the sum of their profiles. Left out are the keyword's own words,
-    words that it already finds, words on the list, and words with fewer than ``min_uses`` uses,
-    whose profiles are mostly noise.
+    words that it already finds, words on the list, and what is mostly noise: very short words,
+    those with fewer than ``min_uses`` uses, and a likeness below ``min_similarity``.
     """
     profiles = stash(_profiles(_neighbour_counts(definitions, columns), min_uses), "word-profiles")
     own_words = plain_words(F.col("keyword"))
@@ -40,16 +41,16 @@ def suggest_keywords(
         .agg(F.sum("weight").alias("weight"))
     )
     listed = watchlist.select(F.lower("keyword").alias("word"))
-    candidates = profiles.where(F.octet_length("word") >= _SHORTEST_SUGGESTION)
     already_found = F.rlike("word", keyword_regex_column(F.lower("keyword")))
     known = already_found | F.array_contains(own_words, F.col("word"))
     ranking = Window.partitionBy("keyword").orderBy(F.desc("similarity"), "word")
     return (
         _normalized(wanted, "keyword")
         .withColumnRenamed("weight", "wanted")
-        .join(candidates.join(listed, "word", "left_anti"), ["side", "neighbour"])
+        .join(profiles.join(listed, "word", "left_anti"), ["side", "neighbour"])
         .groupBy("keyword", "word", "uses")
         .agg(F.round(F.sum(F.col("wanted") * F.col("weight")), 6).alias("similarity"))
+        .where(F.col("similarity") >= min_similarity)
         .withColumn("known", computed_once(known))
         .where(~F.col("known"))
         .withColumn("place", F.row_number().over(ranking))
@@ -94,7 +95,8 @@ def _profiles(pairs: DataFrame, min_uses: int) -> DataFrame:
         for word, side, neighbour in [("first", "after", "second"), ("second", "before", "first")]
     )
     entries = pairs.select(F.inline(F.array(*views)), surprise.alias("weight"))
-    return _normalized(entries.where((F.col("weight") > 0) & (F.col("word") != _EDGE)), "word")
+    is_telling = (F.col("weight") > 0) & (F.octet_length("word") >= _SHORTEST_WORD)
+    return _normalized(entries.where(is_telling), "word")
 
 
 def _normalized(vectors: DataFrame, key: str) -> DataFrame:

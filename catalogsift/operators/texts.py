@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogsift.sources.schemas import FRAGMENT_KEY, OBJECT_KEY
+from catalogsift.sources.workspace import stash
 
 BLOCK_FRAGMENTS = 256
 FRAGMENT_CHARS = 4_000
@@ -80,32 +81,44 @@ def filler_outside(keywords: Sequence[str]) -> str:
 class Passages:
     """The passages of all objects that have text.
 
+    Text is shuffled once to make them. What it takes to relate the passages of one object to each
+    other is done for the long texts alone.
+
     Attributes:
         rows: ``db``, ``object_id``, ``passage`` (rising along the text) and ``text``.
         divided: Whether some object may have more than one passage.
     """
 
-    def __init__(self, definitions: DataFrame, breaks: str = WHITE_SPACE) -> None:
-        """Join the fragments, cutting long texts only after one of the characters ``breaks``."""
-        fragments = definitions.select(*FRAGMENT_KEY, "text")
-        self.divided = bool(breaks) and has_long_texts(fragments)
-        fragments = fragments.where(F.isnotnull("text"))
-        if self.divided:
-            pieces = _pieces_by_passage(fragments, breaks)
-            self.rows = pieces.groupBy(*PASSAGE_KEY).agg(joined_text().alias("text"))
-        else:
-            texts = fragments.groupBy(*OBJECT_KEY).agg(joined_text().alias("text"))
-            self.rows = texts.withColumn("passage", F.lit(0).cast("bigint"))
+    def __init__(
+        self, definitions: DataFrame, breaks: str = WHITE_SPACE, thinned: Column | None = None
+    ) -> None:
+        """Join the fragments, cutting long texts only after one of the characters ``breaks``.
+
+        ``thinned`` is what to shuffle in place of a fragment's ``text``, if less is enough.
+        """
+        self._fragments = definitions.select(*FRAGMENT_KEY, "text")
+        self._breaks, self._thinned = breaks, thinned
+        self.divided = bool(breaks) and has_long_texts(self._fragments)
+        self.rows = self._passages_of(self._fragments)
+
+    def of_long_texts(self) -> DataFrame:
+        """The rows of the objects that go beyond their first block."""
+        beyond = self._fragments.where(F.col("seq") > BLOCK_FRAGMENTS)
+        long_objects = stash(beyond.select(*OBJECT_KEY).distinct(), "long-objects")
+        return self._passages_of(self._fragments.join(long_objects, OBJECT_KEY, "left_semi"))
 
     def with_offset(self, size: Callable[[Column], Column]) -> DataFrame:
-        """The rows with ``offset``, the total ``size`` of their object's earlier passages."""
+        """The rows with ``offset``, the total ``size`` of their object's earlier passages.
+
+        ``is_whole`` is true for the passages of all but the long texts.
+        """
         if not self.divided:
-            return self.rows.withColumn("offset", F.lit(0).cast("bigint"))
-        sizes = self.rows.select(*PASSAGE_KEY, size(F.col("text")).alias("size"))
+            return self.rows.withColumns({"offset": F.lit(0), "is_whole": F.lit(True)})
+        sizes = self.of_long_texts().select(*PASSAGE_KEY, size(F.col("text")).alias("size"))
         running = F.sum("size").over(Window.partitionBy(*OBJECT_KEY).orderBy("passage"))
         offsets = sizes.select(*PASSAGE_KEY, (running - F.col("size")).alias("offset"))
-        later = offsets.where(F.col("passage") > 0)
-        return self.rows.join(later, PASSAGE_KEY, "left").fillna(0, "offset")
+        placed = self.rows.join(offsets, PASSAGE_KEY, "left")
+        return placed.withColumn("is_whole", F.isnull("offset")).fillna(0, "offset")
 
     def digests(self, **measures: Column) -> DataFrame:
         """One row per object, whose ``digest`` is equal for equal texts however they were cut.
@@ -116,7 +129,7 @@ class Passages:
             return self.rows.withColumns({"digest": F.sha2("text", 256), **measures}).select(
                 *OBJECT_KEY, "digest", *measures
             )
-        # Passages end where fragments happen to, so they are cut anew at fixed offsets.
+        # Passages end where fragments happen to, so they are cut anew into chunks at fixed offsets.
         width = BLOCK_FRAGMENTS * FRAGMENT_CHARS
         first, last = F.col("offset"), F.col("offset") + F.greatest(F.length("text") - 1, F.lit(0))
         start = F.greatest(F.col("chunk") * width - first, F.lit(0))
@@ -124,18 +137,32 @@ class Passages:
         chunks = F.sequence(F.floor(first / width), F.floor(last / width))
         piece = F.substring("text", (start + 1).cast("int"), (end - start).cast("int"))
         greatest = [F.max(name).alias(name) for name in measures]
+
+        def hashed(text: Column, where: Column) -> Column:
+            return F.when(where, F.sha2(text, 256)).otherwise(text).alias("text")
+
         return (
             self.with_offset(F.length)
             .where((F.col("text") != "") | (first == 0))
             .withColumns(measures)
             .withColumn("chunk", F.explode(chunks))
-            .withColumn("text", piece)
-            .groupBy(*OBJECT_KEY, "chunk")
-            .agg(F.sha2(joined_text("passage"), 256).alias("text"), *greatest)
+            .withColumn("text", hashed(piece, where=F.col("is_whole")))
+            .groupBy(*OBJECT_KEY, "is_whole", "chunk")
+            .agg(hashed(joined_text("passage"), where=~F.col("is_whole")), *greatest)
             .groupBy(*OBJECT_KEY)
             .agg(F.sha2(joined_text("chunk"), 256).alias("digest"), *greatest)
         )
 
+    def _passages_of(self, fragments: DataFrame) -> DataFrame:
+        readable = fragments.where(F.isnotnull("text"))
+        if self._thinned is not None:
+            readable = readable.withColumn("text", self._thinned)
+        if self.divided:
+            pieces = _pieces_by_passage(readable, self._breaks)
+            return pieces.groupBy(*PASSAGE_KEY).agg(joined_text().alias("text"))
+        texts = readable.groupBy(*OBJECT_KEY).agg(joined_text().alias("text"))
+        return texts.withColumn("passage", F.lit(0).cast("bigint"))
+
 
 def _pieces_by_passage(fragments: DataFrame, breaks: str) -> DataFrame:
     """Assign pieces of text to passages.

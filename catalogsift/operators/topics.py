@@ -2,6 +2,7 @@
 
 from math import log
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
@@ -9,7 +10,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogsift.functions.text import plain_words
+from catalogsift.functions.text import LETTERS, split_camel_case
 from catalogsift.operators.texts import Passages
 from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.workspace import checkpoint
@@ -17,6 +18,9 @@ from catalogsift.sources.workspace import checkpoint
 MAX_VOCABULARY = 20_000
 LABEL_WORDS = 5
 
+# Three letters or more, but not the schema or alias before a dot.
+_SUBJECT_WORD = rf"{LETTERS}{{3,}}+(?!\]?\.\S)"
+
 # Words of SQL itself, which say how a routine is written and not what it is about.
 SQL_WORDS = """
     all alter and begin bigint case catch close commit create cursor datetime dbo deallocate declare
@@ -30,16 +34,17 @@ SQL_WORDS = """
 def topic_groups(
     definitions: DataFrame, objects: DataFrame, topics: int = 12, seed: int = 1
 ) -> DataFrame:
-    """Give each of the distinct ``objects`` a ``topic``, with the ``topic_words`` that mark it.
+    """Give each distinct object a ``topic``, with the ``topic_words`` that set it apart.
 
     Texts are TF-IDF vectors, clustered by spherical k-means. Topics are numbered from 1, the
     largest first. An object without any telling word is in topic 0, so that none is lost.
     """
     objects = checkpoint(objects.select(*OBJECT_KEY))
     texts = Passages(definitions.join(objects, OBJECT_KEY, "left_semi")).rows
+    found = F.regexp_extract_all(F.lower(split_camel_case(F.col("text"))), F.lit(_SUBJECT_WORD), 0)
     counts = checkpoint(
-        texts.select(*OBJECT_KEY, F.explode(plain_words(F.col("text"))).alias("word"))
-        .where((F.octet_length("word") > 2) & ~F.col("word").isin(SQL_WORDS))
+        texts.select(*OBJECT_KEY, F.explode(found).alias("word"))
+        .where(~F.col("word").isin(SQL_WORDS))
         .groupBy(*OBJECT_KEY, "word")
         .count()
     )
@@ -50,9 +55,10 @@ def topic_groups(
         model = KMeans(k=topics, seed=seed, distanceMeasure="cosine", maxIter=15).fit(vectors)
         sizes, centres = model.summary.clusterSizes, model.clusterCenters()
         by_size = sorted(range(len(centres)), key=lambda cluster: -sizes[cluster])
-        for centre in (centres[cluster] for cluster in by_size):
-            heaviest = (-centre).argsort(kind="stable")[:LABEL_WORDS]
-            labels.append([words[at] for at in heaviest if centre[at] > 0])
+        typical = np.average(centres, axis=0, weights=sizes)
+        for lead in (centres[cluster] - typical for cluster in by_size):
+            furthest = (-lead).argsort(kind="stable")[:LABEL_WORDS]
+            labels.append([words[at] for at in furthest if lead[at] > 0])
         topic = F.array_position(F.lit(by_size), F.col("prediction")).cast("int").alias("topic")
         assigned = model.transform(vectors).select(*OBJECT_KEY, topic)
         sorted_objects = objects.join(assigned, OBJECT_KEY, "left").fillna(0, "topic")

@@ -28,10 +28,14 @@ PER_DATABASE_TABLES = (
 def export_databases(
     spark: SparkSession, catalog: Catalog, folder: str, tables: Iterable[str] = PER_DATABASE_TABLES
 ) -> None:
-    """Write each table as one folder per database, into a folder that does not hold it yet."""
+    """Write each table as one folder per database, into a folder that does not hold it yet.
+
+    Rows are rebalanced first, so a small database gets one file and a large one many writers.
+    """
 
     def export(table: str) -> None:
-        catalog.table(table).write.partitionBy("db").json(f"{folder}/{table}")
+        rows = catalog.table(table).hint("rebalance", "db")
+        rows.write.partitionBy("db").json(f"{folder}/{table}")
 
     side_by_side(spark, export, tables)
 
