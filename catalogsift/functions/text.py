@@ -10,9 +10,9 @@ from operator import add, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Bodies of regular-expression character classes.
+# Bodies of regular-expression character classes, for both Spark and Arrow.
 LETTERS = r"\p{L}"
-LETTERS_AND_DIGITS = r"\p{javaLetterOrDigit}"
+LETTERS_AND_DIGITS = r"\p{L}\p{Nd}"
 IDENTIFIER_CHARS = f"{LETTERS_AND_DIGITS}_"
 DOTTED_NAME_CHARS = f"{IDENTIFIER_CHARS}."
 
@@ -66,11 +66,6 @@ def plain_words(text: Column) -> Column:
     return runs(F.lower(split_camel_case(text)), LETTERS)
 
 
-def unbracketed(text: Column) -> Column:
-    """Lower-cased text without brackets, in which ``[dbo].[Orders]`` reads ``dbo.orders``."""
-    return F.replace(F.replace(F.lower(text), F.lit("[")), F.lit("]"))
-
-
 def occurrences(text: Column, literal: str) -> Column:
     """How often ``literal`` occurs, counting from the left without overlap."""
     removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(literal)))

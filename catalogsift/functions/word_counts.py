@@ -1,0 +1,55 @@
+"""Counting the words within each text.
+
+Spark can do this only by exploding every word and aggregating again. This Arrow UDF takes apart
+each distinct chunk between white space once per batch, and needs about half the time.
+"""
+
+from collections.abc import Mapping
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def word_counts(
+    text: Column | str, chars: str, matching: str = ".", rewrites: Mapping[str, str] | None = None
+) -> Column:
+    """An array of each lower-case ``word``, a maximal run of ``chars``, with its ``uses``.
+
+    Args:
+        text: The texts; a null one has no words.
+        chars: The body of a character class without white space.
+        matching: A regular expression that is found in the words to keep.
+        rewrites: Regular expressions with their replacements, applied to each chunk beforehand.
+    """
+
+    def as_lists(owners: np.ndarray, items: pa.Array, length: int) -> pa.ListArray:
+        return pa.ListArray.from_arrays(owners.searchsorted(np.arange(length + 1)), items)
+
+    def words_of(chunks: pa.Array) -> tuple[pa.ListArray, pa.Array]:
+        """Each chunk's words as positions in a vocabulary, and that vocabulary."""
+        for regex, replacement in (rewrites or {}).items():
+            chunks = pc.replace_substring_regex(chunks, regex, replacement)
+        # Python lower-cases as Spark does, while Arrow has no final sigma.
+        lowered = pa.array(map(str.lower, chunks.to_numpy(zero_copy_only=False)), pa.string())
+        runs = pc.split_pattern_regex(lowered, f"[^{chars}]+")
+        wanted = pc.match_substring_regex(runs.flatten(), matching)
+        words = runs.flatten().filter(wanted).dictionary_encode()
+        owners = runs.value_parent_indices().filter(wanted).to_numpy()
+        return as_lists(owners, words.indices, len(chunks)), words.dictionary
+
+    @F.arrow_udf("array<struct<word: string, uses: bigint>>")
+    def count_words(texts: pa.Array) -> pa.Array:
+        chunks = pc.ascii_split_whitespace(texts)
+        distinct = chunks.flatten().dictionary_encode()
+        by_chunk, vocabulary = words_of(distinct.dictionary)
+        found = by_chunk.take(distinct.indices)
+        rows = chunks.value_parent_indices().take(found.value_parent_indices()).to_numpy()
+        pairs, uses = np.unique(rows << 32 | found.flatten().to_numpy(), return_counts=True)
+        words = vocabulary.take(pairs & 0xFFFFFFFF)
+        entries = pa.StructArray.from_arrays([words, uses], ["word", "uses"])
+        return as_lists(pairs >> 32, entries, len(texts))
+
+    return count_words(text)

@@ -55,6 +55,10 @@ class CatalogStore:
         self._objects = KeyedTable(spark, f"{path}/objects", objects, OBJECT_KEY)
         self._fragments = KeyedTable(spark, f"{path}/definitions", fragments, OBJECT_KEY)
 
+    def is_loaded(self) -> bool:
+        """Whether a snapshot was stored in full."""
+        return self._objects.exists()
+
     def load(self, catalog: Catalog) -> None:
         """Start over from a snapshot."""
         unchanged = {
@@ -113,6 +117,10 @@ class RefreshedHitTable:
         self._databases = databases
         self._keywords = keywords
 
+    def is_loaded(self) -> bool:
+        """Whether the hits of a snapshot were stored in full."""
+        return self._hits.exists()
+
     def load(self, definitions: DataFrame) -> None:
         """Start over with the hits of a snapshot."""
         self._applied.replace(self._applied.read().limit(0))

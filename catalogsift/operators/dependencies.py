@@ -16,8 +16,8 @@ from catalogsift.operators import large_graphs, small_graphs
 from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.workspace import checkpoint, stash
 
-# 16 MB of ids, and about a second of work.
-MAX_TASK_LINKS = 1_000_000
+# 64 MB of ids, which is less than a task reads from a file.
+MAX_TASK_LINKS = 4_000_000
 
 DAMPING = 0.85
 BASE_IMPORTANCE = 0.15

@@ -5,6 +5,7 @@ digits, underscores and dots. Tokens are counted per object and then joined to n
 follows the size of the text and not the number of names.
 """
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -12,14 +13,9 @@ from pyspark.sql import functions as F
 
 from catalogsift.functions.names import qualify_name
 from catalogsift.functions.patterns import check_keywords
-from catalogsift.functions.text import (
-    DOTTED_NAME_CHARS,
-    contains_any,
-    occurrences,
-    runs,
-    unbracketed,
-)
-from catalogsift.operators.changes import is_drop, latest_changes
+from catalogsift.functions.text import DOTTED_NAME_CHARS, contains_any
+from catalogsift.functions.word_counts import word_counts
+from catalogsift.operators.changes import VERSION, is_drop, latest_changes
 from catalogsift.operators.databases import exclude_system_databases
 from catalogsift.operators.entities import distinct_objects, join_schemas, named_objects
 from catalogsift.operators.texts import Passages
@@ -30,12 +26,14 @@ from catalogsift.sources.workspace import checkpoint, stash
 # Tables, views, procedures and functions: the objects that others use by name.
 CALLABLE_TYPES = ("U", "V", "P", "FN", "IF", "TF")
 
+_DOTTED = r"\."
+_TWO_PARTS = r"^[^.]*\.[^.]+$"
+_THREE_PARTS = r"^[^.]+\.[^.]+\.[^.]+$"
+
 
 def object_mentions(catalog: Catalog) -> DataFrame:
     """Per user database, how often object ``from_id`` has the ``schema.name`` of ``to_id``."""
-    tokens = _tokens(exclude_system_databases(catalog.definitions))
-    dotted = _mark_schema_prefix(tokens.where(F.col("token").contains(".")), catalog)
-    return _resolve(_counted(dotted.where("has_schema")), catalog)
+    return _resolve(_tokens(exclude_system_databases(catalog.definitions), _DOTTED), catalog)
 
 
 def objects_named(catalog: Catalog, keywords: Iterable[str]) -> DataFrame:
@@ -47,37 +45,29 @@ def objects_named(catalog: Catalog, keywords: Iterable[str]) -> DataFrame:
 
 def unresolved_names(catalog: Catalog) -> DataFrame:
     """Two-part tokens that start with a schema of their database but name none of its objects."""
-    token = F.col("token")
-    two_parts = token.contains(".") & ~token.endswith(".") & (occurrences(token, ".") == 1)
     schemas = catalog.schemas.select("db", F.lower("name").alias("schema"))
     return (
-        _tokens(exclude_system_databases(catalog.definitions))
-        .where(two_parts)
-        .withColumn("schema", _first_piece(token))
+        _tokens(exclude_system_databases(catalog.definitions), _TWO_PARTS)
+        .withColumn("schema", _first_piece("token"))
         .join(schemas, ["db", "schema"], "left_semi")
-        .transform(_counted)
         .join(_name_tokens(catalog), ["db", "token"], "left_anti")
-        .select(*OBJECT_KEY, token.alias("missing_name"), "mentions")
+        .select(*OBJECT_KEY, F.col("token").alias("missing_name"), "mentions")
     )
 
 
 def outward_mentions(catalog: Catalog) -> DataFrame:
     """Per database and other catalogued database, the three-part tokens that point there."""
-    token = F.col("token")
-    target = _first_piece(token)
-    two_dots = token.contains(".") & (occurrences(token, ".") == 2)
-    three_parts = two_dots & token.like("_%._%._%")
     catalogued = catalog.databases.select(F.lower("db").alias("target_db"))
     return (
-        _tokens(exclude_system_databases(catalog.definitions))
-        .where(three_parts & (target != F.lower("db")))
-        .withColumn("target_db", target)
+        _tokens(exclude_system_databases(catalog.definitions), _THREE_PARTS)
+        .withColumn("target_db", _first_piece("token"))
+        .where(F.col("target_db") != F.lower("db"))
         .join(catalogued, "target_db", "left_semi")
         .groupBy("db", "target_db")
         .agg(
             F.count_distinct("object_id").alias("objects"),
             F.count_distinct("token").alias("targets"),
-            F.count("*").alias("mentions"),
+            F.sum("mentions").alias("mentions"),
         )
     )
 
@@ -94,10 +84,11 @@ def unused_objects(catalog: Catalog) -> DataFrame:
         .where(F.col("type").isin(*CALLABLE_TYPES))
         .select(*OBJECT_KEY, "name", "object_name", "type")
     )
-    users = checkpoint(
+    users = stash(
         _tokens(catalog.definitions)
         .groupBy("db", "token")
-        .agg(F.min("object_id").alias("lowest"), F.max("object_id").alias("highest"))
+        .agg(F.min("object_id").alias("lowest"), F.max("object_id").alias("highest")),
+        "token-users",
     )
     local_names = F.explode(F.array(F.lower("name"), F.lower("object_name")))
     full_name = F.lower(qualify_name("db", "object_name"))
@@ -123,14 +114,11 @@ def column_users(catalog: Catalog, keywords: Iterable[str]) -> DataFrame:
     ``uses`` counts the column's name as a word of the text of ``from_id``.
     """
     literals = [word.lower() for word in check_keywords(keywords)]
-    token = F.col("token")
-    has_keyword = contains_any(token, literals)
-    tokens = _tokens(exclude_system_databases(catalog.definitions))
-    tokens = _mark_schema_prefix(tokens.where(token.contains(".") | has_keyword), catalog)
-    tokens = checkpoint(_counted(tokens.where(F.col("has_schema") | has_keyword)))
+    wanted = "|".join([_DOTTED, *map(re.escape, literals)])
+    tokens = stash(_tokens(exclude_system_databases(catalog.definitions), wanted), "tokens")
     words = (
-        tokens.where(has_keyword)
-        .withColumn("word", F.explode(F.split(token, r"\.")))
+        tokens.where(contains_any(F.col("token"), literals))
+        .withColumn("word", F.explode(F.split("token", _DOTTED)))
         .where(contains_any(F.col("word"), literals))
         .groupBy("db", F.col("object_id").alias("from_id"), "word")
         .agg(F.sum("mentions").alias("uses"))
@@ -145,8 +133,10 @@ def column_users(catalog: Catalog, keywords: Iterable[str]) -> DataFrame:
         .where(contains_any(F.col("word"), literals))
         .distinct()
     )
-    mentions = _resolve(tokens.where(token.contains(".")), catalog)
-    return _triangles(mentions, stash(columns, "columns"), stash(words, "words")).select(
+    columns, words = stash(columns, "columns"), stash(words, "words")
+    users = words.withColumnRenamed("from_id", "object_id")
+    mentions = _resolve(tokens.join(users, OBJECT_KEY, "left_semi"), catalog)
+    return _triangles(mentions, columns, words).select(
         "db", F.col("to_id").alias("owner_id"), "column_name", "from_id", "uses"
     )
 
@@ -161,83 +151,44 @@ def broken_mentions(catalog: Catalog, changes: DataFrame) -> DataFrame:
     latest = stash(latest_changes(exclude_system_databases(changes)), "latest-changes")
     live = latest.where(~is_drop())
 
-    names = _name_tokens(catalog).withColumnRenamed("to_id", "object_id")
-    outcomes = latest.select(*OBJECT_KEY, "changed_at", "change_id", is_drop().alias("dropped"))
+    old_names = _name_tokens(catalog).withColumnRenamed("to_id", "object_id")
     new_names = join_schemas(live, catalog).select("db", F.lower("object_name").alias("token"))
-    gone = stash(
-        names.join(outcomes, OBJECT_KEY, "left")
+    fate = F.when(is_drop(), "dropped").otherwise("renamed").alias("fate")
+    gone = (
+        old_names.join(latest.select(*OBJECT_KEY, *VERSION, fate), OBJECT_KEY, "left")
         .unionByName(new_names, allowMissingColumns=True)
         .groupBy("db", "token")
         .agg(
-            F.bool_or(F.isnull("change_id")).alias("borne"),
-            F.max(F.struct("changed_at", "change_id", "dropped")).alias("last"),
+            F.bool_or(F.isnull("fate")).alias("still_borne"),
+            F.max(F.struct(*VERSION, "fate")).alias("last"),
         )
-        .where(~F.col("borne")),
-        "lost-names",
+        .where(~F.col("still_borne"))
     )
-
-    def uses(definitions: DataFrame) -> DataFrame:
-        dotted = _tokens(definitions).where(F.col("token").contains("."))
-        return _counted(dotted.join(gone, ["db", "token"], "left_semi"))
-
-    unchanged = uses(exclude_system_databases(catalog.definitions))
-    unchanged = unchanged.join(outcomes, OBJECT_KEY, "left").where(F.isnull("change_id"))
-    changed = uses(live.withColumn("seq", F.lit(1)))
-    return (
-        changed.union(unchanged.select(*changed.columns))
-        .join(gone, ["db", "token"])
-        .select(
-            *OBJECT_KEY,
-            F.col("token").alias("missing_name"),
-            "mentions",
-            F.when(F.col("last.dropped"), "dropped").otherwise("renamed").alias("fate"),
-            "last.change_id",
-        )
+    # An anti-join would be moved down to the fragments, and shuffle their text.
+    unchanged = (
+        _tokens(exclude_system_databases(catalog.definitions), _DOTTED)
+        .join(latest.select(*OBJECT_KEY, "action"), OBJECT_KEY, "left")
+        .where(F.isnull("action"))
+        .drop("action")
     )
-
-
-def _triangles(mentions: DataFrame, columns: DataFrame, words: DataFrame) -> DataFrame:
-    """Each mention with every ``word`` that its target has as a column and its source as a word.
-
-    A table that everything mentions may have very many columns, and a text that mentions
-    everything very many words. So each mention is expanded by whichever of the two is fewer.
-    """
-    owner, user = ["db", "to_id"], ["db", "from_id"]
-    sized = checkpoint(
-        mentions.join(columns.groupBy(owner).agg(F.count("*").alias("columns")), owner)
-        .join(words.groupBy(user).agg(F.count("*").alias("words")), user)
-        .select(*owner, "from_id", F.expr("columns <= words").alias("by_columns"))
+    return (
+        unchanged.unionByName(_tokens(live.withColumn("seq", F.lit(1)), _DOTTED))
+        .join(stash(gone, "lost-names"), ["db", "token"])
+        .withColumnRenamed("token", "missing_name")
+        .select(*OBJECT_KEY, "missing_name", "mentions", "last.fate", "last.change_id")
     )
-    by_columns = sized.where("by_columns").join(columns, owner).join(words, [*user, "word"])
-    by_words = sized.where("NOT by_columns").join(words, user).join(columns, [*owner, "word"])
-    return by_columns.unionByName(by_words)
-
-
-def _tokens(definitions: DataFrame) -> DataFrame:
-    token = F.explode(runs(unbracketed(F.col("text")), DOTTED_NAME_CHARS)).alias("token")
-    return Passages(definitions).rows.select(*OBJECT_KEY, token)
 
 
-def _counted(tokens: DataFrame) -> DataFrame:
-    return tokens.groupBy(*OBJECT_KEY, "token").agg(F.count("*").alias("mentions"))
+def _tokens(definitions: DataFrame, matching: str = ".") -> DataFrame:
+    """Per object, the ``mentions`` of each ``token`` in which a regular expression is found."""
+    counts = word_counts("text", DOTTED_NAME_CHARS, matching, rewrites={r"[\[\]]": ""})
+    return Passages(definitions).words(counts).toDF(*OBJECT_KEY, "token", "mentions")
 
 
-def _first_piece(token: Column) -> Column:
+def _first_piece(token: Column | str) -> Column:
     return F.substring_index(token, ".", 1)
 
 
-def _mark_schema_prefix(tokens: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add ``has_schema``, true if a token starts like a schema of its database, else null.
-
-    Most dotted tokens are ``alias.column``, and this sheds them before they are counted.
-    """
-    prefixes = catalog.schemas.select(
-        "db", _first_piece(F.lower("name")).alias("prefix"), F.lit(True).alias("has_schema")
-    )
-    prefixed = tokens.withColumn("prefix", _first_piece(F.col("token")))
-    return prefixed.join(prefixes.distinct(), ["db", "prefix"], "left")
-
-
 def _name_tokens(catalog: Catalog) -> DataFrame:
     return named_objects(catalog).select(
         "db", F.lower("object_name").alias("token"), F.col("object_id").alias("to_id")
@@ -245,10 +196,33 @@ def _name_tokens(catalog: Catalog) -> DataFrame:
 
 
 def _resolve(tokens: DataFrame, catalog: Catalog) -> DataFrame:
-    """The counted tokens of known objects that name another object, as mentions."""
+    """The tokens of known objects that name another object, as mentions.
+
+    Most dotted tokens are ``alias.column``, which the small table of schemas sheds first.
+    """
+    prefixes = catalog.schemas.select("db", _first_piece(F.lower("name")).alias("prefix"))
     return (
-        tokens.join(_name_tokens(catalog), ["db", "token"])
+        tokens.withColumn("prefix", _first_piece("token"))
+        .join(prefixes, ["db", "prefix"], "left_semi")
+        .join(_name_tokens(catalog), ["db", "token"])
         .where(F.col("object_id") != F.col("to_id"))
         .join(distinct_objects(catalog), OBJECT_KEY)
         .select("db", F.col("object_id").alias("from_id"), "to_id", "mentions")
     )
+
+
+def _triangles(mentions: DataFrame, columns: DataFrame, words: DataFrame) -> DataFrame:
+    """Each mention with every ``word`` that its target has as a column and its source as a word.
+
+    A table that everything mentions may have very many columns, and a text that mentions
+    everything very many words. So each mention is expanded by whichever of the two is fewer.
+    """
+    owner, user = ["db", "to_id"], ["db", "from_id"]
+    sized = checkpoint(
+        mentions.join(columns.groupBy(owner).agg(F.count("*").alias("columns")), owner)
+        .join(words.groupBy(user).agg(F.count("*").alias("words")), user)
+        .select(*owner, "from_id", F.expr("columns <= words").alias("by_columns"))
+    )
+    by_columns = sized.where("by_columns").join(columns, owner).join(words, [*user, "word"])
+    by_words = sized.where("NOT by_columns").join(words, user).join(columns, [*owner, "word"])
+    return by_columns.unionByName(by_words)

@@ -8,6 +8,7 @@ stay whole while the passages of one object are processed in parallel.
 
 import re
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,11 +102,22 @@ class Passages:
         self.divided = bool(breaks) and has_long_texts(self._fragments)
         self.rows = self._passages_of(self._fragments)
 
-    def of_long_texts(self) -> DataFrame:
-        """The rows of the objects that go beyond their first block."""
+    def words(self, counts: Column) -> DataFrame:
+        """One row per object and ``word`` with its ``uses``, from the `word_counts` of ``text``."""
+        words = self.rows.select(*OBJECT_KEY, F.inline(counts))
+        if not self.divided:
+            return words
+        return words.groupBy(*OBJECT_KEY, "word").agg(F.sum("uses").alias("uses"))
+
+    @cached_property
+    def long_objects(self) -> DataFrame:
+        """The keys of the objects that go beyond their first block."""
         beyond = self._fragments.where(F.col("seq") > BLOCK_FRAGMENTS)
-        long_objects = stash(beyond.select(*OBJECT_KEY).distinct(), "long-objects")
-        return self._passages_of(self._fragments.join(long_objects, OBJECT_KEY, "left_semi"))
+        return stash(beyond.select(*OBJECT_KEY).distinct(), "long-objects")
+
+    def of_long_texts(self) -> DataFrame:
+        """The rows of `long_objects`."""
+        return self._passages_of(self._fragments.join(self.long_objects, OBJECT_KEY, "left_semi"))
 
     def with_offset(self, size: Callable[[Column], Column]) -> DataFrame:
         """The rows with ``offset``, the total ``size`` of their object's earlier passages.

@@ -10,16 +10,17 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogsift.functions.text import LETTERS, split_camel_case
+from catalogsift.functions.text import LETTERS
+from catalogsift.functions.word_counts import word_counts
 from catalogsift.operators.texts import Passages
 from catalogsift.sources.schemas import OBJECT_KEY
-from catalogsift.sources.workspace import checkpoint
+from catalogsift.sources.workspace import checkpoint, stash
 
 MAX_VOCABULARY = 20_000
 LABEL_WORDS = 5
 
-# Three letters or more, but not the schema or alias before a dot.
-_SUBJECT_WORD = rf"{LETTERS}{{3,}}+(?!\]?\.\S)"
+# Drop the schema or alias before a dot, and take identifiers apart at their inner capitals.
+_REWRITES = {r"[\p{L}\w]+\]?\.([\p{L}\[])": r" \1", r"(\p{Ll})(\p{Lu})": r"\1 \2"}
 
 # Words of SQL itself, which say how a routine is written and not what it is about.
 SQL_WORDS = """
@@ -39,15 +40,10 @@ def topic_groups(
     Texts are TF-IDF vectors, clustered by spherical k-means. Topics are numbered from 1, the
     largest first. An object without any telling word is in topic 0, so that none is lost.
     """
-    objects = checkpoint(objects.select(*OBJECT_KEY))
-    texts = Passages(definitions.join(objects, OBJECT_KEY, "left_semi")).rows
-    found = F.regexp_extract_all(F.lower(split_camel_case(F.col("text"))), F.lit(_SUBJECT_WORD), 0)
-    counts = checkpoint(
-        texts.select(*OBJECT_KEY, F.explode(found).alias("word"))
-        .where(~F.col("word").isin(SQL_WORDS))
-        .groupBy(*OBJECT_KEY, "word")
-        .count()
-    )
+    objects = stash(objects.select(*OBJECT_KEY), "objects")
+    texts = Passages(definitions.join(objects, OBJECT_KEY, "left_semi"))
+    counts = texts.words(word_counts("text", LETTERS, matching="...", rewrites=_REWRITES))
+    counts = stash(counts.where(~F.col("word").isin(SQL_WORDS)), "word-counts")
     labels, sorted_objects = [[]], objects.withColumn("topic", F.lit(0))
     if rarities := _telling_words(counts, objects.count()):
         words = list(rarities)
@@ -76,7 +72,7 @@ def _telling_words(counts: DataFrame, objects: int) -> dict[str, float]:
 
 def _vectors(counts: DataFrame, rarities: dict[str, float]) -> DataFrame:
     """One vector per object that has a telling word; a word counts by the log of its uses."""
-    damped = F.array_repeat("word", F.ceil(F.log2(F.col("count") + 1)).cast("int"))
+    damped = F.array_repeat("word", F.ceil(F.log2(F.col("uses") + 1)).cast("int"))
     vocabulary = counts.sparkSession.range(1).select(
         F.explode(F.split(F.lit(" ".join(rarities)), " ")).alias("word")
     )

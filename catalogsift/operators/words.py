@@ -14,10 +14,10 @@ from catalogsift.functions.text import (
     LETTERS,
     any_case_regex,
     computed_once,
-    runs,
     standing_alone,
 )
-from catalogsift.operators.texts import Passages, whole_texts
+from catalogsift.functions.word_counts import word_counts
+from catalogsift.operators.texts import Passages, joined_text
 from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.tables import Table
 from catalogsift.sources.workspace import checkpoint
@@ -41,12 +41,10 @@ class WordIndex:
 
     def build(self, definitions: DataFrame) -> None:
         """Index every run of letters, digits and underscores, replacing an earlier index."""
-        word = F.explode(runs(F.lower("text"), IDENTIFIER_CHARS)).alias("word")
         self._table.replace(
             Passages(definitions)
-            .rows.select(word, *OBJECT_KEY)
-            .groupBy("word", *OBJECT_KEY)
-            .agg(F.count("*").alias("occurrences"))
+            .words(word_counts("text", IDENTIFIER_CHARS))
+            .withColumnRenamed("uses", "occurrences")
             .withColumn("word_hash", F.hash("word"))
             .sortWithinPartitions("word_hash")
         )
@@ -81,19 +79,14 @@ def relevance_scores(definitions: DataFrame, terms: Iterable[str]) -> DataFrame:
     """
     wanted = [term.lower() for term in check_keywords(terms)]
     uses = [f"uses_{number}" for number in range(len(wanted))]
-    length = F.size("found")
+    of_term = (F.when(F.col("word") == term, F.col("uses")).otherwise(0) for term in wanted)
     counts = checkpoint(
         Passages(definitions)
-        .rows.select(*OBJECT_KEY, runs(F.lower("text"), LETTERS).alias("found"))
+        .rows.select(*OBJECT_KEY, F.inline(word_counts("text", LETTERS)))
         .groupBy(*OBJECT_KEY)
-        .agg(
-            F.sum(length).alias("words"),
-            *(
-                F.sum(length - F.size(F.array_remove("found", term))).alias(name)
-                for term, name in zip(wanted, uses)
-            ),
-        )
-    ).where(F.col("words") > 0)
+        .agg(F.sum("uses"), *map(F.sum, of_term))
+        .toDF(*OBJECT_KEY, "words", *uses)
+    )
     texts, mean_length, *holders = counts.agg(
         F.count("*"), F.avg("words"), *(F.count_if(F.col(name) > 0) for name in uses)
     ).first()
@@ -120,14 +113,18 @@ def rename_identifier(definitions: DataFrame, old: str, new: str) -> DataFrame:
         raise ValueError(f"an identifier is made of letters, digits and underscores: {old!r}")
     identifier = F.lit(standing_alone(any_case_regex(old), IDENTIFIER_CHARS))
     replacement = F.lit(re.sub(r"[\\$]", r"\\\g<0>", new))
-    mentions = F.lower("text").contains(old.lower())
-    return (
-        whole_texts(definitions)
-        .select(*OBJECT_KEY, computed_once(F.col("text")).alias("text"))
-        .where(mentions & F.rlike("text", identifier))
-        .select(
-            *OBJECT_KEY,
-            F.regexp_count("text", identifier).cast("bigint").alias("replacements"),
-            F.regexp_replace("text", identifier, replacement).alias("text"),
+    passages = Passages(definitions)
+    found = F.when(F.lower("text").contains(old.lower()), F.regexp_count("text", identifier))
+    changes = F.col("replacements") > 0
+    replaced = F.regexp_replace("text", identifier, replacement)
+    counted = passages.rows.withColumn("replacements", computed_once(found.cast("bigint")))
+    renamed = counted.withColumn("text", F.when(changes, replaced).otherwise(F.col("text")))
+    if passages.divided:
+        long_objects = passages.long_objects.withColumn("is_long", F.lit(True))
+        renamed = (
+            renamed.join(long_objects, OBJECT_KEY, "left")
+            .where(changes | F.col("is_long"))
+            .groupBy(*OBJECT_KEY)
+            .agg(F.sum("replacements").alias("replacements"), joined_text("passage").alias("text"))
         )
-    )
+    return renamed.where(changes).select(*OBJECT_KEY, "replacements", "text")

@@ -16,9 +16,13 @@ from catalogsift.sources.workspace import new_folder
 def catalog_merge_changes(
     spark: SparkSession, snapshot: str, *, output: str | None = None
 ) -> DataFrame:
-    """Store the snapshot, merge the change log into it, and list the objects as they are now."""
+    """Merge the change log into the stored snapshot, and list the objects as they are now.
+
+    The first run stores the snapshot. Later runs with the same ``output`` apply only new changes.
+    """
     store = CatalogStore(spark, output or new_folder(spark, "merged-catalog"))
-    store.load(Catalog.from_folder(spark, snapshot))
+    if not store.is_loaded():
+        store.load(Catalog.from_folder(spark, snapshot))
     store.merge(read_table(spark, snapshot, "object_changes"))
     return store.inventory()
 
@@ -26,11 +30,15 @@ def catalog_merge_changes(
 def hits_refresh_from_changes(
     spark: SparkSession, snapshot: str, *, output: str | None = None
 ) -> DataFrame:
-    """Store the watch keywords' hits, search the changed objects again, and tell what changed."""
+    """Bring the watch keywords' stored hits up to date, and tell which came, went or stayed.
+
+    The first run searches the snapshot. After that, only changed objects are searched again.
+    """
     catalog, databases = open_catalog(spark, snapshot)
     path = output or new_folder(spark, "refreshed-hits")
     table = RefreshedHitTable(spark, path, databases, watch_keywords(spark, snapshot))
-    table.load(catalog.definitions)
+    if not table.is_loaded():
+        table.load(catalog.definitions)
     return table.refresh(read_table(spark, snapshot, "object_changes"))
 
 

@@ -1,7 +1,6 @@
 """Storing hits, so that reports and later searches need not read the catalog again."""
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,17 +61,19 @@ def hits_append_keyword(
 
 
 def search_resume_after_stop(
-    spark: SparkSession, snapshot: str, *, output: str | None = None
+    spark: SparkSession, snapshot: str, *, wave_size: int = 500, output: str | None = None
 ) -> DataFrame:
     """Search for all watch keywords in two sittings, and count the stored hits.
 
-    The first sitting stops after half of the databases. The second knows only what is stored.
+    The first sitting stops after one wave of at most half the databases. The second knows only
+    what is stored, as does any later run with the same ``output``.
     """
     catalog, keywords = Catalog.from_folder(spark, snapshot), watch_keywords(spark, snapshot)
     path = output or new_folder(spark, "resumable-search")
     first = ResumableSearch(spark, path, catalog, keywords)
-    first.run(wave_size=max(ceil(first.pending().count() / 2), 1), max_waves=1)
+    half = max(first.pending().count() // 2, 1)
+    first.run(min(wave_size, half), max_waves=1)
     second = ResumableSearch(spark, path, catalog, keywords)
-    second.run()
+    second.run(wave_size)
     counts = F.count("*").alias("hits"), F.count_distinct("object_id").alias("objects")
     return second.hits().groupBy("db", "keyword").agg(*counts)

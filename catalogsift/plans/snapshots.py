@@ -10,12 +10,17 @@ from catalogsift.sources.workspace import new_folder
 
 
 def snapshot_folders_load(
-    spark: SparkSession, snapshot: str, *, output: str | None = None
+    spark: SparkSession, snapshot: str, *, exported: bool = False, output: str | None = None
 ) -> DataFrame:
-    """Ship a snapshot as one folder of text files per database, load those, and reconcile."""
+    """Load one folder of text files per database into stacked tables, and count what arrived.
+
+    The snapshot is exported in that form first, unless it is such a folder of ``exported`` files.
+    """
     folder = output or new_folder(spark, "shipped-snapshot")
-    export_databases(spark, Catalog.from_folder(spark, snapshot), f"{folder}/exports")
-    return quality.load_summary(load_exports(spark, f"{folder}/exports", f"{folder}/stacked"))
+    exports = snapshot if exported else f"{folder}/exports"
+    if not exported:
+        export_databases(spark, Catalog.from_folder(spark, snapshot), exports)
+    return quality.load_summary(load_exports(spark, exports, f"{folder}/stacked"))
 
 
 def snapshot_validate(
@@ -28,5 +33,5 @@ def snapshot_validate(
 
 
 def search_coverage(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Show per database what the detailed search cannot see, so that no hits is not misread."""
+    """Show per database what the detailed search cannot see, so that silence is not misread."""
     return quality.coverage(Catalog.from_folder(spark, snapshot))

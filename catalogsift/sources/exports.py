@@ -56,8 +56,13 @@ def load_exports(
     """
 
     def load(table: str) -> DataFrame:
-        stacked = Table(spark, f"{target}/{table}", SCHEMAS[table], partition_by=["db"])
+        stacked = stacked_table(spark, target, table)
         stacked.replace(stack_databases(spark, folder, table))
         return stacked.read()
 
     return side_by_side(spark, load, tables)
+
+
+def stacked_table(spark: SparkSession, target: str, table: str) -> Table:
+    """One of the tables that `load_exports` keeps under ``target``."""
+    return Table(spark, f"{target}/{table}", SCHEMAS[table], partition_by=["db"])

@@ -6,6 +6,7 @@ keep their rows and a job can read a table while it writes the next state. One j
 write to a table.
 """
 
+import re
 import uuid
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
@@ -20,6 +21,7 @@ WRITE = "write"
 _FULL = "full"
 _PATCH = "patch"
 _DELETED = "is_deleted"
+_LISTED_WRITE = re.compile(rf"/{WRITE}=(\d+)-(\w+)(?:/_SUCCESS)?[,}}]")
 
 
 class _Write(NamedTuple):
@@ -109,11 +111,8 @@ class Table:
 
     def _list(self, finished: bool) -> list[_Write]:
         pattern = f"{literal_path(self.path)}/{WRITE}=*" + ("/_SUCCESS" if finished else "")
-        glob = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
-        found = glob.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(glob) or []
-        folders = (entry.getPath().getParent() if finished else entry.getPath() for entry in found)
-        names = (folder.getName().removeprefix(f"{WRITE}=").split("-") for folder in folders)
-        return sorted(_Write(int(number), label) for number, label in names)
+        found = re.findall(_LISTED_WRITE, _listing(self.spark, pattern))
+        return sorted(_Write(int(number), label) for number, label in found)
 
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{WRITE}={write.number:010d}-{write.label}"
@@ -139,6 +138,10 @@ class KeyedTable:
         """Make ``rows`` the table's only rows."""
         self.log.replace(rows.select(*self.columns))
 
+    def exists(self) -> bool:
+        """Whether anything was ever written."""
+        return bool(self.log.labels())
+
     def merge(self, rows: DataFrame, delete_when: Column | None = None) -> None:
         """Put ``rows`` in place of the stored rows with their keys, or only delete those."""
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
@@ -191,3 +194,14 @@ def save_table(
     table = Table(rows.sparkSession, path, rows.schema, partition_by, sort_by)
     table.replace(rows)
     return table.read()
+
+
+def _listing(spark: SparkSession, pattern: str) -> str:
+    """The paths that match a pattern, as ``{path,path}``, on any file system that Spark can reach.
+
+    They cross from the JVM as one string, since a long-running stream leaves thousands of them.
+    """
+    apache = spark._jvm.org.apache
+    glob = apache.hadoop.fs.Path(pattern)
+    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
+    return apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found))

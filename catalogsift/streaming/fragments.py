@@ -33,8 +33,9 @@ def completed_matches(
         # Caching computes the batch in full, which a join to an empty table would not.
         objects.persist().count()
         try:
-            named = exclude_system_objects(join_objects(objects, catalog))
-            append_once(table, named.select(*table.schema.names), batch_id)
+            few = catalog.objects.join(objects, OBJECT_KEY, "left_semi")
+            named = join_objects(objects, catalog.replacing(catalog_objects=few))
+            append_once(table, exclude_system_objects(named).select(*table.schema.names), batch_id)
         finally:
             objects.unpersist()
 

@@ -13,7 +13,7 @@ from catalogsift.operators.matching import keyword_list
 from catalogsift.operators.mentions import broken_mentions
 from catalogsift.plans import change_log, change_log_sql
 from tests.comparing import assert_same_result, run_sql
-from tests.snapshots import change
+from tests.snapshots import SHOP, change
 
 LOG = [
     change(1, 10, "ALTER", "lock only", day=5, name="sync_v2"),
@@ -73,6 +73,17 @@ def test_a_second_refresh_changes_nothing(spark, shop, log, tmp_path):
     assert files_in(tmp_path) == refreshed
 
 
+@pytest.mark.parametrize(
+    "job", [change_log.catalog_merge_changes, change_log.hits_refresh_from_changes]
+)
+def test_running_a_job_again_writes_nothing(spark, snapshot_of, tmp_path, job):
+    snapshot = snapshot_of(**SHOP, object_changes=LOG)
+    job(spark, snapshot, output=str(tmp_path))
+    written = files_in(tmp_path)
+    job(spark, snapshot, output=str(tmp_path))
+    assert written and files_in(tmp_path) == written
+
+
 def test_a_name_is_broken_only_if_nothing_took_it_over(shop, catalog_of):
     changes = [
         change(1, 1, "DROP", None, day=1),

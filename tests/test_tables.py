@@ -13,7 +13,7 @@ from catalogsift.operators.hit_store import GrowingHitTable, ResumableSearch
 from catalogsift.operators.hits import text_hits
 from catalogsift.operators.matching import keyword_list
 from catalogsift.plans import hit_tables, saved, snapshots, watchlist
-from catalogsift.sources.exports import export_databases, load_exports
+from catalogsift.sources.exports import PER_DATABASE_TABLES, export_databases, stacked_table
 from catalogsift.sources.snapshot import check_tables
 from catalogsift.sources.tables import KeyedTable, Table
 from catalogsift.sources.workspace import new_folder, shared_folder
@@ -115,12 +115,12 @@ def test_a_search_that_dies_between_hits_and_ledger_doubles_nothing(
 
 
 def test_exports_are_an_exact_round_trip(spark, awkward, tmp_path):
-    catalog = Catalog.from_folder(spark, awkward)
-    tables = ["catalog_definitions", "catalog_objects"]
-    export_databases(spark, catalog, str(tmp_path / "exports"), tables)
-    loaded = load_exports(spark, str(tmp_path / "exports"), str(tmp_path / "stacked"), tables)
-    for table in tables:
-        assert rows_of(loaded[table]) == rows_of(catalog.table(table))
+    catalog, exports = Catalog.from_folder(spark, awkward), str(tmp_path / "exports")
+    export_databases(spark, catalog, exports)
+    snapshots.snapshot_folders_load(spark, exports, exported=True, output=str(tmp_path))
+    for table in PER_DATABASE_TABLES:
+        loaded = stacked_table(spark, str(tmp_path / "stacked"), table).read()
+        assert rows_of(loaded) == rows_of(catalog.table(table))
     assert not any('"db":' in file.read_text("utf-8") for file in tmp_path.rglob("*.json"))
 
 
@@ -128,12 +128,12 @@ def test_the_wide_table_keeps_every_keyword_as_a_column(spark, snapshot_of, tmp_
     snapshot = snapshot_of(
         catalog_databases=[("shop", IGNORES_CASE)],
         catalog_definitions=[("shop", 1, 1, "dead db")],
-        watch_keywords=list(zip(["dead", "DEAD", "db", "kw_db", " a.b`[c]\\ "])),
+        watch_keywords=list(zip(["dead", "DEAD", "db", "kw_db", " a.b`[c]\\ ", "", "write"])),
     )
     (row,) = watchlist.watchlist_matrix(spark, snapshot, output=str(tmp_path)).collect()
-    assert row.flagged == ["kw_db", "DEAD", "kw_dead"]
-    flags = spark.read.parquet(str(tmp_path)).columns[2:-1]
-    assert flags == [" a.b`[c]\\ ", "kw_db", "DEAD", "kw_dead", "kw_kw_db"]
+    assert row.flagged == ["", "kw_db", "DEAD", "kw_dead"]
+    flags = spark.read.parquet(*map(str, files_in(tmp_path))).columns[2:]
+    assert flags == ["", " a.b`[c]\\ ", "kw_db", "DEAD", "kw_dead", "kw_kw_db", "write"]
 
 
 def test_offending_rows_and_rejected_searches_are_stored(spark, snapshot_of, tmp_path):

@@ -4,7 +4,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from catalogsift.functions.text import IDENTIFIER_CHARS, runs
+from catalogsift.functions.word_counts import word_counts
 from catalogsift.operators import occurrences, texts
 from catalogsift.operators.combined_search import near_miss_names
 from catalogsift.operators.databases import database_scope
@@ -99,6 +102,16 @@ def test_nearby_pairs_of_unequal_length(catalog, sources):
     assert rows_of(found) == in_both(expected)
 
 
+def test_word_counts_agree_with_exploding_in_spark(spark):
+    chance = random.Random(9)
+    alphabet = "aAb1_ \n\t.[é\u0301²Ⅳ٣Яİ𐐀🔒\u00a0"
+    samples = ["".join(chance.choices(alphabet, k=chance.randint(0, 30))) for _ in range(300)]
+    rows = spark.createDataFrame(enumerate([*samples, None, "ΟΔΟΣ"]), "id int, text string")
+    counted = rows.select("id", F.inline(word_counts("text", IDENTIFIER_CHARS)))
+    exploded = rows.select("id", F.explode(runs(F.lower("text"), IDENTIFIER_CHARS)))
+    assert rows_of(counted) == rows_of(exploded.groupBy(exploded.columns).count())
+
+
 def test_cutting_and_reassembling_is_a_round_trip(spark):
     originals = [None, "", "a" * 4_000, "🔒\r\n" * 3_000]
     rows = [("db", number, text) for number, text in enumerate(originals)]
