@@ -3,7 +3,7 @@
 import re
 import sys
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cache, reduce
 from operator import add, or_
 
@@ -79,8 +79,23 @@ def contains_any(text: Column, literals: Iterable[str]) -> Column:
 
 def lowered_contains_any(text: Column, literals: Iterable[str]) -> Column:
     """`contains_any` of the lower-cased text, which a chain of ORs would lower once per literal."""
-    lowered = F.lower(text)
-    return F.array_max(F.array(*(lowered.contains(literal) for literal in literals)))
+    return F.exists(F.array(F.lower(text)), lambda lowered: contains_any(lowered, literals))
+
+
+def only_lines_with(fragment: Column, literals: Sequence[str]) -> Column:
+    """A fragment whose lines are left empty unless, in lower case, they have one of the literals.
+
+    The first and the last line always stay, since they may go on in the neighbouring fragments.
+    All stay if a literal spans lines.
+    """
+    if any("\n" in literal for literal in literals):
+        return fragment
+
+    def kept(line: Column, number: Column) -> Column:
+        needed = (number == 0) | fragment.endswith(line) | lowered_contains_any(line, literals)
+        return F.when(needed, line).otherwise("")
+
+    return F.array_join(F.transform(F.split(fragment, "\n"), kept), "\n")
 
 
 def shorten(text: Column, keep: Column, margin: int, filler: str) -> Column:

@@ -53,3 +53,22 @@ def word_counts(
         return as_lists(pairs >> 32, entries, len(texts))
 
     return count_words(text)
+
+
+def chunks_with(fragment: Column | str, literal: str) -> Column:
+    """A non-null fragment with only those chunks between white space that contain ``literal``.
+
+    The first and the last chunk always stay, since they may go on in the neighbouring fragments.
+    """
+
+    @F.arrow_udf("string")
+    def keep_chunks(fragments: pa.Array) -> pa.Array:
+        chunks = pc.ascii_split_whitespace(fragments)
+        bounds = chunks.offsets.to_numpy()
+        needed = pc.match_substring(chunks.flatten(), literal).to_numpy(zero_copy_only=False)
+        needed[bounds[:-1]] = needed[bounds[1:] - 1] = True
+        kept = np.flatnonzero(needed)
+        lists = pa.ListArray.from_arrays(kept.searchsorted(bounds), chunks.flatten().take(kept))
+        return pc.binary_join(lists, pa.scalar(" ", fragments.type))
+
+    return keep_chunks(fragment)

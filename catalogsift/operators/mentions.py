@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from catalogsift.functions.names import qualify_name
 from catalogsift.functions.patterns import check_keywords
 from catalogsift.functions.text import DOTTED_NAME_CHARS, contains_any
-from catalogsift.functions.word_counts import word_counts
+from catalogsift.functions.word_counts import chunks_with, word_counts
 from catalogsift.operators.changes import VERSION, is_drop, latest_changes
 from catalogsift.operators.databases import exclude_system_databases
 from catalogsift.operators.entities import distinct_objects, join_schemas, named_objects
@@ -180,9 +180,14 @@ def broken_mentions(catalog: Catalog, changes: DataFrame) -> DataFrame:
 
 
 def _tokens(definitions: DataFrame, matching: str = ".") -> DataFrame:
-    """Per object, the ``mentions`` of each ``token`` in which a regular expression is found."""
+    """Per object, the ``mentions`` of each ``token`` in which a regular expression is found.
+
+    If only dotted tokens are wanted, nothing else is shuffled.
+    """
+    thinned = chunks_with("text", ".") if matching in (_DOTTED, _TWO_PARTS, _THREE_PARTS) else None
     counts = word_counts("text", DOTTED_NAME_CHARS, matching, rewrites={r"[\[\]]": ""})
-    return Passages(definitions).words(counts).toDF(*OBJECT_KEY, "token", "mentions")
+    words = Passages(definitions, thinned=thinned).words(counts)
+    return words.toDF(*OBJECT_KEY, "token", "mentions")
 
 
 def _first_piece(token: Column | str) -> Column:

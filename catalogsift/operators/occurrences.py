@@ -1,8 +1,8 @@
 """Where and how often keywords occur in whole source texts.
 
 These analyses look at positions, so they take keywords literally and compare lower-case forms,
-whatever a database's collation. Fragments without a keyword are cut down to their edges before
-they are shuffled.
+whatever a database's collation. What lies far from any keyword is taken out of the fragments
+before they are shuffled.
 """
 
 import re
@@ -18,10 +18,11 @@ from catalogsift.functions.text import (
     contains_any,
     lowered_contains_any,
     occurrences,
+    only_lines_with,
     shorten,
     standing_alone,
 )
-from catalogsift.operators.regions import self_contained_passages, split_regions
+from catalogsift.operators.regions import FAR_REACHING_MARKS, self_contained_passages, split_regions
 from catalogsift.operators.texts import PASSAGE_KEY, Passages, breaks_outside, filler_outside
 from catalogsift.sources.schemas import OBJECT_KEY
 
@@ -33,7 +34,7 @@ def occurrence_counts(definitions: DataFrame, keywords: Iterable[str]) -> DataFr
     """Per object and keyword in its text, the ``occurrences`` from the left without overlap."""
     literals = _literals(keywords)
     return _counts_by_object(
-        _lowered(_passages_around(definitions, literals).rows),
+        _lowered_passages(definitions, literals),
         literals,
         occurrences=lambda literal: occurrences(F.col("text"), literal),
     )
@@ -62,7 +63,7 @@ def whole_word_hits(definitions: DataFrame, keywords: Iterable[str]) -> DataFram
         return F.regexp_count("text", F.lit(standing_alone(re.escape(literal), LETTERS_AND_DIGITS)))
 
     counts = _counts_by_object(
-        _lowered(_passages_around(definitions, literals).rows),
+        _lowered_passages(definitions, literals),
         literals,
         whole=whole,
         total=lambda literal: occurrences(F.col("text"), literal),
@@ -78,8 +79,9 @@ def hits_by_region(definitions: DataFrame, keywords: Iterable[str]) -> DataFrame
     """
     literals = _literals(keywords)
     lowered = list(literals.values())
+    thinned = only_lines_with(F.col("text"), [*lowered, *FAR_REACHING_MARKS])
     passages = (
-        self_contained_passages(definitions)
+        self_contained_passages(definitions, thinned)
         .withColumn("text", computed_once(F.lower("text")))
         .where(contains_any(F.col("text"), lowered))
     )
@@ -97,21 +99,10 @@ def hits_by_region(definitions: DataFrame, keywords: Iterable[str]) -> DataFrame
 def matching_lines(definitions: DataFrame, keywords: Iterable[str]) -> DataFrame:
     """One row per source line and keyword in it, with the line's number and text."""
     literals = _literals(keywords)
-    lowered = list(literals.values())
     text = F.col("text")
-
-    def line_feeds(of: Column) -> Column:
-        return occurrences(of, "\n")
-
-    outer_lines = F.concat(
-        F.substring_index(text, "\n", 1),
-        F.repeat(F.lit("\n"), line_feeds(text)),
-        F.substring_index(text, "\n", -1),
-    )
-    needed = lowered_contains_any(text, lowered) | ~text.contains("\n")
     lines = (
-        Passages(definitions, breaks="\n", thinned=F.when(needed, text).otherwise(outer_lines))
-        .with_offset(line_feeds)
+        Passages(definitions, breaks="\n", thinned=only_lines_with(text, list(literals.values())))
+        .with_offset(lambda passage: occurrences(passage, "\n"))
         .select(*OBJECT_KEY, "offset", F.posexplode(F.split(text, "\n")).alias("position", "line"))
         .where(F.col("line") != "")
         .withColumn("line_text", _without_return(F.col("line")))
@@ -133,11 +124,13 @@ def nearby_pairs(definitions: DataFrame, first: str, second: str, max_gap: int)
     Pairs are counted, never listed: a sliding window tells each occurrence how many of the other
     keyword end within reach before it. Occurrences that overlap are no pair.
     """
-    literals = _literals([first, second])
+    lowered = list(_literals([first, second]).values())
     if max_gap < 0:
         raise ValueError("max_gap must not be negative")
-    passages = _passages_around(definitions, literals, context=max_gap)
-    found = _positions(passages, list(literals.values()))
+    has_hit = lowered_contains_any(F.col("text"), lowered)
+    margin = max(map(len, lowered)) + max_gap
+    thinned = shorten(F.col("text"), has_hit, margin, filler_outside(lowered))
+    found = _positions(Passages(definitions, breaks_outside(lowered), thinned), lowered)
 
     # An occurrence looks back for the other keyword from its start, and is seen by its end.
     start, end, side = F.col("start"), F.col("end"), F.col("side")
@@ -169,23 +162,16 @@ def _literals(keywords: Iterable[str]) -> dict[str, str]:
     return {word: word.lower() for word in check_keywords(keywords)}
 
 
-def _lowered(passages: DataFrame) -> DataFrame:
-    return passages.withColumn("text", F.lower("text"))
-
-
 def _without_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _passages_around(
-    definitions: DataFrame, literals: dict[str, str], context: int = 0
-) -> Passages:
-    """Passages that keep every occurrence and at least ``context`` + 1 characters around it."""
+def _lowered_passages(definitions: DataFrame, literals: dict[str, str]) -> DataFrame:
+    """Lower-cased passages that keep every occurrence and the characters that it touches."""
     lowered = list(literals.values())
-    margin = max(map(len, lowered)) + context
-    has_hit = lowered_contains_any(F.col("text"), lowered)
-    short = shorten(F.col("text"), has_hit, margin, filler_outside(lowered))
-    return Passages(definitions, breaks_outside(lowered), thinned=short)
+    thinned = only_lines_with(F.col("text"), lowered)
+    passages = Passages(definitions, breaks_outside(lowered), thinned)
+    return passages.rows.withColumn("text", F.lower("text"))
 
 
 def _measure(
@@ -213,17 +199,17 @@ def _counts_by_object(
 
 
 def _positions(passages: Passages, literals: list[str]) -> DataFrame:
-    """The ``start`` and ``end`` of every occurrence, and as ``side`` the number of its literal."""
+    """The ``start`` and ``end`` of the occurrences of two literals, told apart by ``side``."""
     # Splitting ahead of each occurrence makes the running length of the pieces its position. The
     # padding gives an occurrence at the very start a piece before it.
     padded = F.concat(F.lit(filler_outside(literals)), F.lower("text"))
+    text = F.col("text")
+    may_pair = ~F.col("is_whole") | (text.contains(literals[0]) & text.contains(literals[1]))
     sides = (
         F.struct(
             F.lit(side).alias("side"),
             F.lit(len(literal)).alias("width"),
-            F.when(
-                F.col("text").contains(literal), F.split("text", f"(?={re.escape(literal)})")
-            ).alias("pieces"),
+            F.when(may_pair, F.split(text, f"(?={re.escape(literal)})")).alias("pieces"),
         )
         for side, literal in enumerate(literals)
     )

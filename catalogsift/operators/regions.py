@@ -12,19 +12,22 @@ from catalogsift.sources.schemas import OBJECT_KEY
 
 REGIONS = ("code", "comments", "strings")
 
+# A line with none of these characters has no bearing on the lines after it.
+FAR_REACHING_MARKS = ("'", "*")
+
 _COMMENT_OR_STRING = r"(?s)(?=[-/'])(?:--[^\n]*+|/\*.*?(?:\*/|\z)|'[^']*+'?)"
 
 # What can be open at the start of a line: nothing, a block comment or a string.
 _OPENERS = ("", "/*", "'")
 
 
-def self_contained_passages(definitions: DataFrame) -> DataFrame:
+def self_contained_passages(definitions: DataFrame, thinned: Column | None = None) -> DataFrame:
     """Passages that can be read on their own: one that starts inside something reopens it.
 
     Each passage of a divided text is read once from every possible start, and those small
     summaries, not the text, are chained to find what is really open where.
     """
-    passages = Passages(definitions, breaks="\n")
+    passages = Passages(definitions, breaks="\n", thinned=thinned)
     if not passages.divided:
         return passages.rows
     left_open = F.map_from_arrays(
