@@ -6,7 +6,8 @@ from math import ceil, log
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogsift.functions.text import IDENTIFIER_CHARS, runs
+from catalogsift.functions.text import IDENTIFIER_CHARS
+from catalogsift.functions.tokenizer import Tokenizer
 from catalogsift.operators.databases import DatabaseScope
 from catalogsift.operators.matching import Keywords, keyword_table, match_name, match_text
 from catalogsift.sources.schemas import FRAGMENT_KEY, OBJECT_KEY
@@ -16,10 +17,6 @@ from catalogsift.sources.workspace import checkpoint
 # 2^14 registers: at most 8 KB per sketch, and a standard error of 0.8%.
 HLL_PRECISION = 14
 
-# The frequent-items sketch miscounts by at most this, times all items, over the items it tracks.
-_SKETCH_ERROR_FACTOR = 3.5
-_SKETCH_FAN_IN = 64
-
 
 class ReachSummaries:
     """HyperLogLog sketches of the columns that each keyword matches in each database.
@@ -61,34 +58,16 @@ class ReachSummaries:
 def frequent_words(definitions: DataFrame, share: float = 0.002) -> DataFrame:
     """The ``occurrences`` of the words that make up ``share`` of all in the distinct fragments.
 
-    None below half that share is reported, and counts are off by less than a quarter of it. Each
-    task keeps one frequent-items sketch of fixed size, and the sketches merge in two stages.
+    This is lossy counting: a batch passes on only the words that make up a quarter of ``share``
+    in it, which are at most 4 / ``share``. A count thus falls short by less than that quarter of
+    all words, and no word below three quarters of ``share`` is reported.
     """
-    if not 0.0001 <= share <= 1:
-        raise ValueError("share must lie between 0.0001 and 1")
-    tracked = F.lit(ceil(4 * _SKETCH_ERROR_FACTOR / share))
-    merged = (
-        F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
-        F.sum("words").alias("words"),
-    )
-    commonest = F.call_function("approx_top_k_estimate", "sketch", F.lit(ceil(2 / share)))
-    return (
-        definitions.where(F.isnotnull("text"))
-        .distinct()
-        .select(F.explode(runs(F.lower("text"), IDENTIFIER_CHARS)).alias("word"))
-        .groupBy(F.spark_partition_id().alias("task"))
-        .agg(
-            F.call_function("approx_top_k_accumulate", "word", tracked).alias("sketch"),
-            F.count("*").alias("words"),
-        )
-        .groupBy(F.col("task") % _SKETCH_FAN_IN)
-        .agg(*merged)
-        .groupBy(F.lit(True))
-        .agg(*merged)
-        .select("words", F.inline(commonest).alias("word", "occurrences"))
-        .where(F.col("occurrences") >= 0.75 * share * F.col("words"))
-        .drop("words")
-    )
+    if not 0 < share <= 1:
+        raise ValueError("share must lie between 0 and 1")
+    summaries = Tokenizer(IDENTIFIER_CHARS).common_per_batch(definitions.distinct(), share / 4)
+    counts = checkpoint(summaries.groupBy("word").agg(F.sum("uses").alias("occurrences")))
+    (total,) = counts.agg(F.sum("occurrences")).first()
+    return counts.dropna().where(F.col("occurrences") >= 0.75 * share * (total or 0))
 
 
 def hit_shares(

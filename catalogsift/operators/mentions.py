@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from catalogsift.functions.names import qualify_name
 from catalogsift.functions.patterns import check_keywords
 from catalogsift.functions.text import DOTTED_NAME_CHARS, contains_any
-from catalogsift.functions.word_counts import chunks_with, word_counts
+from catalogsift.functions.tokenizer import Tokenizer, chunks_with
 from catalogsift.operators.changes import VERSION, is_drop, latest_changes
 from catalogsift.operators.databases import exclude_system_databases
 from catalogsift.operators.entities import distinct_objects, join_schemas, named_objects
@@ -26,6 +26,7 @@ from catalogsift.sources.workspace import checkpoint, stash
 # Tables, views, procedures and functions: the objects that others use by name.
 CALLABLE_TYPES = ("U", "V", "P", "FN", "IF", "TF")
 
+_NO_BRACKETS = r"[\[\]]", ""
 _DOTTED = r"\."
 _TWO_PARTS = r"^[^.]*\.[^.]+$"
 _THREE_PARTS = r"^[^.]+\.[^.]+\.[^.]+$"
@@ -185,8 +186,8 @@ def _tokens(definitions: DataFrame, matching: str = ".") -> DataFrame:
     If only dotted tokens are wanted, nothing else is shuffled.
     """
     thinned = chunks_with("text", ".") if matching in (_DOTTED, _TWO_PARTS, _THREE_PARTS) else None
-    counts = word_counts("text", DOTTED_NAME_CHARS, matching, rewrites={r"[\[\]]": ""})
-    words = Passages(definitions, thinned=thinned).words(counts)
+    tokenizer = Tokenizer(DOTTED_NAME_CHARS, matching, rewrites=(_NO_BRACKETS,))
+    words = Passages(definitions, thinned=thinned).words(tokenizer)
     return words.toDF(*OBJECT_KEY, "token", "mentions")
 
 

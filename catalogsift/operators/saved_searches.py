@@ -17,7 +17,6 @@ from catalogsift.operators.databases import (
 )
 from catalogsift.operators.entities import SYSTEM_TABLE
 from catalogsift.operators.hits import (
-    BODY,
     BROKER,
     COLUMN,
     DETAILED_ENTITY,
@@ -35,6 +34,8 @@ from catalogsift.operators.search import FLAT_SCOPES
 from catalogsift.sources.snapshot import Catalog
 from catalogsift.sources.workspace import stash
 
+_WANTED = ["db", "set", "keyword"]
+
 
 def validate_searches(searches: DataFrame) -> DataFrame:
     """Every search with its defaults filled in, and its first ``problem``, if it has one."""
@@ -122,10 +123,9 @@ def run_searches(
     wants = stash(_wanted_hits(catalog, chosen), "wanted-hits")
     databases = DatabaseScope(catalog.databases.join(wants, "db", "left_semi"))
     keywords = keyword_table(wants.select("keyword").distinct())
-    scopes = [row.scope for row in wants.select("scope").distinct().collect()]
-    sets = {number for scope in scopes for number in SETS_BY_SCOPE[scope]} or {NAME}
+    sets = [number for (number,) in wants.select("set").distinct().collect()] or [NAME]
 
-    found = object_hits(catalog, databases, keywords, sets)
+    found = object_hits(catalog, databases, keywords, sets).join(wants, _WANTED, "left_semi")
     if len(profiles) > 1:
         found = stash(found, "hits")
     results = {}
@@ -143,32 +143,32 @@ def run_searches(
 
 
 def _wanted_hits(catalog: Catalog, searches: DataFrame) -> DataFrame:
-    """One row per valid search, database and keyword, with the number of keywords ``needed``."""
+    """One row per valid search, database, set and keyword; ``needed`` keywords make a match."""
     valid = validate_searches(searches).where(F.isnull("problem"))
     needed = F.when(F.col("match_rule") == "all", F.size("keywords")).otherwise(1)
-    return valid.join(resolve_databases(searches, catalog.databases), "search_id").select(
-        "search_id",
-        "profile",
-        "scope",
-        "include_system",
-        needed.alias("needed"),
-        "db",
-        F.explode("keywords").alias("keyword"),
+    sets = (
+        F.when(F.col("scope") == scope, F.lit(list(numbers)))
+        for scope, numbers in SETS_BY_SCOPE.items()
+    )
+    return (
+        valid.join(resolve_databases(searches, catalog.databases), "search_id")
+        .withColumn("set", F.explode(F.coalesce(*sets).cast("array<tinyint>")))
+        .withColumn("keyword", F.explode("keywords"))
+        .select("search_id", "profile", "include_system", needed.alias("needed"), *_WANTED)
     )
 
 
 def _offer(hits: DataFrame, wants: DataFrame, profile: str) -> DataFrame:
-    """Each hit once per search of the profile whose keywords, databases and scope take it in."""
-    in_scope = F.col("scope") != F.when(F.col("set") == BODY, "names").otherwise("body")
-    return hits.join(wants.where(F.col("profile") == profile), ["db", "keyword"]).where(in_scope)
+    """Each hit once per search of the profile that wants it."""
+    return hits.join(wants.where(F.col("profile") == profile), _WANTED)
 
 
 def _results(offered: DataFrame, entity: Sequence[str]) -> DataFrame:
-    in_order = F.sort_array(F.collect_set(F.struct(F.lower("keyword"), "keyword")))
+    by_lower_case = F.transform("held", lambda word: F.struct(F.lower(word), word.alias("word")))
+    matched, score = F.sort_array(by_lower_case)["word"], F.size("held")
     return (
         offered.groupBy("search_id", *entity, "needed")
-        .agg(in_order["keyword"].alias("matched"))
-        .withColumn("score", F.size("matched"))
-        .where(F.col("score") >= F.col("needed"))
-        .drop("needed")
+        .agg(F.collect_set("keyword").alias("held"))
+        .where(score >= F.col("needed"))
+        .select("search_id", *entity, matched.alias("matched"), score.alias("score"))
     )

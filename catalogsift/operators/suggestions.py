@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogsift.functions.patterns import keyword_regex_column
-from catalogsift.functions.text import LETTERS, computed_once, plain_words, split_camel_case
+from catalogsift.functions.text import LETTERS, computed_once, plain_words
+from catalogsift.functions.tokenizer import INNER_CAPITALS, LINE_END, Tokenizer
 from catalogsift.operators.texts import Passages
 from catalogsift.sources.workspace import checkpoint, stash
 
-# The end of a line or name counts as a neighbour too.
-_EDGE = "\n"
+_PLAIN_WORDS = Tokenizer(LETTERS, rewrites=(INNER_CAPITALS,))
 _SHORTEST_WORD = 3
 
 
@@ -32,7 +32,9 @@ def suggest_keywords(
     words that it already finds, words on the list, and what is mostly noise: very short words,
     those with fewer than ``min_uses`` uses, and a likeness below ``min_similarity``.
     """
-    profiles = stash(_profiles(_neighbour_counts(definitions, columns), min_uses), "word-profiles")
+    texts = Passages(definitions, breaks=LINE_END).rows.select("text")
+    pairs = _PLAIN_WORDS.neighbours(texts.union(columns.distinct().select("name")))
+    profiles = stash(_profiles(pairs, min_uses), "word-profiles")
     own_words = plain_words(F.col("keyword"))
     wanted = (
         watchlist.select("keyword", F.explode(F.array_distinct(own_words)).alias("word"))
@@ -59,23 +61,6 @@ def suggest_keywords(
     )
 
 
-def _neighbour_counts(definitions: DataFrame, columns: DataFrame) -> DataFrame:
-    """How often the word ``first`` is followed by ``second`` in a source line or column name."""
-    texts = Passages(definitions, breaks=_EDGE).rows.select("text")
-    texts = texts.union(columns.distinct().select("name"))
-    framed = F.concat(F.lit(_EDGE), F.lower(split_camel_case(F.col("text"))), F.lit(_EDGE))
-    tokens = F.regexp_extract_all(framed, F.lit(f"[{LETTERS}]++|{_EDGE}"), 0)
-    steps = F.size("tokens") - 1
-    pairs = F.arrays_zip(F.slice("tokens", 1, steps), F.slice("tokens", 2, steps))
-    return (
-        texts.select(tokens.alias("tokens"))
-        .select(F.inline(pairs).alias("first", "second"))
-        .where((F.col("first") != _EDGE) | (F.col("second") != _EDGE))
-        .groupBy("first", "second")
-        .count()
-    )
-
-
 def _profiles(pairs: DataFrame, min_uses: int) -> DataFrame:
     """Unit-length profiles, as ``word``, ``uses``, ``side``, ``neighbour`` and ``weight``."""
     pairs = checkpoint(pairs)

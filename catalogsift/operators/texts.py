@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalogsift.functions.tokenizer import Tokenizer
 from catalogsift.sources.schemas import FRAGMENT_KEY, OBJECT_KEY
 from catalogsift.sources.workspace import stash
 
@@ -100,14 +101,18 @@ class Passages:
         self._fragments = definitions.select(*FRAGMENT_KEY, "text")
         self._breaks, self._thinned = breaks, thinned
         self.divided = bool(breaks) and has_long_texts(self._fragments)
-        self.rows = self._passages_of(self._fragments)
+        self.rows = self._passages_of(self._fragments, self.divided)
 
-    def words(self, counts: Column) -> DataFrame:
-        """One row per object and ``word`` with its ``uses``, from the `word_counts` of ``text``."""
-        words = self.rows.select(*OBJECT_KEY, F.inline(counts))
+    def words(self, tokenizer: Tokenizer) -> DataFrame:
+        """One row per object and ``word`` with its ``uses``; only long texts need summing up."""
+        counts = F.inline(tokenizer.counts("text"))
         if not self.divided:
-            return words
-        return words.groupBy(*OBJECT_KEY, "word").agg(F.sum("uses").alias("uses"))
+            return self.rows.select(*OBJECT_KEY, counts)
+        first_blocks = self._fragments.where(F.col("seq") <= BLOCK_FRAGMENTS)
+        short = first_blocks.join(self.long_objects, OBJECT_KEY, "left_anti")
+        long = self.of_long_texts().select(*OBJECT_KEY, counts)
+        summed = long.groupBy(*OBJECT_KEY, "word").agg(F.sum("uses").alias("uses"))
+        return self._passages_of(short, divided=False).select(*OBJECT_KEY, counts).union(summed)
 
     @cached_property
     def long_objects(self) -> DataFrame:
@@ -117,7 +122,8 @@ class Passages:
 
     def of_long_texts(self) -> DataFrame:
         """The rows of `long_objects`."""
-        return self._passages_of(self._fragments.join(self.long_objects, OBJECT_KEY, "left_semi"))
+        long = self._fragments.join(self.long_objects, OBJECT_KEY, "left_semi")
+        return self._passages_of(long, divided=True)
 
     def with_offset(self, size: Callable[[Column], Column]) -> DataFrame:
         """The rows with ``offset``, the total ``size`` of their object's earlier passages.
@@ -165,11 +171,11 @@ class Passages:
             .agg(F.sha2(joined_text("chunk"), 256).alias("digest"), *greatest)
         )
 
-    def _passages_of(self, fragments: DataFrame) -> DataFrame:
+    def _passages_of(self, fragments: DataFrame, divided: bool) -> DataFrame:
         readable = fragments.where(F.isnotnull("text"))
         if self._thinned is not None:
             readable = readable.withColumn("text", self._thinned)
-        if self.divided:
+        if divided:
             pieces = _pieces_by_passage(readable, self._breaks)
             return pieces.groupBy(*PASSAGE_KEY).agg(joined_text().alias("text"))
         texts = readable.groupBy(*OBJECT_KEY).agg(joined_text().alias("text"))

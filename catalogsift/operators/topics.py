@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogsift.functions.text import LETTERS
-from catalogsift.functions.word_counts import word_counts
+from catalogsift.functions.tokenizer import INNER_CAPITALS, Tokenizer
 from catalogsift.operators.texts import Passages
 from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.workspace import checkpoint, stash
@@ -19,8 +19,9 @@ from catalogsift.sources.workspace import checkpoint, stash
 MAX_VOCABULARY = 20_000
 LABEL_WORDS = 5
 
-# Drop the schema or alias before a dot, and take identifiers apart at their inner capitals.
-_REWRITES = {r"[\p{L}\w]+\]?\.([\p{L}\[])": r" \1", r"(\p{Ll})(\p{Lu})": r"\1 \2"}
+# Words of three letters or more, but not the schema or alias before a dot.
+_NO_QUALIFIERS = r"[\p{L}\w]+\]?\.([\p{L}\[])", r" \1"
+_SUBJECT_WORDS = Tokenizer(LETTERS, matching="...", rewrites=(_NO_QUALIFIERS, INNER_CAPITALS))
 
 # Words of SQL itself, which say how a routine is written and not what it is about.
 SQL_WORDS = """
@@ -42,8 +43,7 @@ def topic_groups(
     """
     objects = stash(objects.select(*OBJECT_KEY), "objects")
     texts = Passages(definitions.join(objects, OBJECT_KEY, "left_semi"))
-    counts = texts.words(word_counts("text", LETTERS, matching="...", rewrites=_REWRITES))
-    counts = stash(counts.where(~F.col("word").isin(SQL_WORDS)), "word-counts")
+    counts = stash(texts.words(_SUBJECT_WORDS).where(~F.col("word").isin(SQL_WORDS)), "words")
     labels, sorted_objects = [[]], objects.withColumn("topic", F.lit(0))
     if rarities := _telling_words(counts, objects.count()):
         words = list(rarities)

@@ -16,7 +16,7 @@ from catalogsift.functions.text import (
     computed_once,
     standing_alone,
 )
-from catalogsift.functions.word_counts import word_counts
+from catalogsift.functions.tokenizer import Tokenizer
 from catalogsift.operators.texts import Passages, joined_text
 from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.tables import Table
@@ -43,7 +43,7 @@ class WordIndex:
         """Index every run of letters, digits and underscores, replacing an earlier index."""
         self._table.replace(
             Passages(definitions)
-            .words(word_counts("text", IDENTIFIER_CHARS))
+            .words(Tokenizer(IDENTIFIER_CHARS))
             .withColumnRenamed("uses", "occurrences")
             .withColumn("word_hash", F.hash("word"))
             .sortWithinPartitions("word_hash")
@@ -82,7 +82,7 @@ def relevance_scores(definitions: DataFrame, terms: Iterable[str]) -> DataFrame:
     of_term = (F.when(F.col("word") == term, F.col("uses")).otherwise(0) for term in wanted)
     counts = checkpoint(
         Passages(definitions)
-        .rows.select(*OBJECT_KEY, F.inline(word_counts("text", LETTERS)))
+        .rows.select(*OBJECT_KEY, F.inline(Tokenizer(LETTERS).counts("text")))
         .groupBy(*OBJECT_KEY)
         .agg(F.sum("uses"), *map(F.sum, of_term))
         .toDF(*OBJECT_KEY, "words", *uses)

@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs run best under."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -18,19 +19,24 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# One machine lists a few thousand folders faster than it schedules a task for each.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    # One machine lists a few thousand folders faster than it schedules a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # A loopback TCP connection to a Python worker can stall, and local tasks are not retried.
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
     "spark.ui.showConsoleProgress": "false",
 }
 
-# Stream state grows with the number of hits, so a cluster keeps it on disk and not on the heap.
 CLUSTER_SETTINGS = {
+    # Stream state grows with the number of hits, so it is kept on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A task whose Python worker has fallen silent fails, and so is run again.
+    "spark.python.worker.idleTimeoutSeconds": "600",
+    "spark.python.worker.killOnIdleTimeout": "true",
 }
 
 
@@ -39,7 +45,7 @@ def build_session(
 ) -> SparkSession:
     """A session for ``master``, or for the cluster that ``spark-submit`` names.
 
-    The settings are only for speed, so any other session serves as well.
+    No job needs these settings, so any other session serves as well.
     """
     by_place = LOCAL_SETTINGS if master is not None and is_local(master) else CLUSTER_SETTINGS
     chosen = SETTINGS | by_place | dict(settings or {})

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catalogsift.functions.text import IDENTIFIER_CHARS, runs
-from catalogsift.functions.word_counts import word_counts
+from catalogsift.functions.tokenizer import LINE_END, Tokenizer
 from catalogsift.operators import occurrences, texts
 from catalogsift.operators.combined_search import near_miss_names
 from catalogsift.operators.databases import database_scope
@@ -107,11 +107,21 @@ def test_word_counts_agree_with_exploding_in_spark(spark):
     alphabet = "aAb1_ \n\t.[é\u0301²Ⅳ٣Яİ𐐀🔒\u00a0"
     samples = ["".join(chance.choices(alphabet, k=chance.randint(0, 30))) for _ in range(300)]
     rows = spark.createDataFrame(enumerate([*samples, None, "ΟΔΟΣ"]), "id int, text string")
-    counted = rows.select("id", F.inline(word_counts("text", IDENTIFIER_CHARS)))
+    counted = rows.select("id", F.inline(Tokenizer(IDENTIFIER_CHARS).counts("text")))
     exploded = rows.select("id", F.explode(runs(F.lower("text"), IDENTIFIER_CHARS)))
     assert rows_of(counted) == rows_of(exploded.groupBy(exploded.columns).count())
 
 
+def test_neighbours_stay_within_their_line(spark):
+    rows = spark.createDataFrame([("a, b\n\nA b",), (None,), ("?",), ("b",)], "text string")
+    assert rows_of(Tokenizer(IDENTIFIER_CHARS).neighbours(rows)) == [
+        (LINE_END, "a", 2),
+        (LINE_END, "b", 1),
+        ("a", "b", 2),
+        ("b", LINE_END, 3),
+    ]
+
+
 def test_cutting_and_reassembling_is_a_round_trip(spark):
     originals = [None, "", "a" * 4_000, "🔒\r\n" * 3_000]
     rows = [("db", number, text) for number, text in enumerate(originals)]
