@@ -9,7 +9,7 @@ from catalogsift.functions.names import flag
 from catalogsift.functions.patterns import check_keywords
 from catalogsift.operators.databases import exclude_system_databases
 from catalogsift.operators.entities import named_objects
-from catalogsift.operators.report import flags_of, name_flags
+from catalogsift.operators.report import name_flags
 from catalogsift.operators.skew import join_salted
 from catalogsift.operators.texts import Passages, breaks_outside
 from catalogsift.sources.schemas import OBJECT_KEY
@@ -52,12 +52,13 @@ def differing_lines(catalog: Catalog) -> DataFrame:
 
 def _drifted(catalog: Catalog, words: Sequence[str]) -> DataFrame:
     flags = {
-        name: flag(F.lower("text").contains(word.lower()))
-        for word, name in zip(words, flags_of(words))
+        f"flag_{number}": flag(F.lower("text").contains(word.lower()))
+        for number, word in enumerate(words)
     }
     texts = Passages(exclude_system_databases(catalog.definitions), breaks_outside(words))
     names = named_objects(catalog).select(*OBJECT_KEY, F.lower("object_name").alias("name_key"))
-    copies = checkpoint(texts.digests(**flags).join(names, OBJECT_KEY))
+    digests = texts.digests(**flags).select(*OBJECT_KEY, "digest", F.array(*flags).alias("flags"))
+    copies = checkpoint(digests.join(names, OBJECT_KEY))
 
     versions = copies.groupBy("name_key", "digest").agg(
         F.count("*").alias("same_text"), F.min("db").alias("first_db"), F.max("db").alias("last_db")

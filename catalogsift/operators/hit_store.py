@@ -52,7 +52,7 @@ class GrowingHitTable:
         if not words:
             raise ValueError("no keywords are stored yet")
         matrix = keyword_matrix(self.hits(), OBJECT_KEY, words)
-        scored = matrix.withColumn("score", match_score(words))
+        scored = matrix.withColumn("score", match_score())
         return name_flags(scored, words, OBJECT_KEY, ["score"])
 
 

@@ -132,6 +132,8 @@ def shown_in_detail(found: DataFrame, catalog: Catalog, include_system: bool) ->
     A row repeats only if different objects are shown alike.
     """
     hits = join_objects(found, catalog, "type_desc", "parent_object_id")
+    # A column has no use for its owner's parent, so that join key is free to spread a wide table.
+    hits = _relabel(hits, COLUMN, {"parent_object_id": F.xxhash64("object_id", "column_name")})
     hits = join_parents(exclude_system_objects(hits, include_system), catalog)
     as_name = {"object_name": display_name(F.col("type"), F.col("name"), F.col("object_name"))}
     as_column = {

@@ -33,7 +33,8 @@ from catalogsift.functions.patterns import (
 )
 
 MAX_EXPRESSION_KEYWORDS = 8
-MAX_AUTOMATON_KEYWORDS = 20_000
+MAX_AUTOMATON_KEYWORDS = 200_000
+MAX_COLUMN_KEYWORDS = 20_000
 
 _GRAM_WIDTHS = (8, 4, 2, 1, 0)
 
@@ -132,7 +133,7 @@ def keyword_table(keywords: DataFrame) -> Keywords:
 
 def listed_words(keywords: Keywords) -> list[str]:
     """The keywords in report order, for results that have a column per keyword."""
-    if not isinstance(keywords, KeywordList):
+    if not isinstance(keywords, KeywordList) or len(keywords.words) > MAX_COLUMN_KEYWORDS:
         raise ValueError("too many keywords for a column each; use the long-form hits instead")
     return keywords.words
 

@@ -1,11 +1,11 @@
 """From long-form hits to the ranked report with one flag column per keyword.
 
-Inside the plan the flags are ``flag_0``, ``flag_1`` and so on. They take their keywords' names
-only in the last projection, so no keyword is ever parsed as a column name.
+Inside the plan, a row's flags are the one array ``flags``. They become columns only in the last
+projection, so no keyword is ever parsed as a column name, and the plan is as narrow for hundreds
+of keywords as for one.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +21,10 @@ FLAT_LEADING_TYPES = ("P", "V", "IF", "FN")
 DETAILED_LEADING_TYPES = ("P", "V", "IF", "FN", "U")
 
 
-def flags_of(keywords: Sequence[str]) -> list[str]:
-    """The names that the keywords' flags have inside the plan."""
-    return [f"flag_{number}" for number in range(len(keywords))]
-
-
 def keyword_matrix(hits: DataFrame, entity: Sequence[str], keywords: Sequence[str]) -> DataFrame:
-    """One row per entity with a hit and one flag per keyword, from a single aggregate."""
-    flags = (
-        F.max(flag(F.col("keyword") == keyword)).alias(name)
-        for keyword, name in zip(keywords, flags_of(keywords))
-    )
-    return hits.groupBy(*entity).agg(*flags)
+    """One row per entity with a hit and its ``flags``, from a single aggregate."""
+    flags = F.array(*(F.max(flag(F.col("keyword") == keyword)) for keyword in keywords))
+    return hits.groupBy(*entity).agg(flags.alias("flags"))
 
 
 def pooled_matrix(
@@ -48,50 +40,48 @@ def pooled_matrix(
     per keyword, would give an entity; it is null if that overflows. Each hit counts ``weight``
     times. The rows are counted and never produced.
     """
-    hits = checkpoint(hits.distinct().withColumn("pool", F.struct(*pool)))
-    flags = flags_of(keywords)
-    counts = hits.groupBy("pool").agg(
-        *(
-            F.sum(F.when(F.col("keyword") == keyword, weight)).alias(name)
-            for keyword, name in zip(keywords, flags)
-        )
+    hits = checkpoint(hits.distinct().withColumns({"pool": F.struct(*pool), "weight": weight}))
+    counts = F.array(*(F.sum(F.when(F.col("keyword") == word, hits.weight)) for word in keywords))
+    flags = F.transform("counts", lambda count: flag(count > 0))
+    product = F.aggregate(F.array_compact("counts"), F.lit(1).cast("bigint"), F.try_multiply)
+    pools = (
+        hits.groupBy("pool")
+        .agg(counts.alias("counts"))
+        .select("pool", flags.alias("flags"), product.alias("multiplicity"))
     )
-    product = reduce(F.try_multiply, (F.coalesce(name, F.lit(1)) for name in flags))
-    raised = (flag(F.col(name) > 0).alias(name) for name in flags)
-    pools = counts.select("pool", *raised, product.alias("multiplicity"))
     entities = hits.select(*entity, "pool").distinct()
     return join_salted(entities, pools, ["pool"], spread_by=entity).drop("pool")
 
 
-def match_score(keywords: Sequence[str]) -> Column:
+def match_score() -> Column:
     """The number of keywords, not of occurrences, that a row of the matrix holds."""
-    return F.size(F.array_compact(F.array(*flags_of(keywords))))
+    return F.size(F.array_compact("flags"))
 
 
-def apply_match_rule(matrix: DataFrame, keywords: Sequence[str], match: str) -> DataFrame:
+def apply_match_rule(matrix: DataFrame, match: str) -> DataFrame:
     """Keep the entities that hold ``all`` the keywords, or ``any`` of them."""
-    return matrix.dropna(subset=flags_of(keywords)) if match == "all" else matrix
+    return matrix.where(match_score() == F.size("flags")) if match == "all" else matrix
 
 
-def order_flat(matrix: DataFrame, keywords: Sequence[str]) -> DataFrame:
+def order_flat(matrix: DataFrame) -> DataFrame:
     """Rank all rows by type, keywords found and name, and deliver them by that ``sort_rank``."""
     order = [
         type_priority(F.col("type"), FLAT_LEADING_TYPES),
-        F.col("type"),
-        *_keyword_order(keywords),
+        "type",
+        *_keyword_order(),
         F.lower("object_name"),
     ]
     one_ranking = matrix.withColumn("ranking", F.lit(0))
     return _ranked(one_ranking, "ranking", order).drop("ranking").orderBy("sort_rank")
 
 
-def order_detailed(matrix: DataFrame, keywords: Sequence[str]) -> DataFrame:
+def order_detailed(matrix: DataFrame) -> DataFrame:
     """Rank rows within their database, children under their parents, and deliver them so."""
     family_type = F.coalesce("parent_type", "type")
     order = [
         type_priority(family_type, DETAILED_LEADING_TYPES),
         family_type,
-        *_keyword_order(keywords),
+        *_keyword_order(),
         F.lower(F.coalesce("parent_object_name", "object_name")),
         F.lower("object_name"),
     ]
@@ -103,16 +93,18 @@ def name_flags(
 ) -> DataFrame:
     """The columns ``before``, each flag under its keyword's name, and the columns ``after``."""
     names = flag_names(keywords, [*before, *after])
-    return matrix.select(*before, *flags_of(keywords), *after).toDF(*before, *names, *after)
+    flags = (F.col("flags")[number].alias(name) for number, name in enumerate(names))
+    return matrix.select(*before, *flags, *after)
 
 
-def _keyword_order(keywords: Sequence[str]) -> list[Column]:
+def _keyword_order() -> list[Column | str]:
     """More keywords first, then by each flag in turn, a missing one first."""
-    return [-match_score(keywords), *map(F.col, flags_of(keywords))]
+    return [-match_score(), "flags"]
 
 
-def _ranked(rows: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:
+def _ranked(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
     """Add ``sort_rank``. Sort keys are computed once per row, not in every comparison."""
-    keys = {f"sort_key_{number}": key for number, key in enumerate(order)}
-    sliced = slice_rows(rows.withColumns(keys), [group], list(keys))
-    return with_rank(sliced, [group], list(keys), "sort_rank").drop("slice", *keys)
+    keys = {key if isinstance(key, str) else f"sort_key_{at}": key for at, key in enumerate(order)}
+    computed = {name: key for name, key in keys.items() if isinstance(key, Column)}
+    sliced = slice_rows(rows.withColumns(computed), [group], list(keys))
+    return with_rank(sliced, [group], list(keys), "sort_rank").drop("slice", *computed)

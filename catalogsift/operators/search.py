@@ -76,10 +76,10 @@ def search_flat(
     words = wanted.words
     if pool_names:
         matrix = pooled_matrix(hits, FLAT_ENTITY, words, [F.lower("object_name")], F.lit(1))
-        report, last = apply_match_rule(matrix, words, match), "multiplicity"
+        report, last = apply_match_rule(matrix, match), "multiplicity"
     else:
         matrix = keyword_matrix(hits, FLAT_ENTITY, words)
-        report, last = order_flat(apply_match_rule(matrix, words, match), words), "sort_rank"
+        report, last = order_flat(apply_match_rule(matrix, match)), "sort_rank"
     return name_flags(report, words, FLAT_ENTITY, [last])
 
 
@@ -129,10 +129,10 @@ def search_detailed(
         parent = F.lower(F.coalesce("parent_object_name", F.lit("")))
         pool = ["db", "set", F.lower("object_name"), parent]
         matrix = pooled_matrix(hits, DETAILED_ENTITY, words, pool, times_listed("db", databases))
-        report, last = apply_match_rule(matrix, words, match), "multiplicity"
+        report, last = apply_match_rule(matrix, match), "multiplicity"
     else:
         matrix = keyword_matrix(hits, DETAILED_ENTITY, words)
-        report, last = order_detailed(apply_match_rule(matrix, words, match), words), "sort_rank"
+        report, last = order_detailed(apply_match_rule(matrix, match)), "sort_rank"
     return name_flags(report, words, DETAILED_ENTITY[:-1], ["set", last])
 
 

@@ -1,5 +1,7 @@
 """Every job with an exact result returns what its SQL statement does."""
 
+from inspect import signature
+
 import pytest
 
 from catalogsift.operators import databases, dependencies, matching, occurrences, texts
@@ -8,6 +10,16 @@ from tests.comparing import assert_same_result, run_sql, specified_jobs
 
 SPECIFIED = specified_jobs()
 UNSPECIFIED = sorted(set(all_jobs()) - set(SPECIFIED))
+WITH_KEYWORDS = {
+    name: parameters["keywords"].default
+    for name, job in all_jobs().items()
+    if "keywords" in (parameters := signature(job).parameters)
+}
+ODD_KEYWORDS = [
+    *"db type name keyword held flags score a.b ` ' \\ [ ( * $1 ${x} % _ é ЗАКАЗ 🔒".split(),
+    *["a b", "a\nb", "\u0301", "x" * 128],
+    *(f"word{number}" for number in range(15)),
+]
 
 
 def compare(spark, snapshot, name):
@@ -34,6 +46,19 @@ def test_an_empty_snapshot_gives_no_rows(spark, snapshot_of, together, name):
     assert together(lambda name: all_jobs()[name](spark, empty).collect()) == []
 
 
+@pytest.mark.parametrize("name", WITH_KEYWORDS)
+def test_many_odd_keywords_leave_the_hits_of_others_alone(spark, awkward, together, name):
+    def check(name):
+        usual = WITH_KEYWORDS[name]
+        result = all_jobs()[name](spark, awkward, keywords=[*usual, *ODD_KEYWORDS])
+        if dict(result.dtypes).get("keyword") == "string":
+            expected = run_sql(awkward, SPECIFIED[name][1])
+            assert_same_result(result.where(result.keyword.isin(*usual)), expected)
+        assert len({column.lower() for column in result.columns}) == result.toArrow().num_columns
+
+    together(check)
+
+
 @pytest.mark.parametrize("name", UNSPECIFIED)
 def test_estimates_and_models_cope_with_an_awkward_snapshot(spark, awkward, together, name):
     rows = together(lambda name: all_jobs()[name](spark, awkward).collect())

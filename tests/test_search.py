@@ -157,7 +157,7 @@ def test_ranks_run_on_across_slices(spark, awkward):
     [
         (["DB", "set", "type", "kw_db"], ["kw_DB", "kw_kw_db", "kw_set", "kw_type"]),
         (["a]b", "c:\\tmp", "dbo.orders", "it's"], ["a]b", "c:\\tmp", "dbo.orders", "it's"]),
-        (["flag_1", "${x}", "`", "*"], ["${x}", "*", "`", "flag_1"]),
+        (["flags", "${x}", "`", "*"], ["${x}", "*", "`", "flags"]),
     ],
 )
 def test_any_keyword_can_name_a_column(catalog_of, keywords, columns):
@@ -172,6 +172,14 @@ def test_any_keyword_can_name_a_column(catalog_of, keywords, columns):
     assert [row[7:-2] for row in result.collect()] == [(1, 1, 1, 1)]
 
 
+@pytest.mark.parametrize("pool_names", [False, True])
+def test_a_hundred_keywords(shop, pool_names):
+    keywords = [*DEAD_LOCK, *(f"word{number}" for number in range(98))]
+    result = search_detailed(shop, keywords, scope="body", match="any", pool_names=pool_names)
+    assert len(result.columns) == 109
+    assert len(result.where("dead = 1 AND lock = 1 AND word7 IS NULL").collect()) == 4
+
+
 def test_a_search_of_names_never_opens_source_text(shop):
     opened = []
     search_detailed(Catalog(lambda name: opened.append(name) or shop.table(name)), DEAD_LOCK)

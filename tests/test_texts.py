@@ -13,7 +13,7 @@ from catalogsift.operators.combined_search import near_miss_names
 from catalogsift.operators.databases import database_scope
 from catalogsift.operators.seams import whole_text_hits
 from catalogsift.operators.texts import Passages, cut_into_fragments, whole_texts
-from catalogsift.operators.words import WordIndex, rename_identifier
+from catalogsift.operators.words import WordIndex, relevance_scores, rename_identifier
 from tests.snapshots import IGNORES_CASE, cut
 
 WORDS = ["ab", "AB", "aba", "b a", "go", " ", "\n", "é", "🔒" * 9, "x" * 70]
@@ -148,6 +148,12 @@ def test_the_word_index_is_replaced_and_answers_alone(spark, shop, tmp_path):
     assert all(str(tmp_path) in file for file in found.inputFiles())
 
 
+def test_terms_that_occur_nowhere_change_no_score(shop):
+    many = ["dead", "LOCK", *("z" * length for length in range(1, 40))]
+    expected = rows_of(relevance_scores(shop.definitions, ["dead", "lock"]))
+    assert expected and rows_of(relevance_scores(shop.definitions, many)) == expected
+
+
 def test_near_misses_by_kind_of_typo(catalog_of):
     edits = {"my_DeadLock": 0, "dedlock": 1, "dead_lock": 1, "déadlock": 1, "daedlock": 2}
     edits |= {"adlock": 2, "d🔒adl🔒ck": 2}
