@@ -23,13 +23,17 @@ def collation_rule(collation_name: Column) -> Column:
     )
 
 
+def is_ascii(text: Column) -> Column:
+    """Whether all characters are ASCII, so that none has an accent."""
+    return F.octet_length(text) == F.length(text)
+
+
 def strip_accents(lowered: Column) -> Column:
     """Lower-case text without its accents, whether they are precomposed or combining."""
     letters = _accented_letters()
     unmarked = F.regexp_replace(lowered, r"\p{Mn}", "")
     stripped = F.translate(unmarked, "".join(letters), "".join(letters.values()))
-    is_ascii = F.octet_length(lowered) == F.length(lowered)
-    return F.when(is_ascii, lowered).otherwise(stripped)
+    return F.when(is_ascii(lowered), lowered).otherwise(stripped)
 
 
 def fold_keyword(keyword: str, rule: int) -> str:

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogsift.functions.collation import IGNORE_ACCENTS, IGNORE_CASE
+from catalogsift.functions.collation import IGNORE_ACCENTS, IGNORE_CASE, is_ascii
 from catalogsift.functions.names import flag_columns, flag_names
 from catalogsift.functions.patterns import check_keywords, in_report_order
 from catalogsift.functions.text import closest_edits, computed_once, may_be_close
@@ -88,21 +88,24 @@ def hidden_by_collation(
 ) -> DataFrame:
     """Keywords that an object's text, name or columns hold only if case or accents are ignored.
 
-    Each value is tested under its database's rule and every laxer one; the strictest rule that
-    finds the keyword gives the ``reason``.
+    Each value is tested under its database's rule and every laxer one that could matter; the
+    strictest rule that finds the keyword gives the ``reason``.
     """
+    wanted = keyword_list(keywords)
     values = databases.with_rule(searchable_values(catalog, ALL_SETS))
+    no_accents = is_ascii(F.col("value")) & all(word.isascii() for word in wanted.words)
+    laxest = F.when(no_accents, IGNORE_CASE).otherwise(IGNORE_ACCENTS)
     trials = (
         values.where(F.col("rule") != IGNORE_ACCENTS)
         .withColumnRenamed("rule", "own_rule")
-        .withColumn("tried_rule", F.explode(F.sequence("own_rule", F.lit(IGNORE_ACCENTS))))
+        .withColumn("tried_rule", F.explode(F.sequence("own_rule", laxest)))
         .withColumn("rule", F.col("tried_rule"))
     )
     in_text = F.col("set") == BODY
     source = F.when(in_text, "text").when(F.col("set") == NAME, "name").otherwise("columns")
     reason = F.when(F.col("strictest") == IGNORE_CASE, "case").otherwise("accent")
     return (
-        match_keywords(trials, "value", keyword_list(keywords), lowered=in_text)
+        match_keywords(trials, "value", wanted, lowered=in_text)
         .groupBy(*OBJECT_KEY, "set", "keyword", "own_rule")
         .agg(F.min("tried_rule").alias("strictest"))
         .where(F.col("strictest") > F.col("own_rule"))

@@ -21,7 +21,8 @@ def hit_relevance_model(
 ) -> DataFrame:
     """Learn from verdicts which hits are real, save the model, and score every reviewed hit.
 
-    The reviews of every fifth object are ``held_out`` of training, to measure the model by.
+    The reviews of every fifth object are ``held_out`` of training, to measure the model by. An
+    earlier model is never overwritten, so ``output`` must not exist yet.
     """
     reviews = read_table(spark, snapshot, "hit_reviews")
     reviews = reviews.withColumn("held_out", F.col("object_id") % 5 == 0)

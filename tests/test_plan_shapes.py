@@ -6,11 +6,13 @@ import pytest
 
 from catalogsift import Catalog, search_flat
 from catalogsift.operators.databases import database_scope
+from catalogsift.operators.entities import column_directory
 from catalogsift.operators.hits import BODY, DETAILED_ENTITY, detailed_hits, text_hits
 from catalogsift.operators.matching import keyword_list
 from catalogsift.operators.occurrences import top_users
 from catalogsift.operators.report import keyword_matrix
 from catalogsift.operators.saved_searches import run_searches
+from catalogsift.sources.workspace import stash
 
 
 @pytest.fixture
@@ -61,6 +63,28 @@ def test_only_the_listed_folders_of_a_divided_snapshot_are_read(spark, shop, pla
     assert [tuple(row) for row in hits.collect()] == [("audit", 10, "lock")]
 
 
+def test_an_owner_of_a_third_of_all_columns_is_split_among_tasks(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    statements = {
+        "catalog_schemas": "SELECT 'shop' db, 1L schema_id, 'dbo' name",
+        "catalog_objects": (
+            "SELECT 'shop' db, id object_id, 1L schema_id, 't' name, 'U' type FROM range(60000)"
+        ),
+        "catalog_columns": (
+            "SELECT 'shop' db, if(id % 3 = 0, 0, id) object_id, md5(string(id)) name"
+            " FROM range(60000)"
+        ),
+    }
+    columns = column_directory(Catalog(lambda name: stash(session.sql(statements[name]), name)))
+    assert columns.toArrow().num_rows == 60_000
+    assert "skew=true" in plan_of(columns)
+
+
 def test_one_ranking_of_all_rows_needs_no_single_task(shop, plan_of):
     assert "SinglePartition" not in plan_of(search_flat(shop, ["dead"], all_databases=True))
 
