@@ -35,5 +35,5 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stash(rows: DataFrame, purpose: str) -> DataFrame:
     """Like `checkpoint`, but as Parquet, whose known size lets Spark choose join strategies."""
     path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
