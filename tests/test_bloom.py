@@ -1,0 +1,18 @@
+"""The Bloom filter, and the joins that it screens."""
+
+from catalogsift.operators.bloom import BloomFilter, join_screened
+
+
+def test_the_filter_misses_no_key_and_passes_few_others(spark):
+    possible, absent = BloomFilter(spark.range(20_000), "id").split(spark.range(220_000))
+    assert absent.where("id < 20000").isEmpty()
+    assert 0 < possible.count() - 20_000 < 600
+    assert possible.count() + absent.count() == 220_000
+
+
+def test_a_screened_join_equals_a_plain_one(spark):
+    rows = spark.range(9_000).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id, 1)) AS key")
+    lookup = spark.range(0, 9_000, 7).selectExpr("id AS key", "-id AS value")
+    for how in ("inner", "left"):
+        screened, plain = join_screened(rows, lookup, "key", "id", how), rows.join(lookup, "key", how)
+        assert screened.orderBy("id").collect() == plain.orderBy("id").collect()
