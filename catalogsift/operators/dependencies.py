@@ -1,28 +1,25 @@
 """Analyses of the graph of mentions, given as distinct rows of ``db``, ``from_id`` and ``to_id``.
 
-No object mentions itself, and no link leaves its database. Links are counted per database first:
-those with up to `MAX_TASK_LINKS` are analysed side by side after a single shuffle
-(`small_graphs`), and larger ones are spread over the cluster and followed hop by hop
-(`large_graphs`). Both ways are exact at any depth.
+No object mentions itself, and no link leaves its database. All databases are followed together,
+hop by hop across the cluster and to any depth, so no graph has to fit in a task.
 """
 
-from collections.abc import Callable
-from functools import partial
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogsift.operators import large_graphs, small_graphs
+from catalogsift.operators.propagation import Links, fact, own, received
+from catalogsift.operators.skew import join_salted
 from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.workspace import checkpoint, stash
 
-# 64 MB of ids, which is less than a task reads from a file.
-MAX_TASK_LINKS = 4_000_000
-
 DAMPING = 0.85
 BASE_IMPORTANCE = 0.15
+MERGE_HOPS = 5
 
-_LINK = ["db", "from_id", "to_id"]
+_NODE = ["db", "node"]
+_WAYS = [True, False]
 
 
 def dependents(mentions: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -30,62 +27,161 @@ def dependents(mentions: DataFrame, seeds: DataFrame) -> DataFrame:
 
     ``hops`` is the length of the shortest chain and ``seed_id`` the lowest seed at that distance.
     """
-    # A seed travels as a link to itself, and so counts towards the size of its database.
-    links = mentions.select(*_LINK).union(seeds.select("db", "object_id", "object_id"))
-    columns = "hops int, seed_id bigint"
-    found = _analyse(links, small_graphs.nearest_seeds, large_graphs.nearest_seeds, columns)
-    return found.where(F.isnotnull("hops"))
+    links = Links(stash(_directed(mentions, "to_id", "from_id"), "links"))
+    start = (
+        seeds.select("db", F.col("object_id").alias("node"))
+        .join(links.nodes, _NODE, "left")
+        .withColumns({"hops": F.lit(0), "seed_id": F.col("node"), "active": F.lit(True)})
+    )
+    updates = {
+        "hops": F.coalesce(own("hops"), F.min("hops") + 1),
+        "seed_id": F.coalesce(own("seed_id"), F.min("seed_id")),
+        "active": own("hops").isNull(),
+    }
+    reached = links.spread(start, updates, final=F.lit(True), revisits=True)
+    return _by_object(reached, "hops", "seed_id")
 
 
 def waves(mentions: DataFrame) -> DataFrame:
     """Each linked object's ``wave``, one above the highest among the objects that it ``needs``.
 
-    The wave is null on a ring and on the way to one.
+    An object reports its wave once all that it mentions have. That never happens on a ring or on
+    the way to one, and there the wave is null.
     """
-    return _analyse(mentions, small_graphs.waves, large_graphs.waves, "wave int, needs bigint")
+    links = Links(stash(_directed(mentions, "to_id", "from_id"), "links"))
+    start = links.nodes.where(F.col("links_in") == 0).withColumns(
+        {"reports": F.lit(0), "wave": F.lit(0), "active": F.lit(True)}
+    )
+    new_reports = F.count(received(F.col("wave")))
+    reports = F.coalesce(own("reports"), F.lit(0)) + new_reports
+    updates = {
+        "reports": reports,
+        "wave": F.greatest(own("wave"), F.max(received(F.col("wave"))) + 1),
+        "active": (new_reports > 0) & (reports == fact("links_in")),
+    }
+    is_ready = F.col("reports") == F.col("links_in")
+    ready = links.spread(start, updates, final=is_ready).where(is_ready).select(*_NODE, "wave")
+    needs = F.col("links_in").alias("needs")
+    return _by_object(links.nodes.join(ready, _NODE, "left"), "wave", needs)
 
 
 def importance(mentions: DataFrame, objects: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank of the distinct ``objects``, from 1 each and without rescaling.
 
-    ``mentioned_by`` counts the objects that mention one directly.
+    ``mentioned_by`` counts the objects that mention one directly. The rank is summed as a series:
+    ``flow`` is what reaches an object over chains of the current length. An object that no chain
+    of some length reaches is finished, which soon holds for most.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    settings = {"base": BASE_IMPORTANCE, "damping": DAMPING, "steps": iterations}
-    ranked = _analyse(
-        mentions,
-        partial(small_graphs.importance, **settings),
-        partial(large_graphs.importance, **settings),
-        "importance double, mentioned_by bigint",
+    links = Links(stash(_directed(mentions, "from_id", "to_id"), "links"))
+    start = {"flow": F.lit(1.0), "earlier": F.lit(0.0), "active": F.lit(True)}
+    flow = F.col("flow")
+    inflow = DAMPING * F.sum(received(F.try_divide(flow, "links_out")))
+    updates = {
+        "flow": inflow,
+        "earlier": own("earlier") + F.coalesce(own("flow"), F.lit(0.0)),
+        "active": inflow.isNotNull(),
+    }
+    ranked = _by_object(
+        links.spread(links.nodes.withColumns(start), updates, flow.isNull(), max_hops=iterations),
+        (BASE_IMPORTANCE * F.col("earlier") + F.coalesce(flow, F.lit(0.0))).alias("importance"),
+        F.col("links_in").alias("mentioned_by"),
     )
     unlinked = {"importance": BASE_IMPORTANCE, "mentioned_by": 0}
     return objects.select(*OBJECT_KEY).join(ranked, OBJECT_KEY, "left").fillna(unlinked)
 
 
 def connected_groups(mentions: DataFrame) -> DataFrame:
-    """Each linked object's group when mentions count both ways, with its lowest id and size."""
-    columns = "group_id bigint, group_size bigint"
-    return _analyse(mentions, small_graphs.groups, large_graphs.groups, columns)
+    """Each linked object's group when mentions count both ways, with its lowest id and size.
+
+    Nodes adopt the leading label within a few hops, and those with one label merge. The graph
+    shrinks by a constant factor each time, so even a long chain takes few passes.
+    """
+    undirected = _both_ways(_directed(mentions, "from_id", "to_id"))
+    edges = stash(undirected.drop("forward").distinct(), "links")
+    merges = []
+    while not merges or not edges.isEmpty():
+        links = Links(edges)
+        state = links.spread(_self_labelled(links), _leading_label(), max_hops=MERGE_HOPS)
+        labels = state.select(*_NODE, "label")
+        merges.append(labels)
+        between = _label_ends(edges, labels).where("src_label != dst_label")
+        edges = stash(_directed(between, "src_label", "dst_label").distinct(), "links")
+
+    def follow(coarser: DataFrame, finer: DataFrame) -> DataFrame:
+        merged_into = coarser.toDF("db", "label", "merged_into")
+        joined = join_salted(finer, merged_into, ["db", "label"], spread_by=["node"], how="left")
+        return joined.select(*_NODE, F.coalesce("merged_into", "label").alias("label"))
+
+    return _describe_groups(checkpoint(reduce(follow, reversed(merges))), "group")
 
 
 def rings(mentions: DataFrame) -> DataFrame:
-    """The objects that lead to each other by mentions, with their ring's lowest id and size."""
-    columns = "ring_id bigint, ring_size bigint"
-    found = _analyse(mentions, small_graphs.rings, large_graphs.rings, columns)
-    return found.where(F.col("ring_size") > 1)
-
-
-def _analyse(
-    mentions: DataFrame,
-    in_one_task: small_graphs.Analysis,
-    hop_by_hop: Callable[[DataFrame], DataFrame],
-    columns: str,
-) -> DataFrame:
-    links = stash(mentions.select(*_LINK), "links")
-    large = links.groupBy("db").count().where(F.col("count") > MAX_TASK_LINKS)
-    if large.isEmpty():
-        return small_graphs.per_database(links, in_one_task, columns)
-    large = stash(large, "large-databases")
-    few = small_graphs.per_database(links.join(large, "db", "left_anti"), in_one_task, columns)
-    return few.unionByName(hop_by_hop(checkpoint(links.join(large, "db", "left_semi"))))
+    """The objects that lead to each other by mentions, with their ring's lowest id and size.
+
+    The leading label spreads along and against the links between objects without a wave. An object
+    that gets the same label both ways is on that label's ring. Any other ring lies within one pair
+    of labels, so the links between pairs are cut and the rest starts over.
+    """
+    mentions = stash(mentions.select("db", "from_id", "to_id"), "mentions")
+    blocked = waves(mentions).where(F.isnull("wave")).withColumnRenamed("object_id", "to_id")
+    unsorted = mentions.join(blocked, ["db", "to_id"], "left_semi")
+    edges = stash(_directed(unsorted, "from_id", "to_id"), "links")
+    along, against = (F.max(F.when(F.col("forward") == way, F.col("label"))) for way in _WAYS)
+    closed = F.col("label")[0] == F.col("label")[1]
+    found = []
+    while not found or not edges.isEmpty():
+        links = Links(_both_ways(edges), graph=["db", "forward"])
+        state = links.spread(_self_labelled(links), _leading_label())
+        labels = state.groupBy(*_NODE).agg(F.array(along, against).alias("label"))
+        found.append(labels.where(closed).withColumn("label", F.col("label")[0]))
+        within = _label_ends(edges, labels.where(~closed)).where("src_label = dst_label")
+        edges = stash(_directed(within, "src", "dst"), "links")
+    members = checkpoint(reduce(DataFrame.unionByName, found))
+    return _describe_groups(members, "ring").where(F.col("ring_size") > 1)
+
+
+def _directed(rows: DataFrame, source: str, target: str) -> DataFrame:
+    return rows.select("db", source, target).toDF("db", "src", "dst")
+
+
+def _by_object(state: DataFrame, *columns: Column | str) -> DataFrame:
+    return state.select("db", F.col("node").alias("object_id"), *columns)
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Each link of three columns as it is (``forward``) and reversed."""
+    edges = edges.toDF("db", "one", "other").withColumn("forward", F.explode(F.lit(_WAYS)))
+    one, other, forward = F.col("one"), F.col("other"), F.col("forward")
+    return edges.select(
+        "db",
+        F.when(forward, one).otherwise(other).alias("src"),
+        F.when(forward, other).otherwise(one).alias("dst"),
+        forward,
+    )
+
+
+def _self_labelled(links: Links) -> DataFrame:
+    return links.nodes.withColumns({"label": F.col("node"), "active": F.col("links_out") > 0})
+
+
+def _leading_label() -> dict[str, Column]:
+    """Adopt the label with the lowest hash; ids that rise along a chain would merge one by one."""
+    leading = F.min_by("label", F.xxhash64("label"))
+    return {"label": leading, "active": leading != own("label")}
+
+
+def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The links whose ends both have a label, with ``src_label`` and ``dst_label``."""
+    labelled = edges
+    for end, other_end in [("src", "dst"), ("dst", "src")]:
+        lookup = labels.toDF("db", end, f"{end}_label")
+        labelled = join_salted(labelled, lookup, ["db", end], [other_end], among=edges)
+    return labelled
+
+
+def _describe_groups(members: DataFrame, noun: str) -> DataFrame:
+    facts = {f"{noun}_id": F.min("node"), f"{noun}_size": F.count("*")}
+    totals = members.groupBy("db", "label").agg(*(fact.alias(name) for name, fact in facts.items()))
+    return _by_object(join_salted(members, totals, ["db", "label"], spread_by=["node"]), *facts)

@@ -1,9 +1,11 @@
 """Passing values along the links of a graph, one join and one aggregate per hop.
 
 In a hop, each ``active`` node's row is copied to its neighbours, and every node aggregates its
-own row with the copies that reach it. Partial aggregation absorbs a node that everything links
-to. A node that links to everything has its neighbours dealt into *lanes* of bounded size, which
-are separate join keys.
+own row, if it has one, with the copies that reach it. A node enters the state when it is first
+reached and leaves it when it is finished, so only the frontier moves.
+
+Partial aggregation absorbs a node that everything links to. A node that links to everything has
+its neighbours dealt into *lanes* of bounded size, which are separate join keys.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,17 +15,25 @@ from math import inf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalogsift.operators.skew import join_salted
 from catalogsift.sources.workspace import checkpoint, stash
 
 LANE_SIZE = 50_000
 HOPS_PER_CHECKPOINT = 5
 
+_FACTS = ["links_out", "links_in"]
+
 
 def own(column: str) -> Column:
-    """Aggregate: the node's own value before the hop."""
+    """Aggregate: the node's own value before the hop; null if it was not in the state."""
     return F.max(F.when(F.col("is_own"), F.col(column)))
 
 
+def fact(column: str) -> Column:
+    """Aggregate: the node's ``links_out`` or ``links_in``, even if it was not in the state."""
+    return F.max(f"target.{column}")
+
+
 def received(value: Column) -> Column:
     """A value of the rows that reached the node, to be aggregated; null in its own row."""
     return F.when(~F.col("is_own"), value)
@@ -33,8 +43,8 @@ class Links:
     """Directed links, stored once as neighbour lists for any number of hops.
 
     Attributes:
-        nodes: One row per ``node`` at either end of a link, with ``links_out``, ``links_in``
-            and ``lanes``. A state is these rows with ``active`` and any values added.
+        nodes: One row per ``node`` at either end of a link, with ``links_out`` and ``links_in``.
+            A state is some of these rows with ``active`` and any values added.
     """
 
     def __init__(self, edges: DataFrame, graph: Sequence[str] = ("db",)) -> None:
@@ -42,18 +52,18 @@ class Links:
         self._graph = list(graph)
         self._node = [*graph, "node"]
         ends = edges.select(*graph, F.posexplode(F.array("src", "dst")).alias("end", "node"))
-        self.nodes = (
-            ends.groupBy(*self._node)
-            .agg(F.count_if(F.col("end") == 0).alias("links_out"), F.sum("end").alias("links_in"))
-            .withColumn("lanes", F.greatest(F.ceil(F.col("links_out") / LANE_SIZE), F.lit(1)))
-        )
-        hubs = self.nodes.where(F.col("lanes") > 1).select(*self._node, "lanes")
+        degrees = F.count_if(F.col("end") == 0).alias("links_out"), F.sum("end").alias("links_in")
+        self.nodes = stash(ends.groupBy(*self._node).agg(*degrees), "nodes")
+
+        targets = self.nodes.select(*graph, F.col("node").alias("dst"), _address().alias("target"))
+        hubs = self.nodes.where(_lanes() > 1).select(*self._node, _lanes().alias("lanes"))
         lane = F.pmod(F.xxhash64("dst"), F.coalesce("lanes", F.lit(1)))
         lists = (
-            edges.withColumnRenamed("src", "node")
+            join_salted(edges, targets, [*graph, "dst"], spread_by=["src"])
+            .withColumnRenamed("src", "node")
             .join(hubs, self._node, "left")
             .groupBy(*self._node, lane.alias("lane"))
-            .agg(F.collect_list("dst").alias("neighbours"))
+            .agg(F.collect_list("target").alias("neighbours"))
         )
         self._lists = stash(lists, "neighbours")
 
@@ -63,17 +73,20 @@ class Links:
         updates: Mapping[str, Column],
         final: Column | None = None,
         max_hops: float = inf,
+        revisits: bool = False,
     ) -> DataFrame:
-        """The state once no node is active any more, or after ``max_hops``.
+        """The rows of all nodes reached once none is active any more, or after ``max_hops``.
 
         In each hop, ``updates`` aggregates the new columns of a node. Inactive nodes whose values
-        are ``final`` are set aside, so that long thin chains are followed with little data.
+        are ``final`` are set aside. If there are ``revisits`` to those, they are ignored.
         """
         hop = self._hop(updates)
         finished = []
         while True:
             for _ in range(min(HOPS_PER_CHECKPOINT, max_hops)):
                 state, max_hops = hop(state), max_hops - 1
+            if revisits and finished:
+                state = state.join(reduce(DataFrame.unionByName, finished), self._node, "left_anti")
             state = checkpoint(state)
             if max_hops == 0 or state.where("active").isEmpty():
                 return reduce(DataFrame.unionByName, finished, state)
@@ -84,21 +97,30 @@ class Links:
 
     def _hop(self, updates: Mapping[str, Column]) -> Callable[[DataFrame], DataFrame]:
         active = F.col("active")
-        lane = F.explode(F.sequence(F.lit(0), F.when(active, F.col("lanes") - 1).otherwise(0)))
+        lane = F.explode(F.sequence(F.lit(0), F.when(active, _lanes() - 1).otherwise(0)))
         reached = F.coalesce(F.when(active, F.col("neighbours")), F.array())
-        targets = F.posexplode(F.concat(F.array("node"), reached)).alias("position", "target")
-        addressed = {"is_own": F.col("position") == 0, "node": F.col("target")}
-        aggregates = [value.alias(name) for name, value in updates.items()]
+        targets = F.posexplode(F.concat(F.array(_address()), reached)).alias("position", "target")
+        is_own = F.col("position") == 0
+        by_target = [*self._graph, F.col("target.node").alias("node")]
+        facts = {name: fact(name) for name in _FACTS}
+        aggregates = [value.alias(name) for name, value in {**facts, **updates}.items()]
 
         def hop(state: DataFrame) -> DataFrame:
             return (
                 state.withColumn("lane", lane)
                 .join(self._lists, [*self._node, "lane"], "left")
                 .select("*", targets)
-                .withColumns(addressed)
-                .groupBy(*self._node)
-                .agg(own("lanes").alias("lanes"), *aggregates)
-                .where("lanes IS NOT NULL")
+                .withColumn("is_own", is_own)
+                .groupBy(*by_target)
+                .agg(*aggregates)
             )
 
         return hop
+
+
+def _address() -> Column:
+    return F.struct("node", *_FACTS)
+
+
+def _lanes() -> Column:
+    return F.greatest(F.ceil(F.col("links_out") / LANE_SIZE), F.lit(1))

@@ -65,12 +65,14 @@ def join_salted(
     key: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    among: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner or left join to a table with one row per key, spreading each key over many tasks.
+    """Inner or left join to a table with few rows per key, spreading each key over many tasks.
 
     A lookup row is copied only for the salts that its key's rows have, so rare keys cost nothing
-    extra. ``rows`` is read twice.
+    extra. To learn those, ``rows`` is read twice, unless they are all ``among`` a cheaper table.
     """
     salted = rows.withColumn("salt", salt(*spread_by))
-    copies = salted.select(*key, "salt").distinct().join(lookup, list(key))
+    salts = (rows if among is None else among).select(*key, salt(*spread_by).alias("salt"))
+    copies = salts.distinct().join(lookup, list(key))
     return salted.join(copies, [*key, "salt"], how).drop("salt")

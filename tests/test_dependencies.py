@@ -1,15 +1,11 @@
-"""The graph analyses against brute force, in one task and spread over many."""
+"""The graph analyses against brute force."""
 
 import random
 from collections import Counter
 
-import numpy as np
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from catalogsift.operators import dependencies, propagation, small_graphs
+from catalogsift.operators import dependencies, propagation
 
 
 def distances(links, start):
@@ -76,19 +72,25 @@ ANALYSES = {
 
 def graphs():
     chance = random.Random(3)
-    chain = chance.sample(range(100, 200), 14)
+    chain = chance.sample(range(100, 200), 42)
     return {
         "tangle": {tuple(chance.sample(range(-5, 25), 2)) for _ in range(40)},
         "chain": {*zip(chain, chain[1:]), (chain[-1], 2)},
         "hubs": {*((2**40, n) for n in range(3, 15)), *((n, 2) for n in range(3, 15))},
         "linked rings": {(1, 2), (2, 1), (2, 3), (3, 4), (4, 5), (5, 6), (6, 4), (7, 1), (6, 8)},
         "small": {(1, 2), (2, 1), (3, 1), (4, 9)},
+        "long ring": {(node, node % 13 + 2) for node in range(2, 15)},
+        **{
+            f"random {number}": {
+                tuple(chance.sample(range(-3, 13), 2)) for _ in range(1 + number % 25)
+            }
+            for number in range(200)
+        },
     }
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_large_and_small_databases_together(spark, monkeypatch, together, name):
-    monkeypatch.setattr(dependencies, "MAX_TASK_LINKS", 8)
+def test_many_databases_together(spark, monkeypatch, together, name):
     monkeypatch.setattr(propagation, "LANE_SIZE", 3)
     seeds = [2, 9, 999]
     links = [(db, *link) for db, graph in graphs().items() for link in graph]
@@ -105,36 +107,9 @@ def test_large_and_small_databases_together(spark, monkeypatch, together, name):
     assert sorted(map(tuple, rows)) == sorted(expected)
 
 
-def in_one_task(analysis, links, **options):
-    ids, ends = np.unique(np.array(list(links)).T, return_inverse=True)
-    table = pa.table({"id": ids, **analysis(ids, *ends.reshape(2, -1), **options)})
-    return {node: tuple(values) for node, *values in zip(*table.to_pydict().values())}
-
-
-NODES = st.integers(-3, 12)
-
-
-@given(
-    st.sets(st.tuples(NODES, NODES).filter(lambda link: link[0] != link[1]), min_size=1),
-    st.sets(NODES, max_size=3),
-)
-@settings(max_examples=200, deadline=None, derandomize=True)
-def test_any_small_graph(links, seeds):
-    nearest = in_one_task(small_graphs.nearest_seeds, links | set(zip(seeds, seeds)))
-    reached = {node: row for node, row in nearest.items() if row[0] is not None}
-    assert reached == expected_dependents(links, seeds)
-
-    rings = in_one_task(small_graphs.rings, links)
-    assert {node: row for node, row in rings.items() if row[1] > 1} == expected_rings(links, seeds)
-
-    ranks = in_one_task(small_graphs.importance, links, base=0.15, damping=0.85, steps=20)
-    assert ranks == expected_importance(links, reach(links))
-    assert in_one_task(small_graphs.waves, links) == expected_waves(links, seeds)
-    assert in_one_task(small_graphs.groups, links) == expected_groups(links, seeds)
-
-
-def test_depth_is_no_obstacle():
+def test_a_very_long_chain_and_a_large_hub_are_one_group(spark):
     size = 20_000
-    chain = {(node + 1, node) for node in range(size - 1)}
-    assert in_one_task(small_graphs.waves, chain)[size - 1] == (size - 1, 1)
-    assert set(in_one_task(small_graphs.rings, chain | {(0, size - 1)}).values()) == {(0, size)}
+    target = f"IF(id < {size // 3}, 0, id - 1) AS to_id"
+    mentions = spark.range(1, size).selectExpr("'shop' AS db", "id AS from_id", target)
+    groups = dependencies.connected_groups(mentions).groupBy("group_id", "group_size").count()
+    assert list(map(tuple, groups.collect())) == [(0, size, size)]

@@ -4,7 +4,7 @@ from inspect import signature
 
 import pytest
 
-from catalogsift.operators import databases, dependencies, matching, occurrences, texts
+from catalogsift.operators import databases, matching, occurrences, texts
 from catalogsift.plans import all_jobs
 from tests.comparing import assert_same_result, run_sql, specified_jobs
 
@@ -91,20 +91,22 @@ def test_when_nearly_every_text_is_divided(spark, awkward, monkeypatch, together
 @pytest.mark.parametrize(
     "name",
     [
+        "hits_append_keyword",
         "hits_refresh_from_changes",
         "impact_closure",
+        "keyword_pairs",
         "saved_searches_run_detailed",
         "search_detailed_everywhere",
         "stream_change_alerts",
         "stream_current_matches",
         "watchlist_definition_hits",
         "watchlist_keyword_totals",
+        "watchlist_matrix",
     ],
 )
 def test_when_nothing_counts_as_small(spark, awkward, monkeypatch, together, name):
     monkeypatch.setattr(databases.DatabaseScope, "MAX_INLINE", 1)
     monkeypatch.setattr(matching, "MAX_AUTOMATON_KEYWORDS", 1)
-    monkeypatch.setattr(dependencies, "MAX_TASK_LINKS", 1)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     together(lambda name: compare(session, awkward, name))
