@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogsift.operators.databases import DatabaseScope
-from catalogsift.operators.hit_store import HIT_SCHEMA
+from catalogsift.operators.hit_store import HIT_SCHEMA, pin_search_terms
 from catalogsift.operators.hits import text_hits
 from catalogsift.operators.matching import Keywords
 from catalogsift.operators.texts import cut_into_fragments
@@ -110,7 +110,8 @@ class RefreshedHitTable:
     def __init__(
         self, spark: SparkSession, path: str, databases: DatabaseScope, keywords: Keywords
     ) -> None:
-        """Open the table at ``path``, with the same databases and keywords every time."""
+        """Open the table at ``path``, which refuses other databases or keywords than its first."""
+        pin_search_terms(spark, path, databases, keywords)
         applied = f"db string, object_id bigint, {VERSION_SCHEMA}"
         self._hits = KeyedTable(spark, f"{path}/hits", HIT_SCHEMA, _HIT_KEY)
         self._applied = KeyedTable(spark, f"{path}/applied", applied, OBJECT_KEY)

@@ -59,14 +59,17 @@ class DatabaseScope:
     Up to `MAX_INLINE` databases become literal filters: source text then meets no join before it
     is matched, and the scan skips the folders and row groups of other databases. A larger set
     stays a table and is joined.
+
+    Attributes:
+        rules: Each database's name ``db`` and comparison ``rule``.
     """
 
     MAX_INLINE = 2_000
 
     def __init__(self, databases: DataFrame) -> None:
         """Take the ``db`` and ``collation_name`` of each database to search."""
-        self._rules = databases.select("db", collation_rule(F.col("collation_name")).alias("rule"))
-        first = self._rules.limit(self.MAX_INLINE + 1).collect()
+        self.rules = databases.select("db", collation_rule(F.col("collation_name")).alias("rule"))
+        first = self.rules.limit(self.MAX_INLINE + 1).collect()
         self._inline = len(first) <= self.MAX_INLINE
         if self._inline:
 
@@ -84,13 +87,13 @@ class DatabaseScope:
         """The rows of these databases."""
         if self._inline:
             return rows.where(self._member)
-        return rows.join(self._rules, "db", "left_semi")
+        return rows.join(self.rules, "db", "left_semi")
 
     def with_rule(self, rows: DataFrame) -> DataFrame:
         """The rows of these databases, with their database's comparison rule as ``rule``."""
         if self._inline:
             return self.restrict(rows).withColumn("rule", self._rule)
-        return rows.join(self._rules, "db")
+        return rows.join(self.rules, "db")
 
 
 def database_scope(

@@ -1,46 +1,77 @@
 """Stored text hits that grow by keyword or by database without repeating finished work."""
 
 from collections.abc import Iterable
+from math import ceil
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from catalogsift.functions.patterns import check_keywords
-from catalogsift.operators.databases import DatabaseScope, select_databases
+from catalogsift.operators.databases import DatabaseScope, database_scope, select_databases
 from catalogsift.operators.hits import text_hits
-from catalogsift.operators.matching import KeywordList, Keywords, keyword_table, listed_words
-from catalogsift.operators.report import keyword_matrix, match_score, name_flags
+from catalogsift.operators.matching import KeywordList, Keywords, keyword_table
+from catalogsift.operators.report import pivot_flags
 from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.snapshot import Catalog
-from catalogsift.sources.tables import LedgerTable
+from catalogsift.sources.tables import LedgerTable, Table
 from catalogsift.sources.workspace import checkpoint
 
 HIT_SCHEMA = "db string, object_id bigint, keyword string"
 
+# Unless told otherwise, a resumable search takes at least so many waves of at most this size.
+MIN_WAVES = 4
+MAX_WAVE_SIZE = 500
+
+
+def pin_search_terms(
+    spark: SparkSession, path: str, databases: DatabaseScope, keywords: Keywords | None = None
+) -> None:
+    """Record what the store at ``path`` searches for, or check that it is still the same.
+
+    Raises:
+        ValueError: If a keyword, database or collation differs, so that hits would be missing.
+    """
+    terms = databases.rules.select(F.lit("database").alias("kind"), "db", "rule")
+    if keywords is not None:
+        terms = terms.union(keywords.table(spark).select(F.lit("keyword"), "keyword", F.lit(None)))
+    pinned = Table(spark, f"{path}/terms", "kind string, name string, rule int")
+    terms = terms.toDF(*pinned.schema.names)
+    if not pinned.labels():
+        pinned.replace(terms)
+    elif odd := pinned.read().union(terms).groupBy(terms.columns).count().where("count = 1").first():
+        raise ValueError(
+            f"the hits in {path} are those of a search that differs in the {odd.kind} "
+            f"{odd.name!r}; use a new output folder"
+        )
+
 
 class GrowingHitTable:
     """Text hits to which keywords can be added later, at the cost of searching only for those."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         """Open the table at ``path``, which need not exist yet."""
-        self._spark = spark
+        self._spark, self._path = spark, path
         self._table = LedgerTable(spark, path, HIT_SCHEMA, "keyword string")
 
     def add_keywords(
         self, definitions: DataFrame, databases: DatabaseScope, keywords: Iterable[str]
     ) -> list[str]:
-        """Search for the keywords that are not stored yet, and return those."""
+        """Search for the keywords that are not stored yet, and return those.
+
+        The databases must be the same every time.
+        """
         asked = check_keywords(keywords)
+        pin_search_terms(self._spark, self._path, databases)
         stored = set(self.keywords())
         new = [word for word in asked if word not in stored]
         if new:
-            covered = self._spark.createDataFrame(pa.table({"keyword": new}))
-            self._table.add_step(text_hits(definitions, databases, KeywordList(new)), covered)
+            added = KeywordList(new)
+            self._table.add_step(text_hits(definitions, databases, added), added.table(self._spark))
         return new
 
     def keywords(self) -> list[str]:
         """The keywords that were searched for, with or without hits, in report order."""
-        return listed_words(keyword_table(self._table.finished()))
+        return keyword_table(self._table.finished()).words
 
     def hits(self) -> DataFrame:
         """The stored rows: ``db``, ``object_id`` and ``keyword``."""
@@ -51,22 +82,22 @@ class GrowingHitTable:
         words = self.keywords()
         if not words:
             raise ValueError("no keywords are stored yet")
-        matrix = keyword_matrix(self.hits(), OBJECT_KEY, words)
-        scored = matrix.withColumn("score", match_score())
-        return name_flags(scored, words, OBJECT_KEY, ["score"])
+        held = self.hits().groupBy(*OBJECT_KEY).agg(F.collect_list("keyword").alias("held"))
+        return pivot_flags(held.withColumn("score", F.size("held")), words, OBJECT_KEY, ["score"])
 
 
 class ResumableSearch:
     """A long search that stores its hits a wave of databases at a time and can be restarted.
 
     Waves are ranges of database names, so together they read a snapshot that is divided or
-    sorted by ``db`` only once. Use one path per snapshot and set of keywords.
+    sorted by ``db`` only once. Use one path per snapshot.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, catalog: Catalog, keywords: Keywords
     ) -> None:
-        """Open the search at ``path``, new or half done."""
+        """Open the search at ``path``, new or half done with the same keywords and databases."""
+        pin_search_terms(spark, path, database_scope(catalog.databases), keywords)
         self._table = LedgerTable(spark, path, HIT_SCHEMA, "db string")
         self._catalog = catalog
         self._keywords = keywords
@@ -76,8 +107,11 @@ class ResumableSearch:
         databases = select_databases(self._catalog.databases)
         return databases.join(self._table.finished(), "db", "left_anti")
 
-    def run(self, wave_size: int = 500, max_waves: int | None = None) -> int:
+    def run(self, wave_size: int | None = None, max_waves: int | None = None) -> int:
         """Search the pending databases, or only ``max_waves`` waves; return how many are left."""
+        if wave_size is None:
+            total = select_databases(self._catalog.databases).count()
+            wave_size = min(max(ceil(total / MIN_WAVES), 1), MAX_WAVE_SIZE)
         if wave_size < 1:
             raise ValueError("wave_size must be at least 1")
         left, waves = self.pending().count(), 0

@@ -13,7 +13,8 @@ All three give the same rows.
 from collections.abc import Iterable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogsift.functions.automaton import keywords_in
@@ -34,7 +35,6 @@ from catalogsift.functions.patterns import (
 
 MAX_EXPRESSION_KEYWORDS = 8
 MAX_AUTOMATON_KEYWORDS = 200_000
-MAX_COLUMN_KEYWORDS = 20_000
 
 _GRAM_WIDTHS = (8, 4, 2, 1, 0)
 
@@ -58,6 +58,10 @@ class KeywordList:
         """Take distinct keywords; `words` holds them in report order."""
         self.words = in_report_order(keywords)
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per ``keyword``."""
+        return spark.createDataFrame(pa.table({"keyword": pa.array(self.words, pa.string())}))
+
     def match(self, folded: DataFrame) -> DataFrame:
         """One row per folded value and ``keyword`` that it holds."""
         # Exploding first keeps the optimizer from folding the value again for each keyword.
@@ -80,6 +84,7 @@ class KeywordJoin:
 
     def __init__(self, keywords: DataFrame) -> None:
         """Take a table of distinct, non-null values of ``keyword``."""
+        self._table = keywords.select("keyword")
         by_rule = keywords.select(
             "keyword", F.col("keyword").alias("form"), F.explode(F.lit(list(RULES))).alias("rule")
         )
@@ -98,6 +103,15 @@ class KeywordJoin:
         widths = self._patterns.select(F.length("gram")).distinct().collect()
         self._widths = [width for (width,) in widths]
 
+    @cached_property
+    def words(self) -> list[str]:
+        """The keywords in report order, fetched only for a result that has a column for each."""
+        return in_report_order(self._table.toArrow()["keyword"].to_pylist())
+
+    def table(self, _spark: SparkSession) -> DataFrame:
+        """One row per ``keyword``."""
+        return self._table
+
     def match(self, folded: DataFrame) -> DataFrame:
         """One row per folded value and ``keyword`` that it holds.
 
@@ -131,13 +145,6 @@ def keyword_table(keywords: DataFrame) -> Keywords:
     return KeywordList(row.keyword for row in first)
 
 
-def listed_words(keywords: Keywords) -> list[str]:
-    """The keywords in report order, for results that have a column per keyword."""
-    if not isinstance(keywords, KeywordList) or len(keywords.words) > MAX_COLUMN_KEYWORDS:
-        raise ValueError("too many keywords for a column each; use the long-form hits instead")
-    return keywords.words
-
-
 def match_keywords(
     rows: DataFrame, column: str, keywords: Keywords, lowered: Column | bool
 ) -> DataFrame:

@@ -97,6 +97,21 @@ def name_flags(
     return matrix.select(*before, *flags, *after)
 
 
+def pivot_flags(
+    held: DataFrame, keywords: Sequence[str], before: Sequence[str], after: Sequence[str] = ()
+) -> DataFrame:
+    """`name_flags` for rows with the array of the keywords ``held``, out of however many.
+
+    Rows are shuffled with that short array and widened only afterwards.
+    """
+    fixed = [*before, *after]
+    hits = held.withColumn("keyword", F.explode("held"))
+    wide = hits.groupBy(*fixed).pivot("keyword", list(keywords)).agg(F.max(flag(F.lit(True))))
+    numbered = [f"flag_{number}" for number in range(len(keywords))]
+    ordered = wide.toDF(*fixed, *numbered).selectExpr(*before, *numbered, *after)
+    return ordered.toDF(*before, *flag_names(keywords, fixed), *after)
+
+
 def _keyword_order() -> list[Column | str]:
     """More keywords first, then by each flag in turn, a missing one first."""
     return [-match_score(), "flags"]

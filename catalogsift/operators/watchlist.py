@@ -1,12 +1,9 @@
 """Reports on a standing table of keywords, which may be far too long for one flag per keyword."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogsift.functions.names import display_name, flag, flag_names, qualify_name
+from catalogsift.functions.names import display_name, qualify_name
 from catalogsift.operators.databases import DatabaseScope
 from catalogsift.operators.entities import (
     distinct_objects,
@@ -24,9 +21,11 @@ from catalogsift.operators.hits import (
     held_keywords,
     object_hits,
 )
-from catalogsift.operators.matching import Keywords, keyword_table, listed_words, match_text
+from catalogsift.operators.matching import Keywords, keyword_table, match_text
+from catalogsift.operators.report import pivot_flags
 from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.snapshot import Catalog
+from catalogsift.sources.workspace import stash
 
 _TOTALS = {"in_text": BODY, "in_names": NAME, "in_columns": COLUMN, "in_broker": BROKER}
 
@@ -112,14 +111,8 @@ def hit_rollup(catalog: Catalog, databases: DatabaseScope, keywords: Keywords) -
 
 
 def wide_flags(definitions: DataFrame, databases: DatabaseScope, keywords: Keywords) -> DataFrame:
-    """One row per object with a hit in its text, and one flag column per keyword, named after it.
-
-    Objects are shuffled with the short array of their keywords and widened only afterwards.
-    """
-    words = listed_words(keywords)
-    hits = held_keywords(definitions, databases, keywords).withColumn("keyword", F.explode("held"))
-    wide = hits.groupBy(*OBJECT_KEY).pivot("keyword", words).agg(F.max(flag(F.lit(True))))
-    return wide.toDF(*OBJECT_KEY, *flag_names(words, OBJECT_KEY))
+    """One row per object with a hit in its text, and a flag column named after each keyword."""
+    return pivot_flags(held_keywords(definitions, databases, keywords), keywords.words, OBJECT_KEY)
 
 
 def raised_flags(wide: DataFrame) -> DataFrame:
@@ -140,13 +133,13 @@ def keyword_overlap(
     definitions: DataFrame, databases: DatabaseScope, keywords: Keywords
 ) -> DataFrame:
     """For keywords that occur together, how many objects hold both and how many hold either."""
-    pair = F.least("keyword", "other"), F.greatest("keyword", "other")
-    both = F.max("both")
-    return (
-        _held_together(definitions, databases, keywords)
-        .groupBy(pair[0].alias("keyword_a"), pair[1].alias("keyword_b"))
-        .agg(both.alias("with_both"), (F.sum("holders") - both).alias("with_either"))
-        .withColumn("overlap", F.col("with_both") / F.col("with_either"))
+    either = F.col("holders_a") + F.col("holders_b") - F.col("with_both")
+    return _held_together(definitions, databases, keywords).select(
+        "keyword_a",
+        "keyword_b",
+        "with_both",
+        either.alias("with_either"),
+        (F.col("with_both") / either).alias("overlap"),
     )
 
 
@@ -157,10 +150,19 @@ def covered_keywords(
 
     One keyword covers another if it is held by all ``objects`` that hold the other.
     """
+    views = (
+        F.struct(
+            F.col(f"keyword_{one}").alias("keyword"),
+            F.col(f"holders_{one}").alias("objects"),
+            F.col(f"keyword_{other}").alias("other"),
+        )
+        for one, other in ("ab", "ba")
+    )
     return (
         _held_together(definitions, databases, keywords)
-        .where(F.col("both") == F.col("holders"))
-        .groupBy("keyword", F.col("holders").alias("objects"))
+        .select("with_both", F.inline(F.array(*views)))
+        .where(F.col("with_both") == F.col("objects"))
+        .groupBy("keyword", "objects")
         .agg(F.sort_array(F.collect_list("other")).alias("covered_by"))
     )
 
@@ -168,22 +170,24 @@ def covered_keywords(
 def _held_together(
     definitions: DataFrame, databases: DatabaseScope, keywords: Keywords
 ) -> DataFrame:
-    """Per ``keyword``, its ``holders`` and how many of them hold ``both`` it and some ``other``.
+    """The pairs that occur: how many objects are ``with_both``, and the holders of each keyword.
 
-    No pairs are listed per object. Objects with the same keywords collapse into one weighted
-    vector, and summing the vectors that have a keyword gives that keyword's row of the matrix.
+    Objects with the same keywords first collapse into one weighted row. A keyword paired with
+    itself counts its holders.
     """
-    words = listed_words(keywords) or [""]
-    vectorizer = CountVectorizerModel.from_vocabulary(words, inputCol="held", outputCol="vector")
-    combinations = held_keywords(definitions, databases, keywords).groupBy("held").count()
-    together = vector_to_array(Summarizer.sum(F.col("vector"), F.col("count").cast("double")))
-    return (
-        vectorizer.transform(combinations)
-        .withColumn("keyword", F.explode("held"))
-        .groupBy("keyword")
-        .agg(F.sum("count").alias("holders"), together.alias("together"))
-        .select("keyword", "holders", F.posexplode("together").alias("position", "both"))
-        .withColumn("other", F.get(F.lit(words), "position"))
-        .withColumn("both", F.round("both").cast("bigint"))
-        .where((F.col("both") > 0) & (F.col("keyword") != F.col("other")))
+    from_there = F.slice("held", F.col("place") + 1, F.size("held"))
+    counted = (
+        held_keywords(definitions, databases, keywords)
+        .groupBy("held")
+        .count()
+        .select("*", F.posexplode("held").alias("place", "keyword_a"))
+        .withColumn("keyword_b", F.explode(from_there))
+        .groupBy("keyword_a", "keyword_b")
+        .agg(F.sum("count").alias("with_both"))
     )
+    counted = stash(counted, "keyword-pairs")
+    is_single = F.col("keyword_a") == F.col("keyword_b")
+    pairs, holders = counted.where(~is_single), counted.where(is_single).drop("keyword_b")
+    for side in "ab":
+        pairs = pairs.join(holders.toDF(f"keyword_{side}", f"holders_{side}"), f"keyword_{side}")
+    return pairs

@@ -33,6 +33,7 @@ def hits_refresh_from_changes(
     """Bring the watch keywords' stored hits up to date, and tell which came, went or stayed.
 
     The first run searches the snapshot. After that, only changed objects are searched again.
+    An ``output`` that was filled for other keywords or databases is refused.
     """
     catalog, databases = open_catalog(spark, snapshot)
     path = output or new_folder(spark, "refreshed-hits")

@@ -61,18 +61,16 @@ def hits_append_keyword(
 
 
 def search_resume_after_stop(
-    spark: SparkSession, snapshot: str, *, wave_size: int = 500, output: str | None = None
+    spark: SparkSession, snapshot: str, *, wave_size: int | None = None, output: str | None = None
 ) -> DataFrame:
     """Search for all watch keywords in two sittings, and count the stored hits.
 
-    The first sitting stops after one wave of at most half the databases. The second knows only
-    what is stored, as does any later run with the same ``output``.
+    The first sitting stops after one wave, by default a quarter of the databases. The second knows
+    only what is stored, as does any later run with the same ``output``, keywords and databases.
     """
     catalog, keywords = Catalog.from_folder(spark, snapshot), watch_keywords(spark, snapshot)
     path = output or new_folder(spark, "resumable-search")
-    first = ResumableSearch(spark, path, catalog, keywords)
-    half = max(first.pending().count() // 2, 1)
-    first.run(min(wave_size, half), max_waves=1)
+    ResumableSearch(spark, path, catalog, keywords).run(wave_size, max_waves=1)
     second = ResumableSearch(spark, path, catalog, keywords)
     second.run(wave_size)
     counts = F.count("*").alias("hits"), F.count_distinct("object_id").alias("objects")

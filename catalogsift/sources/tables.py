@@ -1,9 +1,9 @@
 """Output tables that a stopped job never leaves half-changed.
 
-A table is a folder of plain Parquet writes, ``write=<number>-<label>``. A write counts once Spark
-has marked it with ``_SUCCESS``, and is never changed or deleted afterwards, so earlier readers
-keep their rows and a job can read a table while it writes the next state. One job at a time may
-write to a table.
+A table is a folder of plain Parquet writes, ``write=<number>-<label>``, so any Parquet reader sees
+its current rows, with ``write`` as one more column. A write is made under a name that readers skip,
+``_pending-…``, and renamed when it is whole. A replaced one is kept as ``_replaced-…``; nothing is
+ever deleted. One job at a time may write to a table.
 """
 
 import re
@@ -15,18 +15,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from catalogsift.sources import files
 from catalogsift.sources.snapshot import literal_path
 
 WRITE = "write"
 _FULL = "full"
 _PATCH = "patch"
 _DELETED = "is_deleted"
-_LISTED_WRITE = re.compile(rf"/{WRITE}=(\d+)-(\w+)(?:/_SUCCESS)?[,}}]")
+_VISIBLE, _PENDING, _REPLACED = _STATES = (f"{WRITE}=", "_pending-", "_replaced-")
+_LISTED_WRITE = re.compile(rf"/({'|'.join(_STATES)})(\d+)-(\w+)[,}}]")
 
 
 class _Write(NamedTuple):
     number: int
     label: str
+    state: str
 
 
 class Table:
@@ -54,13 +57,22 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only rows."""
-        self._write(rows, _FULL)
+        self._move(self._write(rows, _FULL), _VISIBLE)
+        self._hide_replaced()
 
     def append(self, rows: DataFrame, label: str = "more") -> None:
         """Add rows, under a label by which `labels` tells later that they were added."""
-        if label == _FULL or not label.isalnum():
-            raise ValueError(f"a label is made of letters and digits, and is not {_FULL!r}")
-        self._write(rows, label)
+        self._move(self._write(rows, _checked(label)), _VISIBLE)
+
+    def stage(self, rows: DataFrame, label: str) -> None:
+        """Write rows that no reader sees until their label, which must be new, is published."""
+        self._write(rows, _checked(label))
+
+    def publish(self, labels: Collection[str]) -> None:
+        """Add the rows that were staged in full under these labels, unless they are added already."""
+        for write in self._list(_PENDING):
+            if write.label in labels:
+                self._move(write, _VISIBLE)
 
     def labels(self) -> list[str]:
         """The labels of the writes that make up the table now, oldest first."""
@@ -89,40 +101,53 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Replaced and unfinished writes, which a retention job may expire."""
-        unused = set(self._list(finished=False)) - set(self._current())
+        unused = set(self._list(*_STATES)) - set(self._current())
         return [self._folder(write) for write in sorted(unused)]
 
-    def _write(self, rows: DataFrame, label: str) -> None:
+    def _write(self, rows: DataFrame, label: str) -> _Write:
         if self.sort_by:
             order = [*self.partition_by, *self.sort_by]
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        number = max((write.number for write in self._list(finished=False)), default=0) + 1
-        (
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .partitionBy(*self.partition_by)
-            .parquet(self._folder(_Write(number, label)))
-        )
+        number = max((write.number for write in self._list(*_STATES)), default=0) + 1
+        write = _Write(number, label, _PENDING)
+        rows.write.partitionBy(*self.partition_by).parquet(self._folder(write))
+        return write
+
+    def _hide_replaced(self) -> None:
+        for write in self._list(_VISIBLE)[:-1]:
+            self._move(write, _REPLACED)
+
+    def _move(self, write: _Write, state: str) -> None:
+        files.rename(self.spark, self._folder(write), self._folder(write._replace(state=state)))
 
     def _current(self) -> list[_Write]:
-        writes = self._list(finished=True)
+        writes = self._list(_VISIBLE)
         start = max((at for at, write in enumerate(writes) if write.label == _FULL), default=0)
         return writes[start:]
 
-    def _list(self, finished: bool) -> list[_Write]:
-        pattern = f"{literal_path(self.path)}/{WRITE}=*" + ("/_SUCCESS" if finished else "")
-        found = re.findall(_LISTED_WRITE, _listing(self.spark, pattern))
-        return sorted(_Write(int(number), label) for number, label in found)
+    def _list(self, *states: str) -> list[_Write]:
+        pattern = f"{literal_path(self.path)}/{{{','.join(states)}}}*"
+        found = re.findall(_LISTED_WRITE, files.listing(self.spark, pattern))
+        return sorted(_Write(int(number), label, state) for state, number, label in found)
 
     def _folder(self, write: _Write) -> str:
-        return f"{self.path}/{WRITE}={write.number:010d}-{write.label}"
+        return f"{self.path}/{write.state}{write.number:010d}-{write.label}"
+
+
+class _Log(Table):
+    """The writes of a `KeyedTable`. Replaced ones stay in place for those who still read them."""
+
+    def _hide_replaced(self) -> None:
+        pass
 
 
 class KeyedTable:
     """A table with upserts and deletes, whose cost follows the change and not the table.
 
     A merge only appends a patch. Reading takes each key's rows from the newest write that has
-    the key, and after `MAX_PATCHES` merges the result is written out in full again.
+    the key, and after `MAX_PATCHES` merges the result is written out in full again. Its folder
+    is thus a log, and has to be read through this class.
     """
 
     MAX_PATCHES = 24
@@ -132,7 +157,7 @@ class KeyedTable:
         fields = StructType.fromDDL(schema)
         self.columns = fields.fieldNames()
         self.key = list(key)
-        self.log = Table(spark, path, StructType([*fields, StructField(_DELETED, BooleanType())]))
+        self.log = _Log(spark, path, StructType([*fields, StructField(_DELETED, BooleanType())]))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only rows."""
@@ -163,7 +188,7 @@ class KeyedTable:
 class LedgerTable:
     """A table that is filled in steps, with a ledger of the work that each step covered.
 
-    A step's rows count only once its ledger entry is written too, so a stop between the two
+    A step's rows appear only once its ledger entry is written too, so a stop between the two
     writes loses the step as a whole and repeating it doubles nothing.
     """
 
@@ -175,16 +200,18 @@ class LedgerTable:
     def add_step(self, rows: DataFrame, covered: DataFrame) -> None:
         """Store one step's rows, then record the units of work in ``covered`` as finished."""
         step = uuid.uuid4().hex
-        self.rows.append(rows, step)
+        self.rows.stage(rows, step)
         self.ledger.append(covered, step)
+        self.rows.publish([step])
 
     def finished(self) -> DataFrame:
         """The units of work that are finished, with or without rows."""
         return self.ledger.read()
 
     def read(self) -> DataFrame:
-        """The rows of all finished steps."""
-        return self.rows.read(set(self.ledger.labels()))
+        """The rows of all finished steps, even one that was stopped right after its ledger entry."""
+        self.rows.publish(set(self.ledger.labels()))
+        return self.rows.read()
 
 
 def save_table(
@@ -196,12 +223,7 @@ def save_table(
     return table.read()
 
 
-def _listing(spark: SparkSession, pattern: str) -> str:
-    """The paths that match a pattern, as ``{path,path}``, on any file system that Spark can reach.
-
-    They cross from the JVM as one string, since a long-running stream leaves thousands of them.
-    """
-    apache = spark._jvm.org.apache
-    glob = apache.hadoop.fs.Path(pattern)
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found))
+def _checked(label: str) -> str:
+    if label == _FULL or not label.isalnum():
+        raise ValueError(f"a label is made of letters and digits, and is not {_FULL!r}")
+    return label

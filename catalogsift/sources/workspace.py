@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogsift.session import is_local
+from catalogsift.sources.files import delete_on_exit
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,7 +34,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stash(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, whose known size lets Spark choose join strategies."""
+    """Like `checkpoint`, but as Parquet, whose known size lets Spark choose join strategies.
+
+    The copy lasts as long as the application.
+    """
     path = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path, compression="zstd")
+    delete_on_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

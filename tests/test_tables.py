@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,12 +13,12 @@ from catalogsift.operators.databases import database_scope
 from catalogsift.operators.hit_store import GrowingHitTable, ResumableSearch
 from catalogsift.operators.hits import text_hits
 from catalogsift.operators.matching import keyword_list
-from catalogsift.plans import hit_tables, saved, snapshots, watchlist
+from catalogsift.plans import change_log, hit_tables, saved, snapshots, watchlist
 from catalogsift.sources.exports import PER_DATABASE_TABLES, export_databases, stacked_table
-from catalogsift.sources.snapshot import check_tables
-from catalogsift.sources.tables import KeyedTable, Table
+from catalogsift.sources.snapshot import check_tables, literal_path
+from catalogsift.sources.tables import KeyedTable, LedgerTable, Table
 from catalogsift.sources.workspace import new_folder, shared_folder
-from tests.snapshots import IGNORES_CASE, SHOP
+from tests.snapshots import COMPARES_EXACTLY, IGNORES_CASE, SHOP
 
 PAIRS = "key int, value int"
 
@@ -34,16 +35,19 @@ def files_in(folder):
     return {path: path.read_bytes() for path in Path(folder).rglob("*.parquet")}
 
 
-def test_replacing_keeps_earlier_readers_and_foreign_files(spark, tmp_path):
+def read_plainly(spark, folder):
+    return spark.read.parquet(literal_path(folder)).drop("write")
+
+
+def test_replacing_hides_earlier_writes_and_keeps_foreign_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     table = Table(spark, tmp_path, PAIRS)
     table.replace(pairs(spark, [1], 10))
     table.append(pairs(spark, [2], 20))
-    earlier = table.read()
-    table.replace(earlier.withColumn("value", F.col("value") + 1))
+    table.replace(table.read().withColumn("value", F.col("value") + 1))
     assert rows_of(table.read()) == [(1, 11), (2, 21)]
-    assert rows_of(earlier) == [(1, 10), (2, 20)]
-    assert len(table.unused_folders()) == 2
+    replaced = [pq.read_table(folder).to_pylist() for folder in table.unused_folders()]
+    assert replaced == [[{"key": 1, "value": 10}], [{"key": 2, "value": 20}]]
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
@@ -54,7 +58,7 @@ def test_a_failed_write_changes_nothing(spark, tmp_path):
     with pytest.raises(PySparkException):
         table.replace(failing)
     table.append(pairs(spark, [3], 30))
-    assert rows_of(table.read()) == [(1, 10), (3, 30)]
+    assert rows_of(table.read()) == rows_of(read_plainly(spark, table.path)) == [(1, 10), (3, 30)]
 
 
 def test_upserts_and_deletes_outlast_compaction(spark, tmp_path, monkeypatch):
@@ -63,8 +67,9 @@ def test_upserts_and_deletes_outlast_compaction(spark, tmp_path, monkeypatch):
     table.replace(pairs(spark, [1, 2, 3], 0))
     table.merge(pairs(spark, [2, 3, 4], 1), delete_when=F.col("key") == 3)
     table.merge(pairs(spark, [3, 4], 2), delete_when=F.col("key") == 4)
-    assert rows_of(table.read()) == [(1, 0), (2, 1), (3, 2)]
+    earlier = table.read()
     table.merge(pairs(spark, [1], 3))
+    assert rows_of(earlier) == [(1, 0), (2, 1), (3, 2)]
     assert rows_of(table.read()) == [(1, 3), (2, 1), (3, 2)]
     assert len(table.log.labels()) == 1
 
@@ -75,6 +80,22 @@ def test_a_new_run_replaces_the_hit_table(spark, snapshot_of, tmp_path):
     hits = hit_tables.flat_hits_store(spark, snapshot, keywords=["sync"], output=str(tmp_path))
     assert rows_of(hits.select("db", "keyword")) == [("audit", "sync"), ("shop", "sync")]
     assert {Path(file).parent.name for file in hits.inputFiles()} == {"db=audit", "db=shop"}
+    assert rows_of(read_plainly(spark, tmp_path).select(*hits.columns)) == rows_of(hits)
+
+
+@pytest.mark.parametrize(
+    "job", [change_log.hits_refresh_from_changes, hit_tables.search_resume_after_stop]
+)
+def test_a_store_refuses_other_keywords_or_databases(spark, snapshot_of, tmp_path, job):
+    def run(**changed):
+        return rows_of(job(spark, snapshot_of(**SHOP | changed), output=str(tmp_path)))
+
+    first = run()
+    with pytest.raises(ValueError, match="differs in the keyword 'select'"):
+        run(watch_keywords=[*SHOP["watch_keywords"], ("select",)])
+    with pytest.raises(ValueError, match="differs in the database 'shop'"):
+        run(catalog_databases=[("shop", COMPARES_EXACTLY), *SHOP["catalog_databases"][1:]])
+    assert run(watch_keywords=SHOP["watch_keywords"][::-1]) == first
 
 
 def test_adding_a_keyword_leaves_stored_hits_untouched(spark, shop, tmp_path):
@@ -105,6 +126,8 @@ def test_a_search_that_dies_between_hits_and_ledger_doubles_nothing(
         patch.setattr(Table, "append", die_at_the_ledger)
         ResumableSearch(spark, str(tmp_path), shop, keywords).run(1)
 
+    assert rows_of(read_plainly(spark, tmp_path / "rows")) == [("audit", 10, "lock")]
+
     # The finished database's text is gone, so its hits can only come from the table.
     rest = shop.replacing(catalog_definitions=shop.definitions.where("db <> 'audit'"))
     resumed = ResumableSearch(spark, str(tmp_path), rest, keywords)
@@ -114,6 +137,17 @@ def test_a_search_that_dies_between_hits_and_ledger_doubles_nothing(
     assert rows_of(resumed.hits()) == rows_of(unbroken)
 
 
+def test_a_step_that_dies_right_after_its_ledger_entry_is_not_lost(spark, tmp_path):
+    table = LedgerTable(spark, str(tmp_path), PAIRS, "key int")
+    table.rows.stage(pairs(spark, [1], 10), "step")
+    table.ledger.append(pairs(spark, [1], 10).select("key"), "step")
+    assert rows_of(table.read()) == [(1, 10)]
+
+
+def test_a_search_takes_several_waves_by_default(spark, shop, tmp_path):
+    assert ResumableSearch(spark, str(tmp_path), shop, keyword_list(["dead"])).run(max_waves=1) == 2
+
+
 def test_exports_are_an_exact_round_trip(spark, awkward, tmp_path):
     catalog, exports = Catalog.from_folder(spark, awkward), str(tmp_path / "exports")
     export_databases(spark, catalog, exports)
