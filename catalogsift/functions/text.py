@@ -111,6 +111,19 @@ def shorten(text: Column, keep: Column, margin: int, filler: str) -> Column:
     return F.when(is_short | keep, text).otherwise(F.concat(head, F.lit(filler), tail))
 
 
+def inner_part(fragment: Column, separator: str) -> Column:
+    """What lies between a fragment's first and last separator, and so cannot go on in another."""
+    head, tail = (F.length(F.substring_index(fragment, separator, end)) for end in (1, -1))
+    return F.substr(fragment, head + 2, F.length(fragment) - head - tail - 2)
+
+
+def outer_parts(fragment: Column, separator: str) -> Column:
+    """A fragment without its `inner_part`."""
+    head, tail = (F.substring_index(fragment, separator, end) for end in (1, -1))
+    joined = F.concat(head, F.lit(separator), tail)
+    return F.when(fragment.contains(separator), joined).otherwise(fragment)
+
+
 def may_be_close(value: Column, keyword: str, max_edits: int) -> Column:
     """A quick test that every value within ``max_edits`` by `closest_edits` passes.
 

@@ -10,6 +10,7 @@ from catalogsift.functions.text import IDENTIFIER_CHARS
 from catalogsift.functions.tokenizer import Tokenizer
 from catalogsift.operators.databases import DatabaseScope
 from catalogsift.operators.matching import Keywords, keyword_table, match_name, match_text
+from catalogsift.operators.texts import distinct_fragments
 from catalogsift.sources.schemas import FRAGMENT_KEY, OBJECT_KEY
 from catalogsift.sources.tables import Table
 from catalogsift.sources.workspace import checkpoint
@@ -64,7 +65,8 @@ def frequent_words(definitions: DataFrame, share: float = 0.002) -> DataFrame:
     """
     if not 0 < share <= 1:
         raise ValueError("share must lie between 0 and 1")
-    summaries = Tokenizer(IDENTIFIER_CHARS).common_per_batch(definitions.distinct(), share / 4)
+    fragments = distinct_fragments(definitions)
+    summaries = Tokenizer(IDENTIFIER_CHARS).common_per_batch(fragments, share / 4)
     counts = checkpoint(summaries.groupBy("word").agg(F.sum("uses").alias("occurrences")))
     (total,) = counts.agg(F.sum("occurrences")).first()
     return counts.dropna().where(F.col("occurrences") >= 0.75 * share * (total or 0))

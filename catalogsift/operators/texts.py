@@ -13,7 +13,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalogsift.functions.text import inner_part, outer_parts
 from catalogsift.functions.tokenizer import Tokenizer
+from catalogsift.operators.bloom import BloomFilter
 from catalogsift.sources.schemas import FRAGMENT_KEY, OBJECT_KEY
 from catalogsift.sources.workspace import stash
 
@@ -39,6 +41,25 @@ def has_long_texts(definitions: DataFrame) -> bool:
     return not definitions.where(F.col("seq") > BLOCK_FRAGMENTS).isEmpty()
 
 
+def distinct_fragments(definitions: DataFrame) -> DataFrame:
+    """Each fragment once. Repeats are found by their keys, and hardly any other text is shuffled."""
+    keyed = definitions.withColumn("fragment", F.xxhash64(*FRAGMENT_KEY))
+    repeated = keyed.groupBy("fragment").count().where(F.col("count") > 1)
+    suspects, single = BloomFilter(stash(repeated, "repeats"), "fragment").split(keyed)
+    return single.unionByName(suspects.distinct()).drop("fragment")
+
+
+def unbroken_pieces(definitions: DataFrame, separator: str) -> DataFrame:
+    """All source ``text`` once, in pieces that end only at a separator or at the end of a text.
+
+    Only the ends of the fragments are shuffled, to be joined with those of their neighbours.
+    """
+    text = F.col("text")
+    inner = distinct_fragments(definitions).select(inner_part(text, separator).alias("text"))
+    seams = Passages(definitions, separator, thinned=outer_parts(text, separator))
+    return inner.union(seams.rows.select("text"))
+
+
 def whole_texts(definitions: DataFrame) -> DataFrame:
     """One row per object with its ``text``, ``fragments`` and whether it is ``complete``.
 

@@ -1,11 +1,11 @@
 """Source text as words: a stored index, relevance scores and renaming."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogsift.functions.patterns import check_keywords
@@ -14,13 +14,15 @@ from catalogsift.functions.text import (
     LETTERS,
     any_case_regex,
     computed_once,
+    inner_part,
+    outer_parts,
     standing_alone,
 )
 from catalogsift.functions.tokenizer import Tokenizer
 from catalogsift.operators.texts import Passages, joined_text
-from catalogsift.sources.schemas import OBJECT_KEY
+from catalogsift.sources.schemas import FRAGMENT_KEY, OBJECT_KEY
 from catalogsift.sources.tables import Table
-from catalogsift.sources.workspace import checkpoint
+from catalogsift.sources.workspace import checkpoint, stash
 
 BM25_SATURATION = 1.2
 BM25_LENGTH_WEIGHT = 0.75
@@ -73,20 +75,11 @@ class WordIndex:
 
 
 def relevance_scores(definitions: DataFrame, terms: Iterable[str]) -> DataFrame:
-    """The BM25 ``score`` of each object that has a term among its words, which are runs of letters.
-
-    Each text is reduced to its length and one count per term, so no word is ever shuffled.
-    """
+    """The BM25 ``score`` of each object with a term among its words, which are runs of letters."""
     wanted = [term.lower() for term in check_keywords(terms)]
     uses = [f"uses_{number}" for number in range(len(wanted))]
-    of_term = (F.when(F.col("word") == term, F.col("uses")).otherwise(0) for term in wanted)
-    counts = checkpoint(
-        Passages(definitions)
-        .rows.select(*OBJECT_KEY, F.inline(Tokenizer(LETTERS).counts("text")))
-        .groupBy(*OBJECT_KEY)
-        .agg(F.sum("uses"), *map(F.sum, of_term))
-        .toDF(*OBJECT_KEY, "words", *uses)
-    )
+    counts = _count_terms(definitions, wanted).toDF(*OBJECT_KEY, "words", *uses)
+    counts = checkpoint(counts.where(F.col("words") > 0))
     texts, mean_length, *holders = counts.agg(
         F.count("*"), F.avg("words"), *(F.count_if(F.col(name) > 0) for name in uses)
     ).first()
@@ -128,3 +121,27 @@ def rename_identifier(definitions: DataFrame, old: str, new: str) -> DataFrame:
             .agg(F.sum("replacements").alias("replacements"), joined_text("passage").alias("text"))
         )
     return renamed.where(changes).select(*OBJECT_KEY, "replacements", "text")
+
+
+def _count_terms(definitions: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Per object, its number of words and then the uses of each term.
+
+    A fragment is counted where it is read. Only those counts are shuffled, and the chunks at its
+    two ends, which are counted once they are joined with those of its neighbours.
+    """
+
+    def totals(words: Column) -> Column:
+        def count_in(sums: Column, entry: Column) -> Column:
+            of_term = (F.when(entry["word"] == term, entry["uses"]).otherwise(0) for term in terms)
+            return F.array(*(sums[at] + uses for at, uses in enumerate([entry["uses"], *of_term])))
+
+        return F.aggregate(words, F.array_repeat(F.lit(0).cast("bigint"), len(terms) + 1), count_in)
+
+    text, tokenizer = F.col("text"), Tokenizer(LETTERS)
+    inside = totals(tokenizer.counts(inner_part(text, " "))).alias("totals")
+    outside = outer_parts(text, " ").alias("text")
+    ends = stash(definitions.where(text.isNotNull()).select(*FRAGMENT_KEY, inside, outside), "ends")
+    seams = Passages(ends).rows.select(*OBJECT_KEY, totals(tokenizer.counts(text)).alias("totals"))
+    parts = ends.drop("text").distinct().drop("seq").unionByName(seams)
+    sums = (F.sum(F.col("totals")[at]) for at in range(len(terms) + 1))
+    return parts.groupBy(*OBJECT_KEY).agg(*sums)
