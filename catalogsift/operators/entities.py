@@ -31,9 +31,14 @@ def distinct_objects(catalog: Catalog, *columns: str) -> DataFrame:
     return unpadded.select(*OBJECT_KEY, *columns).distinct()
 
 
+def distinct_schemas(catalog: Catalog) -> DataFrame:
+    """One row per schema, with its key and its name as ``schema``."""
+    return catalog.schemas.select("db", "schema_id", F.col("name").alias("schema")).distinct()
+
+
 def join_schemas(objects: DataFrame, catalog: Catalog) -> DataFrame:
     """Add ``object_name``, as ``schema.name``; objects without a schema are dropped."""
-    joined = objects.join(_distinct_schemas(catalog), ["db", "schema_id"])
+    joined = objects.join(distinct_schemas(catalog), ["db", "schema_id"])
     return joined.withColumn("object_name", qualify_name("schema", "name")).drop("schema")
 
 
@@ -56,7 +61,7 @@ def join_parents(rows: DataFrame, catalog: Catalog) -> DataFrame:
     parents = distinct_objects(catalog, "schema_id", "name", "type", "type_desc").toDF(
         "db", "lookup_id", "parent_schema_id", "parent_name", "parent_type", "parent_type_desc"
     )
-    schemas = _distinct_schemas(catalog).toDF("db", "parent_schema_id", "parent_schema")
+    schemas = distinct_schemas(catalog).toDF("db", "parent_schema_id", "parent_schema")
     has_parent = F.col("parent_object_id") != NO_PARENT
     shown = {
         "parent_object_name": F.when(has_parent, qualify_name("parent_schema", "parent_name")),
@@ -102,7 +107,3 @@ def broker_entities(catalog: Catalog) -> DataFrame:
         for table, kind in BROKER_KINDS.items()
     )
     return reduce(DataFrame.unionByName, tagged)
-
-
-def _distinct_schemas(catalog: Catalog) -> DataFrame:
-    return catalog.schemas.select("db", "schema_id", F.col("name").alias("schema")).distinct()

@@ -18,6 +18,7 @@ from catalogsift.functions.tokenizer import Tokenizer, chunks_with
 from catalogsift.operators.changes import VERSION, is_drop, latest_changes
 from catalogsift.operators.databases import exclude_system_databases
 from catalogsift.operators.entities import distinct_objects, join_schemas, named_objects
+from catalogsift.operators.skew import join_salted
 from catalogsift.operators.texts import Passages
 from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.snapshot import Catalog
@@ -135,8 +136,8 @@ def column_users(catalog: Catalog, keywords: Iterable[str]) -> DataFrame:
         .distinct()
     )
     columns, words = stash(columns, "columns"), stash(words, "words")
-    users = words.withColumnRenamed("from_id", "object_id")
-    mentions = _resolve(tokens.join(users, OBJECT_KEY, "left_semi"), catalog)
+    users = words.select("db", F.col("from_id").alias("object_id")).distinct()
+    mentions = _resolve(join_salted(tokens, users, OBJECT_KEY, spread_by=["token"]), catalog)
     return _triangles(mentions, columns, words).select(
         "db", F.col("to_id").alias("owner_id"), "column_name", "from_id", "uses"
     )
@@ -204,17 +205,16 @@ def _name_tokens(catalog: Catalog) -> DataFrame:
 def _resolve(tokens: DataFrame, catalog: Catalog) -> DataFrame:
     """The tokens of known objects that name another object, as mentions.
 
-    Most dotted tokens are ``alias.column``, which the small table of schemas sheds first.
+    Most dotted tokens are ``alias.column``, which the small table of schemas sheds first. Both
+    other joins are salted: everything may name one object, and one text may name everything.
     """
     prefixes = catalog.schemas.select("db", _first_piece(F.lower("name")).alias("prefix"))
-    return (
-        tokens.withColumn("prefix", _first_piece("token"))
-        .join(prefixes, ["db", "prefix"], "left_semi")
-        .join(_name_tokens(catalog), ["db", "token"])
-        .where(F.col("object_id") != F.col("to_id"))
-        .join(distinct_objects(catalog), OBJECT_KEY)
-        .select("db", F.col("object_id").alias("from_id"), "to_id", "mentions")
-    )
+    prefixed = tokens.withColumn("prefix", _first_piece("token"))
+    names = stash(prefixed.join(prefixes, ["db", "prefix"], "left_semi").drop("prefix"), "names")
+    resolved = join_salted(names, _name_tokens(catalog), ["db", "token"], spread_by=["object_id"])
+    of_others = resolved.where(F.col("object_id") != F.col("to_id"))
+    known = join_salted(of_others, distinct_objects(catalog), OBJECT_KEY, ["token"], among=names)
+    return known.select("db", F.col("object_id").alias("from_id"), "to_id", "mentions")
 
 
 def _triangles(mentions: DataFrame, columns: DataFrame, words: DataFrame) -> DataFrame:
@@ -224,11 +224,15 @@ def _triangles(mentions: DataFrame, columns: DataFrame, words: DataFrame) -> Dat
     everything very many words. So each mention is expanded by whichever of the two is fewer.
     """
     owner, user = ["db", "to_id"], ["db", "from_id"]
-    sized = checkpoint(
-        mentions.join(columns.groupBy(owner).agg(F.count("*").alias("columns")), owner)
-        .join(words.groupBy(user).agg(F.count("*").alias("words")), user)
-        .select(*owner, "from_id", F.expr("columns <= words").alias("by_columns"))
-    )
-    by_columns = sized.where("by_columns").join(columns, owner).join(words, [*user, "word"])
-    by_words = sized.where("NOT by_columns").join(words, user).join(columns, [*owner, "word"])
+    mentions = checkpoint(mentions)
+    widths = columns.groupBy(owner).agg(F.count("*").alias("columns"))
+    lengths = words.groupBy(user).agg(F.count("*").alias("words"))
+    sized = join_salted(mentions, widths, owner, spread_by=["from_id"])
+    sized = join_salted(sized, lengths, user, spread_by=["to_id"], among=mentions)
+    is_narrow = (F.col("columns") <= F.col("words")).alias("is_narrow")
+    sized = checkpoint(sized.select(*owner, "from_id", is_narrow))
+    by_columns = join_salted(sized.where("is_narrow"), columns, owner, spread_by=["from_id"])
+    by_columns = join_salted(by_columns, words, [*user, "word"], spread_by=["to_id"])
+    by_words = join_salted(sized.where("NOT is_narrow"), words, user, spread_by=["to_id"])
+    by_words = join_salted(by_words, columns, [*owner, "word"], spread_by=["from_id"])
     return by_columns.unionByName(by_words)

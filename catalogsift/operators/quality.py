@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogsift.operators.databases import is_system_database
-from catalogsift.operators.entities import SYSTEM_TABLE, distinct_objects, parent_or_self
+from catalogsift.operators.entities import (
+    SYSTEM_TABLE,
+    distinct_objects,
+    distinct_schemas,
+    parent_or_self,
+)
+from catalogsift.operators.skew import join_salted
 from catalogsift.sources.schemas import FRAGMENT_KEY, OBJECT_KEY
 from catalogsift.sources.snapshot import Catalog
 from catalogsift.sources.workspace import stash
@@ -21,7 +27,8 @@ def offending_rows(catalog: Catalog) -> DataFrame:
     by a digest of their text, and only the text of those that offend is fetched.
     """
     digested = catalog.definitions.withColumn("digest", F.xxhash64("text"))
-    bad_fragments = stash(_orphans_and_repeats(digested.drop("text"), catalog), "bad-fragments")
+    fragments = stash(digested.drop("text"), "fragment-digests")
+    bad_fragments = stash(_orphans_and_repeats(fragments, catalog), "bad-fragments")
     texts = digested.join(bad_fragments, FRAGMENT_KEY, "left_semi").distinct()
     findings = {
         "catalog_objects": _faulty_objects(catalog),
@@ -56,7 +63,7 @@ def coverage(catalog: Catalog) -> DataFrame:
     )
     objects = distinct_objects(catalog, "schema_id", "type").join(texts, OBJECT_KEY, "left")
     counts = (
-        _mark_found(objects, "has_schema", catalog.schemas, "db", "schema_id")
+        _mark_schemas(objects, catalog)
         .groupBy("db")
         .agg(
             F.count("*").alias("objects"),
@@ -100,18 +107,19 @@ def load_summary(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _faulty_objects(catalog: Catalog) -> DataFrame:
-    parents = catalog.objects.withColumnRenamed("object_id", "parent")
-    objects = _with_copies(catalog.objects).withColumn("parent", parent_or_self())
-    objects = _mark_found(objects, "has_parent", parents, "db", "parent")
-    objects = _mark_found(objects, "has_schema", catalog.schemas, "db", "schema_id")
+    parents = distinct_objects(catalog).toDF("db", "parent").withColumn("has_parent", F.lit(True))
+    children = catalog.objects.withColumn("parent", parent_or_self())
+    objects = _mark_schemas(_with_copies(children), catalog)
+    marked = join_salted(objects, parents, ["db", "parent"], ["object_id"], "left", among=children)
     return _problems(
-        objects, catalog, no_parent=~F.col("has_parent"), no_schema=~F.col("has_schema")
+        marked, catalog, no_parent=F.isnull("has_parent"), no_schema=~F.col("has_schema")
     )
 
 
 def _orphans_and_repeats(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    owned = _mark_found(_with_copies(rows), "has_object", catalog.objects, *OBJECT_KEY)
-    return _problems(owned, catalog, no_object=~F.col("has_object"))
+    owners = distinct_objects(catalog).withColumn("has_object", F.lit(True))
+    owned = join_salted(_with_copies(rows), owners, OBJECT_KEY, rows.columns, "left", among=rows)
+    return _problems(owned, catalog, no_object=F.isnull("has_object"))
 
 
 def _with_copies(rows: DataFrame) -> DataFrame:
@@ -120,13 +128,13 @@ def _with_copies(rows: DataFrame) -> DataFrame:
 
 def _problems(rows: DataFrame, catalog: Catalog, **tests: Column) -> DataFrame:
     """One row per row and ``problem``: one of ``tests``, or of those that any table can have."""
-    tests |= {"repeated": F.col("copies") > 1, "unknown_database": ~F.col("has_database")}
+    tests |= {"repeated": F.col("copies") > 1, "unknown_database": F.isnull("has_database")}
     problem = F.explode(F.array(*(F.when(test, name) for name, test in tests.items())))
-    rows = _mark_found(rows, "has_database", catalog.databases, "db")
+    catalogued = catalog.databases.select("db", F.lit(True).alias("has_database"))
+    rows = rows.join(catalogued, "db", "left")
     return rows.withColumn("problem", problem).where(F.isnotnull("problem"))
 
 
-def _mark_found(rows: DataFrame, name: str, lookup: DataFrame, *key: str) -> DataFrame:
-    """Add a boolean that tells whether ``lookup`` has a row with the same key."""
-    known = lookup.select(*key).distinct().withColumn(name, F.lit(True))
-    return rows.join(known, list(key), "left").withColumn(name, F.isnotnull(name))
+def _mark_schemas(objects: DataFrame, catalog: Catalog) -> DataFrame:
+    joined = objects.join(distinct_schemas(catalog), ["db", "schema_id"], "left")
+    return joined.withColumn("has_schema", F.isnotnull("schema")).drop("schema")

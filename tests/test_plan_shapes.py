@@ -1,18 +1,26 @@
 """Properties of the physical plans on which the jobs' cost at scale depends."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from catalogsift import Catalog, search_flat
+from catalogsift.operators import words
 from catalogsift.operators.databases import database_scope
 from catalogsift.operators.entities import column_directory
 from catalogsift.operators.hits import BODY, DETAILED_ENTITY, detailed_hits, text_hits
 from catalogsift.operators.matching import keyword_list
+from catalogsift.operators.mentions import column_users, object_mentions
 from catalogsift.operators.occurrences import top_users
+from catalogsift.operators.quality import CHECKED_TABLES, offending_rows
 from catalogsift.operators.report import keyword_matrix
 from catalogsift.operators.saved_searches import run_searches
+from catalogsift.operators.texts import Passages, distinct_fragments
+from catalogsift.sources.snapshot import read_stream
 from catalogsift.sources.workspace import stash
+from catalogsift.streaming.changes import change_alerts
 
 
 @pytest.fixture
@@ -63,13 +71,88 @@ def test_only_the_listed_folders_of_a_divided_snapshot_are_read(spark, shop, pla
     assert [tuple(row) for row in hits.collect()] == [("audit", 10, "lock")]
 
 
-def test_an_owner_of_a_third_of_all_columns_is_split_among_tasks(spark, plan_of):
+@pytest.fixture
+def session(spark):
+    """A session in which a few thousand rows are too many to broadcast or to leave to one task."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    return session
+
+
+@pytest.fixture
+def hot_catalog(session, snapshot_of):
+    """One key has a third of each table's rows, and makes and gets half of the mentions."""
+    ids = range(1, 3000)
+    every_name = " ".join(f"dbo.t{n}" for n in ids)
+    snapshot = snapshot_of(
+        catalog_schemas=[("shop", 1, "dbo")],
+        catalog_objects=[("shop", n, 1, n if n % 3 else -1, f"t{n}", "U ", None) for n in [0, *ids]],
+        catalog_columns=[("shop", n if n % 3 else 0, f"lock{n}") for n in ids],
+        catalog_definitions=[("shop", 0, 1, every_name)]
+        + [("shop", n, 1, "dbo.t0 lock3") for n in ids]
+        + [("shop", 0, n, " ") for n in range(2, 1500)],
+    )
+    return Catalog.from_folder(session, snapshot)
+
+
+def largest_task_share(rows):
+    tasks = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
+def test_validation_spreads_a_hot_owner_and_a_hot_parent(hot_catalog):
+    offending = offending_rows(hot_catalog)
+    for table in CHECKED_TABLES:
+        assert largest_task_share(offending.where(F.col("table_name") == table)) < 0.1
+
+
+def test_mentions_of_a_hub_and_by_a_large_text_are_spread(hot_catalog, plan_of):
+    mentions = object_mentions(hot_catalog)
+    assert largest_task_share(mentions) < 0.1
+    keys = re.findall(r"Exchange\nInput .*mentions#.*\nArguments: (.*)", plan_of(mentions))
+    assert len(keys) == 2 and all("salt" in key for key in keys)
+
+
+def test_the_users_of_a_hub_are_spread(hot_catalog):
+    users = column_users(hot_catalog, ["lock"])
+    assert users.count() == 2999
+    assert largest_task_share(users) < 0.1
+
+
+def test_only_repeated_fragments_are_shuffled_to_count_once(catalog_of):
+    rows = [("shop", n, 1, f"text {n}") for n in range(3000)]
+    fragments = distinct_fragments(catalog_of(catalog_definitions=rows + rows[:30] * 2).definitions)
+    found = fragments.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:-1] for row in found) == rows
+    # The table is one file, so the rows that met no exchange are still in its one task.
+    assert sum(row.task == 0 for row in found) > 2900
+
+
+def test_relevance_scores_join_only_the_ends_of_fragments(catalog_of, monkeypatch):
+    rows = [("shop", 1, 1, "a " + "lock " * 500 + "lo"), ("shop", 1, 2, "ck and more lock")]
+    joined = []
+    monkeypatch.setattr(words, "Passages", lambda ends: joined.append(ends) or Passages(ends))
+    scores = words.relevance_scores(catalog_of(catalog_definitions=rows * 2).definitions, ["lock"])
+    assert [row.words for row in scores.collect()] == [505]
+    assert {row.text for ends in joined for row in ends.collect()} == {"a lo", "ck lock"}
+
+
+def test_alerts_keep_state_for_hits_only_and_shuffle_no_text(spark, awkward, tmp_path):
+    databases = database_scope(Catalog.from_folder(spark, awkward).databases)
+    changes = read_stream(spark, awkward, "object_changes")
+    feed = change_alerts(changes, databases, keyword_list(["no such word"]), str(tmp_path))
+    stream = feed.start(availableNow=True)
+    stream.awaitTermination()
+    assert stream.lastProgress.numInputRows > 0
+    assert [state.numRowsTotal for state in stream.lastProgress.stateOperators] == [0]
+    assert not {"text", "value", "folded"} & set(feed.rows.columns)
+
+
+def test_an_owner_of_a_third_of_all_columns_is_split_among_tasks(session, plan_of):
     statements = {
         "catalog_schemas": "SELECT 'shop' db, 1L schema_id, 'dbo' name",
         "catalog_objects": (
