@@ -2,91 +2,126 @@
 
 A word's profile says how much more often than by chance each other word stands directly before
 or after it (positive pointwise mutual information). Words with similar profiles fill the same
-slots, as ``nolock`` and ``readpast`` do.
+slots, as ``nolock`` and ``readpast`` do. So do all general nouns, which would find everything, so
+similarity is weighed by what makes a useful keyword.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogsift.functions.patterns import keyword_regex_column
 from catalogsift.functions.text import LETTERS, computed_once, plain_words
 from catalogsift.functions.tokenizer import INNER_CAPITALS, LINE_END, Tokenizer
-from catalogsift.operators.texts import Passages
-from catalogsift.sources.workspace import checkpoint, stash
+from catalogsift.operators.skew import join_salted
+from catalogsift.operators.texts import unbroken_pieces
+from catalogsift.sources.workspace import stash
+
+# A word, or a pair of words, counts half when it was seen this often. Nothing is cut off.
+HALF_TRUSTED_USES = 3
+HALF_TRUSTED_PAIRS = 1
+# What is left of the score of a word that shares no three letters with the keyword.
+UNLIKE_SPELLING = 0.15
 
 _PLAIN_WORDS = Tokenizer(LETTERS, rewrites=(INNER_CAPITALS,))
-_SHORTEST_WORD = 3
+_SLOT = ["side", "neighbour"]
+_ENTRY = "struct<word: string, uses: long, side: string, neighbour: string>"
 
 
 def suggest_keywords(
-    definitions: DataFrame,
-    columns: DataFrame,
-    watchlist: DataFrame,
-    places: int = 10,
-    min_uses: int = 10,
-    min_similarity: float = 0.2,
+    definitions: DataFrame, columns: DataFrame, watchlist: DataFrame, places: int = 10
 ) -> DataFrame:
-    """For each keyword, the words that are used most like it, by cosine ``similarity``.
+    """For each keyword, the words with the best ``score`` among all that are used like it.
 
-    A keyword of several words has the sum of their profiles. Left out are the keyword's own words,
-    words that it already finds, words on the list, and what is mostly noise: very short words,
-    those with fewer than ``min_uses`` uses, and a likeness below ``min_similarity``.
+    The score is the cosine ``similarity`` of the profiles, lowered for a word that is about as
+    similar to every word, that has few ``uses`` to judge by, that is much commoner than the
+    keyword, or that is spelled unlike it. A keyword of several words has the sum of their
+    profiles. Left out are its own words, words that it already finds, and words on the list.
     """
-    texts = Passages(definitions, breaks=LINE_END).rows.select("text")
-    pairs = _PLAIN_WORDS.neighbours(texts.union(columns.distinct().select("name")))
-    profiles = stash(_profiles(pairs, min_uses), "word-profiles")
+    texts = unbroken_pieces(definitions, LINE_END).union(columns.distinct().select("name"))
+    entries = _profiles(_PLAIN_WORDS.neighbours(texts))
+    words = stash(_describe_words(entries), "words")
+
     own_words = plain_words(F.col("keyword"))
+    parts = watchlist.select("keyword", F.explode(F.array_distinct(own_words)).alias("word"))
     wanted = (
-        watchlist.select("keyword", F.explode(F.array_distinct(own_words)).alias("word"))
-        .join(profiles, "word")
-        .groupBy("keyword", "side", "neighbour")
-        .agg(F.sum("weight").alias("weight"))
+        parts.join(words, "word")
+        .join(entries.drop("uses"), "word")
+        .groupBy("keyword", *_SLOT)
+        .agg(F.sum(F.col("weight") / F.col("length")).alias("wanted"), F.min("uses").alias("uses"))
     )
+    wanted = stash(wanted, "keyword-profiles")
+    keywords = wanted.groupBy("keyword").agg(
+        _length("wanted").alias("keyword_length"), F.min("uses").alias("keyword_uses")
+    )
+
     listed = watchlist.select(F.lower("keyword").alias("word"))
     already_found = F.rlike("word", keyword_regex_column(F.lower("keyword")))
     known = already_found | F.array_contains(own_words, F.col("word"))
-    ranking = Window.partitionBy("keyword").orderBy(F.desc("similarity"), "word")
+    ranking = Window.partitionBy("keyword").orderBy(F.desc("score"), "word")
     return (
-        _normalized(wanted, "keyword")
-        .withColumnRenamed("weight", "wanted")
-        .join(profiles.join(listed, "word", "left_anti"), ["side", "neighbour"])
-        .groupBy("keyword", "word", "uses")
-        .agg(F.round(F.sum(F.col("wanted") * F.col("weight")), 6).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+        join_salted(entries.drop("uses"), wanted.drop("uses"), _SLOT, spread_by=["word"])
+        .groupBy("keyword", "word")
+        .agg(F.sum(F.col("wanted") * F.col("weight")).alias("product"))
+        .join(words, "word")
+        .join(listed, "word", "left_anti")
+        .join(keywords, "keyword")
         .withColumn("known", computed_once(known))
         .where(~F.col("known"))
+        .withColumn("similarity", F.col("product") / F.col("length") / F.col("keyword_length"))
+        .withColumns({"score": F.round(_score(), 9), "similarity": F.round("similarity", 6)})
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
-        .select("keyword", "place", F.col("word").alias("suggestion"), "similarity", "uses")
+        .select("keyword", "place", F.col("word").alias("suggestion"), "score", "similarity", "uses")
     )
 
 
-def _profiles(pairs: DataFrame, min_uses: int) -> DataFrame:
-    """Unit-length profiles, as ``word``, ``uses``, ``side``, ``neighbour`` and ``weight``."""
-    pairs = checkpoint(pairs)
+def _score() -> Column:
+    similarity, uses, keyword_uses = F.col("similarity"), F.col("uses"), F.col("keyword_uses")
+    distinctive = similarity / (similarity + F.col("usual_similarity"))
+    trusted = uses / (uses + HALF_TRUSTED_USES)
+    narrow = keyword_uses / (keyword_uses + uses)
+    one, other = _trigrams(F.lower("keyword")), _trigrams(F.col("word"))
+    alike = 2 * F.size(F.array_intersect(one, other)) / (F.size(one) + F.size(other))
+    spelling = UNLIKE_SPELLING + (1 - UNLIKE_SPELLING) * alike
+    return similarity * distinctive * trusted * narrow * spelling
+
+
+def _trigrams(word: Column) -> Column:
+    framed = F.concat(F.lit(" "), word, F.lit(" "))
+    return F.array_distinct(F.regexp_extract_all(framed, F.lit("(?s)(?=(...))."), 1))
+
+
+def _profiles(pairs: DataFrame) -> DataFrame:
+    """Profiles as ``word``, ``uses``, ``side``, ``neighbour`` and a positive ``weight``."""
+    pairs = counted = stash(pairs, "word-pairs")
     uses = stash(pairs.groupBy("first").agg(F.sum("count").alias("uses")), "word-uses")
     (total,) = uses.agg(F.sum("uses").cast("double")).first()
-    common = uses.where(F.col("uses") >= min_uses)
-    for end in ("first", "second"):
-        pairs = pairs.join(common.toDF(end, f"{end}_uses"), end)
-    surprise = F.log(F.col("count") * (total or 0.0) / F.col("first_uses") / F.col("second_uses"))
-    views = (
-        F.struct(
-            F.col(word).alias("word"),
-            F.col(f"{word}_uses").alias("uses"),
-            F.lit(side).alias("side"),
-            F.col(neighbour).alias("neighbour"),
-        )
-        for word, side, neighbour in [("first", "after", "second"), ("second", "before", "first")]
+    views = []
+    for word, side, neighbour in [("first", "after", "second"), ("second", "before", "first")]:
+        lookup = uses.toDF(word, f"{word}_uses")
+        counted = join_salted(counted, lookup, [word], spread_by=[neighbour], among=pairs)
+        views.append(F.struct(word, f"{word}_uses", F.lit(side), neighbour).cast(_ENTRY))
+    count = F.col("count")
+    surprise = F.log(count * (total or 0.0) / F.col("first_uses") / F.col("second_uses"))
+    weight = surprise * count / (count + HALF_TRUSTED_PAIRS)
+    entries = counted.select(F.inline(F.array(*views)), weight.alias("weight"))
+    return stash(entries.where((F.col("weight") > 0) & (F.col("word") != LINE_END)), "profiles")
+
+
+def _describe_words(entries: DataFrame) -> DataFrame:
+    """Each word's ``uses``, the ``length`` of its profile, and its ``usual_similarity``.
+
+    The mean similarity to all words is the product with their mean profile, so it needs no pairs.
+    """
+    lengths = stash(entries.groupBy("word").agg(_length("weight").alias("length")), "lengths")
+    units = entries.join(lengths, "word").withColumn("weight", F.col("weight") / F.col("length"))
+    mean = units.groupBy(*_SLOT).agg((F.sum("weight") / max(lengths.count(), 1)).alias("mean"))
+    return (
+        join_salted(units, mean, _SLOT, spread_by=["word"], among=entries)
+        .groupBy("word", "uses", "length")
+        .agg(F.sum(F.col("weight") * F.col("mean")).alias("usual_similarity"))
     )
-    entries = pairs.select(F.inline(F.array(*views)), surprise.alias("weight"))
-    is_telling = (F.col("weight") > 0) & (F.octet_length("word") >= _SHORTEST_WORD)
-    return _normalized(entries.where(is_telling), "word")
 
 
-def _normalized(vectors: DataFrame, key: str) -> DataFrame:
-    """Sparse vectors, given as one row per entry, scaled to unit length."""
-    length = F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
-    lengths = checkpoint(vectors.groupBy(key).agg(length))
-    scaled = vectors.join(lengths, key).withColumn("weight", F.col("weight") / F.col("length"))
-    return scaled.drop("length")
+def _length(weight: str) -> Column:
+    return F.sqrt(F.sum(F.col(weight) ** 2))

@@ -1,22 +1,18 @@
 """Sorting objects into topics by the words of their source text."""
 
-from math import log
-
-import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, HashingTF
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogsift.functions.text import LETTERS
 from catalogsift.functions.tokenizer import INNER_CAPITALS, Tokenizer
+from catalogsift.operators.skew import join_salted
 from catalogsift.operators.texts import Passages
 from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.workspace import checkpoint, stash
 
-MAX_VOCABULARY = 20_000
+HASHED_FEATURES = 1 << 18
 LABEL_WORDS = 5
 
 # Words of three letters or more, but not the schema or alias before a dot.
@@ -38,53 +34,63 @@ def topic_groups(
 ) -> DataFrame:
     """Give each distinct object a ``topic``, with the ``topic_words`` that set it apart.
 
-    Texts are TF-IDF vectors, clustered by spherical k-means. Topics are numbered from 1, the
-    largest first. An object without any telling word is in topic 0, so that none is lost.
+    All words of a text are hashed into a TF-IDF vector, and the vectors are clustered by spherical
+    k-means. Topics are numbered from 1, the largest first; there are fewer than asked for if the
+    texts do not differ enough. An object with no words but those that all have is in topic 0.
     """
+    if topics < 2:
+        raise ValueError("topics must be at least 2")
     objects = stash(objects.select(*OBJECT_KEY), "objects")
     texts = Passages(definitions.join(objects, OBJECT_KEY, "left_semi"))
     counts = stash(texts.words(_SUBJECT_WORDS).where(~F.col("word").isin(SQL_WORDS)), "words")
-    labels, sorted_objects = [[]], objects.withColumn("topic", F.lit(0))
-    if rarities := _telling_words(counts, objects.count()):
-        words = list(rarities)
-        vectors = _vectors(counts, rarities)
+    assigned, labels = objects.withColumn("topic", F.lit(0)), []
+    if not counts.isEmpty() and not (vectors := _vectors(counts)).isEmpty():
         model = KMeans(k=topics, seed=seed, distanceMeasure="cosine", maxIter=15).fit(vectors)
-        sizes, centres = model.summary.clusterSizes, model.clusterCenters()
-        by_size = sorted(range(len(centres)), key=lambda cluster: -sizes[cluster])
-        typical = np.average(centres, axis=0, weights=sizes)
-        for lead in (centres[cluster] - typical for cluster in by_size):
-            furthest = (-lead).argsort(kind="stable")[:LABEL_WORDS]
-            labels.append([words[at] for at in furthest if lead[at] > 0])
-        topic = F.array_position(F.lit(by_size), F.col("prediction")).cast("int").alias("topic")
-        assigned = model.transform(vectors).select(*OBJECT_KEY, topic)
-        sorted_objects = objects.join(assigned, OBJECT_KEY, "left").fillna(0, "topic")
-    label = F.get(F.lit(labels).cast("array<array<string>>"), "topic")
+        clustered = stash(model.transform(vectors).drop("features"), "clusters")
+        sizes = dict(clustered.groupBy("prediction").count().collect())
+        by_size = sorted(sizes, key=lambda cluster: (-sizes[cluster], cluster))
+        topic = F.array_position(F.lit(by_size), F.col("prediction")).cast("int")
+        assigned = clustered.select(*OBJECT_KEY, topic.alias("topic"))
+        labels = _labels(counts, assigned, [sizes[cluster] for cluster in by_size])
+    label = F.get(F.lit([[], *labels]).cast("array<array<string>>"), "topic")
+    sorted_objects = objects.join(assigned, OBJECT_KEY, "left").fillna(0, "topic")
     return sorted_objects.withColumn("topic_words", label)
 
 
-def _telling_words(counts: DataFrame, objects: int) -> dict[str, float]:
-    """The commonest words that several objects share but most lack, with their rarity."""
-    holders = counts.groupBy("word").agg(F.count("*").alias("holders"))
-    shared = holders.where(F.col("holders").between(2, objects / 2))
-    chosen = shared.orderBy(F.desc("holders"), "word").limit(MAX_VOCABULARY).collect()
-    return {row.word: log(objects / row.holders) for row in chosen}
-
-
-def _vectors(counts: DataFrame, rarities: dict[str, float]) -> DataFrame:
-    """One vector per object that has a telling word; a word counts by the log of its uses."""
-    damped = F.array_repeat("word", F.ceil(F.log2(F.col("uses") + 1)).cast("int"))
-    vocabulary = counts.sparkSession.range(1).select(
-        F.explode(F.split(F.lit(" ".join(rarities)), " ")).alias("word")
-    )
+def _vectors(counts: DataFrame) -> DataFrame:
+    """The vectors that are not zero. A word counts by the log of its uses."""
+    # Folding words into features first bounds the bag of even the longest text.
+    feature = F.pmod(F.xxhash64("word"), F.lit(4 * HASHED_FEATURES)).alias("feature")
+    damped = F.array_repeat("feature", F.ceil(F.log2(F.col("uses") + 1)).cast("int"))
     bags = (
-        counts.join(F.broadcast(vocabulary), "word", "left_semi")
+        counts.groupBy(*OBJECT_KEY, feature)
+        .agg(F.sum("uses").alias("uses"))
         .groupBy(*OBJECT_KEY)
         .agg(F.flatten(F.collect_list(damped)).alias("bag"))
         .sortWithinPartitions(*OBJECT_KEY)
     )
-    weights = Vectors.dense(list(rarities.values()))
-    stages = [
-        CountVectorizerModel.from_vocabulary(list(rarities), inputCol="bag", outputCol="uses"),
-        ElementwiseProduct(scalingVec=weights, inputCol="uses", outputCol="features"),
-    ]
-    return checkpoint(PipelineModel(stages).transform(bags).select(*OBJECT_KEY, "features"))
+    hashing = HashingTF(numFeatures=HASHED_FEATURES, inputCol="bag", outputCol="uses")
+    hashed = checkpoint(hashing.transform(bags).drop("bag"))
+    weighted = IDF(inputCol="uses", outputCol="features").fit(hashed).transform(hashed)
+    return checkpoint(weighted.drop("uses")).where(F.array_max(F.unwrap_udt("features").values) > 0)
+
+
+def _labels(counts: DataFrame, assigned: DataFrame, sizes: list[int]) -> list[list[str]]:
+    """For each topic, the words whose share of its objects most exceeds their share of the rest."""
+    size = F.element_at(F.lit(sizes), F.col("topic"))
+    elsewhere = F.sum("count").over(Window.partitionBy("word")) - F.col("count")
+    lead = F.col("count") / size - elsewhere / F.greatest(sum(sizes) - size, F.lit(1))
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("lead"), "word"))
+    leading = (
+        join_salted(counts, assigned, OBJECT_KEY, spread_by=["word"])
+        .groupBy("topic", "word")
+        .count()
+        .withColumn("lead", lead)
+        .where(F.col("lead") > 0)
+        .select("topic", place.alias("place"), "word")
+        .where(F.col("place") <= LABEL_WORDS)
+    )
+    labels = [[] for _ in sizes]
+    for topic, _, word in sorted(leading.collect()):
+        labels[topic - 1].append(word)
+    return labels

@@ -34,12 +34,12 @@ def hit_relevance_model(
 
 
 def related_keyword_suggestions(
-    spark: SparkSession, snapshot: str, *, places: int = 10, min_uses: int = 10
+    spark: SparkSession, snapshot: str, *, places: int = 10
 ) -> DataFrame:
     """Suggest for each watch keyword the words that source text and column names use like it."""
     columns = exclude_system_databases(read_table(spark, snapshot, "catalog_columns"))
     watchlist = read_table(spark, snapshot, "watch_keywords")
-    return suggest_keywords(user_definitions(spark, snapshot), columns, watchlist, places, min_uses)
+    return suggest_keywords(user_definitions(spark, snapshot), columns, watchlist, places)
 
 
 def hit_topic_groups(

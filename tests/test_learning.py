@@ -1,9 +1,12 @@
 """The models recover what was planted, and hold up on verdicts that they have not seen."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
+import pytest
 
 from catalogsift.plans import learning
 from catalogsift.sources.snapshot import read_table
@@ -55,6 +58,25 @@ def test_suggestions_fill_the_same_slots(spark, snapshot_of):
     assert suggested == {"NOLOCK": set(hints[1:]), "voucher": set(things[1:])}
 
 
+def test_suggestions_for_the_sample_are_specific_and_reach_rare_keywords(spark, data_folder):
+    suggested = defaultdict(set)
+    sample = str(data_folder / "sf0.01")
+    for row in learning.related_keyword_suggestions(spark, sample, places=5).collect():
+        suggested[row.keyword].add(row.suggestion)
+    general_nouns = {"order", "payment", "account", "customer", "batch"}
+    assert len(suggested["deadlock"] & {"dedlock", "deadlok", "deadlck", "daedlock"}) >= 2
+    assert suggested["deadlock"].isdisjoint(general_nouns)
+    assert "rowlock" in suggested["NOLOCK"]
+    assert suggested["cursor"]
+
+
+def test_a_word_seen_once_and_cut_by_a_fragment_is_suggested(spark, snapshot_of):
+    fragments = [("shop", 1, 1, "open tx now\nopen c"), ("shop", 1, 2, "x now\nsomething else")]
+    snapshot = snapshot_of(catalog_definitions=fragments * 2, watch_keywords=[("tx",)])
+    rows = learning.related_keyword_suggestions(spark, snapshot).collect()
+    assert [(row.suggestion, row.similarity, row.uses) for row in rows] == [("cx", 1.0, 1)]
+
+
 def test_topics_follow_the_subject_and_lose_no_object(spark, snapshot_of):
     chance = random.Random(8)
     subjects = [
@@ -76,3 +98,40 @@ def test_topics_follow_the_subject_and_lose_no_object(spark, snapshot_of):
         assert set(row.topic_words) <= set(subjects[row.object_id % 3])
     assert members.pop(0) == {60}
     assert sorted(map(sorted, members.values())) == [list(range(n, 60, 3)) for n in range(3)]
+
+
+BILLING, SHIPPING, STAFF = "invoice payment refund", "berth cargo pallet", "bonus roster salary"
+COMMONER_WORDS = " ".join(map("".join, product("qx", *[ascii_lowercase] * 3)))
+
+# How many objects have each text, and how many topics are asked for.
+SUBJECTS = {
+    "fewer texts than topics": ({BILLING: 120, SHIPPING: 100, STAFF: 80}, 12),
+    "one subject holds most objects": ({BILLING: 90, SHIPPING: 6, STAFF: 4}, 3),
+    "a subject behind 35,000 commoner words": ({COMMONER_WORDS: 6, BILLING: 5}, 2),
+}
+
+
+def topics_of(spark, snapshot_of, texts, topics):
+    snapshot = snapshot_of(
+        catalog_databases=[("shop", IGNORES_CASE)],
+        catalog_definitions=[("shop", n, 1, f"lock {text}") for n, text in enumerate(texts)],
+    )
+    return sorted(learning.hit_topic_groups(spark, snapshot, topics=topics).collect())
+
+
+@pytest.mark.parametrize("case", SUBJECTS)
+def test_each_subject_gets_a_topic_of_its_own(spark, snapshot_of, together, case):
+    def run(case):
+        sizes, topics = SUBJECTS[case]
+        return topics_of(spark, snapshot_of, Counter(sizes).elements(), topics)
+
+    expected = [
+        (topic, text.split()[:5])
+        for topic, (text, size) in enumerate(SUBJECTS[case][0].items(), 1)
+        for _ in range(size)
+    ]
+    assert [(row.topic, row.topic_words) for row in together(run)] == expected
+
+
+def test_a_single_object_has_nothing_to_set_it_apart(spark, snapshot_of):
+    assert list(map(tuple, topics_of(spark, snapshot_of, [BILLING], 12))) == [("shop", 0, 0, [])]
