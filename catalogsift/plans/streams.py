@@ -1,6 +1,7 @@
 """The streaming jobs, each run until it has caught up.
 
-Run again with the same ``output``, a job resumes and reads only the files that are new.
+Run again with the same ``output``, a job resumes and reads only the files that are new. A
+micro-batch takes at most ``files_per_batch`` files, so a stop within a backlog loses only those.
 """
 
 from collections.abc import Sequence
@@ -14,27 +15,34 @@ from catalogsift.streaming.changes import change_alerts, current_matches, daily_
 from catalogsift.streaming.fragments import completed_matches
 from catalogsift.streaming.requests import answered_requests
 
+FILES_PER_BATCH = 1_000
+
 
 def stream_definition_search(
     spark: SparkSession,
     snapshot: str,
     *,
     keywords: Sequence[str] = DEAD_LOCK,
+    files_per_batch: int = FILES_PER_BATCH,
     output: str | None = None,
 ) -> DataFrame:
     """Report each object as soon as the fragments that have arrived hold every keyword."""
-    fragments = read_stream(spark, snapshot, "catalog_definitions")
+    fragments = read_stream(spark, snapshot, "catalog_definitions", files_per_batch)
     catalog = Catalog.from_folder(spark, snapshot)
     folder = output or new_folder(spark, "streamed-search")
     return completed_matches(fragments, catalog, keywords, folder).catch_up()
 
 
 def stream_change_alerts(
-    spark: SparkSession, snapshot: str, *, output: str | None = None
+    spark: SparkSession,
+    snapshot: str,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    output: str | None = None,
 ) -> DataFrame:
     """Raise one alert for each change whose name or new text holds a watch keyword."""
     _, databases = open_catalog(spark, snapshot)
-    changes = read_stream(spark, snapshot, "object_changes")
+    changes = read_stream(spark, snapshot, "object_changes", files_per_batch)
     folder = output or new_folder(spark, "change-alerts")
     return change_alerts(changes, databases, watch_keywords(spark, snapshot), folder).catch_up()
 
@@ -44,11 +52,12 @@ def stream_current_matches(
     snapshot: str,
     *,
     keywords: Sequence[str] = DEAD_LOCK,
+    files_per_batch: int = FILES_PER_BATCH,
     output: str | None = None,
 ) -> DataFrame:
     """Keep a live table of the changed objects that hold a keyword now."""
     _, databases = open_catalog(spark, snapshot)
-    changes = read_stream(spark, snapshot, "object_changes")
+    changes = read_stream(spark, snapshot, "object_changes", files_per_batch)
     folder = output or new_folder(spark, "current-matches")
     return with_flags(current_matches(changes, databases, keywords, folder).catch_up(), keywords)
 
@@ -58,19 +67,24 @@ def stream_daily_keyword_counts(
     snapshot: str,
     *,
     keywords: Sequence[str] = (*DEAD_LOCK, "nolock"),
+    files_per_batch: int = FILES_PER_BATCH,
     output: str | None = None,
 ) -> DataFrame:
     """Count per day, database and keyword the changes that hold it, keeping late ones apart."""
     _, databases = open_catalog(spark, snapshot)
-    changes = read_stream(spark, snapshot, "object_changes")
+    changes = read_stream(spark, snapshot, "object_changes", files_per_batch)
     folder = output or new_folder(spark, "daily-counts")
     return daily_counts(changes, databases, keywords, folder).catch_up()
 
 
 def stream_saved_searches(
-    spark: SparkSession, snapshot: str, *, output: str | None = None
+    spark: SparkSession,
+    snapshot: str,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    output: str | None = None,
 ) -> DataFrame:
     """Answer search requests as they arrive, and log the outcome of each."""
-    requests = read_stream(spark, snapshot, "saved_searches")
+    requests = read_stream(spark, snapshot, "saved_searches", files_per_batch)
     folder = output or new_folder(spark, "answered-requests")
     return answered_requests(requests, Catalog.from_folder(spark, snapshot), folder).catch_up()

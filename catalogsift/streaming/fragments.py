@@ -31,8 +31,9 @@ def completed_matches(
 
     def write_batch(objects: DataFrame, batch_id: int) -> None:
         # Caching computes the batch in full, which a join to an empty table would not.
-        objects.persist().count()
         try:
+            if objects.persist().count() == 0:
+                return
             few = catalog.objects.join(objects, OBJECT_KEY, "left_semi")
             named = join_objects(objects, catalog.replacing(catalog_objects=few))
             append_once(table, exclude_system_objects(named).select(*table.schema.names), batch_id)

@@ -1,19 +1,21 @@
 """Streams end with the batch result, however rows arrive and wherever a run is cut off."""
 
 import random
+import shutil
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from catalogsift.plans import streams_sql
+from catalogsift.plans import streams, streams_sql
 from catalogsift.plans.common import DEAD_LOCK, open_catalog, watch_keywords
 from catalogsift.sources.snapshot import read_stream
+from catalogsift.sources.tables import Table
 from catalogsift.streaming.changes import change_alerts, current_matches, daily_counts, with_flags
 from catalogsift.streaming.fragments import completed_matches
 from catalogsift.streaming.requests import answered_requests
 from tests.comparing import assert_same_result, run_sql
-from tests.snapshots import awkward_tables, write_table
+from tests.snapshots import SHOP, awkward_tables, write_table
 
 # The table that each stream reads, and what it must end with.
 STREAMS = {
@@ -79,3 +81,24 @@ def test_a_match_is_written_when_its_last_keyword_arrives(spark, shop, tmp_path)
         matches = completed_matches(fragments, shop, DEAD_LOCK, str(tmp_path / "output")).catch_up()
         found.append([row.object_name for row in matches.collect()])
     assert found == [[], ["dbo.two_parts"], ["dbo.two_parts"]]
+
+
+def test_a_job_resumes_in_the_middle_of_a_backlog(spark, snapshot_of, tmp_path, monkeypatch):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    shutil.copytree(snapshot_of(**SHOP), inbox, ignore=shutil.ignore_patterns("*definitions*"))
+    for object_id in (1, 2, 3):
+        deliver(inbox, "catalog_definitions", object_id, [("shop", object_id, 1, "deadlock")])
+    append, attempts = Table.append, []
+
+    def fail_once(table, rows, label):
+        attempts.append(label)
+        if len(attempts) == 2:
+            raise InterruptedError("stopped in the backlog")
+        append(table, rows, label)
+
+    monkeypatch.setattr(Table, "append", fail_once)
+    with pytest.raises(StreamingQueryException, match="stopped in the backlog"):
+        streams.stream_definition_search(spark, str(inbox), files_per_batch=1, output=output)
+    found = streams.stream_definition_search(spark, str(inbox), files_per_batch=1, output=output)
+    assert sorted(row.object_id for row in found.collect()) == [1, 2, 3]
+    assert attempts == ["batch0", "batch1", "batch1", "batch2"]
