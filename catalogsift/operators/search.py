@@ -1,6 +1,6 @@
 """The two keyword searches: flat and detailed."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,7 @@ def search_flat(
     scope: str = "body",
     all_databases: bool = False,
     pool_names: bool = False,
+    ranked: bool | None = None,
 ) -> DataFrame:
     """Find the objects and columns that hold the keywords, as one ranking over all databases.
 
@@ -56,8 +57,9 @@ def search_flat(
         match: ``all`` or ``any`` of the keywords.
         scope: ``body`` for source text, or ``both`` for object and column names as well.
         all_databases: Search every user database; this takes the place of ``databases``.
-        pool_names: Let entities of the same name, in any database, share their keywords. The
-            result is then unordered, with ``multiplicity`` in place of ``sort_rank``.
+        pool_names: Let entities of the same name, in any database, share their keywords, and add
+            their ``multiplicity``.
+        ranked: Order the rows and add ``sort_rank``; by default, unless names are pooled.
 
     Returns:
         ``db``, ``object_name``, ``type``, ``type_desc``, a flag per keyword, and ``sort_rank``.
@@ -76,11 +78,10 @@ def search_flat(
     words = wanted.words
     if pool_names:
         matrix = pooled_matrix(hits, FLAT_ENTITY, words, [F.lower("object_name")], F.lit(1))
-        report, last = apply_match_rule(matrix, match), "multiplicity"
     else:
         matrix = keyword_matrix(hits, FLAT_ENTITY, words)
-        report, last = order_flat(apply_match_rule(matrix, match)), "sort_rank"
-    return name_flags(report, words, FLAT_ENTITY, [last])
+    report, last = _finish(apply_match_rule(matrix, match), order_flat, pool_names, ranked)
+    return name_flags(report, words, FLAT_ENTITY, last)
 
 
 def search_detailed(
@@ -92,6 +93,7 @@ def search_detailed(
     scope: str = "names",
     include_system: bool = False,
     pool_names: bool = False,
+    ranked: bool | None = None,
 ) -> DataFrame:
     """Find the objects, columns and broker entities that hold the keywords, with their parents.
 
@@ -107,8 +109,8 @@ def search_detailed(
         scope: ``names``, ``body`` for source text, or ``both``.
         include_system: Also search system tables and their columns.
         pool_names: Let entities of one database, set, name and parent name share their keywords,
-            and count a database once per listing. The result is then unordered, with
-            ``multiplicity`` in place of ``sort_rank``.
+            and add their ``multiplicity``, in which a database counts once per listing.
+        ranked: Order the rows and add ``sort_rank``; by default, unless names are pooled.
 
     Returns:
         ``db``, the entity's and its parent's name, type and type description, a flag per keyword,
@@ -129,11 +131,19 @@ def search_detailed(
         parent = F.lower(F.coalesce("parent_object_name", F.lit("")))
         pool = ["db", "set", F.lower("object_name"), parent]
         matrix = pooled_matrix(hits, DETAILED_ENTITY, words, pool, times_listed("db", databases))
-        report, last = apply_match_rule(matrix, match), "multiplicity"
     else:
         matrix = keyword_matrix(hits, DETAILED_ENTITY, words)
-        report, last = order_detailed(apply_match_rule(matrix, match)), "sort_rank"
-    return name_flags(report, words, DETAILED_ENTITY[:-1], ["set", last])
+    report, last = _finish(apply_match_rule(matrix, match), order_detailed, pool_names, ranked)
+    return name_flags(report, words, DETAILED_ENTITY[:-1], ["set", *last])
+
+
+def _finish(
+    report: DataFrame, order: Callable[[DataFrame], DataFrame], pooled: bool, ranked: bool | None
+) -> tuple[DataFrame, list[str]]:
+    """The report, in order if that is wanted, and the names of its last columns."""
+    last = ["multiplicity"] if pooled else []
+    is_ranked = not pooled if ranked is None else ranked
+    return (order(report), [*last, "sort_rank"]) if is_ranked else (report, last)
 
 
 def _check_option(name: str, value: object, choices: Collection[object]) -> None:

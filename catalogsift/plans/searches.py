@@ -41,12 +41,25 @@ def search_flat_any_keyword(
 
 
 def search_flat_pooled(
-    spark: SparkSession, snapshot: str, *, keywords: Sequence[str] = DEAD_LOCK, match: str = "all"
+    spark: SparkSession,
+    snapshot: str,
+    *,
+    keywords: Sequence[str] = DEAD_LOCK,
+    databases: DatabaseList = None,
+    match: str = "all",
+    scope: str = "both",
+    ranked: bool = False,
 ) -> DataFrame:
     """Search with all installations of a name taken together, as if they were one entity."""
-    catalog = Catalog.from_folder(spark, snapshot)
     return search.search_flat(
-        catalog, keywords, all_databases=True, scope="both", match=match, pool_names=True
+        Catalog.from_folder(spark, snapshot),
+        keywords,
+        databases,
+        match=match,
+        scope=scope,
+        all_databases=databases is None,
+        pool_names=True,
+        ranked=ranked,
     )
 
 
@@ -103,10 +116,21 @@ def search_detailed_pooled(
     keywords: Sequence[str] = DEAD_LOCK,
     databases: DatabaseList = "ledger_core, LEDGER_CORE, Orders_EU, depot_fr, billing_bin",
     match: str = "all",
+    scope: str = "names",
+    include_system: bool = False,
+    ranked: bool = False,
 ) -> DataFrame:
     """Search names with same-named entities taken together, counting a database per listing."""
-    catalog = Catalog.from_folder(spark, snapshot)
-    return search.search_detailed(catalog, keywords, databases, match=match, pool_names=True)
+    return search.search_detailed(
+        Catalog.from_folder(spark, snapshot),
+        keywords,
+        databases,
+        match=match,
+        scope=scope,
+        include_system=include_system,
+        pool_names=True,
+        ranked=ranked,
+    )
 
 
 def search_with_exclusions(

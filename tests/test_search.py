@@ -3,7 +3,8 @@
 import pytest
 
 from catalogsift import Catalog, search_detailed, search_flat
-from tests.snapshots import IGNORES_CASE, PROCEDURE
+from catalogsift.plans import searches
+from tests.snapshots import IGNORES_CASE, PROCEDURE, SHOP
 
 DEAD_LOCK = ["dead", "lock"]
 BROKER_ROWS = "shop/deadlock_msg/4 shop/deadlock_svc/4 shop/deadlock_svc/4"
@@ -213,3 +214,25 @@ def test_unusable_keywords_are_rejected(shop, search, keywords):
 def test_unusable_options_are_rejected(shop, search, options):
     with pytest.raises(ValueError):
         search(shop, DEAD_LOCK, **options)
+
+
+def test_pooled_reports_can_be_ranked(spark, snapshot_of):
+    snapshot = snapshot_of(**SHOP)
+    flat = searches.search_flat_pooled(
+        spark, snapshot, databases="shop, audit", scope="body", ranked=True
+    )
+    assert [(row.object_name, row.multiplicity, row.sort_rank) for row in flat.collect()] == [
+        ("dbo.sync", 1, 1),
+        ("dbo.sync", 1, 1),
+        ("ops.deadlock_report", 1, 3),
+        ("dbo.two_parts", 1, 4),
+        ("dbo.DF_deadlock", 1, 5),
+    ]
+    detailed = searches.search_detailed_pooled(
+        spark, snapshot, databases="shop", scope="both", include_system=True, ranked=True
+    )
+    assert [row.object_name for row in detailed.collect()] == [
+        *["ops.deadlock_report"] * 2,
+        *"dbo.two_parts dbo.CK_deadlock dbo.DF_deadlock deadlock_count DF_deadlock".split(),
+        *"dbo.sysdeadlock deadlock_flag deadlock_msg deadlock_svc deadlock_svc".split(),
+    ]
