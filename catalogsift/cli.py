@@ -2,10 +2,10 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from catalogsift.plans import all_jobs
 from catalogsift.session import build_session
@@ -14,19 +14,21 @@ from catalogsift.session import build_session
 _OPTION_KINDS: dict[Any, dict[str, Any]] = {
     bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     Sequence[str]: {"nargs": "+"},
     Sequence[Sequence[str]]: {"nargs": "+", "action": "append"},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all jobs and their options."""
-    parser = argparse.ArgumentParser(
-        "catalogsift", description="Search and analyse the catalogs of many databases."
-    )
+def build_parser(
+    jobs: Mapping[str, Callable[..., DataFrame]] | None = None,
+    description: str = "Search and analyse the catalogs of many databases.",
+) -> argparse.ArgumentParser:
+    """The parser of some jobs and their options; by default, of all jobs on catalogs."""
+    parser = argparse.ArgumentParser("catalogsift", description=description)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -57,9 +59,11 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Parse the arguments and run the job in a session of its own."""
-    parser = build_parser()
+    parser = parser or build_parser()
     options = parser.parse_args(arguments)
     with build_session(options.master) as spark:
         try:

@@ -12,6 +12,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,9 +22,14 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for found in pkgutil.iter_modules(__path__):
         if found.name != "common" and not found.name.endswith("_sql"):
-            module = importlib.import_module(f"{__name__}.{found.name}")
-            for name, member in vars(module).items():
-                is_own = inspect.isfunction(member) and member.__module__ == module.__name__
-                if is_own and not name.startswith("_"):
-                    jobs[name] = member
+            jobs |= jobs_in(importlib.import_module(f"{__name__}.{found.name}"))
     return jobs
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

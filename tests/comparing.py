@@ -1,7 +1,7 @@
 """Comparing a job's result with that of its SQL statement."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -24,10 +24,10 @@ def specified_jobs() -> dict[str, tuple[Callable[..., DataFrame], str]]:
     return found
 
 
-def run_sql(snapshot: str, statement: str) -> pa.Table:
+def run_sql(snapshot: str, statement: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """The result of a DuckDB statement over the tables of a snapshot."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in tables:
             path = Path(snapshot, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
