@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogsift.llm.bloom import join_screened
 from catalogsift.llm.columns import text_or_empty
 from catalogsift.llm.phrase_index import PhraseIndex, document_key, terms_of
+from catalogsift.operators.bloom import join_screened
 from catalogsift.operators.skew import join_salted
 from catalogsift.sources.workspace import stash
 

@@ -28,7 +28,7 @@ def warc_round_trip(spark: SparkSession, folder: str, *, output: str | None = No
     archive = output or new_folder(spark, "archive")
     write_archive(read_corpus_table(spark, folder, "pages"), archive)
     return read_archive(spark, archive).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 
@@ -125,7 +125,7 @@ def benchmark_overlap(
 ) -> DataFrame:
     """Count each document's words that lie in a passage of the benchmark.
 
-    The index that this takes is kept in ``output``, where `PhraseIndex` can open it again.
+    The index that this takes is kept in ``output``, where `PhraseIndex.open` finds it again.
     """
     index = PhraseIndex.build(read_corpus_table(spark, folder, "documents"), output)
     report = find_contamination(index, read_corpus_table(spark, folder, "benchmark"), window)

@@ -5,15 +5,14 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from catalogsift.llm.bloom import BloomFilter
 from catalogsift.llm.columns import ascii_lower, text_or_empty
+from catalogsift.operators.bloom import BloomFilter
 from catalogsift.operators.skew import join_salted
 from catalogsift.sources.snapshot import literal_path
-from catalogsift.sources.workspace import new_folder, stash
+from catalogsift.sources.workspace import stash
 
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-_SCHEMA = "term string, doc long, position int, doc_id long, text_hash long"
 # Lists are intersected within stretches of so many positions, so no join key is hot.
 _STRETCH = 64
 
@@ -36,9 +35,7 @@ class PhraseIndex:
     Building it therefore shuffles nothing, and the list of a common word is spread over all files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        """Open the index in a folder."""
-        entries = spark.read.schema(_SCHEMA).parquet(literal_path(folder))
+    def __init__(self, entries: DataFrame) -> None:
         self.postings = entries.where(F.isnotnull("term")).select("term", "doc", "position")
         self.documents = entries.where(F.isnull("term")).select(
             "doc",
@@ -46,10 +43,14 @@ class PhraseIndex:
             F.col("position").cast("long").alias("n_words"),
         )
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Self:
+        """The index that was built in a folder."""
+        return cls(spark.read.parquet(literal_path(folder)))
+
     @classmethod
     def build(cls, documents: DataFrame, folder: str | None = None) -> Self:
-        """Index every word of every row, in a new folder. A null text has no words."""
-        folder = folder or new_folder(documents.sparkSession, "phrase-index")
+        """Index every word of every row, and keep the index in a new ``folder`` if one is named."""
         numbered = documents.select(
             F.monotonically_increasing_id().alias("doc"), document_key().alias("key"), "text"
         )
@@ -57,13 +58,12 @@ class PhraseIndex:
         closed = F.array_append(terms_of(text_or_empty()), F.lit(None).cast("string"))
         entries = numbered.select("doc", "key", F.posexplode(closed).alias("position", "term"))
         key = F.when(F.isnull("term"), F.col("key"))
-        (
-            entries.withColumns({"doc_id": key["doc_id"], "text_hash": key["text_hash"]})
-            .drop("key")
-            .sortWithinPartitions(F.xxhash64("term"))
-            .write.parquet(folder, compression="zstd")
-        )
-        return cls(documents.sparkSession, folder)
+        keyed = entries.withColumns({"doc_id": key["doc_id"], "text_hash": key["text_hash"]})
+        segments = keyed.drop("key").sortWithinPartitions(F.xxhash64("term"))
+        if folder is None:
+            return cls(stash(segments, "phrase-index"))
+        segments.write.parquet(folder, compression="zstd")
+        return cls.open(documents.sparkSession, folder)
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Where each phrase, a unique ``phrase`` id with its array of ``terms``, occurs.

@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogsift.llm.bloom import join_screened
 from catalogsift.llm.columns import ascii_lower, with_fields
+from catalogsift.operators.bloom import join_screened
 from catalogsift.sources.workspace import stash
 
 ALLOW, BLOCK = "allow", "block"

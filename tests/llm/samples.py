@@ -1,10 +1,15 @@
 """Small corpora, all made up for the tests."""
 
+import os
 import random
 from collections import Counter
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from catalogsift.llm.tokens import DEFAULT_TOKENIZER
 
 SYLLABLES = "ba ke mi no ru sa te vo zu ñe ül çi".split()
 
@@ -48,6 +53,17 @@ def documents_of(spark: SparkSession, rows: list[tuple], *clashing: str) -> Data
     return frame.withColumns({name: F.lit("clash") for name in clashing})
 
 
+@cache
+def plain_ids(text: str | None) -> list[int]:
+    """A text's ids straight from the tokenizer."""
+    return _tokenizer().encode(text or "", add_special_tokens=False).ids
+
+
+@cache
+def _tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """How often each row comes."""
     return Counter(map(tuple, rows.select(*columns or rows.columns).collect()))

@@ -74,7 +74,7 @@ def test_a_stored_index_finds_exact_and_nearby_phrases(spark, tmp_path):
         words[rng.randrange(3) :: 10] = ["rare"] * 15
     phrases = [["a", "rare", "b"], ["rare"], ["c", "d", "rare", "e"], ["rare", "absent"]]
     PhraseIndex.build(documents_of(spark, list(enumerate(map(" ".join, texts)))), f"{tmp_path}/i")
-    index = PhraseIndex(spark, f"{tmp_path}/i")
+    index = PhraseIndex.open(spark, f"{tmp_path}/i")
     asked = spark.createDataFrame(list(enumerate(phrases)), "phrase long, terms array<string>")
     found = index.search(asked, slop=2).join(index.documents, "doc")
 
