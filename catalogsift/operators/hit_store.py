@@ -38,7 +38,9 @@ def pin_search_terms(
     terms = terms.toDF(*pinned.schema.names)
     if not pinned.labels():
         pinned.replace(terms)
-    elif odd := pinned.read().union(terms).groupBy(terms.columns).count().where("count = 1").first():
+        return
+    both = pinned.read().union(terms).groupBy(terms.columns).count()
+    if odd := both.where(F.col("count") == 1).first():
         raise ValueError(
             f"the hits in {path} are those of a search that differs in the {odd.kind} "
             f"{odd.name!r}; use a new output folder"

@@ -71,7 +71,8 @@ def suggest_keywords(
         .withColumns({"score": F.round(_score(), 9), "similarity": F.round("similarity", 6)})
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
-        .select("keyword", "place", F.col("word").alias("suggestion"), "score", "similarity", "uses")
+        .withColumnRenamed("word", "suggestion")
+        .select("keyword", "place", "suggestion", "score", "similarity", "uses")
     )
 
 

@@ -42,7 +42,7 @@ def has_long_texts(definitions: DataFrame) -> bool:
 
 
 def distinct_fragments(definitions: DataFrame) -> DataFrame:
-    """Each fragment once. Repeats are found by their keys, and hardly any other text is shuffled."""
+    """Each fragment once. Repeats are found by their keys, and little other text is shuffled."""
     keyed = definitions.withColumn("fragment", F.xxhash64(*FRAGMENT_KEY))
     repeated = keyed.groupBy("fragment").count().where(F.col("count") > 1)
     suspects, single = BloomFilter(stash(repeated, "repeats"), "fragment").split(keyed)

@@ -69,7 +69,7 @@ class Table:
         self._write(rows, _checked(label))
 
     def publish(self, labels: Collection[str]) -> None:
-        """Add the rows that were staged in full under these labels, unless they are added already."""
+        """Add the rows that were staged in full under these labels, if they are not added yet."""
         for write in self._list(_PENDING):
             if write.label in labels:
                 self._move(write, _VISIBLE)
@@ -209,7 +209,7 @@ class LedgerTable:
         return self.ledger.read()
 
     def read(self) -> DataFrame:
-        """The rows of all finished steps, even one that was stopped right after its ledger entry."""
+        """The rows of all finished steps, even one stopped right after its ledger entry."""
         self.rows.publish(set(self.ledger.labels()))
         return self.rows.read()
 

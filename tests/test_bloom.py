@@ -14,5 +14,6 @@ def test_a_screened_join_equals_a_plain_one(spark):
     rows = spark.range(9_000).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id, 1)) AS key")
     lookup = spark.range(0, 9_000, 7).selectExpr("id AS key", "-id AS value")
     for how in ("inner", "left"):
-        screened, plain = join_screened(rows, lookup, "key", "id", how), rows.join(lookup, "key", how)
+        screened = join_screened(rows, lookup, "key", "id", how)
+        plain = rows.join(lookup, "key", how)
         assert screened.orderBy("id").collect() == plain.orderBy("id").collect()

@@ -90,7 +90,7 @@ def hot_catalog(session, snapshot_of):
     every_name = " ".join(f"dbo.t{n}" for n in ids)
     snapshot = snapshot_of(
         catalog_schemas=[("shop", 1, "dbo")],
-        catalog_objects=[("shop", n, 1, n if n % 3 else -1, f"t{n}", "U ", None) for n in [0, *ids]],
+        catalog_objects=[("shop", n, 1, n if n % 3 else -1, f"t{n}", "U", None) for n in [0, *ids]],
         catalog_columns=[("shop", n if n % 3 else 0, f"lock{n}") for n in ids],
         catalog_definitions=[("shop", 0, 1, every_name)]
         + [("shop", n, 1, "dbo.t0 lock3") for n in ids]

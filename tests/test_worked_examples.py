@@ -45,16 +45,18 @@ def server(objects=(), texts=(), columns=(), keywords=(), **tables):
     }
 
 
+LOOSE_LIST = "'shop',[SHOP],,\tshop,ssisdb,offline"
 SAVED = SHOP | {
     "saved_searches": [
-        (1, "flat", ["LOCK", "letters"], None, "both", None, "'shop',[SHOP],,\tshop,ssisdb,offline"),
+        (1, "flat", ["LOCK", "letters"], None, "both", None, LOOSE_LIST),
         (2, "detailed", ["flag", "_svc"], "any", None, True, None),
         (3, "flat", ["a", "A", ""], "most", "names", None, None),
         (4, "Flat", ["dead"], None, None, None, "ssisdb"),
     ]
 }
 WATCHED = server(
-    [item(1, "t", "U"), item(2, "DF_Lock", "D", 1), item(3, "lock", "S"), item(4, "lock", schema=9)],
+    [item(1, "t", "U"), item(2, "DF_Lock", "D", 1), item(3, "lock", "S")]
+    + [item(4, "lock", schema=9)],
     [text(1, "LOCK", "a\nb lock", "a", "xb"), text(3, "lock"), text(4, "lock")],
     [("a", 1, "Lock"), ("a", 1, "lock"), ("a", 3, "lock")],
     ["lock", "a_b", "dbo"],
@@ -180,7 +182,9 @@ EXAMPLES = {
         ("a", 1, "lock", 2, 3),
     ),
     "search_code_comments_strings": (
-        server(texts=[text(1, "/*/ lock /* *", "/ lock '-- lock''' [lock] -", "- ' lock\nlock 'lock")]),
+        server(
+            texts=[text(1, "/*/ lock /* *", "/ lock '-- lock''' [lock] -", "- ' lock\nlock 'lock")]
+        ),
         ("a", 1, "lock", 3, 2, 2),
     ),
     "same_name_drift": (
@@ -189,7 +193,11 @@ EXAMPLES = {
         ("x", 1, "dbo.p", 3, 2, 2, 1, None),
         ("cold", 1, "dbo.p", 3, 2, 1, None, 1),
     ),
-    "same_name_drift_lines": (DRIFTED, ("dbo.p", "dead", 3, 2, "a"), ("dbo.p", "Lock", 3, 1, "cold")),
+    "same_name_drift_lines": (
+        DRIFTED,
+        ("dbo.p", "dead", 3, 2, "a"),
+        ("dbo.p", "Lock", 3, 1, "cold"),
+    ),
     "search_with_exclusions": (
         server(
             [item(number, "p") for number in (1, 2, 3)],
@@ -269,6 +277,8 @@ EXAMPLES = {
 
 @pytest.mark.parametrize("name", EXAMPLES)
 def test_worked_example(spark, snapshot_of, together, name):
-    result = together(lambda name: all_jobs()[name](spark, snapshot_of(**EXAMPLES[name][0])).toArrow())
-    rows = zip(*result.to_pydict().values())
+    def run(name):
+        return all_jobs()[name](spark, snapshot_of(**EXAMPLES[name][0])).toArrow()
+
+    rows = zip(*together(run).to_pydict().values())
     assert sorted(rows, key=repr) == sorted(EXAMPLES[name][1:], key=repr)
