@@ -66,7 +66,9 @@ def find_contamination(
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW
+) -> DataFrame:
     """The whole rows in which `find_contamination` hits no word."""
     report = find_contamination(PhraseIndex.build(documents), benchmark, window, slop=0)
     leaks = stash(report.where("contaminated").select("key", "contaminated").distinct(), "leaks")

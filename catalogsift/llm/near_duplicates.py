@@ -34,7 +34,7 @@ _PORTION_BYTES = 1 << 19
 class Similarity:
     """Texts are linked if their sets of ``width``-word shingles reach this Jaccard ``threshold``.
 
-    ``tile_shingles`` is about how many shingles a task compares at once. It does not affect results.
+    ``tile_shingles`` is about how much a task compares at once; no result depends on it.
     """
 
     width: int = 5
@@ -43,7 +43,7 @@ class Similarity:
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
+            raise ValueError("shingles need a word, and a threshold above 0 and at most 1")
 
     def holds(self, common: np.ndarray | Column, union: np.ndarray | Column) -> np.ndarray | Column:
         """Whether intersections and unions of these sizes reach the threshold, in whole numbers."""
@@ -144,7 +144,7 @@ def _first_tiles(neighbours: DataFrame) -> DataFrame:
 
 
 def _remaining_tiles(neighbours: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which each stray, a node outside its neighbourhood's main group, meets all others."""
+    """Tiles in which each stray, a node outside its pivot's main group, meets all the others."""
     members = stash(_with_root(neighbours, roots), "crowds")
     main_weight = F.col("main.weight")
     layouts = (
@@ -182,14 +182,15 @@ def _without_loners(crowded: DataFrame, candidates: DataFrame, similarity: Simil
         for batch in portions(batches, _PORTION_BYTES):
             sets = ShingleSets(batch["text"], similarity.width)
             node, size = (np.repeat(values, sets.sizes) for values in (batch["node"], sets.sizes))
-            yield pa.record_batch({"node": node, "size": size, "hash": sets.hashes().view(np.int64)})
+            hashes = sets.hashes().view(np.int64)
+            yield pa.record_batch({"node": node, "size": size, "hash": hashes})
 
     loners = (
         candidates.join(crowded, "node", "left_semi")
         .mapInArrow(list_shingles, "node long, size long, hash long")
         .groupBy("hash")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
-        .where(F.col("holders") == 1)
+        .agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where(F.col("n") == 1)
         .groupBy("node", "size")
         .count()
         .where(~similarity.holds(F.col("size") - F.col("count"), F.col("size")))

@@ -25,7 +25,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _SPANS = "array<struct<kind: string, start: long, end: long, disguised: boolean>>"
-_SPAN_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
+_ARROW_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
+)
 
 
 class Span(NamedTuple):
@@ -51,7 +53,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     @F.arrow_udf(_SPANS)
     def spans(texts: pa.Array) -> pa.Array:
         found = [find_spans(text.as_py()) for text in texts]
-        return pa.array(found, pa.list_(pa.struct(_SPAN_FIELDS)))
+        return pa.array(found, pa.list_(_ARROW_SPAN))
 
     return documents.withColumn("spans", spans(text_or_empty()))
 

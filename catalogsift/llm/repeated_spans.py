@@ -208,7 +208,8 @@ class _Steps:
 
     def cut(self, row: pa.Table, verdicts: pa.Table) -> pa.Table:
         """Apply the verdicts on a block to its texts."""
-        return Block(row, self.length).without_seen(to_buffers(verdicts["verdicts"])[0].view(VERDICT))
+        data, _ = to_buffers(verdicts["verdicts"])
+        return Block(row, self.length).without_seen(data.view(VERDICT))
 
     def _first_documents(self, segments: np.ndarray, contents: pa.Array) -> np.ndarray:
         """For each window of the segments, the least ``doc_id`` among its equals."""
@@ -224,7 +225,8 @@ class _Steps:
         suffixes = sort_suffixes(data, self.length)
         windows = suffixes[is_window[suffixes]]
         bounds = equal_prefix_bounds(data, windows, self.length)
-        first[windows] = np.repeat(np.minimum.reduceat(first[windows], bounds[:-1]), np.diff(bounds))
+        least = np.minimum.reduceat(first[windows], bounds[:-1])
+        first[windows] = np.repeat(least, np.diff(bounds))
         return first[ranges(offsets[codes], segments["windows"])]
 
     def _addresses(self, hashes: np.ndarray) -> np.ndarray:

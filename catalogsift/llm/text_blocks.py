@@ -125,8 +125,8 @@ class Block:
         for _ in range(2):
             is_seen[followers] = is_seen[speakers]
 
-        starts, ends = np.flatnonzero(np.diff(is_seen, prepend=False, append=False)).reshape(-1, 2).T
-        ends = ends + self.length - 1
+        edges = np.flatnonzero(np.diff(is_seen, prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2] + self.length - 1
         texts = np.searchsorted(self.offsets, starts, "right") - 1
         is_apart = np.ones(len(starts) + 1, bool)
         is_apart[1:-1] = (starts[1:] > ends[:-1]) | (texts[1:] != texts[:-1])

@@ -34,7 +34,7 @@ class UrlRule(NamedTuple):
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], block_list: DataFrame) -> DataFrame:
-    """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``listed`` for each page's ``url``.
+    """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``listed`` for each ``url``.
 
     The longest rule that fits decides; of equally long ones, the first. Without one, a page is
     blocked if it is ``listed``: if its `canonical_url` is that of a ``url`` in the block list.

@@ -41,7 +41,7 @@ ODD_DOCUMENTS = [
     (903, prose(903, 40)),
     (904, prose(904, 40)),
     (904, prose(905, 40)),
-    (-(2**63), "İ Σ ß x y \x00 😀 é 中文 \x1c\x85 z"),
+    (-(2**63), "İ Σ ß\u00a0x\u2028y \x00 😀 e\u0301 中文 \x1c\x85 z"),
     (905, "one"),
 ]
 LONG_DOCUMENTS = [(910, prose(910, 120_000)), (911, "a" * 600_000), (912, "la " * 150_000)]

@@ -13,7 +13,12 @@ import pytest
 from catalogsift.llm import jobs, jobs_sql
 from catalogsift.llm.personal_data import KINDS
 from tests.comparing import assert_same_result, run_sql
-from tests.llm import test_decontamination, test_personal_data, test_quality_rules, test_repeated_spans
+from tests.llm import (
+    test_decontamination,
+    test_personal_data,
+    test_quality_rules,
+    test_repeated_spans,
+)
 from tests.llm.samples import bag, plain_ids
 
 
@@ -23,7 +28,8 @@ def sample(data_folder):
 
 
 def rows_in(folder, table="documents"):
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet").select([0, 1]).to_pydict().values()))
+    ids, values, *_ = pq.read_table(f"{folder}/{table}.parquet").to_pydict().values()
+    return list(zip(ids, values))
 
 
 def sha256(content):
@@ -62,7 +68,8 @@ def test_personal_data(spark, sample):
 
 def test_packing_comes_within_a_percent_of_the_lower_bound(spark, sample):
     tokens = sum(len(plain_ids(text)) + 1 for _, text in rows_in(sample))
-    filled = dict(jobs.packed_sequences(spark, sample).groupBy("sequence_id").sum("length").collect())
+    pieces = jobs.packed_sequences(spark, sample)
+    filled = dict(pieces.groupBy("sequence_id").sum("length").collect())
     assert sum(filled.values()) == tokens and max(filled.values()) <= 1024
     assert len(filled) <= ceil(1.01 * tokens / 1024)
 
@@ -81,7 +88,7 @@ def test_quality_scores_on_held_out_labels(spark, data_folder):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
     for label in (0, 1):
-        guesses = [row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        guesses = [r.predicted for r in rows if r.held_out and labels.get(r.doc_id) == label]
         assert guesses.count(label) >= 0.9 * len(guesses) > 0
 
 

@@ -69,9 +69,9 @@ def test_sequences_hold_every_piece_exactly_once(spark):
 
     expected = list(expected_pieces(rows, 64))
     assert Counter(
-        (doc_id, ids.tobytes())
-        for row in sequences
-        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, TOKEN), row.offsets[1:]))
+        (doc_id, piece.tobytes())
+        for _, ids, doc_ids, offsets in sequences
+        for doc_id, piece in zip(doc_ids, np.split(np.frombuffer(ids, TOKEN), offsets[1:]))
     ) == Counter((doc_id, ids) for doc_id, *_, ids in expected)
     assert all(row.offsets[0] == 0 and len(row.ids) <= 64 * TOKEN.itemsize for row in sequences)
     bins = one_piece_at_a_time([length for *_, length, _ in expected], 64)

@@ -15,7 +15,7 @@ from catalogsift.llm.personal_data import (
 from tests.llm.samples import LONG_DOCUMENTS, ODD_DOCUMENTS, bag, documents_of
 
 PIECES = [*"a@._-+ ()0é😀", "b.c", "1.2", ".255", ".256", "4111 1111 ", "1111 1111", "555 0100"]
-DISGUISES = [" at ", " dot ", "[at]", " one", " two", "​", "＠", "⒛", "plus "]
+DISGUISES = [" at ", " dot ", "[at]", " one", " two", "\u200b", "＠", "⒛", "plus "]
 
 
 def passes_luhn(digits):
@@ -52,18 +52,18 @@ def test_plain_spans_are_those_of_the_simple_patterns(text):
         ("email", "kim [at] example [dot] org"),
         ("email", "kim dot lee AT mail dot example DOT org"),
         ("email", "kim(at)example.org"),
-        ("email", "k​im＠ехаmple．оrg"),
+        ("email", "k\u200bim＠ехаmple．оrg"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("ip", "192[.]0[.]2[.]1"),
         ("ip", "𝟏𝟗𝟐.٠.２.①"),
         ("card", "four one one one 1111 1111 one one one ONE"),
         ("card", "vier eins eins eins-1111-1111-1111"),
         ("phone", "plus one (five five five) five five five-0100"),
-        ("phone", "+1 555‑555‑0100"),
+        ("phone", "+1\u00a0555‑555‑0100"),
     ],
 )
 def test_a_disguise_maps_back_to_its_own_characters(kind, disguise):
-    before = "😀 ﬁrst‍ two three (at) once: "
+    before = "😀 ﬁrst\u200d two three (at) once: "
     (span,) = find_spans(f"{before}{disguise}; the end")
     assert span == (kind, len(before), len(before) + len(disguise), True)
 

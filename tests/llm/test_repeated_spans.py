@@ -73,7 +73,7 @@ def test_copies_passages_and_odd_rows(spark, length, tuning):
     rng = random.Random(1)
     base, passage = prose(1, 90), prose(2, 14)
     texts = [base] * 25 + [edited(base, seed, seed % 9) for seed in range(20)]
-    texts += [f"{prose(seed, 12)} {passage} {prose(-seed - 500, 9)} {passage}" for seed in range(30)]
+    texts += [f"{prose(n, 12)} {passage} {prose(n + 500, 9)} {passage}" for n in range(30)]
     texts += ["".join(rng.choices(["ab", "a" * 30, "é"], k=25)) for _ in range(25)]
     rows = list(zip(rng.sample(range(500), len(texts)), texts)) + ODD_DOCUMENTS + [(None, base)]
     assert removal(spark, rows, length, **tuning) == by_brute_force(rows, length)

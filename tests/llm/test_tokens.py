@@ -20,7 +20,7 @@ def test_remembering_words_changes_no_id(name):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
     rng = random.Random(0)
-    pieces = [*"  \n\t\r.,'aZ9é×я中😀\xa0\x85 \x1c\0", "'s", "the", "<|endoftext|>", "́"]
+    pieces = [*"  \n\t\r.,'aZ9é×я中😀\xa0\x85\u2003\x1c\0", "'s", "the", "<|endoftext|>", "\u0301"]
     for _ in range(3):
         texts = ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(1500)]
         encoded = encoder.encode(pa.array(texts)).to_pylist()
@@ -36,7 +36,7 @@ def test_the_histogram_answers_totals_truncation_and_quantiles(spark):
     def truncated(limit):
         return sum(min(length, limit) for length in lengths)
 
-    columns = "n_tokens", "n_docs", "docs_at_least", "truncated_tokens", "total_docs", "total_tokens"
+    columns = "n_tokens n_docs docs_at_least truncated_tokens total_docs total_tokens".split()
     assert bag(histogram, *columns) == Counter(
         (n, count, sum(length >= n for length in lengths), truncated(n), len(rows), sum(lengths))
         for n, count in Counter(lengths).items()

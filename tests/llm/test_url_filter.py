@@ -10,8 +10,12 @@ from catalogsift.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from catalogsift.operators import bloom
 from tests.llm.samples import bag, plan_of
 
-RULES = [UrlRule(ALLOW, "org"), UrlRule(BLOCK, "example.org", "/en/1"), UrlRule(BLOCK, "com", "/de/")]
-LISTED = ["http://bad.example/a?x=1&y=2", "http://bad.example/a?y=2&x=1", "http://a.org/", None, "?"]
+RULES = [
+    UrlRule(ALLOW, "org"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(BLOCK, "com", "/de/"),
+]
+LISTED = ["http://bad.example/a?x=1&y=2", "//bad.example/a?x=1", "http://a.org/", None] * 2
 CASES = {
     "https://WWW.Example.ORG/en/12?q#f": ("www.example.org", "/en/12", "example.org/en/1", BLOCK),
     "https://example.org/EN/1": ("example.org", "/EN/1", "org/", ALLOW),

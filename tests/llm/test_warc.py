@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
 from catalogsift.llm.warc import read_archive, write_archive
-from tests.llm.samples import LONG_DOCUMENTS, prose
+from tests.llm.samples import LONG_DOCUMENTS, bag, prose
 
 SMALL_FILES = {"shard_bytes": 20_000, "file_bytes": 4_000}
 PAGES = [(n - 20, f"http://a.example/{n}", prose(n % 70 if n % 3 else 0, 80)) for n in range(120)]
@@ -36,7 +36,8 @@ def files_in(folder):
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("archive [a b]")
-    return folder, write_archive(pages_of(spark, PAGES), f"file://{folder}", **SMALL_FILES).collect()
+    manifest = write_archive(pages_of(spark, PAGES), f"file://{folder}", **SMALL_FILES)
+    return folder, manifest.collect()
 
 
 def test_every_page_reads_back_and_later_copies_revisit_the_first(spark, tmp_path):
@@ -45,11 +46,13 @@ def test_every_page_reads_back_and_later_copies_revisit_the_first(spark, tmp_pat
     expected, first = Counter(), {}
     for page_id, url, html in sorted(rows, key=lambda row: (row[0] is None, row[0])):
         payload = (html or "").encode()
-        stored = ("revisit", first[payload], None) if payload in first else ("response", None, payload)
-        if len(payload) >= 100:
-            first.setdefault(payload, page_id)
+        stored = "response", None, payload
+        if payload in first:
+            stored = "revisit", first[payload], None
+        elif len(payload) >= 100:
+            first[payload] = page_id
         expected[page_id, url, *stored, len(payload), hashlib.sha256(payload).hexdigest()] += 1
-    assert Counter(map(tuple, read_archive(spark, str(tmp_path)).drop("file").collect())) == expected
+    assert bag(read_archive(spark, str(tmp_path)).drop("file")) == expected
 
 
 def test_files_are_ordered_bounded_and_as_the_manifest_says(archive):
@@ -60,7 +63,7 @@ def test_files_are_ordered_bounded_and_as_the_manifest_says(archive):
     }
     assert max(map(len, files.values())) <= SMALL_FILES["file_bytes"]
     assert 2 < len({name.split("-")[1] for name in files}) < len(files)
-    ids = [n for entry in sorted(manifest) for n in range(entry.first_page_id, entry.last_page_id + 1)]
+    ids = [n for *_, first, last in sorted(manifest) for n in range(first, last + 1)]
     assert ids == [page_id for page_id, _, _ in PAGES]
 
 
