@@ -1,40 +1,18 @@
 """The positional index and benchmark decontamination, against brute force."""
 
 import random
-import re
 from collections import Counter
 
 import pytest
 
 from catalogsift.llm.decontamination import drop_contaminated, find_contamination
 from catalogsift.llm.phrase_index import PhraseIndex
+from tests.llm import brute_force
 from tests.llm.samples import LONG_DOCUMENTS, ODD_DOCUMENTS, bag, documents_of, prose
 
 BENCHMARK = "item_id long, text string"
 
 
-def words_of(text):
-    return tuple(re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()))
-
-
-def by_brute_force(rows, items):
-    sources = {}
-    for item_id, text in items:
-        words = words_of(text)
-        for start in range(max(len(words) - 9, 1) if words else 0):
-            sources.setdefault(words[start : start + 10], set()).add(item_id)
-    expected = Counter()
-    for doc_id, text in rows:
-        words, hit, found = words_of(text), set(), set()
-        for size in set(map(len, sources)):
-            for start in range(len(words) - size + 1):
-                if owners := sources.get(words[start : start + size]):
-                    hit.update(range(start, start + size))
-                    found |= owners
-        expected[doc_id, len(words), len(hit), bool(hit), tuple(sorted(found - {None}))] += 1
-    return expected
-
-
 def contamination(spark, rows, items):
     index = PhraseIndex.build(documents_of(spark, rows, "doc", "term", "key", "position"))
     return Counter(
@@ -59,12 +37,12 @@ def test_hits_are_those_of_a_plain_scan(spark):
         "é x É X",
     ]
     rows = [*enumerate(texts), (0, "clean"), (None, texts[0]), *ODD_DOCUMENTS, *LONG_DOCUMENTS]
-    assert contamination(spark, rows, items) == by_brute_force(rows, items)
+    assert contamination(spark, rows, items) == brute_force.contamination(rows, items)
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "one")]), (ODD_DOCUMENTS, [])])
 def test_an_empty_side(spark, rows, items):
-    assert contamination(spark, rows, items) == by_brute_force(rows, items)
+    assert contamination(spark, rows, items) == brute_force.contamination(rows, items)
 
 
 def test_a_stored_index_finds_exact_and_nearby_phrases(spark, tmp_path):

@@ -13,12 +13,7 @@ import pytest
 from catalogsift.llm import jobs, jobs_sql
 from catalogsift.llm.personal_data import KINDS
 from tests.comparing import assert_same_result, run_sql
-from tests.llm import (
-    test_decontamination,
-    test_personal_data,
-    test_quality_rules,
-    test_repeated_spans,
-)
+from tests.llm import brute_force
 from tests.llm.samples import bag, plain_ids
 
 
@@ -50,7 +45,7 @@ def test_near_duplicates(spark, data_folder):
 def test_quality_rules_keep_the_good_documents_that_pass_the_base(spark, sample):
     texts, labels = dict(rows_in(sample)), dict(rows_in(sample, "labels"))
     for doc_id, *counts, base_failed, kept, _ in jobs.quality_rules(spark, sample).collect():
-        assert tuple(counts) == test_quality_rules.by_brute_force(texts.pop(doc_id))
+        assert tuple(counts) == brute_force.quality_counts(texts.pop(doc_id))
         assert base_failed == (counts[0] < 20 or 100 * counts[-1] > 30 * counts[0])
         assert kept == (not base_failed and labels.get(doc_id, kept))
     assert not texts
@@ -59,7 +54,7 @@ def test_quality_rules_keep_the_good_documents_that_pass_the_base(spark, sample)
 def test_personal_data(spark, sample):
     texts = dict(rows_in(sample))
     for doc_id, *counts, digest, spans in jobs.personal_data(spark, sample).collect():
-        plain = list(test_personal_data.by_plain_patterns(texts.pop(doc_id)))
+        plain = list(brute_force.plain_identifiers(texts.pop(doc_id)))
         listed = [":".join(map(str, span)) for span in plain]
         assert counts == [sum(span[0] == kind for span in plain) for kind in KINDS]
         assert digest == sha256(",".join(listed).encode()) and set(listed) <= set(spans.split(","))
@@ -75,7 +70,7 @@ def test_packing_comes_within_a_percent_of_the_lower_bound(spark, sample):
 
 
 def test_repeated_spans(spark, sample):
-    expected = test_repeated_spans.by_brute_force(rows_in(sample), 50)
+    expected = brute_force.repeated_spans(rows_in(sample), 50)
     assert bag(jobs.repeated_spans(spark, sample)) == Counter(
         (doc_id, size, size - len(kept), len(spans), sha256(kept))
         for doc_id, size, spans, kept in expected
@@ -98,7 +93,7 @@ def test_token_lengths(spark, sample):
 
 
 def test_benchmark_overlap(spark, sample):
-    expected = test_decontamination.by_brute_force(rows_in(sample), rows_in(sample, "benchmark"))
+    expected = brute_force.contamination(rows_in(sample), rows_in(sample, "benchmark"))
     assert bag(jobs.benchmark_overlap(spark, sample).drop("n_near_items")) == Counter(
         (*counts, len(items), sha256(",".join(sorted(map(str, items))).encode()), contaminated)
         for *counts, contaminated, items in expected

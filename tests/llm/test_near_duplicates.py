@@ -2,8 +2,6 @@
 
 import random
 from collections import Counter
-from fractions import Fraction
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,27 +9,10 @@ import pytest
 from catalogsift.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from catalogsift.llm.superminhash import SIGNATURE_SIZE, signatures
 from catalogsift.llm.union_find import LINK_SCHEMA, find_roots
+from tests.llm import brute_force
 from tests.llm.samples import LONG_DOCUMENTS, ODD_DOCUMENTS, bag, documents_of, edited, prose
 
 
-def by_brute_force(rows, width, threshold):
-    sets = []
-    for _, text in rows:
-        words = tuple((text or "").encode().lower().split())
-        sets.append({words[i : i + width] for i in range(max(len(words) - width + 1, 1))} - {()})
-    group = list(range(len(rows)))
-    for (i, one), (j, other) in combinations(enumerate(sets), 2):
-        common = len(one & other)
-        if common and common >= Fraction(str(threshold)) * (len(one) + len(other) - common):
-            group = [group[i] if label == group[j] else label for label in group]
-    expected = Counter()
-    for (doc_id, _), shingles, label in zip(rows, sets, group):
-        ids = [row[0] for row, other in zip(rows, group) if other == label and row[0] is not None]
-        least = min(ids, default=None)
-        expected[doc_id, len(shingles), least, doc_id == least] += 1
-    return expected
-
-
 def random_hashes(seed, count):
     return np.random.default_rng(seed).integers(0, 2**64, count, np.uint64)
 
@@ -84,7 +65,7 @@ def test_groups_are_those_of_all_pairs(spark, similarity):
     rows += [*ODD_DOCUMENTS, (None, base)]
     random.Random(1).shuffle(rows)
     found = group_near_duplicates(documents_of(spark, rows, "digest", "row", "kept"), similarity)
-    assert bag(found) == by_brute_force(rows, similarity.width, similarity.threshold)
+    assert bag(found) == brute_force.near_duplicates(rows, similarity.width, similarity.threshold)
 
 
 def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
@@ -93,7 +74,7 @@ def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     long_text = LONG_DOCUMENTS[0][1]
     rows += [*LONG_DOCUMENTS, (4, edited(long_text, 1, 900)), (5, long_text[:500_000])]
     found = group_near_duplicates(documents_of(spark, rows), Similarity(3, 0.85))
-    assert bag(found) == by_brute_force(rows, 3, 0.85)
+    assert bag(found) == brute_force.near_duplicates(rows, 3, 0.85)
     assert set(bag(found.where("not kept"), "doc_id", "component_id")) == {(2, 1), (910, 4)}
 
 
@@ -108,4 +89,5 @@ def test_dropping_leaves_one_whole_row_per_group(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, None)]])
 def test_no_words_at_all(spark, rows):
-    assert bag(group_near_duplicates(documents_of(spark, rows))) == by_brute_force(rows, 5, 0.8)
+    found = group_near_duplicates(documents_of(spark, rows))
+    assert bag(found) == brute_force.near_duplicates(rows, 5, 0.8)

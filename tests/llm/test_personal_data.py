@@ -1,7 +1,5 @@
 """Plain and disguised identifiers. Every address and number here is made up for the tests."""
 
-import re
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,36 +10,19 @@ from catalogsift.llm.personal_data import (
     redact,
     redact_personal_data,
 )
+from tests.llm import brute_force
 from tests.llm.samples import LONG_DOCUMENTS, ODD_DOCUMENTS, bag, documents_of
 
 PIECES = [*"a@._-+ ()0é😀", "b.c", "1.2", ".255", ".256", "4111 1111 ", "1111 1111", "555 0100"]
 DISGUISES = [" at ", " dot ", "[at]", " one", " two", "\u200b", "＠", "⒛", "plus "]
 
 
-def passes_luhn(digits):
-    doubled = "".join(str(int(digit) << place % 2) for place, digit in enumerate(digits[::-1]))
-    return sum(map(int, doubled)) % 10 == 0
-
-
-def by_plain_patterns(text):
-    for match in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text):
-        yield "email", *match.span()
-    for match in re.finditer(r"[0-9]+(\.[0-9]+){3}", text):
-        if max(map(int, match[0].split("."))) <= 255:
-            yield "ip", *match.span()
-    for match in re.finditer(r"[0-9]([ -]?[0-9])+", text):
-        if 13 <= len(digits := re.sub(r"\D", "", match[0])) <= 19 and passes_luhn(digits):
-            yield "card", *match.span()
-    for match in re.finditer(r"\+[0-9][ ().0-9-]+[0-9]", text):
-        if 9 <= len(re.sub(r"\D", "", match[0])) <= 15:
-            yield "phone", *match.span()
-
-
 @settings(max_examples=1500, deadline=None)
 @given(st.lists(st.sampled_from([*PIECES, "a@b.c", *DISGUISES]), max_size=30).map("".join))
 def test_plain_spans_are_those_of_the_simple_patterns(text):
     spans = find_spans(text)
-    assert [span[:3] for span in spans if not span.disguised] == list(by_plain_patterns(text))
+    plain = [span[:3] for span in spans if not span.disguised]
+    assert plain == list(brute_force.plain_identifiers(text))
     assert all(0 <= span.start < span.end <= len(text) for span in spans)
     assert not find_spans(redact(text))
 

@@ -5,28 +5,20 @@ import re
 from collections import Counter
 
 from catalogsift.llm.quality_rules import Rule, drop_low_quality, judge_quality
+from tests.llm import brute_force
 from tests.llm.samples import LONG_DOCUMENTS, ODD_DOCUMENTS, bag, documents_of, plan_of, prose
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def by_brute_force(text):
-    words = re.findall(r"[^ \t-\r]+", text)
-    lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
-    windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
-    uses = Counter(windows)
-    repeated = {at + step for at, run in enumerate(windows) if uses[run] > 1 for step in range(8)}
-    symbols = sum(map(text.count, "#*$%&|<>"))
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
-
-
 def test_counts_of_random_odd_and_very_long_texts(spark):
     rng = random.Random(0)
     parts = ["a ", "a ", "a\n", "b\t", "\r\n", " \n", "#<", "😀 "]
     texts = ["".join(rng.choices(parts[: 3 + n % 6], k=n)) for n in range(120)]
     rows = [*enumerate(texts), *ODD_DOCUMENTS, *LONG_DOCUMENTS]
     judged = judge_quality(documents_of(spark, rows, "N_WORDS", "kept", "a.b`c"))
-    assert bag(judged, "doc_id", *COUNTS) == Counter((i, *by_brute_force(t or "")) for i, t in rows)
+    expected = Counter((doc_id, *brute_force.quality_counts(text or "")) for doc_id, text in rows)
+    assert bag(judged, "doc_id", *COUNTS) == expected
 
 
 def test_each_rule_names_its_own_fault(spark):

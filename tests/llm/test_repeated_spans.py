@@ -1,7 +1,6 @@
 """Suffix sorting and the removal of repeated passages, against brute force."""
 
 import random
-import re
 from collections import Counter
 
 import numpy as np
@@ -11,29 +10,10 @@ from hypothesis import strategies as st
 
 from catalogsift.llm.repeated_spans import remove_repeated_spans
 from catalogsift.llm.suffix_array import sort_suffixes
+from tests.llm import brute_force
 from tests.llm.samples import LONG_DOCUMENTS, ODD_DOCUMENTS, documents_of, edited, prose
 
 
-def by_brute_force(rows, length):
-    texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    ranks = [float("inf") if doc_id is None else doc_id for doc_id, _ in texts]
-    first = {}
-    for rank, (_, data) in zip(ranks, texts):
-        for start in range(len(data) - length + 1):
-            window = data[start : start + length]
-            first[window] = min(first.get(window, rank), rank)
-    expected = Counter()
-    for rank, (doc_id, data) in zip(ranks, texts):
-        removed = bytearray(len(data))
-        for start in range(len(data) - length + 1):
-            if first[data[start : start + length]] < rank:
-                removed[start : start + length] = b"x" * length
-        spans = tuple(run.span() for run in re.finditer(b"x+", removed))
-        kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
-        expected[doc_id, len(data), spans, kept] += 1
-    return expected
-
-
 def removal(spark, rows, length=50, **tuning):
     documents = documents_of(spark, rows, "block", "kept", "n_bytes")
     return Counter(
@@ -76,14 +56,14 @@ def test_copies_passages_and_odd_rows(spark, length, tuning):
     texts += [f"{prose(n, 12)} {passage} {prose(n + 500, 9)} {passage}" for n in range(30)]
     texts += ["".join(rng.choices(["ab", "a" * 30, "é"], k=25)) for _ in range(25)]
     rows = list(zip(rng.sample(range(500), len(texts)), texts)) + ODD_DOCUMENTS + [(None, base)]
-    assert removal(spark, rows, length, **tuning) == by_brute_force(rows, length)
+    assert removal(spark, rows, length, **tuning) == brute_force.repeated_spans(rows, length)
 
 
 def test_very_long_texts(spark):
     rows = [*LONG_DOCUMENTS, (1, "a" * 50), (950, LONG_DOCUMENTS[0][1][300_000:] + "la " * 99)]
-    assert removal(spark, rows) == by_brute_force(rows, 50)
+    assert removal(spark, rows) == brute_force.repeated_spans(rows, 50)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_text_at_all(spark, rows):
-    assert removal(spark, rows) == by_brute_force(rows, 50)
+    assert removal(spark, rows) == brute_force.repeated_spans(rows, 50)
