@@ -6,6 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A run of anything but ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def text_or_empty(column: str = "text") -> Column:
     """A text as valid UTF-8, with null as the empty text."""

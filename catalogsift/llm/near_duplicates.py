@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogsift.llm.arrays import Batches, offsets_of, portions, ranges
-from catalogsift.llm.columns import text_digest, text_or_empty
+from catalogsift.llm.columns import WORD, text_digest, text_or_empty
 from catalogsift.llm.superminhash import ShingleSets, band_buckets, band_height, signatures
 from catalogsift.llm.union_find import LINK_SCHEMA, find_roots
 from catalogsift.operators.bloom import BloomFilter, join_screened
@@ -26,6 +26,7 @@ from catalogsift.operators.skew import join_salted
 from catalogsift.sources.workspace import stash
 
 # A text weighs its shingles and this much more, which also bounds the number of texts in a tile.
+# However long two texts are, they fit in one.
 _TEXT_WEIGHT = 256
 _PORTION_BYTES = 1 << 19
 
@@ -75,12 +76,23 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One whole row of each group that `group_near_duplicates` finds, even if several tie on id."""
     groups = _group_texts(documents, similarity)[1]
-    wrapped = documents.select("doc_id", text_digest().alias("digest"), F.struct("*").alias("row"))
-    marked = join_screened(wrapped, groups, "digest", "doc_id", "left")
-    is_alone = F.isnull("root")
-    firsts = marked.where(~is_alone & F.col("doc_id").eqNullSafe(F.col("component_id")))
-    chosen = firsts.groupBy("root").agg(F.min_by("row", "digest").alias("row"))
-    return marked.where(is_alone).select("row.*").union(chosen.select("row.*"))
+    has_words = text_or_empty().rlike(WORD)
+    wrapped = documents.where(has_words).select(
+        "doc_id", text_digest().alias("digest"), F.struct("*").alias("row")
+    )
+    suspects, alone = BloomFilter(groups, "digest").split(wrapped)
+    # Equal texts collapse before the shuffle, so the copies of a large group never travel.
+    first = F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id")).alias("row")
+    is_cleared = F.isnull("root")
+    chosen = (
+        suspects.groupBy("digest")
+        .agg(first)
+        .join(groups, "digest", "left")
+        .where(is_cleared | F.col("row.doc_id").eqNullSafe(F.col("component_id")))
+        .groupBy("root", F.when(is_cleared, F.col("digest")))
+        .agg(F.min_by("row", "digest").alias("row"))
+    )
+    return documents.where(~has_words).union(alone.select("row.*")).union(chosen.select("row.*"))
 
 
 def _group_texts(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -94,11 +106,12 @@ def _group_texts(documents: DataFrame, similarity: Similarity) -> tuple[DataFram
     )
     signed = stash(signed.withColumn("row", F.monotonically_increasing_id()), "signatures")
     by_text = signed.where(F.col("n_shingles") > 0).groupBy("digest")
+    half_a_tile = F.ceil(F.lit(similarity.tile_shingles / 2))
     nodes = by_text.agg(
         F.min("row").alias("node"),
         F.min("doc_id").alias("first_id"),
         F.count("*").alias("copies"),
-        (F.min("n_shingles") + _TEXT_WEIGHT).alias("weight"),
+        F.least(F.min("n_shingles") + _TEXT_WEIGHT, half_a_tile).alias("weight"),
         F.first("buckets").alias("buckets"),
     )
     nodes = stash(nodes, "nodes")

@@ -10,9 +10,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogsift.llm.columns import let, text_or_empty, with_fields
+from catalogsift.llm.columns import WORD, let, text_or_empty, with_fields
 
-WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = "[#*$%&|<>]"
 BULLET_LINE = r"^\s*[-*•‣▪]\s"
 ELLIPSIS_LINE = r"(\.\.\.|…)\s*\z"

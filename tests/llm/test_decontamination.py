@@ -41,8 +41,9 @@ def test_hits_are_those_of_a_plain_scan(spark):
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "one")]), (ODD_DOCUMENTS, [])])
-def test_an_empty_side(spark, rows, items):
-    assert contamination(spark, rows, items) == brute_force.contamination(rows, items)
+def test_an_empty_side(spark, together, rows, items):
+    found = together(lambda rows, items: contamination(spark, rows, items))
+    assert found == brute_force.contamination(rows, items)
 
 
 def test_a_stored_index_finds_exact_and_nearby_phrases(spark, tmp_path):

@@ -9,6 +9,7 @@ import pytest
 from catalogsift.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from catalogsift.llm.superminhash import SIGNATURE_SIZE, signatures
 from catalogsift.llm.union_find import LINK_SCHEMA, find_roots
+from catalogsift.operators.bloom import BloomFilter
 from tests.llm import brute_force
 from tests.llm.samples import LONG_DOCUMENTS, ODD_DOCUMENTS, bag, documents_of, edited, prose
 
@@ -51,7 +52,7 @@ def test_roots_of_a_long_chain_and_a_hub_that_no_task_sees_whole(spark):
 @pytest.mark.parametrize(
     "similarity", [Similarity(3, 0.85), Similarity(3, 0.85, 1500), Similarity(5, 0.8, 700)], ids=str
 )
-def test_groups_are_those_of_all_pairs(spark, similarity):
+def test_groups_are_those_of_all_pairs(spark, together, similarity):
     base, passage = prose(1, 150), prose(2, 120)
     texts = [base] * 12 + [base.upper(), "two words", "TWO\nwords", "two words more"]
     texts += [edited(base, seed, 1 + seed % 6) for seed in range(40)]
@@ -64,8 +65,9 @@ def test_groups_are_those_of_all_pairs(spark, similarity):
     rows = list(zip(random.Random(0).sample(range(800), len(texts)), texts))
     rows += [*ODD_DOCUMENTS, (None, base)]
     random.Random(1).shuffle(rows)
-    found = group_near_duplicates(documents_of(spark, rows, "digest", "row", "kept"), similarity)
-    assert bag(found) == brute_force.near_duplicates(rows, similarity.width, similarity.threshold)
+    documents = documents_of(spark, rows, "digest", "row", "kept")
+    found = together(lambda similarity: bag(group_near_duplicates(documents, similarity)))
+    assert found == brute_force.near_duplicates(rows, similarity.width, similarity.threshold)
 
 
 def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
@@ -78,7 +80,9 @@ def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     assert set(bag(found.where("not kept"), "doc_id", "component_id")) == {(2, 1), (910, 4)}
 
 
-def test_dropping_leaves_one_whole_row_per_group(spark):
+def test_dropping_leaves_one_whole_row_per_group(spark, monkeypatch):
+    # With no key ever ruled out, the exact join has to clear the documents without copies.
+    monkeypatch.setattr(BloomFilter, "split", lambda _, rows: (rows, rows.limit(0)))
     base = prose(1, 200)
     rows = [(5, base), (3, edited(base, 1, 1)), (8, base), (None, base), *ODD_DOCUMENTS]
     documents = documents_of(spark, rows, "root", "digest", "row", "salt", "bloom_block")
@@ -88,6 +92,6 @@ def test_dropping_leaves_one_whole_row_per_group(spark):
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, None)]])
-def test_no_words_at_all(spark, rows):
-    found = group_near_duplicates(documents_of(spark, rows))
-    assert bag(found) == brute_force.near_duplicates(rows, 5, 0.8)
+def test_no_words_at_all(spark, together, rows):
+    found = together(lambda rows: bag(group_near_duplicates(documents_of(spark, rows))))
+    assert found == brute_force.near_duplicates(rows, 5, 0.8)
