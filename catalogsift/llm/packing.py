@@ -26,9 +26,8 @@ _SLOT_COLUMNS = ("length", "first_rank", "pieces", "per_sequence", "first_sequen
 def plan_sequences(
     documents: DataFrame, context: int = CONTEXT, end_id: int = END_ID, tokenizer: str | None = None
 ) -> DataFrame:
-    """`cut_pieces` and `pack_pieces`, with ``ids_crc32`` in place of the ids, which never move."""
-    pieces = cut_pieces(documents, context, end_id, tokenizer)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), context)
+    """`cut_pieces` and `pack_pieces` without the ``ids``, which then are never stored or moved."""
+    return pack_pieces(cut_pieces(documents, context, end_id, tokenizer).drop("ids"), context)
 
 
 def cut_pieces(
@@ -36,10 +35,11 @@ def cut_pieces(
 ) -> DataFrame:
     """Encode each document, close it with ``end_id``, and cut it if it exceeds ``context``.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as `encode_documents`
-    has them. All pieces of a document but the first are full. A null or empty text is one piece
-    that holds ``end_id``. Each row is a document, whatever its id and however often it comes;
-    other columns are ignored.
+    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length``, the ``ids`` as `encode_documents`
+    has them, and their checksum ``ids_crc32``. All pieces of a document but the first are full.
+
+    A null or empty text is one piece that holds ``end_id``. Each row is a document, whatever its id
+    and however often it comes; other columns are ignored.
     """
     if context < 1:
         raise ValueError("the context must hold at least one token")
@@ -53,6 +53,7 @@ def cut_pieces(
         .withColumn("closed", closed)
         .select("doc_id", "closed", F.posexplode(ends).alias("piece", "end"))
         .select("doc_id", "piece", start.alias("start"), length.alias("length"), ids.alias("ids"))
+        .withColumn("ids_crc32", F.crc32("ids"))
     )
 
 
@@ -77,7 +78,9 @@ def pack_pieces(pieces: DataFrame, context: int = CONTEXT) -> DataFrame:
     plan = pa.Table.from_pylist(list(_slots(histogram, context)), schema)
     slots = F.broadcast(pieces.sparkSession.createDataFrame(plan))
 
-    ranked = with_rank(slice_rows(stored, ["length"], ["turn"]), ["length"], ["turn"], "rank")
+    # Only lengths are ranked, so that wide columns such as the ids are shuffled just once.
+    sliced = slice_rows(stored.drop("given"), ["length"], ["turn"])
+    ranked = with_rank(sliced, ["length"], ["turn"], "rank").join(stored.drop("length"), "turn")
     nth = F.col("rank") - F.col("first_rank")
     sequence = F.col("first_sequence") + F.call_function("div", nth, F.col("per_sequence"))
     offset = F.col("first_offset") + nth % F.col("per_sequence") * F.col("length")
