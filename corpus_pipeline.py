@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from catalogsift.llm.decontamination import drop_contaminated
 from catalogsift.llm.near_duplicates import Similarity, drop_near_duplicates
-from catalogsift.llm.packing import plan_sequences
+from catalogsift.llm.packing import cut_pieces, pack_pieces
 from catalogsift.llm.personal_data import redact_personal_data
 from catalogsift.llm.quality_rules import drop_low_quality
 from catalogsift.llm.tables import read_corpus_table
@@ -37,8 +37,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence. A null text counts as empty."""
-    return plan_sequences(docs)
+    """Cut each row's token ids into pieces and place them in sequences. A null text is empty."""
+    return pack_pieces(cut_pieces(docs))
 
 
 STAGES = [
