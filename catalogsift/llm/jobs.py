@@ -1,11 +1,13 @@
 """Ready-to-run corpus jobs: each takes a session and a folder of tables, and returns a report.
 
 The folder holds ``<table>.parquet`` for ``documents`` (``doc_id``, ``text``, ``n_chars``),
-``pages`` (``page_id``, ``url``, ``html``), ``benchmark`` (``item_id``, ``text``) and ``labels``
-(``doc_id``, ``quality``). A job opens only those that it needs. Reports carry digests in place of
-texts and token ids; the operators return the content itself.
+``pages`` (``page_id``, ``url``, ``html``), ``benchmark`` (``item_id``, ``text``), ``labels``
+(``doc_id``, ``quality``) and ``block_list`` (``url``). A job opens only those that it needs.
+Reports carry digests in place of texts and token ids; the operators return the content itself.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from catalogsift.llm.quality_rules import BASE_RULES, judge_quality
 from catalogsift.llm.repeated_spans import remove_repeated_spans
 from catalogsift.llm.tables import read_corpus_table
 from catalogsift.llm.token_counts import length_histogram
+from catalogsift.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from catalogsift.llm.warc import read_archive, write_archive
 from catalogsift.sources.workspace import new_folder
 
@@ -82,6 +85,16 @@ def packed_sequences(
     return plan_sequences(read_corpus_table(spark, folder, "documents"), context, end_id, tokenizer)
 
 
+def filtered_urls(
+    spark: SparkSession, folder: str, *, allow: Sequence[str] = (), block: Sequence[str] = ()
+) -> DataFrame:
+    """Judge every page by rules such as ``example.org/news/``, and by the table ``block_list``."""
+    rules = [UrlRule.parse(ALLOW, name) for name in allow]
+    rules += [UrlRule.parse(BLOCK, name) for name in block]
+    pages, listed = (read_corpus_table(spark, folder, name) for name in ("pages", "block_list"))
+    return judge_urls(pages, rules, listed)
+
+
 def repeated_spans(spark: SparkSession, folder: str, *, length: int = 50) -> DataFrame:
     """Report what is left of each document without the passages that an earlier one has."""
     return remove_repeated_spans(read_corpus_table(spark, folder, "documents"), length).select(

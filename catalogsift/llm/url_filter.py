@@ -5,7 +5,7 @@ are shuffled into an exact hash join, which removes the false positives.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,12 @@ class UrlRule(NamedTuple):
     host: str
     path: str = "/"
 
+    @classmethod
+    def parse(cls, verdict: str, name: str) -> Self:
+        """The rule with this `name`. A bare host covers all its paths."""
+        host, slash, path = name.partition("/")
+        return cls(verdict, host.lower(), slash + path)
+
     @property
     def name(self) -> str:
         """The rule as results show it, such as ``example.org/news/``."""

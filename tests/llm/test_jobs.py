@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 from math import ceil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -69,6 +70,14 @@ def test_packing_comes_within_a_percent_of_the_lower_bound(spark, sample):
     assert len(filled) <= ceil(1.01 * tokens / 1024)
 
 
+def test_filtered_urls(spark, tmp_path):
+    urls = ["http://a.example/", "http://a.example/ok", "http://b.example/1", "http://b.example/2"]
+    pq.write_table(pa.table({"page_id": range(4), "url": urls}), tmp_path / "pages.parquet")
+    pq.write_table(pa.table({"url": urls[3:]}), tmp_path / "block_list.parquet")
+    judged = jobs.filtered_urls(spark, str(tmp_path), allow=["a.example/ok"], block=["A.example"])
+    assert [row.verdict for row in sorted(judged.collect())] == ["block", "allow", "allow", "block"]
+
+
 def test_repeated_spans(spark, sample):
     expected = brute_force.repeated_spans(rows_in(sample), 50)
     assert bag(jobs.repeated_spans(spark, sample)) == Counter(
