@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept. All but the last return the columns they were
-given.
+given, whatever their names. Rows are judged by their texts, so a null or repeated id removes
+nothing, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
