@@ -16,43 +16,38 @@ MAX_BLOCKS = 1 << 21
 
 
 class BloomFilter:
-    """The values of one column, with no false negatives and about 0.1% false positives."""
+    """The values of some columns, with no false negatives and about 0.1% false positives."""
 
-    def __init__(self, keys: DataFrame, column: str) -> None:
-        self.column = column
+    def __init__(self, keys: DataFrame, *columns: str) -> None:
+        self.columns = columns
         self.n_blocks = min(keys.count() // KEYS_PER_BLOCK + 1, MAX_BLOCKS)
         words = [
             F.bit_or(_only_bit(first).bitwiseOR(_only_bit(second))).alias(f"word{word}")
-            for word, (first, second) in enumerate(self._bits())
+            for word, (first, second) in enumerate(_bits())
         ]
-        by_block = keys.groupBy(self._block().alias("bloom_block"))
+        by_block = self._hashed(keys).groupBy(self._block().alias("bloom_block"))
         self.blocks = by_block.agg(F.struct(*words).alias("bloom_words"))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose value may be among the keys, and those whose value surely is not."""
         is_possible = F.col("bloom_words").isNotNull()
-        for word, places in enumerate(self._bits()):
+        for word, places in enumerate(_bits()):
             for place in places:
                 is_possible &= F.getbit(f"bloom_words.word{word}", place) == 1
-        probed = rows.join(F.broadcast(self.blocks), self._block() == F.col("bloom_block"), "left")
-        possible, absent = probed.where(is_possible), probed.where(~is_possible)
-        return possible.drop(*self.blocks.columns), absent.drop(*self.blocks.columns)
+        in_block = self._block() == F.col("bloom_block")
+        probed = self._hashed(rows).join(F.broadcast(self.blocks), in_block, "left")
+        added = ["bloom_hash", *self.blocks.columns]
+        return probed.where(is_possible).drop(*added), probed.where(~is_possible).drop(*added)
 
     def possible(self, rows: DataFrame) -> DataFrame:
         """The rows whose value may be among the keys."""
         return self.split(rows)[0]
 
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bloom_hash", F.xxhash64(*self.columns))
+
     def _block(self) -> Column:
-        return F.pmod(F.xxhash64(self.column), F.lit(self.n_blocks))
-
-    def _bits(self) -> list[tuple[Column, Column]]:
-        """Two bit positions for each word of the block."""
-        hashed = F.xxhash64(F.xxhash64(self.column))
-        places = [
-            F.shiftrightunsigned(hashed, 6 * index).bitwiseAND(63).cast("int")
-            for index in range(2 * WORDS_PER_BLOCK)
-        ]
-        return list(zip(places[::2], places[1::2]))
+        return F.pmod(F.xxhash64("bloom_hash"), F.lit(self.n_blocks))
 
 
 def join_screened(
@@ -67,5 +62,14 @@ def join_screened(
     return joined if how == "inner" else joined.unionByName(absent, allowMissingColumns=True)
 
 
+def _bits() -> list[tuple[Column, Column]]:
+    """Two bit positions for each word of the block."""
+    places = [
+        F.shiftrightunsigned("bloom_hash", 6 * index).bitwiseAND(63).cast("int")
+        for index in range(2 * WORDS_PER_BLOCK)
+    ]
+    return list(zip(places[::2], places[1::2]))
+
+
 def _only_bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)
