@@ -16,8 +16,9 @@ def text_or_empty(column: str = "text") -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """Lower-case A to Z and nothing else, which is several times faster for pure ASCII."""
+    by_character = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(by_character)
 
 
 def text_digest() -> Column:

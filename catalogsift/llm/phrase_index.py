@@ -11,10 +11,11 @@ from catalogsift.operators.skew import join_salted
 from catalogsift.sources.snapshot import literal_path
 from catalogsift.sources.workspace import stash
 
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+TERM = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
 # Lists are intersected within stretches of so many positions, so no join key is hot.
 _STRETCH = 64
+_PLACE = ["doc", "stretch", "term"]
 
 
 def terms_of(text: Column) -> Column:
@@ -31,16 +32,14 @@ def document_key() -> Column:
 class PhraseIndex:
     """Postings ``(term, doc, position)`` in Parquet, where ``doc`` numbers the indexed rows.
 
-    Each file is a segment: it covers some documents, and holds the list of each term in one piece.
+    Each file is a segment: it covers some documents, and keeps the postings of each term together.
     Building it therefore shuffles nothing, and the list of a common word is spread over all files.
     """
 
     def __init__(self, entries: DataFrame) -> None:
-        self.postings = entries.where(F.isnotnull("term")).select("term", "doc", "position")
-        self.documents = entries.where(F.isnull("term")).select(
-            "doc",
-            F.struct("doc_id", "text_hash").alias("key"),
-            F.col("position").cast("long").alias("n_words"),
+        self.postings = entries.where(F.col("term") != "").select("term", "doc", "position")
+        self.documents = entries.where(F.col("term") == "").select(
+            "doc", "key", F.col("position").cast("long").alias("n_words")
         )
 
     @classmethod
@@ -54,12 +53,14 @@ class PhraseIndex:
         numbered = documents.select(
             F.monotonically_increasing_id().alias("doc"), document_key().alias("key"), "text"
         )
-        # An entry without a term closes each document, and records its length and key.
-        closed = F.array_append(terms_of(text_or_empty()), F.lit(None).cast("string"))
-        entries = numbered.select("doc", "key", F.posexplode(closed).alias("position", "term"))
-        key = F.when(F.isnull("term"), F.col("key"))
-        keyed = entries.withColumns({"doc_id": key["doc_id"], "text_hash": key["text_hash"]})
-        segments = keyed.drop("key").sortWithinPartitions(F.xxhash64("term"))
+        # An empty term closes each document, and records its length and key.
+        words = F.regexp_extract_all(text_or_empty(), F.lit(rf"{TERM}|\z"), 0)
+        key = F.when(F.col("word") == "", F.col("key")).alias("key")
+        segments = (
+            numbered.select("doc", "key", F.posexplode(words).alias("position", "word"))
+            .select(ascii_lower(F.col("word")).alias("term"), "doc", "position", key)
+            .sortWithinPartitions(F.hash("term"))
+        )
         if folder is None:
             return cls(stash(segments, "phrase-index"))
         segments.write.parquet(folder, compression="zstd")
@@ -74,29 +75,31 @@ class PhraseIndex:
         ``exact`` if all are in place. Returns ``phrase``, ``n_terms``, ``doc``, ``start`` and
         ``exact``.
         """
-        terms = phrases.select(
-            "phrase", F.size("terms").alias("n_terms"), F.posexplode("terms").alias("offset", "term")
-        )
-        relevant = self._lists_of(terms)
-        counted = join_salted(terms, relevant.groupBy("term").count(), ["term"], ["phrase"], "left")
+        each_term = F.posexplode("terms").alias("offset", "term")
+        terms = phrases.select("phrase", F.size("terms").alias("n_terms"), each_term)
+        vocabulary = _screen(terms)
+        counts = vocabulary.possible(self.postings).groupBy("term").count()
+        counted = join_salted(terms, counts, ["term"], ["phrase"], "left")
         by_rarity = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
         ranked = stash(counted.withColumn("rarity", F.row_number().over(by_rarity)), "phrase-terms")
         rarest = ranked.where(F.col("rarity") == 1).select("phrase", "offset", "term")
         second = ranked.where(F.col("rarity") == F.least("n_terms", F.lit(2)))
+        rare = stash(_screen(ranked.where("rarity <= 2")).possible(self.postings), "rare-postings")
 
         then = second.select("phrase", F.struct("offset", "term").alias("then"))
-        leads = join_salted(self._lists_of(rarest), rarest.join(then, "phrase"), ["term"], ["doc"])
+        openers = _screen(rarest).possible(rare)
+        leads = join_salted(openers, rarest.join(then, "phrase"), ["term"], ["doc"])
         start = (F.col("position") - F.col("offset")).alias("start")
         expected = leads.select("phrase", "doc", start, "then.*")
-        paired = _intersect(_with_stretch(expected, slop), self._lists_of(second), slop)
+        paired = _intersect(_with_stretch(expected, slop), rare, slop)
         candidates = stash(paired.select("phrase", "doc", "start").distinct(), "phrase-candidates")
 
         expected = join_salted(candidates, ranked.drop("count", "rarity"), ["phrase"], ["doc"])
         expected = stash(_with_stretch(expected, slop), "expected-terms")
-        nearby = BloomFilter(expected, "stretch").possible(_placed(relevant))
+        nearby = BloomFilter(expected, *_PLACE).possible(_placed(self.postings))
         is_in_place = F.col("position") == F.col("start") + F.col("offset")
         return (
-            _intersect(expected, nearby, slop)
+            _intersect(expected, vocabulary.possible(nearby), slop)
             .groupBy("phrase", "n_terms", "doc", "start")
             .agg(
                 F.count_distinct("offset").alias("found"),
@@ -106,27 +109,23 @@ class PhraseIndex:
             .drop("found")
         )
 
-    def _lists_of(self, terms: DataFrame) -> DataFrame:
-        """The postings of these terms and of a few others, chosen without a shuffle."""
-        return BloomFilter(terms.select("term").distinct(), "term").possible(self.postings)
+
+def _screen(terms: DataFrame) -> BloomFilter:
+    """Chooses the postings of these terms, and of a few others, without a shuffle."""
+    return BloomFilter(terms.select("term").distinct(), "term")
 
 
 def _intersect(expected: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
     """Each expected term with every ``position`` near enough at which it stands."""
-    found = expected.join(_placed(postings).select("stretch", "position"), "stretch")
+    found = expected.join(_placed(postings), _PLACE)
     return found.where(F.abs(F.col("start") + F.col("offset") - F.col("position")) <= slop)
 
 
 def _with_stretch(expected: DataFrame, slop: int) -> DataFrame:
     place = F.col("start") + F.col("offset")
     numbers = F.sequence(F.floor((place - slop) / _STRETCH), F.floor((place + slop) / _STRETCH))
-    numbered = expected.withColumn("stretch", F.explode(numbers))
-    return numbered.withColumn("stretch", _stretch(F.col("stretch"))).drop("term")
+    return expected.withColumn("stretch", F.explode(numbers))
 
 
 def _placed(postings: DataFrame) -> DataFrame:
-    return postings.withColumn("stretch", _stretch(F.floor(F.col("position") / _STRETCH)))
-
-
-def _stretch(number: Column) -> Column:
-    return F.struct("doc", number.alias("number"), "term")
+    return postings.withColumn("stretch", F.floor(F.col("position") / _STRETCH))
