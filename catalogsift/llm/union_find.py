@@ -14,7 +14,7 @@ LINK_SCHEMA = "node long, root long"
 def find_roots(links: DataFrame, nodes_in_memory: int = 500_000) -> DataFrame:
     """The least ``root`` that each other ``node`` is connected to.
 
-    Each link leads from a ``node`` to a smaller ``root``. Rounds repeat until all trees are flat.
+    Each link leads from a ``node`` to a smaller ``root``. Passes repeat until all trees are flat.
     """
     while True:
         by_node = links.repartition("node").sortWithinPartitions("node")
