@@ -11,8 +11,8 @@ from catalogsift.operators.skew import join_salted
 
 WORDS_PER_BLOCK = 4
 KEYS_PER_BLOCK = 16
-# Bounds the broadcast at 64 MiB of bits. More keys than fit only let more false positives through.
-MAX_BLOCKS = 1 << 21
+# Bounds the broadcast at 32 MiB of bits. More keys than fit only let more false positives through.
+MAX_BLOCKS = 1 << 20
 
 
 class BloomFilter:
