@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from catalogsift.sources.workspace import checkpoint
 
-SALTS = 256
+MIN_SALTS = 256
 
 Order = Sequence[Column | str]
 
@@ -54,11 +54,6 @@ def with_previous(
     )
 
 
-def salt(*columns: Column | str) -> Column:
-    """One of `SALTS` numbers, the same whenever it is computed for the same values."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("int")
-
-
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,
@@ -72,7 +67,8 @@ def join_salted(
     A lookup row is copied only for the salts that its key's rows have, so rare keys cost nothing
     extra. To learn those, ``rows`` is read twice, unless they are all ``among`` a cheaper table.
     """
-    salted = rows.withColumn("salt", salt(*spread_by))
-    salts = (rows if among is None else among).select(*key, salt(*spread_by).alias("salt"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(max(tasks, MIN_SALTS))).cast("int").alias("salt")
+    salts = (rows if among is None else among).select(*key, salt)
     copies = salts.distinct().join(lookup, list(key))
-    return salted.join(copies, [*key, "salt"], how).drop("salt")
+    return rows.select("*", salt).join(copies, [*key, "salt"], how).drop("salt")
