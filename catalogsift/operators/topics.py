@@ -12,7 +12,9 @@ from catalogsift.operators.texts import Passages
 from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.workspace import checkpoint, stash
 
-HASHED_FEATURES = 1 << 18
+# Words share features only by chance, and more often in a vocabulary too large for this ratio.
+FEATURES_PER_WORD = 8
+MAX_FEATURES = 1 << 18
 LABEL_WORDS = 5
 
 # Words of three letters or more, but not the schema or alias before a dot.
@@ -60,7 +62,7 @@ def topic_groups(
 def _vectors(counts: DataFrame) -> DataFrame:
     """The vectors that are not zero. A word counts by the log of its uses."""
     # Folding words into features first bounds the bag of even the longest text.
-    feature = F.pmod(F.xxhash64("word"), F.lit(4 * HASHED_FEATURES)).alias("feature")
+    feature = F.pmod(F.xxhash64("word"), F.lit(4 * MAX_FEATURES)).alias("feature")
     damped = F.array_repeat("feature", F.ceil(F.log2(F.col("uses") + 1)).cast("int"))
     bags = (
         counts.groupBy(*OBJECT_KEY, feature)
@@ -69,7 +71,9 @@ def _vectors(counts: DataFrame) -> DataFrame:
         .agg(F.flatten(F.collect_list(damped)).alias("bag"))
         .sortWithinPartitions(*OBJECT_KEY)
     )
-    hashing = HashingTF(numFeatures=HASHED_FEATURES, inputCol="bag", outputCol="uses")
+    (n_words,) = counts.agg(F.approx_count_distinct("word")).first()
+    n_features = min(max(FEATURES_PER_WORD * n_words, 1 << 12), MAX_FEATURES)
+    hashing = HashingTF(numFeatures=n_features, inputCol="bag", outputCol="uses")
     hashed = checkpoint(hashing.transform(bags).drop("bag"))
     weighted = IDF(inputCol="uses", outputCol="features").fit(hashed).transform(hashed)
     return checkpoint(weighted.drop("uses")).where(F.array_max(F.unwrap_udt("features").values) > 0)
