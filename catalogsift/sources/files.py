@@ -22,6 +22,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def delete(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this application has made."""
+    system, path = _locate(spark, folder)
+    system.delete(path, True)
+
+
 def delete_on_exit(spark: SparkSession, folder: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     system, path = _locate(spark, folder)

@@ -2,14 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogsift.session import is_local
-from catalogsift.sources.files import delete_on_exit
+from catalogsift.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_stashed_on_the_way: ContextVar[list[str]] = ContextVar("stashed_on_the_way")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only local mode may leave that unset."""
@@ -36,9 +40,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stash(rows: DataFrame, purpose: str) -> DataFrame:
     """Like `checkpoint`, but as Parquet, whose known size lets Spark choose join strategies.
 
-    The copy lasts as long as the application.
+    The copy lasts as long as the application, or as the `condense` that it is made for.
     """
     path = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path, compression="zstd")
-    delete_on_exit(rows.sparkSession, path)
+    files.delete_on_exit(rows.sparkSession, path)
+    _stashed_on_the_way.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def condense(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """`stash` what a function returns, and remove the tables that it stashed on the way."""
+    made: list[str] = []
+    scope = _stashed_on_the_way.set(made)
+    try:
+        rows = compute()
+    finally:
+        _stashed_on_the_way.reset(scope)
+    result = stash(rows, purpose)
+    for folder in made:
+        files.delete(rows.sparkSession, folder)
+    return result

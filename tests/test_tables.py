@@ -17,7 +17,7 @@ from catalogsift.plans import change_log, hit_tables, saved, snapshots, watchlis
 from catalogsift.sources.exports import PER_DATABASE_TABLES, export_databases, stacked_table
 from catalogsift.sources.snapshot import check_tables, literal_path
 from catalogsift.sources.tables import KeyedTable, LedgerTable, Table
-from catalogsift.sources.workspace import new_folder, shared_folder
+from catalogsift.sources.workspace import condense, new_folder, shared_folder, stash
 from tests.snapshots import COMPARES_EXACTLY, IGNORES_CASE, SHOP
 
 PAIRS = "key int, value int"
@@ -196,6 +196,13 @@ def test_wrong_columns_and_types_are_named(spark, tmp_path):
         check_tables(spark, str(tmp_path), ["catalog_columns"])
 
 
+def test_condensing_removes_only_the_scratch_tables_made_for_it(spark):
+    earlier = stash(pairs(spark, [1], 10), "earlier")
+    result = condense(lambda: stash(earlier.union(earlier), "on-the-way").distinct(), "result")
+    assert rows_of(result) == rows_of(earlier) == [(1, 10)]
+    assert not list(Path(shared_folder(spark)).glob("on-the-way-*"))
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert new_folder(spark, "hits").startswith(spark.conf.get("spark.checkpoint.dir"))
 
