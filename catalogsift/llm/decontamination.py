@@ -7,7 +7,7 @@ from catalogsift.llm.columns import text_or_empty
 from catalogsift.llm.phrase_index import PhraseIndex, document_key, terms_of
 from catalogsift.operators.bloom import join_screened
 from catalogsift.operators.skew import join_salted
-from catalogsift.sources.workspace import stash
+from catalogsift.sources.workspace import condense, stash
 
 WINDOW = 10
 
@@ -70,8 +70,12 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window: int = WINDOW
 ) -> DataFrame:
     """The whole rows in which `find_contamination` hits no word."""
-    report = find_contamination(PhraseIndex.build(documents), benchmark, window, slop=0)
-    leaks = stash(report.where("contaminated").select("key", "contaminated").distinct(), "leaks")
+
+    def find_leaks() -> DataFrame:
+        report = find_contamination(PhraseIndex.build(documents), benchmark, window, slop=0)
+        return report.where("contaminated").select("key", "contaminated").distinct()
+
+    leaks = condense(find_leaks, "leaks")
     wrapped = documents.select("doc_id", document_key().alias("key"), F.struct("*").alias("row"))
     marked = join_screened(wrapped, leaks, "key", "doc_id", "left")
     return marked.where(F.isnull("contaminated")).select("row.*")

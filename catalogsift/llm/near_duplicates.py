@@ -23,7 +23,7 @@ from catalogsift.llm.superminhash import ShingleSets, band_buckets, band_height,
 from catalogsift.llm.union_find import LINK_SCHEMA, find_roots
 from catalogsift.operators.bloom import BloomFilter, join_screened
 from catalogsift.operators.skew import join_salted
-from catalogsift.sources.workspace import stash
+from catalogsift.sources.workspace import condense, stash
 
 # A text weighs its shingles and this much more, which also bounds the number of texts in a tile.
 # However long two texts are, they fit in one.
@@ -75,7 +75,7 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One whole row of each group that `group_near_duplicates` finds, even if several tie on id."""
-    groups = _group_texts(documents, similarity)[1]
+    groups = condense(lambda: _group_texts(documents, similarity)[1], "groups")
     has_words = text_or_empty().rlike(WORD)
     wrapped = documents.where(has_words).select(
         "doc_id", text_digest().alias("digest"), F.struct("*").alias("row")
