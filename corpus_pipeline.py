@@ -14,7 +14,7 @@ from catalogsift.llm.packing import cut_pieces, pack_pieces
 from catalogsift.llm.personal_data import redact_personal_data
 from catalogsift.llm.quality_rules import drop_low_quality
 from catalogsift.llm.tables import read_corpus_table
-from catalogsift.sources.workspace import stash
+from catalogsift.sources.workspace import condense
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result as Parquet for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet and reread by the next stage, and removed once that is done.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_corpus_table(spark, sf_dir, "documents")
+        name, stage = STAGES[n_stages - 1]
+        return condense(lambda: stage(spark, after(n_stages - 1), sf_dir), name)
+
+    return after(len(STAGES))
