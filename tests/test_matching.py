@@ -18,7 +18,8 @@ from catalogsift.functions.collation import (
     RULES,
     collation_rule,
 )
-from catalogsift.operators import matching, small_graphs
+from catalogsift.functions.tokenizer import Tokenizer
+from catalogsift.operators import matching
 from catalogsift.operators.matching import keyword_table, match_name
 
 # The limits under which a table of keywords is matched in each way.
@@ -95,6 +96,6 @@ def test_collation_names(spark):
 
 
 def test_executors_need_no_copy_of_the_package(tmp_path):
-    shipped = cloudpickle.dumps([_build_searcher(["dead", "de%lock"]), small_graphs.rings])
+    shipped = cloudpickle.dumps([_build_searcher(["dead", "de%lock"]), Tokenizer("a-z")])
     script = "import pickle, sys; sys.modules['catalogsift'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
