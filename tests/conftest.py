@@ -1,7 +1,8 @@
 """One Spark session and a few snapshots, shared by all tests."""
 
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,10 @@ from tests.snapshots import SHOP, awkward_tables, write_snapshot
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# A test that uses only these patches and captures nothing, so others can run beside it.
+SHAREABLE = {"spark", "data_folder", "snapshot_of", "catalog_of", "shop", "awkward", "tmp_path"}
+OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -74,3 +79,36 @@ def together(request, finished_cases):
         return finished_cases[request.node.nodeid].result()
 
     return result_of
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Runs all independent Spark tests side by side when the first of them is due."""
+    if not is_independent(pyfuncitem):
+        return None
+    if OUTCOME not in pyfuncitem.stash:
+        request = pyfuncitem.funcargs["request"]
+        with ThreadPoolExecutor(6) as pool:
+            for case in filter(is_independent, request.session.items):
+                fixtures = {name: fixture_value(request, name) for name in fixtures_of(case)}
+                case.stash[OUTCOME] = pool.submit(case.function, **fixtures, **parameters_of(case))
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
+
+def is_independent(case):
+    return "spark" in case.fixturenames and fixtures_of(case) <= SHAREABLE
+
+
+def parameters_of(case):
+    return case.callspec.params if hasattr(case, "callspec") else {}
+
+
+def fixtures_of(case):
+    return set(signature(case.function).parameters) - set(parameters_of(case))
+
+
+def fixture_value(request, name):
+    if name == "tmp_path":
+        return request.getfixturevalue("tmp_path_factory").mktemp("case")
+    return request.getfixturevalue(name)

@@ -120,17 +120,14 @@ def topics_of(spark, snapshot_of, texts, topics):
 
 
 @pytest.mark.parametrize("case", SUBJECTS)
-def test_each_subject_gets_a_topic_of_its_own(spark, snapshot_of, together, case):
-    def run(case):
-        sizes, topics = SUBJECTS[case]
-        return topics_of(spark, snapshot_of, Counter(sizes).elements(), topics)
-
-    expected = [
+def test_each_subject_gets_a_topic_of_its_own(spark, snapshot_of, case):
+    sizes, topics = SUBJECTS[case]
+    rows = topics_of(spark, snapshot_of, Counter(sizes).elements(), topics)
+    assert [(row.topic, row.topic_words) for row in rows] == [
         (topic, text.split()[:5])
-        for topic, (text, size) in enumerate(SUBJECTS[case][0].items(), 1)
+        for topic, (text, size) in enumerate(sizes.items(), 1)
         for _ in range(size)
     ]
-    assert [(row.topic, row.topic_words) for row in together(run)] == expected
 
 
 def test_a_single_object_has_nothing_to_set_it_apart(spark, snapshot_of):

@@ -276,9 +276,7 @@ EXAMPLES = {
 
 
 @pytest.mark.parametrize("name", EXAMPLES)
-def test_worked_example(spark, snapshot_of, together, name):
-    def run(name):
-        return all_jobs()[name](spark, snapshot_of(**EXAMPLES[name][0])).toArrow()
-
-    rows = zip(*together(run).to_pydict().values())
-    assert sorted(rows, key=repr) == sorted(EXAMPLES[name][1:], key=repr)
+def test_worked_example(spark, snapshot_of, name):
+    tables, *expected = EXAMPLES[name]
+    columns = all_jobs()[name](spark, snapshot_of(**tables)).toArrow().to_pydict()
+    assert sorted(zip(*columns.values()), key=repr) == sorted(expected, key=repr)
