@@ -9,7 +9,6 @@ from math import ceil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from catalogsift.llm import jobs, jobs_sql
 from catalogsift.llm.personal_data import KINDS
@@ -18,11 +17,6 @@ from tests.llm import brute_force
 from tests.llm.samples import bag, plain_ids
 
 
-@pytest.fixture(scope="module")
-def sample(data_folder):
-    return str(data_folder / "sf0.001")
-
-
 def rows_in(folder, table="documents"):
     ids, values, *_ = pq.read_table(f"{folder}/{table}.parquet").to_pydict().values()
     return list(zip(ids, values))
@@ -32,7 +26,8 @@ def sha256(content):
     return hashlib.sha256(content).hexdigest()
 
 
-def test_warc_round_trip(spark, sample):
+def test_warc_round_trip(spark, data_folder):
+    sample = str(data_folder / "sf0.001")
     expected = run_sql(sample, jobs_sql.WARC_ROUND_TRIP, ["pages"])
     assert_same_result(jobs.warc_round_trip(spark, sample), expected)
 
@@ -43,7 +38,8 @@ def test_near_duplicates(spark, data_folder):
     assert_same_result(jobs.near_duplicates(spark, folder), expected)
 
 
-def test_quality_rules_keep_the_good_documents_that_pass_the_base(spark, sample):
+def test_quality_rules_keep_the_good_documents_that_pass_the_base(spark, data_folder):
+    sample = str(data_folder / "sf0.001")
     texts, labels = dict(rows_in(sample)), dict(rows_in(sample, "labels"))
     for doc_id, *counts, base_failed, kept, _ in jobs.quality_rules(spark, sample).collect():
         assert tuple(counts) == brute_force.quality_counts(texts.pop(doc_id))
@@ -52,7 +48,8 @@ def test_quality_rules_keep_the_good_documents_that_pass_the_base(spark, sample)
     assert not texts
 
 
-def test_personal_data(spark, sample):
+def test_personal_data(spark, data_folder):
+    sample = str(data_folder / "sf0.001")
     texts = dict(rows_in(sample))
     for doc_id, *counts, digest, spans in jobs.personal_data(spark, sample).collect():
         plain = list(brute_force.plain_identifiers(texts.pop(doc_id)))
@@ -62,7 +59,8 @@ def test_personal_data(spark, sample):
     assert not texts
 
 
-def test_packing_comes_within_a_percent_of_the_lower_bound(spark, sample):
+def test_packing_comes_within_a_percent_of_the_lower_bound(spark, data_folder):
+    sample = str(data_folder / "sf0.001")
     tokens = sum(len(plain_ids(text)) + 1 for _, text in rows_in(sample))
     pieces = jobs.packed_sequences(spark, sample)
     filled = dict(pieces.groupBy("sequence_id").sum("length").collect())
@@ -78,7 +76,8 @@ def test_filtered_urls(spark, tmp_path):
     assert [row.verdict for row in sorted(judged.collect())] == ["block", "allow", "allow", "block"]
 
 
-def test_repeated_spans(spark, sample):
+def test_repeated_spans(spark, data_folder):
+    sample = str(data_folder / "sf0.001")
     expected = brute_force.repeated_spans(rows_in(sample), 50)
     assert bag(jobs.repeated_spans(spark, sample)) == Counter(
         (doc_id, size, size - len(kept), len(spans), sha256(kept))
@@ -96,12 +95,14 @@ def test_quality_scores_on_held_out_labels(spark, data_folder):
         assert guesses.count(label) >= 0.9 * len(guesses) > 0
 
 
-def test_token_lengths(spark, sample):
+def test_token_lengths(spark, data_folder):
+    sample = str(data_folder / "sf0.001")
     counted = dict(jobs.token_lengths(spark, sample).select("n_tokens", "n_docs").collect())
     assert counted == Counter(len(plain_ids(text)) for _, text in rows_in(sample))
 
 
-def test_benchmark_overlap(spark, sample):
+def test_benchmark_overlap(spark, data_folder):
+    sample = str(data_folder / "sf0.001")
     expected = brute_force.contamination(rows_in(sample), rows_in(sample, "benchmark"))
     assert bag(jobs.benchmark_overlap(spark, sample).drop("n_near_items")) == Counter(
         (*counts, len(items), sha256(",".join(sorted(map(str, items))).encode()), contaminated)

@@ -52,7 +52,7 @@ def test_roots_of_a_long_chain_and_a_hub_that_no_task_sees_whole(spark):
 @pytest.mark.parametrize(
     "similarity", [Similarity(3, 0.85), Similarity(3, 0.85, 1500), Similarity(5, 0.8, 700)], ids=str
 )
-def test_groups_are_those_of_all_pairs(spark, together, similarity):
+def test_groups_are_those_of_all_pairs(spark, similarity):
     base, passage = prose(1, 150), prose(2, 120)
     texts = [base] * 12 + [base.upper(), "two words", "TWO\nwords", "two words more"]
     texts += [edited(base, seed, 1 + seed % 6) for seed in range(40)]
@@ -66,7 +66,7 @@ def test_groups_are_those_of_all_pairs(spark, together, similarity):
     rows += [*ODD_DOCUMENTS, (None, base)]
     random.Random(1).shuffle(rows)
     documents = documents_of(spark, rows, "digest", "row", "kept")
-    found = together(lambda similarity: bag(group_near_duplicates(documents, similarity)))
+    found = bag(group_near_duplicates(documents, similarity))
     assert found == brute_force.near_duplicates(rows, similarity.width, similarity.threshold)
 
 
@@ -92,6 +92,6 @@ def test_dropping_leaves_one_whole_row_per_group(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, None)]])
-def test_no_words_at_all(spark, together, rows):
-    found = together(lambda rows: bag(group_near_duplicates(documents_of(spark, rows))))
+def test_no_words_at_all(spark, rows):
+    found = bag(group_near_duplicates(documents_of(spark, rows)))
     assert found == brute_force.near_duplicates(rows, 5, 0.8)

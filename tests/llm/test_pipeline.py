@@ -64,12 +64,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("rows", "packed"), [(PLANTED, {1, 2, 3}), ([], set())])
-def test_the_whole_run(spark, tmp_path, together, rows, packed):
-    def run(rows, packed):
-        folder = f"{tmp_path}/{len(rows)}"
-        corpus_in(spark, folder, rows)
-        pieces = corpus_pipeline.run(spark, folder).collect()
-        assert {piece.doc_id for piece in pieces} == packed
-        assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
-
-    together(run)
+def test_the_whole_run(spark, tmp_path, rows, packed):
+    corpus_in(spark, tmp_path, rows)
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {piece.doc_id for piece in pieces} == packed
+    assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
