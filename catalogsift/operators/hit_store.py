@@ -10,7 +10,7 @@ from catalogsift.functions.patterns import check_keywords
 from catalogsift.operators.databases import DatabaseScope, database_scope, select_databases
 from catalogsift.operators.hits import text_hits
 from catalogsift.operators.matching import KeywordList, Keywords, keyword_table
-from catalogsift.operators.report import pivot_flags
+from catalogsift.operators.report import widen_flags
 from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.snapshot import Catalog
 from catalogsift.sources.tables import LedgerTable, Table
@@ -85,7 +85,7 @@ class GrowingHitTable:
         if not words:
             raise ValueError("no keywords are stored yet")
         held = self.hits().groupBy(*OBJECT_KEY).agg(F.collect_list("keyword").alias("held"))
-        return pivot_flags(held.withColumn("score", F.size("held")), words, OBJECT_KEY, ["score"])
+        return widen_flags(held.withColumn("score", F.size("held")), words, OBJECT_KEY, ["score"])
 
 
 class ResumableSearch:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, ShortType, StructField, StructType
 
 from catalogsift.functions.names import flag, flag_names, type_priority
 from catalogsift.operators.skew import join_salted, slice_rows, with_rank
@@ -97,19 +98,18 @@ def name_flags(
     return matrix.select(*before, *flags, *after)
 
 
-def pivot_flags(
+def widen_flags(
     held: DataFrame, keywords: Sequence[str], before: Sequence[str], after: Sequence[str] = ()
 ) -> DataFrame:
     """`name_flags` for rows with the array of the keywords ``held``, out of however many.
 
-    Rows are shuffled with that short array and widened only afterwards.
+    A row is widened where it lies, by reading its keywords as a JSON object. Unlike a pivot, that
+    takes no shuffle, and no expression per keyword for Spark to plan.
     """
-    fixed = [*before, *after]
-    hits = held.withColumn("keyword", F.explode("held"))
-    wide = hits.groupBy(*fixed).pivot("keyword", list(keywords)).agg(F.max(flag(F.lit(True))))
-    numbered = [f"flag_{number}" for number in range(len(keywords))]
-    ordered = wide.toDF(*fixed, *numbered).selectExpr(*before, *numbered, *after)
-    return ordered.toDF(*before, *flag_names(keywords, fixed), *after)
+    fields = StructType([StructField(keyword, ShortType()) for keyword in keywords])
+    raised = F.to_json(F.map_from_arrays("held", F.array_repeat(F.lit(1), F.size("held"))))
+    wide = held.select(*before, F.inline(F.from_json(raised, ArrayType(fields))), *after)
+    return wide.toDF(*before, *flag_names(keywords, [*before, *after]), *after)
 
 
 def _keyword_order() -> list[Column | str]:

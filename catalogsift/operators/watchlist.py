@@ -22,7 +22,7 @@ from catalogsift.operators.hits import (
     object_hits,
 )
 from catalogsift.operators.matching import Keywords, keyword_table, match_text
-from catalogsift.operators.report import pivot_flags
+from catalogsift.operators.report import widen_flags
 from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.snapshot import Catalog
 from catalogsift.sources.workspace import stash
@@ -112,21 +112,14 @@ def hit_rollup(catalog: Catalog, databases: DatabaseScope, keywords: Keywords) -
 
 def wide_flags(definitions: DataFrame, databases: DatabaseScope, keywords: Keywords) -> DataFrame:
     """One row per object with a hit in its text, and a flag column named after each keyword."""
-    return pivot_flags(held_keywords(definitions, databases, keywords), keywords.words, OBJECT_KEY)
+    return widen_flags(held_keywords(definitions, databases, keywords), keywords.words, OBJECT_KEY)
 
 
 def raised_flags(wide: DataFrame) -> DataFrame:
     """For each row of `wide_flags`, the names of the flags that are set, and their number."""
-    names = wide.columns[len(OBJECT_KEY) :]
-    numbered = [f"flag_{number}" for number in range(len(names))]
-    flags = F.expr(f"CAST(array({', '.join(numbered)}) AS array<smallint>)").alias("flag")
-    labelled = F.arrays_zip(flags, F.lit(names).cast("array<string>").alias("name"))
-    raised = F.filter(labelled, lambda pair: pair["flag"].isNotNull())["name"]
-    return (
-        wide.toDF(*OBJECT_KEY, *numbered)
-        .select(*OBJECT_KEY, raised.alias("flagged"))
-        .withColumn("score", F.size("flagged"))
-    )
+    not_null = F.json_object_keys(F.to_json(F.struct("*"), {"ignoreNullFields": "true"}))
+    raised = F.slice(not_null, len(OBJECT_KEY) + 1, len(wide.columns))
+    return wide.select(*OBJECT_KEY, raised.alias("flagged")).withColumn("score", F.size("flagged"))
 
 
 def keyword_overlap(
