@@ -97,11 +97,12 @@ def pytest_pyfunc_call(pyfuncitem):
 
 
 def is_independent(case):
-    return "spark" in case.fixturenames and fixtures_of(case) <= SHAREABLE
+    needed = case.fixturenames
+    return "spark" in needed and "monkeypatch" not in needed and fixtures_of(case) <= SHAREABLE
 
 
 def parameters_of(case):
-    return case.callspec.params if hasattr(case, "callspec") else {}
+    return case.callspec.params if case.get_closest_marker("parametrize") else {}
 
 
 def fixtures_of(case):
