@@ -44,16 +44,21 @@ def pooled_matrix(
     hits = checkpoint(hits.distinct().withColumns({"pool": F.struct(*pool), "weight": weight}))
     counts = F.array(*(F.sum(F.when(F.col("keyword") == word, hits.weight)) for word in keywords))
     flags = F.transform("counts", lambda count: flag(count > 0))
-    product = F.aggregate(F.array_compact("counts"), F.lit(1).cast("bigint"), F.try_multiply)
     pools = (
         hits.groupBy("pool")
         .agg(counts.alias("counts"))
-        .select("pool", flags.alias("flags"), product.alias("multiplicity"))
+        .select("pool", flags.alias("flags"), multiplicity(F.col("counts")))
     )
     entities = hits.select(*entity, "pool").distinct()
     return join_salted(entities, pools, ["pool"], spread_by=entity).drop("pool")
 
 
+def multiplicity(counts: Column) -> Column:
+    """The product of the counts that are not null; null if it overflows."""
+    one = F.lit(1).cast("bigint")
+    return F.aggregate(F.array_compact(counts), one, F.try_multiply).alias("multiplicity")
+
+
 def match_score() -> Column:
     """The number of keywords, not of occurrences, that a row of the matrix holds."""
     return F.size(F.array_compact("flags"))
@@ -64,8 +69,8 @@ def apply_match_rule(matrix: DataFrame, match: str) -> DataFrame:
     return matrix.where(match_score() == F.size("flags")) if match == "all" else matrix
 
 
-def order_flat(matrix: DataFrame) -> DataFrame:
-    """Rank all rows by type, keywords found and name, and deliver them by that ``sort_rank``."""
+def order_flat(matrix: DataFrame, report: Sequence[str] = ()) -> DataFrame:
+    """Rank each ``report`` by type, keywords found and name, and deliver it by ``sort_rank``."""
     order = [
         type_priority(F.col("type"), FLAT_LEADING_TYPES),
         "type",
@@ -73,11 +78,12 @@ def order_flat(matrix: DataFrame) -> DataFrame:
         F.lower("object_name"),
     ]
     one_ranking = matrix.withColumn("ranking", F.lit(0))
-    return _ranked(one_ranking, "ranking", order).drop("ranking").orderBy("sort_rank")
+    ranked = _ranked(one_ranking, [*report, "ranking"], order).drop("ranking")
+    return ranked.orderBy(*report, "sort_rank")
 
 
-def order_detailed(matrix: DataFrame) -> DataFrame:
-    """Rank rows within their database, children under their parents, and deliver them so."""
+def order_detailed(matrix: DataFrame, report: Sequence[str] = ()) -> DataFrame:
+    """Rank each ``report`` per database, children under their parents, and deliver it so."""
     family_type = F.coalesce("parent_type", "type")
     order = [
         type_priority(family_type, DETAILED_LEADING_TYPES),
@@ -86,7 +92,7 @@ def order_detailed(matrix: DataFrame) -> DataFrame:
         F.lower(F.coalesce("parent_object_name", "object_name")),
         F.lower("object_name"),
     ]
-    return _ranked(matrix, "db", order).orderBy(F.lower("db"), "sort_rank")
+    return _ranked(matrix, [*report, "db"], order).orderBy(*report, F.lower("db"), "sort_rank")
 
 
 def name_flags(
@@ -117,9 +123,9 @@ def _keyword_order() -> list[Column | str]:
     return [-match_score(), "flags"]
 
 
-def _ranked(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+def _ranked(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``sort_rank``. Sort keys are computed once per row, not in every comparison."""
     keys = {key if isinstance(key, str) else f"sort_key_{at}": key for at, key in enumerate(order)}
     computed = {name: key for name, key in keys.items() if isinstance(key, Column)}
-    sliced = slice_rows(rows.withColumns(computed), [group], list(keys))
-    return with_rank(sliced, [group], list(keys), "sort_rank").drop("slice", *computed)
+    sliced = slice_rows(rows.withColumns(computed), group, list(keys))
+    return with_rank(sliced, group, list(keys), "sort_rank").drop("slice", *computed)

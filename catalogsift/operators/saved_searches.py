@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogsift.functions.names import list_items
@@ -29,11 +29,13 @@ from catalogsift.operators.hits import (
     shown_in_detail,
 )
 from catalogsift.operators.matching import keyword_table
-from catalogsift.operators.report import MATCH_RULES
+from catalogsift.operators.report import MATCH_RULES, multiplicity, order_detailed, order_flat
 from catalogsift.operators.search import FLAT_SCOPES
+from catalogsift.operators.skew import join_salted
 from catalogsift.sources.snapshot import Catalog
-from catalogsift.sources.workspace import stash
+from catalogsift.sources.workspace import checkpoint, stash
 
+_SEARCH = ["search_id", "needed"]
 _WANTED = ["db", "set", "keyword"]
 
 
@@ -111,13 +113,17 @@ def resolve_databases(searches: DataFrame, databases: DataFrame) -> DataFrame:
 
 
 def run_searches(
-    catalog: Catalog, searches: DataFrame, profiles: Collection[str] = PROFILES
+    catalog: Catalog,
+    searches: DataFrame,
+    profiles: Collection[str] = PROFILES,
+    pool_names: bool = False,
 ) -> dict[str, DataFrame]:
     """The results of all valid searches, by profile; invalid ones are skipped.
 
     The catalog is read once, for the searches' distinct keywords in the databases and places that
     any of them covers. Each hit is then handed to the searches that want it. ``matched`` lists the
-    keywords that an entity holds and ``score`` counts them.
+    keywords that an entity holds and ``score`` counts them. With ``pool_names``, entities of one
+    name share their keywords, and come in order with ``multiplicity`` and ``sort_rank`` instead.
     """
     chosen = searches.where(F.col("profile").isin(*profiles))
     wants = stash(_wanted_hits(catalog, chosen), "wanted-hits")
@@ -131,14 +137,17 @@ def run_searches(
     results = {}
     if FLAT in profiles:
         offered = _offer(shown_flat(found, catalog), wants, FLAT)
-        results[FLAT] = _results(offered, FLAT_ENTITY)
+        results[FLAT] = _pooled_flat(offered) if pool_names else _results(offered, FLAT_ENTITY)
     if DETAILED in profiles:
         hits = shown_in_detail(found, catalog, include_system=True)
         if BROKER in sets:
             hits = hits.unionByName(detailed_hits(catalog, databases, keywords, [BROKER]))
         owner_type = F.when(F.col("set") == COLUMN, F.col("parent_type")).otherwise(F.col("type"))
         admitted = F.col("include_system") | (owner_type != SYSTEM_TABLE)
-        results[DETAILED] = _results(_offer(hits, wants, DETAILED).where(admitted), DETAILED_ENTITY)
+        offered = _offer(hits, wants, DETAILED).where(admitted)
+        results[DETAILED] = (
+            _pooled_detailed(offered) if pool_names else _results(offered, DETAILED_ENTITY)
+        )
     return results
 
 
@@ -153,8 +162,9 @@ def _wanted_hits(catalog: Catalog, searches: DataFrame) -> DataFrame:
     return (
         valid.join(resolve_databases(searches, catalog.databases), "search_id")
         .withColumn("set", F.explode(F.coalesce(*sets).cast("array<tinyint>")))
-        .withColumn("keyword", F.explode("keywords"))
-        .select("search_id", "profile", "include_system", needed.alias("needed"), *_WANTED)
+        .select("*", F.posexplode(_in_report_order("keywords")).alias("place", "keyword"))
+        .withColumn("needed", needed)
+        .select(*_SEARCH, "profile", "include_system", "times_listed", "place", *_WANTED)
     )
 
 
@@ -164,11 +174,54 @@ def _offer(hits: DataFrame, wants: DataFrame, profile: str) -> DataFrame:
 
 
 def _results(offered: DataFrame, entity: Sequence[str]) -> DataFrame:
-    by_lower_case = F.transform("held", lambda word: F.struct(F.lower(word), word.alias("word")))
-    matched, score = F.sort_array(by_lower_case)["word"], F.size("held")
+    matched, score = _in_report_order("held"), F.size("held")
     return (
         offered.groupBy("search_id", *entity, "needed")
         .agg(F.collect_set("keyword").alias("held"))
         .where(score >= F.col("needed"))
         .select("search_id", *entity, matched.alias("matched"), score.alias("score"))
     )
+
+
+def _pooled_flat(offered: DataFrame) -> DataFrame:
+    pooled = _pooled(offered, FLAT_ENTITY, [F.lower("object_name")], weight=F.lit(1))
+    return order_flat(pooled, ["search_id"]).drop("flags")
+
+
+def _pooled_detailed(offered: DataFrame) -> DataFrame:
+    parent = F.lower(F.coalesce("parent_object_name", F.lit("")))
+    pool = ["db", "set", F.lower("object_name"), parent]
+    pooled = _pooled(offered, DETAILED_ENTITY, pool, weight=F.col("times_listed"))
+    return order_detailed(pooled, ["search_id"]).drop("flags")
+
+
+def _pooled(
+    offered: DataFrame, entity: Sequence[str], pool: Sequence[Column | str], weight: Column
+) -> DataFrame:
+    """Each entity whose pool satisfies its search, with what the pool has ``matched``.
+
+    Searches differ in their keywords, so ``flags`` holds the negated places of the matched ones,
+    which sort as a flag per keyword would.
+    """
+    hits = checkpoint(offered.distinct().withColumn("pool", F.struct("search_id", *pool)))
+    held = F.sort_array(F.collect_list(F.struct("place", "keyword", "count"))).alias("held")
+    pools = (
+        hits.groupBy("pool", "needed", "place", "keyword")
+        .agg(F.sum(weight).alias("count"))
+        .groupBy("pool", "needed")
+        .agg(held)
+        .where(F.size("held") >= F.col("needed"))
+        .select(
+            "pool",
+            F.col("held.keyword").alias("matched"),
+            multiplicity(F.col("held.count")),
+            F.transform("held.place", lambda place: -place).alias("flags"),
+        )
+    )
+    entities = hits.select("search_id", *entity, "pool").distinct()
+    return join_salted(entities, pools, ["pool"], spread_by=entity).drop("pool")
+
+
+def _in_report_order(keywords: str) -> Column:
+    by_lower_case = F.transform(keywords, lambda word: F.struct(F.lower(word), word.alias("word")))
+    return F.sort_array(by_lower_case)["word"]

@@ -1,10 +1,13 @@
 """Checking and running the table of saved searches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogsift.operators import saved_searches
 from catalogsift.operators.databases import DETAILED, FLAT
+from catalogsift.sources.schemas import SCHEMAS
 from catalogsift.sources.snapshot import Catalog, read_table
 from catalogsift.sources.tables import save_table
 from catalogsift.sources.workspace import new_folder
@@ -49,6 +52,54 @@ def saved_searches_run_detailed(
     return _run_and_store(spark, snapshot, DETAILED, output)
 
 
+def flat_pooled_report(
+    spark: SparkSession,
+    snapshot: str,
+    *,
+    for_keywords: Sequence[str] = (),
+    match: str = "all",
+    scope: str = "body",
+    databases: str | None = None,
+) -> DataFrame:
+    """Report on each valid flat search, with the entities of a name pooled, in ranked order.
+
+    Given ``for_keywords``, the report is on that one search with the other options, as search 0.
+    """
+    search = (0, FLAT, list(for_keywords), match, scope, False, databases)
+    return _pooled_report(spark, snapshot, FLAT, search if for_keywords else None)
+
+
+def detailed_pooled_report(
+    spark: SparkSession,
+    snapshot: str,
+    *,
+    for_keywords: Sequence[str] = (),
+    match: str = "all",
+    scope: str = "names",
+    include_system: bool = False,
+    databases: str | None = None,
+) -> DataFrame:
+    """Report on each valid detailed search, with the entities of a name pooled, in ranked order.
+
+    Given ``for_keywords``, the report is on that one search with the other options, as search 0.
+    """
+    search = (0, DETAILED, list(for_keywords), match, scope, include_system, databases)
+    return _pooled_report(spark, snapshot, DETAILED, search if for_keywords else None)
+
+
+def _pooled_report(
+    spark: SparkSession, snapshot: str, profile: str, search: tuple | None
+) -> DataFrame:
+    if search is None:
+        searches = read_table(spark, snapshot, "saved_searches")
+    else:
+        searches = spark.createDataFrame([search], SCHEMAS["saved_searches"])
+        if problem := saved_searches.validate_searches(searches).first().problem:
+            raise ValueError(f"the search is not valid: {problem}")
+    catalog = Catalog.from_folder(spark, snapshot)
+    return saved_searches.run_searches(catalog, searches, [profile], pool_names=True)[profile]
+
+
 def _run_and_store(
     spark: SparkSession, snapshot: str, profile: str, output: str | None
 ) -> DataFrame:

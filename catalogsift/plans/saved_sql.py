@@ -85,3 +85,53 @@ SAVED_SEARCHES_RUN_FLAT = _results("flat", FLAT_HITS, FLAT_ENTITY, "true")
 SAVED_SEARCHES_RUN_DETAILED = _results(
     "detailed", DETAILED_HITS, f'{FLAT_ENTITY}, {PARENTS}, "set"', "include_system OR NOT is_system"
 )
+
+
+def _pooled(profile: str, hits: str, entity: str, admitted: str, pool: str, ranking: str) -> str:
+    weight = "times_listed" if profile == "detailed" else "1"
+    return f"""
+WITH {_CHECKED}, {_COVERED}, keywords AS (SELECT DISTINCT keyword FROM typed),
+{searched("true")}, {hits},
+wanted AS MATERIALIZED (
+    SELECT search_id, {entity}, keyword, match_rule, {weight} AS weight, [{pool}] AS pool
+    FROM checked JOIN typed USING (search_id) JOIN covered USING (search_id)
+    JOIN hits USING (db, keyword)
+    WHERE problem IS NULL AND profile = '{profile}' AND ({admitted})
+      AND (scope = 'both' OR (scope = 'body') = ("set" = 1))),
+counts AS (
+    SELECT search_id, pool, match_rule, keyword, sum(weight) AS n
+    FROM (SELECT DISTINCT search_id, pool, match_rule FROM wanted) JOIN typed USING (search_id)
+    LEFT JOIN wanted USING (search_id, pool, match_rule, keyword) GROUP BY ALL),
+pools AS (
+    SELECT search_id, pool, list(keyword ORDER BY lower(keyword)) FILTER (n > 0) AS matched,
+           list(n IS NOT NULL ORDER BY lower(keyword)) AS flags,
+           list(n) FILTER (n > 0) AS factors
+    FROM counts GROUP BY search_id, pool, match_rule
+    HAVING match_rule = 'any' OR count(n) = count(*))
+SELECT search_id, {entity}, matched,
+       try(list_reduce(factors, lambda a, b: a * b)::BIGINT) AS multiplicity,
+       rank() OVER ({ranking}) AS sort_rank
+FROM (SELECT DISTINCT search_id, {entity}, pool FROM wanted) JOIN pools USING (search_id, pool)"""
+
+
+FLAT_POOLED_REPORT = _pooled(
+    "flat",
+    FLAT_HITS,
+    FLAT_ENTITY,
+    "true",
+    "lower(object_name)",
+    """PARTITION BY search_id ORDER BY list_position(['P', 'V', 'IF', 'FN'], type) NULLS LAST,
+       type, len(matched) DESC, flags, lower(object_name)""",
+)
+
+DETAILED_POOLED_REPORT = _pooled(
+    "detailed",
+    DETAILED_HITS,
+    f'{FLAT_ENTITY}, {PARENTS}, "set"',
+    "include_system OR NOT is_system",
+    """db, "set"::VARCHAR, lower(object_name), lower(coalesce(parent_object_name, ''))""",
+    """PARTITION BY search_id, db
+       ORDER BY list_position(['P', 'V', 'IF', 'FN', 'U'], coalesce(parent_type, type)) NULLS LAST,
+       coalesce(parent_type, type), len(matched) DESC, flags,
+       lower(coalesce(parent_object_name, object_name)), lower(object_name)""",
+)
