@@ -6,9 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogsift.operators.changes import CatalogStore, RefreshedHitTable
+from catalogsift.operators.databases import exclude_system_databases
 from catalogsift.operators.history import KeywordTimeline
+from catalogsift.operators.line_diffs import changed_lines
 from catalogsift.operators.matching import keyword_list
-from catalogsift.plans.common import DEAD_LOCK, open_catalog, watch_keywords
+from catalogsift.plans.common import DEAD_LOCK, open_catalog, user_definitions, watch_keywords
 from catalogsift.sources.snapshot import Catalog, read_table
 from catalogsift.sources.workspace import new_folder
 
@@ -43,6 +45,12 @@ def hits_refresh_from_changes(
     return table.refresh(read_table(spark, snapshot, "object_changes"))
 
 
+def change_line_diffs(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Show the source lines that each change added or removed, to go through a deployment."""
+    changes = exclude_system_databases(read_table(spark, snapshot, "object_changes"))
+    return changed_lines(user_definitions(spark, snapshot), changes)
+
+
 def search_as_of(
     spark: SparkSession,
     snapshot: str,

@@ -3,11 +3,13 @@
 from catalogsift.plans.common_sql import (
     DEAD_LOCK,
     TEXT_HITS,
+    USER_DB,
     WATCH_KEYWORDS,
     flags,
     holds,
     keywords,
     searched,
+    texts,
 )
 
 UTC_DATE = "make_timestamp(epoch_us(changed_at))::DATE"
@@ -94,3 +96,22 @@ SELECT keyword, change_date,
        count(*) FILTER (held AND coalesce(first_day <= change_date, true)
                         AND coalesce(last_day > change_date, true)) AS objects
 FROM days LEFT JOIN dated USING (keyword) GROUP BY keyword, change_date"""
+
+CHANGE_LINE_DIFFS = rf"""
+WITH {texts()},
+applied AS (
+    SELECT DISTINCT change_id, db, object_id, changed_at, if(action = 'DROP', '', text) AS after
+    FROM object_changes WHERE {USER_DB} AND (action = 'DROP' OR text IS NOT NULL)),
+steps AS (
+    SELECT applied.*, lag(change_id) OVER log AS previous_change_id,
+           coalesce(lag(after) OVER log, text, '') AS before
+    FROM applied LEFT JOIN texts USING (db, object_id)
+    WINDOW log AS (PARTITION BY db, object_id ORDER BY changed_at, change_id)),
+lines AS (
+    SELECT change_id, unnest(string_split(before, chr(10))) AS line, false AS is_after FROM steps
+    UNION ALL SELECT change_id, unnest(string_split(after, chr(10))), true FROM steps)
+SELECT change_id, db, object_id, changed_at, previous_change_id,
+       regexp_replace(line, '\r\z', '') AS line_text,
+       count(*) FILTER (NOT is_after) AS times_before, count(*) FILTER (is_after) AS times_after
+FROM lines JOIN steps USING (change_id) WHERE line NOT IN ('', chr(13))
+GROUP BY ALL HAVING times_before <> times_after"""
