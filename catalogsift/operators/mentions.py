@@ -181,6 +181,13 @@ def broken_mentions(catalog: Catalog, changes: DataFrame) -> DataFrame:
     )
 
 
+def starting_with_a_schema(tokens: DataFrame, catalog: Catalog) -> DataFrame:
+    """Shed the rows whose ``token`` is an ``alias.column``, as most dotted ones are."""
+    prefixes = catalog.schemas.select("db", _first_piece(F.lower("name")).alias("prefix"))
+    prefixed = tokens.withColumn("prefix", _first_piece("token"))
+    return prefixed.join(prefixes, ["db", "prefix"], "left_semi").drop("prefix")
+
+
 def _tokens(definitions: DataFrame, matching: str = ".") -> DataFrame:
     """Per object, the ``mentions`` of each ``token`` in which a regular expression is found.
 
@@ -205,12 +212,9 @@ def _name_tokens(catalog: Catalog) -> DataFrame:
 def _resolve(tokens: DataFrame, catalog: Catalog) -> DataFrame:
     """The tokens of known objects that name another object, as mentions.
 
-    Most dotted tokens are ``alias.column``, which the small table of schemas sheds first. Both
-    other joins are salted: everything may name one object, and one text may name everything.
+    Both joins are salted: everything may name one object, and one text may name everything.
     """
-    prefixes = catalog.schemas.select("db", _first_piece(F.lower("name")).alias("prefix"))
-    prefixed = tokens.withColumn("prefix", _first_piece("token"))
-    names = stash(prefixed.join(prefixes, ["db", "prefix"], "left_semi").drop("prefix"), "names")
+    names = stash(starting_with_a_schema(tokens, catalog), "names")
     resolved = join_salted(names, _name_tokens(catalog), ["db", "token"], spread_by=["object_id"])
     of_others = resolved.where(F.col("object_id") != F.col("to_id"))
     known = join_salted(of_others, distinct_objects(catalog), OBJECT_KEY, ["token"], among=names)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogsift.operators import dependencies, mentions
+from catalogsift.operators.table_access import table_uses
 from catalogsift.plans.common import DEAD_LOCK
 from catalogsift.sources.snapshot import Catalog, read_table
 from catalogsift.sources.tables import save_table
@@ -47,6 +48,11 @@ def column_impact(
     return mentions.column_users(Catalog.from_folder(spark, snapshot), keywords)
 
 
+def table_access_matrix(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Show which texts read each table or view, and which insert, update or delete its rows."""
+    return table_uses(Catalog.from_folder(spark, snapshot))
+
+
 def impact_closure(
     spark: SparkSession, snapshot: str, *, keywords: Sequence[str] = DEAD_LOCK
 ) -> DataFrame:
