@@ -69,6 +69,7 @@ def test_estimates_and_models_cope_with_an_awkward_snapshot(spark, awkward, toge
 @pytest.mark.parametrize(
     "name",
     [
+        "change_line_diffs",
         "hit_lines",
         "object_references",
         "same_name_drift",
@@ -77,6 +78,7 @@ def test_estimates_and_models_cope_with_an_awkward_snapshot(spark, awkward, toge
         "search_nearby_keywords",
         "search_relevance_scores",
         "search_whole_words",
+        "table_access_matrix",
         "top_objects_by_occurrences",
         "word_index_build",
     ],

@@ -1,6 +1,7 @@
 """The trickiest rule of each job, on rows that were worked out by hand. All texts are made up."""
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 import pytest
 
@@ -76,6 +77,18 @@ MENTIONING = server(
     ],
     [("a", 1, "Lock_Id")],
 )
+ACCESSING = server(
+    [item(1, "T", "U"), item(2, "p")],
+    [
+        text(
+            9,
+            *["select 'update dbo.t' from dbo.t\n", "exec dbo.p\n", "delete /* from\n", "dbo.t\n"],
+            *["*/ from\n", "-- why\n", "'\n", "'\n", "[dbo].[T] truncate table dbo.t insert\n"],
+            *["into dbo.t merge dbo.t using(dbo.t) update dbo.t select 1 into dbo.t"],
+        ),
+        text(1, "from dbo.t"),
+    ],
+)
 DRIFTED = server(
     [item(1, "p"), item(1, "P", db="x"), item(1, "p", db="cold")],
     [text(1, "go\nde", "ad"), text(1, "go\ndead", db="x"), text(1, "go \r\nLock", db="cold")],
@@ -129,6 +142,35 @@ EXAMPLES = {
         (2, "shop", "deadlock_svc", "SB", "SB_CONTRACT", None, None, None, 4, ["_svc"], 1),
         (2, "shop", "deadlock_svc", "SB", "SB_SERVICE", None, None, None, 4, ["_svc"], 1),
     ),
+    "flat_pooled_report": (
+        SHOP
+        | {"saved_searches": [(1, "flat", ["sync", "LOCK"], "all", "both", None, "audit,shop")]},
+        (1, "shop", "dbo.sync", "P", "SQL_STORED_PROCEDURE", ["LOCK", "sync"], 2, 1),
+        (1, "audit", "dbo.sync", "P", "SQL_STORED_PROCEDURE", ["LOCK", "sync"], 2, 1),
+    ),
+    "detailed_pooled_report": (
+        SAVED,
+        (2, "shop", "deadlock_flag", "C", "COLUMN")
+        + ("dbo.sysdeadlock", "S", "SYSTEM_TABLE", 3, ["flag"], 1, 1),
+        (2, "shop", "deadlock_svc", "SB", "SB_CONTRACT", None, None, None, 4, ["_svc"], 2, 2),
+        (2, "shop", "deadlock_svc", "SB", "SB_SERVICE", None, None, None, 4, ["_svc"], 2, 2),
+    ),
+    "change_line_diffs": (
+        server(
+            texts=[text(1, "a\r", "\nb\n\nb")],
+            object_changes=[
+                change(5, 1, 2, "b\na\r"),
+                change(6, 1, 2, None),
+                change(2, 1, 3, "a\nb"),
+                change(1, 1, 4, "a", "DROP"),
+            ]
+            * 2,
+        ),
+        (5, "a", 1, march(2), None, "b", 2, 1),
+        (1, "a", 1, march(4), 2, "a", 1, 0),
+        (1, "a", 1, march(4), 2, "b", 1, 0),
+    ),
+    "table_access_matrix": (ACCESSING, ("a", 9, 1, 1, 1, 2, 1, 2, 1)),
     "watchlist_definition_hits": (
         WATCHED,
         ("a", 1, "lock", "dbo.t", "U", 2),
@@ -280,3 +322,20 @@ def test_worked_example(spark, snapshot_of, name):
     tables, *expected = EXAMPLES[name]
     columns = all_jobs()[name](spark, snapshot_of(**tables)).toArrow().to_pydict()
     assert sorted(zip(*columns.values()), key=repr) == sorted(expected, key=repr)
+
+
+def test_a_verb_reaches_its_table_across_passages(spark, snapshot_of, monkeypatch):
+    monkeypatch.setattr("catalogsift.operators.texts.BLOCK_FRAGMENTS", 2)
+    test_worked_example(spark, snapshot_of, "table_access_matrix")
+
+
+def test_a_pooled_report_on_one_given_search(spark, snapshot_of):
+    report = partial(all_jobs()["detailed_pooled_report"], spark, snapshot_of(**SHOP))
+    rows = report(for_keywords=["sync", "wait"], match="any", databases="shop,shop,audit").collect()
+    assert [(row.db, row.object_name, row.multiplicity, row.sort_rank) for row in rows] == [
+        ("audit", "dbo.sync", 1, 1),
+        ("shop", "dbo.wait", 2, 1),
+        ("shop", "dbo.sync", 2, 2),
+    ]
+    with pytest.raises(ValueError, match="bad_scope"):
+        report(for_keywords=["sync"], scope="everything")
