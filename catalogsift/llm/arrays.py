@@ -1,5 +1,7 @@
 """NumPy and Arrow helpers for tasks that work on many texts at once."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -58,6 +60,19 @@ def gather(batches: Iterable[pa.RecordBatch], size: int) -> Batches:
         yield pa.concat_batches(held)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would sit on it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def then_release_memory(batches: Batches) -> Batches:
+    """A task's output, followed by `release_memory`."""
+    yield from batches
+    release_memory()
+
+
 def to_buffers(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries, and the offsets that divide them. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

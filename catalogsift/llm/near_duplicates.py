@@ -17,7 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogsift.llm.arrays import Batches, offsets_of, portions, ranges
+from catalogsift.llm.arrays import (
+    Batches,
+    offsets_of,
+    portions,
+    ranges,
+    release_memory,
+    then_release_memory,
+)
 from catalogsift.llm.columns import WORD, text_digest, text_or_empty
 from catalogsift.llm.superminhash import ShingleSets, band_buckets, band_height, signatures
 from catalogsift.llm.union_find import LINK_SCHEMA, find_roots
@@ -101,7 +108,7 @@ def _group_texts(documents: DataFrame, similarity: Similarity) -> tuple[DataFram
         F.col("doc_id").cast("long"), text_digest().alias("digest"), text_or_empty().alias("text")
     )
     signed = texts.mapInArrow(
-        lambda batches: _sign(batches, similarity),
+        lambda batches: then_release_memory(_sign(batches, similarity)),
         "doc_id long, digest binary, n_shingles long, buckets array<long>",
     )
     signed = stash(signed.withColumn("row", F.monotonically_increasing_id()), "signatures")
@@ -217,7 +224,10 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _verify(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, similarity)
+        links = _link_tile(tile, similarity)
+        if tile.nbytes > _PORTION_BYTES:
+            release_memory()
+        return links
 
     return tiles.join(candidates, "node").groupBy("pivot", "tile").applyInArrow(link, LINK_SCHEMA)
 

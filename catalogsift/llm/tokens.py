@@ -13,7 +13,14 @@ from tokenizers import AddedToken, Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from catalogsift.llm.arrays import Batches, from_buffers, offsets_of, portions, to_buffers
+from catalogsift.llm.arrays import (
+    Batches,
+    from_buffers,
+    offsets_of,
+    portions,
+    then_release_memory,
+    to_buffers,
+)
 from catalogsift.llm.columns import text_or_empty
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -43,7 +50,10 @@ def encode_documents(documents: DataFrame, tokenizer: str | None = None) -> Data
 
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     n_tokens = (F.octet_length("ids") / TOKEN.itemsize).cast("long")
-    return texts.mapInArrow(encode, "doc_id long, ids binary").withColumn("n_tokens", n_tokens)
+    encoded = texts.mapInArrow(
+        lambda batches: then_release_memory(encode(batches)), "doc_id long, ids binary"
+    )
+    return encoded.withColumn("n_tokens", n_tokens)
 
 
 class Encoder:
