@@ -72,7 +72,9 @@ def drop_contaminated(
     """The whole rows in which `find_contamination` hits no word."""
 
     def find_leaks() -> DataFrame:
-        report = find_contamination(PhraseIndex.build(documents), benchmark, window, slop=0)
+        # This index is searched once and then removed, so it is not worth sorting.
+        index = PhraseIndex.build(documents, by_term=False)
+        report = find_contamination(index, benchmark, window, slop=0)
         return report.where("contaminated").select("key", "contaminated").distinct()
 
     leaks = condense(find_leaks, "leaks")

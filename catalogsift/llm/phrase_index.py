@@ -32,7 +32,7 @@ def document_key() -> Column:
 class PhraseIndex:
     """Postings ``(term, doc, position)`` in Parquet, where ``doc`` numbers the indexed rows.
 
-    Each file is a segment: it covers some documents, and keeps the postings of each term together.
+    Each file is a segment: it holds the postings of some documents, as a rule in term order.
     Building it therefore shuffles nothing, and the list of a common word is spread over all files.
     """
 
@@ -48,8 +48,12 @@ class PhraseIndex:
         return cls(spark.read.parquet(literal_path(folder)))
 
     @classmethod
-    def build(cls, documents: DataFrame, folder: str | None = None) -> Self:
-        """Index every word of every row, and keep the index in a new ``folder`` if one is named."""
+    def build(cls, documents: DataFrame, folder: str | None = None, by_term: bool = True) -> Self:
+        """Index every word of every row, and keep the index in a new ``folder`` if one is named.
+
+        Sorting each segment ``by_term`` makes it smaller and quicker to search, but takes all the
+        memory that a task can get. Results are the same without it.
+        """
         numbered = documents.select(
             F.monotonically_increasing_id().alias("doc"), document_key().alias("key"), "text"
         )
@@ -59,8 +63,9 @@ class PhraseIndex:
         segments = (
             numbered.select("doc", "key", F.posexplode(words).alias("position", "word"))
             .select(ascii_lower(F.col("word")).alias("term"), "doc", "position", key)
-            .sortWithinPartitions(F.hash("term"))
         )
+        if by_term:
+            segments = segments.sortWithinPartitions(F.hash("term"))
         if folder is None:
             return cls(stash(segments, "phrase-index"))
         segments.write.parquet(folder, compression="zstd")
