@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, ShortType, StructField, StructType
 
 from catalogsift.functions.names import flag, flag_names, type_priority
-from catalogsift.operators.skew import join_salted, slice_rows, with_rank
+from catalogsift.operators.skew import join_salted, rank_rows
 from catalogsift.sources.workspace import checkpoint
 
 MATCH_RULES = ("all", "any")
@@ -127,5 +127,4 @@ def _ranked(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
     """Add ``sort_rank``. Sort keys are computed once per row, not in every comparison."""
     keys = {key if isinstance(key, str) else f"sort_key_{at}": key for at, key in enumerate(order)}
     computed = {name: key for name, key in keys.items() if isinstance(key, Column)}
-    sliced = slice_rows(rows.withColumns(computed), group, list(keys))
-    return with_rank(sliced, group, list(keys), "sort_rank").drop("slice", *computed)
+    return rank_rows(rows.withColumns(computed), group, list(keys), "sort_rank").drop(*computed)

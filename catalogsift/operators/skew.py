@@ -38,6 +38,23 @@ def with_rank(sliced: DataFrame, group: Sequence[str], order: Order, name: str)
     return ranked.join(offsets, part).withColumn(name, rank).drop("local_rank")
 
 
+def rank_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """`with_rank` for rows that are not sliced yet, which then are shuffled only once.
+
+    Rows are numbered where the range shuffle leaves them. Ties lie side by side there, so the
+    window that gives them one number moves nothing.
+    """
+    keys, part = [*group, *order], [*group, "slice"]
+    numbers = {"slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    numbered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(numbers)
+    placed = checkpoint(numbered.withColumn(name, F.min(name).over(Window.partitionBy(*keys))))
+    sizes = placed.groupBy(*part).agg(F.count("*").alias("count"), F.min(name).alias("first"))
+    before = F.sum("count").over(Window.partitionBy(*group).orderBy("slice")) - F.col("count")
+    shifts = sizes.select(*part, (before + 1 - F.col("first")).alias("shift"))
+    ranked = placed.join(shifts, part).withColumn(name, F.col(name) + F.col("shift"))
+    return ranked.drop("slice", "shift")
+
+
 def with_previous(
     sliced: DataFrame, group: Sequence[str], order: Sequence[str], column: str, name: str
 ) -> DataFrame:
