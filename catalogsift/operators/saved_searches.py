@@ -136,7 +136,7 @@ def run_searches(
         found = stash(found, "hits")
     results = {}
     if FLAT in profiles:
-        offered = _offer(shown_flat(found, catalog), wants, FLAT)
+        offered = _offer(shown_flat(found, catalog), FLAT_ENTITY, wants, FLAT)
         results[FLAT] = _pooled_flat(offered) if pool_names else _results(offered, FLAT_ENTITY)
     if DETAILED in profiles:
         hits = shown_in_detail(found, catalog, include_system=True)
@@ -144,7 +144,7 @@ def run_searches(
             hits = hits.unionByName(detailed_hits(catalog, databases, keywords, [BROKER]))
         owner_type = F.when(F.col("set") == COLUMN, F.col("parent_type")).otherwise(F.col("type"))
         admitted = F.col("include_system") | (owner_type != SYSTEM_TABLE)
-        offered = _offer(hits, wants, DETAILED).where(admitted)
+        offered = _offer(hits, DETAILED_ENTITY, wants, DETAILED).where(admitted)
         results[DETAILED] = (
             _pooled_detailed(offered) if pool_names else _results(offered, DETAILED_ENTITY)
         )
@@ -168,9 +168,13 @@ def _wanted_hits(catalog: Catalog, searches: DataFrame) -> DataFrame:
     )
 
 
-def _offer(hits: DataFrame, wants: DataFrame, profile: str) -> DataFrame:
-    """Each hit once per search of the profile that wants it."""
-    return hits.join(wants.where(F.col("profile") == profile), _WANTED)
+def _offer(hits: DataFrame, entity: Sequence[str], wants: DataFrame, profile: str) -> DataFrame:
+    """Each hit once per search of the profile that wants it.
+
+    An entity's hits are brought together before they multiply. As long as Spark finds ``wants``
+    small enough to broadcast, the copies are then grouped in place and never shuffled.
+    """
+    return hits.repartition(*entity).join(wants.where(F.col("profile") == profile), _WANTED)
 
 
 def _results(offered: DataFrame, entity: Sequence[str]) -> DataFrame:
