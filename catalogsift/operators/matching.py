@@ -32,6 +32,8 @@ from catalogsift.functions.patterns import (
     in_report_order,
     keyword_regex_column,
 )
+from catalogsift.operators.bloom import BloomFilter
+from catalogsift.operators.skew import join_salted
 
 MAX_EXPRESSION_KEYWORDS = 8
 MAX_AUTOMATON_KEYWORDS = 200_000
@@ -102,6 +104,7 @@ class KeywordJoin:
         )
         widths = self._patterns.select(F.length("gram")).distinct().collect()
         self._widths = [width for (width,) in widths]
+        self._screen = BloomFilter(self._patterns.select("gram").distinct(), "gram")
 
     @cached_property
     def words(self) -> list[str]:
@@ -115,16 +118,15 @@ class KeywordJoin:
     def match(self, folded: DataFrame) -> DataFrame:
         """One row per folded value and ``keyword`` that it holds.
 
-        Only digests and substrings meet the keyword table. The value itself is fetched by its
-        digest to confirm each candidate.
+        A Bloom filter drops the substrings that no keyword has where the value is read. The others
+        meet the keyword table with the value's digest, which spreads those that most values have.
+        The value itself is fetched by its digest to confirm each candidate.
         """
         values = folded.where(F.isnotnull("folded")).withColumn("digest", F.sha2("folded", 256))
         grams = F.array_distinct(F.concat(*(_substrings("folded", n) for n in self._widths)))
-        candidates = (
-            values.select("rule", "digest", F.explode(grams).alias("gram"))
-            .distinct()
-            .join(self._patterns, ["rule", "gram"])
-        )
+        each_gram = values.select("rule", "digest", F.explode(grams).alias("gram"))
+        likely = self._screen.possible(each_gram).distinct()
+        candidates = join_salted(likely, self._patterns, ["rule", "gram"], spread_by=["digest"])
         hits = values.join(candidates, ["rule", "digest"]).where(F.rlike("folded", "regex"))
         return hits.drop("folded", "rule", "digest", "gram", "regex")
 
