@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from catalogsift import Catalog, search_flat
+from catalogsift.functions.collation import EXACT
 from catalogsift.operators import words
 from catalogsift.operators.databases import database_scope
 from catalogsift.operators.entities import column_directory
 from catalogsift.operators.hits import BODY, DETAILED_ENTITY, detailed_hits, text_hits
-from catalogsift.operators.matching import keyword_list
+from catalogsift.operators.matching import KeywordJoin, keyword_list, match_name
 from catalogsift.operators.mentions import column_users, object_mentions
 from catalogsift.operators.occurrences import top_users
 from catalogsift.operators.quality import CHECKED_TABLES, offending_rows
@@ -123,6 +124,15 @@ def test_the_users_of_a_hub_are_spread(hot_catalog):
     assert largest_task_share(users) < 0.1
 
 
+def test_a_substring_that_every_value_has_is_no_hot_join_key(session, plan_of):
+    names = session.sql(f"SELECT 'a' || id AS name, {EXACT} AS rule FROM range(3000)")
+    keywords = KeywordJoin(session.createDataFrame([("a",), ("%",), ("b",)], "keyword string"))
+    hits = match_name(names, keywords)
+    keys = re.findall(r"\) Exchange\nInput .*digest#.*\nArguments: (.*)", plan_of(hits))
+    assert keys and all("digest" in key or "salt" in key for key in keys)
+    assert hits.count() == 6000
+
+
 def test_only_repeated_fragments_are_shuffled_to_count_once(catalog_of):
     rows = [("shop", n, 1, f"text {n}") for n in range(3000)]
     fragments = distinct_fragments(catalog_of(catalog_definitions=rows + rows[:30] * 2).definitions)
@@ -180,3 +190,11 @@ def test_saved_searches_of_names_read_no_text(shop, catalog_of, plan_of):
     saved = catalog_of(saved_searches=[(1, "detailed", ["dead"], None, None, None, None)])
     results = run_searches(shop, saved.table("saved_searches"), ["detailed"])
     assert "text:string" not in plan_of(results["detailed"])
+
+
+def test_hits_are_not_shuffled_after_they_multiply_by_search(shop, catalog_of, plan_of):
+    searches = [(number, "detailed", ["dead"], None, None, None, None) for number in range(50)]
+    saved = catalog_of(saved_searches=searches).table("saved_searches")
+    plan = plan_of(run_searches(shop, saved, ["detailed"])["detailed"])
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert shuffled and not any("search_id" in columns for columns in shuffled)
