@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stash(rows: DataFrame, purpose: str) -> DataFrame:
     """Like `checkpoint`, but as Parquet, whose known size lets Spark choose join strategies.
 
-    The copy lasts as long as the application, or as the `condense` that it is made for.
+    The copy lasts as long as the application, or as the `scratch_scope` that it is made in.
     """
     path = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path, compression="zstd")
@@ -49,15 +50,23 @@ def stash(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def condense(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
-    """`stash` what a function returns, and remove the tables that it stashed on the way."""
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
+    """On leaving, remove the tables that were stashed inside; their folders are the value."""
     made: list[str] = []
     scope = _stashed_on_the_way.set(made)
     try:
-        rows = compute()
+        yield made
     finally:
         _stashed_on_the_way.reset(scope)
-    result = stash(rows, purpose)
-    for folder in made:
-        files.delete(rows.sparkSession, folder)
+        for folder in made:
+            files.delete(spark, folder)
+
+
+def condense(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """`stash` what a function returns, and remove the tables that it stashed on the way."""
+    outer = _stashed_on_the_way.get([])
+    with scratch_scope(SparkSession.active()) as made:
+        result = stash(compute(), purpose)
+        outer.append(made.pop())
     return result
