@@ -93,3 +93,27 @@ def contamination(rows, items):
                     found |= owners
         expected[doc_id, len(words), len(hit), bool(hit), tuple(sorted(found - {None}))] += 1
     return expected
+
+
+def spelling_groups(counts):
+    alphabet = set("".join(counts))
+
+    def near(word):
+        cuts = [(word[:at], word[at:]) for at in range(len(word) + 1)]
+        edits = {head + tail[1:] for head, tail in cuts}
+        for skip in (0, 1):
+            edits |= {head + new + tail[skip:] for head, tail in cuts for new in alphabet}
+        return (edits & counts.keys()) - {word}
+
+    around, forms = {word: near(word) for word in counts}, {}
+    for word, others in around.items():
+        best = min(others, key=lambda other: (-counts[other], other), default=None)
+        if best is not None and counts[best] >= 5 * counts[word]:
+            forms[word] = best
+    expected = Counter()
+    for word, n in counts.items():
+        root, form = word, forms.get(word)
+        while root in forms:
+            root = forms[root]
+        expected[word, form, root, n, len(around[word]), counts.get(form)] += 1
+    return expected
