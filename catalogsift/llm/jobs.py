@@ -1,9 +1,10 @@
 """Ready-to-run corpus jobs: each takes a session and a folder of tables, and returns a report.
 
-The folder holds ``<table>.parquet`` for ``documents`` (``doc_id``, ``text``, ``n_chars``),
-``pages`` (``page_id``, ``url``, ``html``), ``benchmark`` (``item_id``, ``text``), ``labels``
-(``doc_id``, ``quality``) and ``block_list`` (``url``). A job opens only those that it needs.
-Reports carry digests in place of texts and token ids; the operators return the content itself.
+The folder holds ``<table>.parquet`` for ``documents`` (``doc_id``, ``text``, ``lang``,
+``n_chars``), ``pages`` (``page_id``, ``url``, ``html``), ``benchmark`` (``item_id``, ``text``),
+``labels`` (``doc_id``, ``quality``), ``embeddings`` (``vec_id``, ``embedding``) and ``block_list``
+(``url``). A job opens only those that it needs. Reports carry digests in place of texts and token
+ids; the operators return the content itself.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalogsift.llm import spelling
 from catalogsift.llm.decontamination import WINDOW, find_contamination
+from catalogsift.llm.language_id import SWITCH_PENALTY, LanguageModel
 from catalogsift.llm.near_duplicates import Similarity, group_near_duplicates
 from catalogsift.llm.packing import CONTEXT, END_ID, plan_sequences
 from catalogsift.llm.personal_data import KINDS, find_personal_data
@@ -23,7 +26,8 @@ from catalogsift.llm.tables import read_corpus_table
 from catalogsift.llm.token_counts import length_histogram
 from catalogsift.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from catalogsift.llm.warc import read_archive, write_archive
-from catalogsift.sources.workspace import new_folder
+from catalogsift.llm.whitening import Whitening, is_usable, scaled_deviation
+from catalogsift.sources.workspace import new_folder, stash
 
 
 def warc_round_trip(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
@@ -108,13 +112,12 @@ def repeated_spans(spark: SparkSession, folder: str, *, length: int = 50) -> Dat
 
 def quality_scores(spark: SparkSession, folder: str, *, cutoff: float = 0.3) -> DataFrame:
     """Score every document with a model learned from the labels, a fifth of which are held out."""
-    is_held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
     documents = read_corpus_table(spark, folder, "documents")
-    labels = read_corpus_table(spark, folder, "labels").where(~is_held_out)
+    labels = read_corpus_table(spark, folder, "labels").where(~_is_held_out())
     model = QualityModel.fit(documents, labels, metadata=[F.floor(F.log2("n_chars"))])
     return model.score(documents).select(
         "doc_id",
-        is_held_out.alias("held_out"),
+        _is_held_out().alias("held_out"),
         "score",
         (F.col("score") >= cutoff).cast("int").alias("predicted"),
     )
@@ -152,3 +155,71 @@ def benchmark_overlap(
         "contaminated",
         F.size("near_items").cast("long").alias("n_near_items"),
     )
+
+
+def whitened_embeddings(
+    spark: SparkSession, folder: str, *, components: int = 4, levels: int = 256
+) -> DataFrame:
+    """Whiten every usable embedding, and list its value along each leading component.
+
+    Vectors are first rounded down to a grid of ``levels`` steps per unit, and each of the ``n``
+    points of that grid is fitted once, so that a crowd of copies does not tilt the axes.
+    ``deviation`` is n² times a vector's squared distance from the mean, by which outliers show.
+    """
+    on_grid = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * levels))
+    usable = read_corpus_table(spark, folder, "embeddings").where(is_usable("embedding"))
+    vectors = stash(usable.select("vec_id", on_grid.alias("embedding")), "grid-vectors")
+    distinct = stash(vectors.select("embedding").distinct(), "grid-points")
+    whitening = Whitening.fit(distinct, components)
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return (
+        whitening.transform(vectors)
+        .withColumn("deviation", scaled_deviation(distinct, "embedding"))
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("axis") + 1).alias("component"),
+            F.lit(whitening.n_fitted).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "axis").alias("explained"),
+            F.lit(whitening.identity_error(distinct)).alias("identity_error"),
+        )
+    )
+
+
+def spelling_variants(
+    spark: SparkSession,
+    folder: str,
+    *,
+    min_length: int = spelling.MIN_LENGTH,
+    min_uses: int = spelling.MIN_USES,
+    dominance: float = spelling.DOMINANCE,
+) -> DataFrame:
+    """Lead each word of the corpus to the far commoner spelling that is one edit away, if any."""
+    uses = spelling.words_in(read_corpus_table(spark, folder, "documents"), min_length)
+    return spelling.group_spellings(spelling.count_words(uses, min_length, min_uses), dominance)
+
+
+def languages(
+    spark: SparkSession, folder: str, *, switch_penalty: float = SWITCH_PENALTY
+) -> DataFrame:
+    """Name every document's language by a model of the labelled ones, a fifth of them held out.
+
+    ``spans`` lists each stretch in one language as ``lang:start:end``.
+    """
+    documents = read_corpus_table(spark, folder, "documents")
+    model = LanguageModel.fit(documents.where(~_is_held_out()))
+    places = F.transform("spans", lambda s: F.concat_ws(":", s["lang"], s["start"], s["end"]))
+    return model.identify(documents.select("doc_id", "text"), switch_penalty).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "lang_pred",
+        "score",
+        F.array_join(places, ",").alias("spans"),
+    )
+
+
+def _is_held_out() -> Column:
+    """Whether a document is among the fifth that no model learns from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)

@@ -1,14 +1,17 @@
 """Each corpus job's report on the sample tables, against SQL or plain Python."""
 
 import hashlib
+import re
 import subprocess
 import sys
 import zlib
 from collections import Counter
 from math import ceil
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from catalogsift.llm import jobs, jobs_sql
 from catalogsift.llm.personal_data import KINDS
@@ -110,6 +113,50 @@ def test_benchmark_overlap(spark, data_folder):
     )
 
 
+def test_whitened_embeddings(spark, data_folder, tmp_path):
+    rows = rows_in(data_folder / "sf0.001", "embeddings")
+    rows += [(1000 + copy, rows[0][1]) for copy in range(200)]
+    ids, vectors = zip(*rows, (-1, None), (-2, [None] * 64), (-3, [float("nan")] * 64))
+    embeddings = pa.table({"vec_id": ids, "embedding": pa.array(vectors, pa.list_(pa.float32()))})
+    pq.write_table(embeddings, tmp_path / "embeddings.parquet")
+    found = jobs.whitened_embeddings(spark, str(tmp_path)).orderBy("vec_id", "component").toArrow()
+    found = {name: found[name].to_numpy().reshape(-1, 4) for name in found.column_names}
+
+    points = np.floor(256 * np.array([vector for _, vector in sorted(rows)])).astype(np.int64)
+    fitted = np.unique(points, axis=0)
+    variances, axes = np.linalg.eigh(np.cov(fitted.T, bias=True))
+    whitened = (points - fitted.mean(axis=0)) @ axes[:, :-5:-1] / np.sqrt(variances[:-5:-1])
+    deviations = np.square(len(fitted) * points - fitted.sum(axis=0)).sum(axis=1)
+    assert (found["component"] == [1, 2, 3, 4]).all() and (found["n"] == len(fitted)).all()
+    assert (found["deviation"].T == deviations).all() and found["identity_error"].max() < 1e-12
+    signs = np.sign(whitened[0] * found["whitened"][0])
+    assert found["whitened"] == pytest.approx(whitened * signs, abs=1e-10)
+    assert found["explained"][0] == pytest.approx(variances[:-5:-1] / variances.sum(), rel=1e-12)
+
+
+def test_spelling_variants(spark, data_folder):
+    sample = str(data_folder / "sf0.001")
+    texts = " ".join(text.encode().lower().decode() for _, text in rows_in(sample))
+    uses = Counter(re.findall("[a-zÀ-ÿ]+", texts))
+    counts = {word: n for word, n in uses.items() if len(word) >= 6 and n >= 5}
+    assert bag(jobs.spelling_variants(spark, sample)) == brute_force.spelling_groups(counts)
+
+
+def test_languages_are_right_without_the_held_out_labels(spark, data_folder, tmp_path):
+    documents = pq.read_table(data_folder / "sf0.01" / "documents.parquet").to_pydict()
+    truth = dict(zip(documents["doc_id"], documents["lang"]))
+    rows = sorted(jobs.languages(spark, str(data_folder / "sf0.01")).collect())
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
+    for lang in set(truth.values()):
+        guesses = [row.lang_pred for row in rows if row.held_out and truth[row.doc_id] == lang]
+        assert guesses.count(lang) >= 0.9 * len(guesses) > 0
+
+    hidden = truth | {row.doc_id: "other" for row in rows if row.held_out}
+    altered = documents | {"lang": list(hidden.values()), "source": documents["source"][::-1]}
+    pq.write_table(pa.table(altered), tmp_path / "documents.parquet")
+    assert sorted(jobs.languages(spark, str(tmp_path)).collect()) == rows
+
+
 def test_the_command_line_offers_the_jobs(pytestconfig):
     command = [sys.executable, "-m", "catalogsift.llm", "near_duplicates", "--help"]
     assert "--threshold" in subprocess.check_output(command, cwd=pytestconfig.rootpath, text=True)
