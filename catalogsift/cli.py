@@ -17,6 +17,8 @@ _OPTION_KINDS: dict[Any, dict[str, Any]] = {
     int | None: {"type": int},
     float: {"type": float},
     Sequence[str]: {"nargs": "+"},
+    Sequence[int]: {"nargs": "+", "type": int},
+    Sequence[float]: {"nargs": "+", "type": float},
     Sequence[Sequence[str]]: {"nargs": "+", "action": "append"},
 }
 

@@ -15,6 +15,13 @@ def listing(spark: SparkSession, pattern: str) -> str:
     return apache.commons.lang3.ArrayUtils.toString(found)
 
 
+def qualified(spark: SparkSession, name: str) -> str:
+    """A path with the scheme and authority under which this session's readers resolve it."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return path.getFileSystem(settings).makeQualified(path).toString()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that nothing has yet."""
     system, path = _locate(spark, source)

@@ -31,6 +31,16 @@ def spark(tmp_path_factory):
         yield session
 
 
+@pytest.fixture
+def metered(spark):
+    """A session whose reads are all counted, without reading ahead. Its tests run alone."""
+    session = spark.newSession()
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    session.conf.set("fs.file.impl.disable.cache", "true")
+    session.conf.set("io.file.buffer.size", "512")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_folder():
     """The folder that holds the sample snapshots sf0.001, sf0.01 and sf0.1."""
