@@ -10,8 +10,8 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalogsift.llm.bloom import join_screened
 from catalogsift.llm.columns import ascii_lower, with_fields
-from catalogsift.operators.bloom import join_screened
 from catalogsift.sources.workspace import stash
 
 ALLOW, BLOCK = "allow", "block"
@@ -69,6 +69,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], block_list: DataFrame
     )
 
 
+def compile_block_list(pages: DataFrame, host_words: Sequence[str]) -> DataFrame:
+    """Each ``url`` whose host has one of the lower-case words between its dots and hyphens.
+
+    Null and malformed URLs are never listed. Other columns are ignored.
+    """
+    words_of_host = F.split(_host(F.col("url").cast("string")), "[^a-z0-9_]+")
+    unwanted = F.lit(list(host_words)).cast("array<string>")
+    return pages.where(F.arrays_overlap(words_of_host, unwanted)).select("url")
+
+
 def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of a page.
 

@@ -117,3 +117,33 @@ def spelling_groups(counts):
             root = forms[root]
         expected[word, form, root, n, len(around[word]), counts.get(form)] += 1
     return expected
+
+
+def url_verdicts(rows):
+    longest_first = [
+        ("example.org", "/en/1", "block"),
+        ("example.org", "/es/", "block"),
+        ("com", "/fr/", "allow"),
+        ("com", "/de/", "block"),
+        ("org", "/", "allow"),
+    ]
+    expected = Counter()
+    for page_id, url in rows:
+        parts = re.search(r"://([^/?#]*)([^?#]*)", url or "://")
+        host, path = parts[1].lower(), parts[2]
+        listed = bool(re.search(r"\b(ads|adult|bets|casino|pills|spam)\b", host))
+        fitting = (
+            (domain + start, verdict)
+            for domain, start, verdict in longest_first
+            if f".{host}".endswith(f".{domain}") and path.startswith(start)
+        )
+        outcome = next(fitting, (None, "block" if listed else "allow"))
+        expected[page_id, host, path, *outcome, listed] += 1
+    return expected
+
+
+def phrase_starts(words, terms, slop):
+    for start, word in enumerate(words):
+        following = words[start + 1 : start + len(terms) + slop]
+        if word == terms[0] and tuple(terms[1:]) in combinations(following, len(terms) - 1):
+            yield start, words[start : start + len(terms)] == terms

@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from catalogsift.llm import bloom
 from catalogsift.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
-from catalogsift.operators import bloom
 from tests.llm.samples import bag, plan_of
 
 RULES = [
