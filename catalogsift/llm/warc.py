@@ -6,7 +6,7 @@ speculative task does no harm. The manifest is committed last, and readers go by
 """
 
 import hashlib
-import os
+import re
 import uuid
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
@@ -16,21 +16,21 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from catalogsift.llm.columns import text_or_empty
 from catalogsift.llm.warc_records import info_record, page_record, read_pages
-from catalogsift.operators.skew import join_salted
+from catalogsift.operators.skew import join_salted, slice_rows
+from catalogsift.sources.files import qualified
 from catalogsift.sources.snapshot import literal_path
 from catalogsift.sources.workspace import stash
 
 MANIFEST = "manifest"
 MIN_REVISIT_BYTES = 100
-# A larger corpus gets larger shards, which bounds the sample that places their borders.
-MAX_SHARDS = 16_384
-SAMPLES_PER_SHARD = 32
+SHARD_BYTES = 32 << 20
+FILE_BYTES = 8 << 20
 
 _BATCH_BYTES = 8 << 20
 _MANIFEST_SCHEMA = pa.schema(
@@ -65,21 +65,25 @@ def write_archive(
     folder: str,
     *,
     date: str = "1970-01-01T00:00:00Z",
-    shard_bytes: int = 32 << 20,
-    file_bytes: int = 1_000_000_000,
+    shard_bytes: int = SHARD_BYTES,
+    file_bytes: int = FILE_BYTES,
 ) -> DataFrame:
     """Write a record for each row's ``page_id``, ``url`` and ``html``, and return the manifest.
 
-    A shard is a range of ids with about ``shard_bytes`` of payload. Its files hold at most
-    ``file_bytes`` after compression, or else a single page. Of equal payloads of at least
-    `MIN_REVISIT_BYTES`, the one with the smallest id is a response and the others revisit it. All
-    records bear ``date``. The folder must be one that every executor reaches through
-    ``pyarrow.fs``, and must not hold a manifest yet.
+    A shard is a range of ids with ``shard_bytes`` of payload, give or take a page, and one task.
+    Its files hold at most ``file_bytes`` after compression, or else a single page, however long. Of
+    equal payloads of at least `MIN_REVISIT_BYTES`, the one with the smallest id is a response and
+    the others revisit it. All records bear ``date``. The folder is resolved as Spark resolves any
+    path, and must not hold a manifest yet.
 
     Null html is an empty payload, and a null id sorts last. A null or empty URL reads back as null,
     and spaces and control characters in one are percent-encoded. Repeated rows and ids each get a
     record, of which one is the response. Other columns are ignored. No pages give no files.
+
+    Raises:
+        ValueError: If the folder is on a file system that ``pyarrow.fs`` cannot open.
     """
+    folder = _reachable(pages.sparkSession, folder)
     keyed = _keyed(pages)
     summary = stash(keyed.drop("payload"), "warc-keys")
     borders = _shard_borders(summary, shard_bytes)
@@ -119,6 +123,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     A revisit has no ``payload``, but the size and digest of the one that it ``refers_to``. Reading
     fails if a record disagrees with its digests, or a file with the manifest.
     """
+    folder = _reachable(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,18 +157,20 @@ def _notes_of_originals(summary: DataFrame) -> DataFrame:
 
 
 def _shard_borders(summary: DataFrame, shard_bytes: int) -> list[str]:
-    """Keys that divide the payload evenly.
+    """The keys at which the running size passes each multiple of ``shard_bytes``.
 
-    Spark's own range partitioner samples at random. This sample, weighted by size, depends on the
-    keys alone.
+    Spark's own range partitioner samples at random. These sums are exact, so the borders depend on
+    the pages alone, and one key per shard is all that is collected.
     """
-    weight = F.col("size") + F.lit(MIN_REVISIT_BYTES).cast("long")
-    total = summary.agg(F.sum(weight)).first()[0] or 0
-    shards = min(total // shard_bytes + 1, MAX_SHARDS)
-    priority = F.shiftrightunsigned(F.xxhash64("key"), 1) / weight
-    sample = summary.orderBy(priority, "key").select("key").take(shards * SAMPLES_PER_SHARD)
-    keys = sorted(row.key for row in sample)
-    return sorted({keys[len(keys) * shard // shards] for shard in range(1, shards)})
+    weighed = summary.select("key", (F.col("size").cast("long") + MIN_REVISIT_BYTES).alias("size"))
+    size, total = F.col("size"), F.sum("size").alias("size")
+    sliced = slice_rows(weighed.groupBy("key").agg(total), [], ["key"])
+    in_earlier_slices = F.sum(size).over(Window.orderBy("slice")) - size
+    offsets = sliced.groupBy("slice").agg(total).select("slice", in_earlier_slices.alias("offset"))
+    end = F.col("offset") + F.sum(size).over(Window.partitionBy("slice").orderBy("key"))
+    placed = sliced.join(offsets, "slice").withColumn("end", end)
+    passing = placed.where(F.col("end") % shard_bytes < size).select("key")
+    return sorted(passing.toArrow()["key"].to_pylist())
 
 
 def _records(rows: Iterable[_Row], date: str) -> _Records:
@@ -228,8 +235,20 @@ def _read_file(folder: str, entry: _Row) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(pages, _PAGE_SCHEMA)
 
 
+def _reachable(spark: SparkSession, folder: str) -> str:
+    """The folder's full name, under which Spark and Arrow mean the same place."""
+    folder = qualified(spark, folder)
+    try:
+        _open_folder(folder)
+    except (OSError, pa.ArrowException) as error:
+        raise ValueError(f"archives need a folder that pyarrow.fs opens, not {folder}") from error
+    return folder
+
+
 def _open_folder(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a folder as Spark names it."""
-    if folder.startswith("file:") or "://" not in folder:
-        return LocalFileSystem(), os.path.abspath(folder.removeprefix("file:").removeprefix("//"))
-    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    """Arrow's file system and path for a folder's full name."""
+    scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", folder).groups("")
+    if scheme == "file":
+        return LocalFileSystem(), path
+    store, bucket = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}")
+    return store, bucket.rstrip("/") + path

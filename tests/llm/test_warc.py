@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -107,3 +108,24 @@ def test_damage_is_noticed(spark, tmp_path, damage, complaint):
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     assert write_archive(pages_of(spark, []), str(tmp_path)).collect() == []
     assert read_archive(spark, str(tmp_path)).collect() == []
+
+
+def test_every_shard_has_its_size_however_many_there_are(spark, tmp_path):
+    rows = [(n, "http://a.example/", f"{n:0900}") for n in range(1, 120)]
+    manifest = write_archive(pages_of(spark, rows), str(tmp_path), shard_bytes=3_000)
+    assert [entry.n_pages for entry in sorted(manifest.collect())] == [2] + [3] * 39
+
+
+def test_the_default_sizes_roll_files_within_a_shard(spark, tmp_path):
+    rows = [(n, "http://a.example/", random.Random(n).randbytes(1 << 20).hex()) for n in range(9)]
+    manifest = write_archive(pages_of(spark, rows), str(tmp_path)).collect()
+    assert {entry.file for entry in manifest} == {f"pages-00000-0000{n}.warc.gz" for n in "01"}
+
+
+def test_files_never_go_to_local_disk_when_the_default_file_system_is_another(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.defaultFS", "viewfs://mounts/")
+    session.conf.set("fs.viewfs.mounttable.mounts.linkFallback", f"file://{tmp_path}")
+    with pytest.raises(ValueError, match="viewfs://mounts/"):
+        write_archive(pages_of(session, PAGES), f"{tmp_path}/archive")
+    assert not list(tmp_path.iterdir())
