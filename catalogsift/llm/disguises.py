@@ -25,10 +25,19 @@ DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate
 
 _DIGIT_NAME = rf"(?:{'|'.join(DIGITS)})\b"
 _SPELLED_DIGIT = re.compile(rf"({_DIGIT_NAME})(?:,? (?={_DIGIT_NAME}))?", re.IGNORECASE)
-_BRACKETED = r" ?[\[({{<] ?(?:{}) ?[\])}}>] ?"
-_DOT = _BRACKETED.format(r"dot|punkt|point|punto|\.") + "| (?:dot|punkt|punto) "
+_GAP, _ANY_GAP = " {1,8}+", " {0,8}+"
+
+
+def _bracketed(words: str) -> str:
+    return rf"{_ANY_GAP}[\[({{<]{_ANY_GAP}(?:{words}){_ANY_GAP}[\])}}>]{_ANY_GAP}"
+
+
+_DOT = _bracketed(r"dot|punkt|point|punto|\.") + f"|{_GAP}(?:dot|punkt|punto){_GAP}"
 # A bare "at" is ordinary prose, unless the domain after it is disguised too.
-_AT = _BRACKETED.format("at|arobase|arroba|@") + rf"| @ | (?:at|arroba) (?=[a-z0-9.-]++(?:{_DOT}))"
+_BARE_AT = rf"{_GAP}(?:@{_GAP}|(?:at|arroba){_GAP}(?=[a-z0-9.-]++(?:{_DOT})))"
+_AT = f"{_bracketed('at|arobase|arroba|@')}|{_BARE_AT}"
+# Lets the search pass over a space between two ordinary words at once.
+_OPENING = r"(?=[\[({<]| (?:[ \[({<@]|at |arr|dot|pun))"
 
 
 class Edit(NamedTuple):
@@ -81,13 +90,18 @@ TRANSDUCERS = (
         re.compile(rf"(?i)\b{_DIGIT_NAME}(?:(?:{_DOT}|[ ,.()0-9-]){{1,20}}+{_DIGIT_NAME})++"),
         _numerals,
     ),
-    Transducer(re.compile(r"(?i)\bplus ?(?=[0-9])"), lambda _: "+"),
-    Transducer(re.compile(rf"(?i)(?=[ \[({{<])(?:{_AT})"), lambda _: "@"),
-    Transducer(re.compile(rf"(?i)(?=[ \[({{<])(?:{_DOT})"), lambda _: "."),
+    Transducer(re.compile(rf"(?i)\bplus ?(?=[0-9]|{_DIGIT_NAME})"), lambda _: "+"),
+    Transducer(re.compile(f"(?i){_OPENING}(?:{_AT})"), lambda _: "@"),
+    Transducer(re.compile(f"(?i){_OPENING}(?:{_DOT})"), lambda _: "."),
     # A card number hides beside another number, since the two read as one that is too long.
     Transducer(re.compile(r" (?:(?<=\d )(?=\d{13})|(?<=\d{13} )(?=\d))"), lambda _: "\n"),
 )
 
+# A single spelled digit beside a numeral may belong to the number or not, so both are tried.
+LONE_DIGIT = Transducer(
+    re.compile(rf"(?i)\b(?:(?<=[0-9][ .-])|(?=\w++[ .-][0-9])){_DIGIT_NAME}"), _numerals
+)
+
 
 class Normalised:
     """A text after a chain of transducers, with the way back to its source."""
@@ -96,8 +110,13 @@ class Normalised:
         self.text = source
         self._layers: list[list[Edit]] = []
         for transducer in transducers:
-            self.text, edits = transducer.apply(self.text)
-            self._layers.append(edits)
+            self.apply(transducer)
+
+    def apply(self, transducer: Transducer) -> bool:
+        """Put the text through one more transducer, and tell whether that changed it."""
+        self.text, edits = transducer.apply(self.text)
+        self._layers.append(edits)
+        return bool(edits)
 
     def source_span(self, start: int, end: int) -> tuple[int, int]:
         """The source characters that a non-empty span of the normalised text was made from."""

@@ -14,16 +14,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogsift.llm.columns import text_or_empty
-from catalogsift.llm.disguises import Normalised
+from catalogsift.llm.disguises import DIGITS, LONE_DIGIT, Normalised
 
 KINDS = ("email", "ip", "card", "phone")
 
+# Common top-level domains, without those that are everyday English words, such as "in" and "to".
+TOP_LEVEL_DOMAINS = """
+    com org net edu gov mil info biz io dev app xyz example ai au br ca ch cn co cz de dk es eu fi
+    fr gr hu ie jp kr mx nl nz pl pt ro ru se tr tw ua uk za
+""".split()
+# Words after which "at" is a preposition, as in "at the dot com fair".
+DETERMINERS = "a an the this that each every one some any my your his her its our their".split()
+
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+_CREDIBLE_DOMAIN = re.compile(
+    rf"(?i)@(?!(?:{'|'.join(DETERMINERS)})\.).*\.(?:{'|'.join(TOP_LEVEL_DOMAINS)})(?![^.])"
+)
+_ASSIGNED_VALUE = re.compile(r"""[=:] {0,3}["']?([A-Za-z0-9_+/-][A-Za-z0-9_+/.-]{11,}+=*)""")
+_SECRET_NAME = re.compile(r"""(?i)(?:token|secret|passw(?:or)?d|api.?key|_key)["']? {0,3}\Z""")
+
 _SPANS = "array<struct<kind: string, start: long, end: long, disguised: boolean>>"
 _ARROW_SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
@@ -44,10 +58,12 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     Plain identifiers are the leftmost matches of each kind that pass its check: parts of at most
     255 for an IP address, 13 to 19 digits and the Luhn sum for a card, and 9 to 15 digits after a
-    plus for a phone. Disguised ones come on top and may overlap them.
+    plus for a phone. Disguised ones come on top and may overlap them. An address that is disguised
+    by bare words alone could be prose, and counts only with one of the `TOP_LEVEL_DOMAINS`.
 
     A null or empty text has no spans. Each row is searched alone, whatever its id and however often
-    it comes. Other columns pass through, but for one named ``spans``.
+    it comes, and an empty table stays empty. Other columns pass through, but for one named
+    ``spans``. A text of any length is searched whole, in the memory of one task.
     """
 
     @F.arrow_udf(_SPANS)
@@ -61,8 +77,9 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 def redact_personal_data(documents: DataFrame) -> DataFrame:
     """Replace each identifier in ``text`` by its kind, as in ``[EMAIL]``.
 
-    Overlapping spans become one placeholder. A null text stays null; all rows and all other
-    columns stay as they are.
+    Overlapping spans become one placeholder. A long value with a digit that is assigned to a token,
+    secret, key or password becomes ``[SECRET]``; secrets without such a name are not recognised. A
+    null text stays null; all rows and all other columns stay as they are.
     """
 
     @F.arrow_udf("string")
@@ -74,19 +91,19 @@ def redact_personal_data(documents: DataFrame) -> DataFrame:
 
 def find_spans(text: str) -> list[Span]:
     """The plain and the disguised identifiers of one text."""
-    is_disguised = dict.fromkeys(_identifiers(text), False)
-    normalised = Normalised(text)
-    if normalised.text != text:
-        for kind, start, end in _identifiers(normalised.text):
-            # "10 @ 2.50" is a price: a disguised address has to end in a top-level domain.
-            if kind != "email" or normalised.text[end - 2 : end].isalpha():
-                is_disguised.setdefault((kind, *normalised.source_span(start, end)), True)
-    spans = [Span(*place, disguised) for place, disguised in is_disguised.items()]
+    plain, normalised = set(_identifiers(text)), Normalised(text)
+    found = plain | set(_disguised(text, normalised) if normalised.text != text else ())
+    if re.search("[0-9]", normalised.text) and normalised.apply(LONE_DIGIT):
+        # A number that is whole by itself does not take in the "one" or "un" beside it.
+        further = _disguised(text, normalised)
+        found |= {place for place in further if _without_outer_digits(text, *place) not in found}
+    spans = [Span(*place, place not in plain) for place in found]
     return sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start, span.end))
 
 
 def redact(text: str) -> str:
-    """One text without identifiers, including those that show once a neighbour is gone."""
+    """One text without secrets and identifiers, even those that show once a neighbour is gone."""
+    text = _ASSIGNED_VALUE.sub(_without_secret, text)
     while spans := find_spans(text):
         parts, done = [], 0
         for span in sorted(spans, key=lambda span: (span.start, -span.end)):
@@ -97,6 +114,33 @@ def redact(text: str) -> str:
     return text
 
 
+def _without_secret(assignment: re.Match) -> str:
+    at = assignment.start()
+    is_named = _SECRET_NAME.search(assignment.string, max(at - 16, 0), at)
+    if is_named and any(map(str.isdigit, assignment[1])):
+        return assignment[0].removesuffix(assignment[1]) + "[SECRET]"
+    return assignment[0]
+
+
+def _disguised(text: str, normalised: Normalised) -> Iterator[tuple[str, int, int]]:
+    """The identifiers of the normalised text, at their places in the source, but for mere prose."""
+    for kind, first, last in _identifiers(normalised.text):
+        start, end = normalised.source_span(first, last)
+        if kind != "email":
+            yield kind, start, end
+        elif " " in text[start:end] and not re.search(r"[\[({<]", text[start:end]):
+            if domain := _CREDIBLE_DOMAIN.search(normalised.text, first, last):
+                yield kind, *normalised.source_span(first, domain.end())
+        elif normalised.text[last - 2 : last].isalpha():
+            yield kind, start, end
+
+
+def _without_outer_digits(text: str, kind: str, start: int, end: int) -> tuple[str, int, int]:
+    words = text[start:end].lower().split(" ")
+    opens, closes = (len(word) + 1 if word in DIGITS else 0 for word in (words[0], words[-1]))
+    return kind, start + opens, end - closes
+
+
 def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
     # Looking left from each domain avoids rescanning a long word from each of its letters.
     free_from = 0

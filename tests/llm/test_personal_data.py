@@ -1,5 +1,8 @@
 """Plain and disguised identifiers. Every address and number here is made up for the tests."""
 
+import random
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,6 +36,12 @@ def test_plain_spans_are_those_of_the_simple_patterns(text):
         ("email", "kim [at] example [dot] org"),
         ("email", "kim dot lee AT mail dot example DOT org"),
         ("email", "kim(at)example.org"),
+        ("email", "kim  [at]  example  [dot]  org"),
+        ("email", "kim  at  example  dot  org"),
+        ("ip", "192.0.two.1"),
+        ("ip", "192 dot 0 dot 2 dot one"),
+        ("card", "4111 1111 1111 111 one"),
+        ("card", "four 111 1111 1111 1111"),
         ("email", "k\u200bim＠ехаmple．оrg"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("ip", "192[.]0[.]2[.]1"),
@@ -55,6 +64,10 @@ def test_a_disguise_maps_back_to_its_own_characters(kind, disguise):
         "look at example.org for more",
         "we met at noon. Dot came too",
         "buy 10 @ 2.50 each",
+        "She stared at a dot on the wall",
+        "see you @ home.Then we left",
+        "he laughed at the dot com boom",
+        "aim at red dot in the middle",
         "one two three four five six seven eight nine",
         "Заказ на сто рублей. Ещё",
         "version 1.2.3, address 1.2.3.256, card 4111 1111 1111 1112",
@@ -70,6 +83,55 @@ def test_neighbours_and_overlaps_are_redacted_whole():
     assert redact("kim dot lee@example.org or a@192.0.2.1") == "[EMAIL] or [EMAIL]"
 
 
+def test_a_whole_number_leaves_the_word_beside_it():
+    assert redact("+1 555 555 0100 un jour, one 4111111111111111") == "[PHONE] un jour, one [CARD]"
+
+
+def test_assigned_secrets_are_redacted():
+    assert redact('token = "f00d0123456789abcdef" and') == 'token = "[SECRET]" and'
+    assert redact("{'API_KEY': 'x1y2z3x1y2z3=='}") == "{'API_KEY': '[SECRET]'}"
+    for text in ("the secret: understatement", "commit = f00d0123456789abcdef", "token = 12"):
+        assert redact(text) == text
+
+
+def generated_disguise(chance):
+    def spelled(number):
+        names = "zero one two three four five six seven eight nine".split()
+        return " ".join(chance.choice([digit, names[int(digit)]]) for digit in number)
+
+    def marked(*marks):
+        gap = " " * chance.randint(1, 3)
+        return gap + chance.choice(marks) + gap
+
+    dot = marked("dot", "[dot]", "(DOT)", "{.}", "punkt")
+    at = marked("at", "[at]", "(AT)", "@", "<at>")
+    return chance.choice(
+        [
+            ("email", f"user{chance.randrange(99)}{at}example{dot}{chance.choice(['org', 'de'])}"),
+            ("ip", dot.join(["192", "0", "2", spelled(str(chance.randrange(10)))])),
+            ("card", spelled("4111111111111111")),
+            ("phone", f"plus {spelled(f'155555501{chance.randrange(100):02}')}"),
+        ]
+    )
+
+
+def test_precision_and_recall_on_generated_disguises():
+    chance, others = random.Random(0), []
+    tempting = "at dot @ a the on in it one two plus home wall we saw 7 point net".split()
+    for _ in range(2000):
+        before, after = (" ".join(chance.choices(tempting, k=20)) for _ in range(2))
+        kind, disguise = generated_disguise(chance)
+        text = f"{before}: {disguise}; {after}"
+        found = [(span.kind, text[span.start : span.end]) for span in find_spans(text)]
+        # A phone number is whole even without a last digit that is spelled on its own.
+        shortened = re.sub(r"^(plus.*[0-9]) [a-z]+$", r"\1", disguise)
+        found.remove((kind, disguise if (kind, disguise) in found else shortened))
+        others += found
+    # By chance, the words around now and then spell an address such as "home at wall dot net".
+    assert all(kind == "email" and spelled.endswith(" dot net") for kind, spelled in others)
+    assert len(others) < 30
+
+
 def test_odd_rows_and_very_long_texts(spark):
     long_texts = [text for _, text in LONG_DOCUMENTS] + ["9" * 300_000, "@" * 300_000]
     leaking = [(number, f"{text} kim@example.org") for number, text in enumerate(long_texts)]
