@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalogsift.llm.bloom import join_screened
 from catalogsift.llm.columns import text_or_empty
 from catalogsift.llm.phrase_index import PhraseIndex, document_key, terms_of
-from catalogsift.operators.bloom import join_screened
 from catalogsift.operators.skew import join_salted
 from catalogsift.sources.workspace import condense, stash
 
@@ -19,8 +19,8 @@ def find_contamination(
 
     Returns for each indexed row its ``key``, ``doc_id``, ``n_words``, ``n_hit`` (the words inside
     an exact occurrence of a run), ``contaminated``, and the sorted ``item_id`` values of those runs
-    as ``items``. ``near_items`` have no exact occurrence, but one with each word at most ``slop``
-    positions out of place.
+    as ``items``. ``near_items`` have no exact occurrence, but a run whose words follow in order
+    with at most ``slop`` others between them.
 
     A null text has no words, on either side. Rows are judged alone, whatever their ids. An item
     without an id hits words but is not listed, and an id is listed once however often it comes.
@@ -72,9 +72,7 @@ def drop_contaminated(
     """The whole rows in which `find_contamination` hits no word."""
 
     def find_leaks() -> DataFrame:
-        # This index is searched once and then removed, so it is not worth sorting.
-        index = PhraseIndex.build(documents, by_term=False)
-        report = find_contamination(index, benchmark, window, slop=0)
+        report = find_contamination(PhraseIndex.build(documents), benchmark, window, slop=0)
         return report.where("contaminated").select("key", "contaminated").distinct()
 
     leaks = condense(find_leaks, "leaks")

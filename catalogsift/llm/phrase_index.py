@@ -5,14 +5,17 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from catalogsift.functions.ranges import in_ranges_around
+from catalogsift.llm.bloom import BloomFilter
 from catalogsift.llm.columns import ascii_lower, text_or_empty
-from catalogsift.operators.bloom import BloomFilter
 from catalogsift.operators.skew import join_salted
 from catalogsift.sources.snapshot import literal_path
 from catalogsift.sources.workspace import stash
 
 TERM = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
+# Terms are stored, and looked up, by so many leading bits of their hash.
+_BUCKET_BITS = 12
 # Lists are intersected within stretches of so many positions, so no join key is hot.
 _STRETCH = 64
 _PLACE = ["doc", "stretch", "term"]
@@ -32,28 +35,39 @@ def document_key() -> Column:
 class PhraseIndex:
     """Postings ``(term, doc, position)`` in Parquet, where ``doc`` numbers the indexed rows.
 
-    Each file is a segment: it holds the postings of some documents, as a rule in term order.
-    Building it therefore shuffles nothing, and the list of a common word is spread over all files.
+    Each file is a segment: it holds the postings of some documents, in the order of their terms'
+    ``bucket``. So no posting is shuffled, the list of a common word is spread over all files, and
+    a search reads only the pages that hold its terms. The ``lexicon`` has each list's ``count``.
     """
 
-    def __init__(self, entries: DataFrame) -> None:
-        self.postings = entries.where(F.col("term") != "").select("term", "doc", "position")
-        self.documents = entries.where(F.col("term") == "").select(
-            "doc", "key", F.col("position").cast("long").alias("n_words")
-        )
+    def __init__(self, entries: DataFrame, lexicon: DataFrame) -> None:
+        self.lexicon = lexicon
+        self.postings = entries.where(F.col("term") != "").drop("key")
+        closing = entries.where((F.col("bucket") == _bucket(F.lit(""))) & (F.col("term") == ""))
+        n_words = F.col("position").cast("long").alias("n_words")
+        self.documents = closing.select("doc", "key", n_words)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
         """The index that was built in a folder."""
-        return cls(spark.read.parquet(literal_path(folder)))
+        folder = literal_path(folder)
+        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in ("postings", "lexicon")))
 
     @classmethod
-    def build(cls, documents: DataFrame, folder: str | None = None, by_term: bool = True) -> Self:
+    def build(cls, documents: DataFrame, folder: str | None = None) -> Self:
         """Index every word of every row, and keep the index in a new ``folder`` if one is named.
 
-        Sorting each segment ``by_term`` makes it smaller and quicker to search, but takes all the
-        memory that a task can get. Results are the same without it.
+        Each row is a document of its own, whatever its id and however often it comes. A null text
+        has no words, and one of any length is indexed whole. Other columns are ignored, and an
+        empty table gives an index that finds nothing.
         """
+
+        def keep(rows: DataFrame, name: str) -> DataFrame:
+            if folder is None:
+                return stash(rows, name)
+            rows.write.parquet(f"{folder}/{name}", compression="zstd")
+            return rows.sparkSession.read.parquet(f"{literal_path(folder)}/{name}")
+
         numbered = documents.select(
             F.monotonically_increasing_id().alias("doc"), document_key().alias("key"), "text"
         )
@@ -63,71 +77,103 @@ class PhraseIndex:
         segments = (
             numbered.select("doc", "key", F.posexplode(words).alias("position", "word"))
             .select(ascii_lower(F.col("word")).alias("term"), "doc", "position", key)
+            .sortWithinPartitions(F.hash("term"))
+            .withColumn("bucket", _bucket("term"))
         )
-        if by_term:
-            segments = segments.sortWithinPartitions(F.hash("term"))
-        if folder is None:
-            return cls(stash(segments, "phrase-index"))
-        segments.write.parquet(folder, compression="zstd")
-        return cls.open(documents.sparkSession, folder)
+        entries = keep(segments, "postings")
+        counts = entries.groupBy("term").count().withColumn("bucket", _bucket("term"))
+        return cls(entries, keep(counts.sortWithinPartitions("bucket"), "lexicon"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Where each phrase, a unique ``phrase`` id with its array of ``terms``, occurs.
 
-        The postings of a phrase's rarest term, less that term's offset, say where it may ``start``.
-        They are intersected with the list of the second rarest term, and the few that remain with
-        the other lists. It matches if each term is within ``slop`` positions of its place, and is
-        ``exact`` if all are in place. Returns ``phrase``, ``n_terms``, ``doc``, ``start`` and
-        ``exact``.
+        It occurs at the ``start`` of its first term if the others follow in order, with at most
+        ``slop`` other words between them in all, and is ``exact`` if there are none. Returns
+        ``phrase``, ``n_terms``, ``doc``, ``start`` and ``exact``.
+
+        The postings of a phrase's rarest term, less that term's offset, are anchors near which it
+        may start. They are intersected with the list of the second rarest term, and the few that
+        remain with the other lists. Which terms are rare decides the cost and never the result.
         """
         each_term = F.posexplode("terms").alias("offset", "term")
         terms = phrases.select("phrase", F.size("terms").alias("n_terms"), each_term)
-        vocabulary = _screen(terms)
-        counts = vocabulary.possible(self.postings).groupBy("term").count()
+        vocabulary = _Lookup(terms)
+        counts = vocabulary.select(self.lexicon).drop("bucket")
         counted = join_salted(terms, counts, ["term"], ["phrase"], "left")
         by_rarity = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
         ranked = stash(counted.withColumn("rarity", F.row_number().over(by_rarity)), "phrase-terms")
         rarest = ranked.where(F.col("rarity") == 1).select("phrase", "offset", "term")
         second = ranked.where(F.col("rarity") == F.least("n_terms", F.lit(2)))
-        rare = stash(_screen(ranked.where("rarity <= 2")).possible(self.postings), "rare-postings")
+        rare = _Lookup(ranked.where("rarity <= 2")).select(self.postings).drop("bucket")
+        rare = stash(rare, "rare-postings")
 
         then = second.select("phrase", F.struct("offset", "term").alias("then"))
         openers = _screen(rarest).possible(rare)
         leads = join_salted(openers, rarest.join(then, "phrase"), ["term"], ["doc"])
-        start = (F.col("position") - F.col("offset")).alias("start")
-        expected = leads.select("phrase", "doc", start, "then.*")
+        anchor = (F.col("position") - F.col("offset")).alias("anchor")
+        expected = leads.select("phrase", "doc", anchor, "then.*")
         paired = _intersect(_with_stretch(expected, slop), rare, slop)
-        candidates = stash(paired.select("phrase", "doc", "start").distinct(), "phrase-candidates")
+        candidates = stash(paired.select("phrase", "doc", "anchor").distinct(), "phrase-candidates")
 
         expected = join_salted(candidates, ranked.drop("count", "rarity"), ["phrase"], ["doc"])
         expected = stash(_with_stretch(expected, slop), "expected-terms")
-        nearby = BloomFilter(expected, *_PLACE).possible(_placed(self.postings))
-        is_in_place = F.col("position") == F.col("start") + F.col("offset")
-        return (
-            _intersect(expected, vocabulary.possible(nearby), slop)
-            .groupBy("phrase", "n_terms", "doc", "start")
-            .agg(
-                F.count_distinct("offset").alias("found"),
-                (F.count_if(is_in_place) == F.col("n_terms")).alias("exact"),
-            )
-            .where(F.col("found") == F.col("n_terms"))
-            .drop("found")
-        )
+        listed = _placed(self.postings.where(vocabulary.in_buckets))
+        nearby = vocabulary.screen.possible(BloomFilter(expected, *_PLACE).possible(listed))
+        return _occurrences(_intersect(expected, nearby, slop), slop)
+
+
+class _Lookup:
+    """Chooses the rows of some terms, and of a few others, as they are read."""
+
+    def __init__(self, terms: DataFrame) -> None:
+        buckets = terms.select(_bucket("term")).distinct().collect()
+        self.in_buckets = in_ranges_around("bucket", [bucket for (bucket,) in buckets])
+        self.screen = _screen(terms)
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        return self.screen.possible(rows.where(self.in_buckets))
+
+
+def _bucket(term: Column | str) -> Column:
+    return F.shiftright(F.hash(term), 32 - _BUCKET_BITS)
 
 
 def _screen(terms: DataFrame) -> BloomFilter:
-    """Chooses the postings of these terms, and of a few others, without a shuffle."""
     return BloomFilter(terms.select("term").distinct(), "term")
 
 
+def _occurrences(sightings: DataFrame, slop: int) -> DataFrame:
+    """From every start that an anchor allows, take each next term as early as it comes."""
+
+    def advance(reached: Column, seen: Column) -> Column:
+        is_next = (seen["offset"] == reached["offset"] + 1) & (seen.position > reached.position)
+        return F.when(is_next, seen).otherwise(reached)
+
+    def opens(seen: Column) -> Column:
+        return (seen["offset"] == 0) & (seen.position <= F.col("anchor"))
+
+    start = F.col("first.position")
+    others = F.col("last.position") - start + 1 - F.col("n_terms")
+    return (
+        sightings.groupBy("phrase", "n_terms", "doc", "anchor")
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "position"))).alias("seen"))
+        .where(F.size("seen") >= F.col("n_terms"))
+        .withColumn("first", F.explode(F.filter("seen", opens)))
+        .withColumn("last", F.aggregate("seen", "first", advance))
+        .where((F.col("last.offset") == F.col("n_terms") - 1) & (others <= slop))
+        .select("phrase", "n_terms", "doc", start.alias("start"), (others == 0).alias("exact"))
+        .distinct()
+    )
+
+
 def _intersect(expected: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
     """Each expected term with every ``position`` near enough at which it stands."""
     found = expected.join(_placed(postings), _PLACE)
-    return found.where(F.abs(F.col("start") + F.col("offset") - F.col("position")) <= slop)
+    return found.where(F.abs(F.col("anchor") + F.col("offset") - F.col("position")) <= slop)
 
 
 def _with_stretch(expected: DataFrame, slop: int) -> DataFrame:
-    place = F.col("start") + F.col("offset")
+    place = F.col("anchor") + F.col("offset")
     numbers = F.sequence(F.floor((place - slop) / _STRETCH), F.floor((place + slop) / _STRETCH))
     return expected.withColumn("stretch", F.explode(numbers))
 

@@ -9,6 +9,7 @@ from catalogsift.llm.decontamination import drop_contaminated, find_contaminatio
 from catalogsift.llm.phrase_index import PhraseIndex
 from tests.llm import brute_force
 from tests.llm.samples import LONG_DOCUMENTS, ODD_DOCUMENTS, bag, documents_of, prose
+from tests.measuring import bytes_read_by, stored_bytes
 
 BENCHMARK = "item_id long, text string"
 
@@ -51,6 +52,7 @@ def test_a_stored_index_finds_exact_and_nearby_phrases(spark, tmp_path):
     for words in texts:
         words[rng.randrange(3) :: 10] = ["rare"] * 15
     phrases = [["a", "rare", "b"], ["rare"], ["c", "d", "rare", "e"], ["rare", "absent"]]
+    phrases += [["a", "a"], ["b", "a", "b", "a"]]
     PhraseIndex.build(documents_of(spark, list(enumerate(map(" ".join, texts)))), f"{tmp_path}/i")
     index = PhraseIndex.open(spark, f"{tmp_path}/i")
     asked = spark.createDataFrame(list(enumerate(phrases)), "phrase long, terms array<string>")
@@ -59,15 +61,32 @@ def test_a_stored_index_finds_exact_and_nearby_phrases(spark, tmp_path):
     expected = Counter()
     for doc_id, words in enumerate(texts):
         for number, terms in enumerate(phrases):
-            for start in (at - terms.index("rare") for at, w in enumerate(words) if w == "rare"):
-                placed = list(enumerate(terms, start))
-                if all(term in words[max(at - 2, 0) : at + 3] for at, term in placed):
-                    exact = start >= 0 and words[start : start + len(terms)] == terms
-                    expected[doc_id, number, start, exact] += 1
+            for start, exact in brute_force.phrase_starts(words, terms, slop=2):
+                expected[doc_id, number, start, exact] += 1
     assert bag(found, "key.doc_id", "phrase", "start", "exact") == expected
     assert {(number, exact) for _, number, _, exact in expected} >= {(0, True), (0, False)}
 
 
+@pytest.mark.parametrize("common", ["a b c h i j", "d e f g"])
+def test_a_near_match_does_not_depend_on_other_documents(spark, common):
+    texts = ["a b c x x d e f g x x h i j", "a b c x d e f g x h i j", f"{common} " * 9]
+    benchmark = spark.createDataFrame([(7, "a b c d e f g h i j")], BENCHMARK)
+    index = PhraseIndex.build(documents_of(spark, list(enumerate(texts))))
+    found = find_contamination(index, benchmark).orderBy("doc_id").collect()
+    assert [row.near_items for row in found] == [[], [7], []]
+
+
+def test_one_phrase_reads_a_small_share_of_a_stored_index(metered, tmp_path):
+    text = "array_join(transform(sequence(1, 1000), n -> pmod(hash(id, n), 3000)), ' ') AS text"
+    documents = metered.range(0, 2000, 1, 1).selectExpr("id AS doc_id", text)
+    index = PhraseIndex.build(documents, str(tmp_path))
+    terms = documents.first().text.split()[5:9]
+    asked = metered.createDataFrame([(1, terms)], "phrase long, terms array<string>")
+    found, read = bytes_read_by(metered, lambda: index.search(asked).collect())
+    assert [(row.doc, row.start) for row in found] == [(0, 5)]
+    assert read < 0.2 * stored_bytes(tmp_path)
+
+
 def test_only_exact_passages_get_a_row_dropped(spark):
     item = prose(1, 12).split()
     reworded = " ".join([*item[:6], "really", *item[6:]])
