@@ -4,9 +4,11 @@ Equal texts become one node. Nodes that share a band's bucket are candidates, an
 least node of the bucket, its pivot. Such a neighbourhood is verified in tiles of bounded size, so
 candidate pairs never become rows, and a pair that is already connected is not compared.
 
-Most neighbourhoods are one tile. A larger one is first cut into tiles that share only the pivot,
-which unites a crowd of true copies in linear time. What is still apart from its largest group then
-meets all the rest, tile by tile, so that no link is lost.
+A text may be in dozens of neighbourhoods, but first travels only to that of its least pivot, its
+home. That settles most of them, and unites a crowd of true copies in linear time. Where members of
+a neighbourhood are still apart and have not met, they meet tile by tile as small sketches, each
+pair only in the first band that it shares. Just the texts that a sketch cannot rule out travel
+again, so no link is lost.
 """
 
 from dataclasses import dataclass
@@ -14,7 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from catalogsift.llm.arrays import (
@@ -25,10 +27,11 @@ from catalogsift.llm.arrays import (
     release_memory,
     then_release_memory,
 )
+from catalogsift.llm.bloom import BloomFilter, join_screened
 from catalogsift.llm.columns import WORD, text_digest, text_or_empty
+from catalogsift.llm.parity_sketches import least_differences, sketches_of
 from catalogsift.llm.superminhash import ShingleSets, band_buckets, band_height, signatures
 from catalogsift.llm.union_find import LINK_SCHEMA, find_roots
-from catalogsift.operators.bloom import BloomFilter, join_screened
 from catalogsift.operators.skew import join_salted
 from catalogsift.sources.workspace import condense, stash
 
@@ -36,6 +39,7 @@ from catalogsift.sources.workspace import condense, stash
 # However long two texts are, they fit in one.
 _TEXT_WEIGHT = 256
 _PORTION_BYTES = 1 << 19
+_SEAT = ["pivot", "tile", "node", "root"]
 
 
 @dataclass(frozen=True)
@@ -67,7 +71,8 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
 
     A null text, or one without words, has no shingles and no links. Each row gives one row, and
     rows are linked by their texts alone, not by equal ids. A null id is a component's id only if it
-    has no other. Other columns are ignored.
+    has no other. Other columns are ignored, and an empty table gives no rows. A text of any length
+    counts whole, and is compared in the memory of one task.
     """
     signed, groups = _group_texts(documents, similarity)
     rows = signed.select("doc_id", "n_shingles", "digest", "row")
@@ -123,18 +128,19 @@ def _group_texts(documents: DataFrame, similarity: Similarity) -> tuple[DataFram
     )
     nodes = stash(nodes, "nodes")
 
-    neighbours = _neighbourhoods(nodes, similarity)
-    wanted = stash(nodes.join(neighbours.select("node").distinct(), "node"), "candidate-nodes")
+    neighbours = _neighbourhoods(nodes)
+    homes = _homes(neighbours, similarity)
+    wanted = stash(nodes.join(homes.select("node"), "node"), "candidate-nodes")
     screened = BloomFilter(wanted, "digest").possible(texts.drop("doc_id"))
     fetched = screened.dropDuplicates(["digest"]).join(wanted, "digest")
     candidates = stash(fetched.select("node", "buckets", "text"), "candidate-texts")
 
-    roots = find_roots(_verify(_first_tiles(neighbours), candidates, similarity))
-    crowded = neighbours.where(F.col("tiles") > 1)
-    if not crowded.isEmpty():
-        hopeful = _without_loners(crowded, candidates, similarity)
-        links = _verify(_remaining_tiles(hopeful, roots, similarity), candidates, similarity)
-        links = stash(links, "links")
+    roots = find_roots(_verify(_first_tiles(homes), candidates, similarity))
+    unsettled = _unsettled(neighbours, homes, roots, similarity)
+    if not unsettled.isEmpty():
+        members = stash(_without_loners(unsettled, candidates, similarity), "crowds")
+        hopeful = _screen(members, candidates, similarity)
+        links = stash(_verify(hopeful, candidates, similarity), "links")
         roots = roots if links.isEmpty() else find_roots(roots.union(links))
 
     members = _with_root(nodes.drop("buckets"), roots)
@@ -145,27 +151,51 @@ def _group_texts(documents: DataFrame, similarity: Similarity) -> tuple[DataFram
     return signed, stash(grouped.select("digest", "root", "component_id"), "groups")
 
 
-def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``pivot``, ``node``, the node's ``weight``, and how many ``tiles`` the pivot needs."""
-    members = nodes.select("node", "weight", F.explode("buckets").alias("bucket"))
+def _neighbourhoods(nodes: DataFrame) -> DataFrame:
+    """``pivot``, ``node``, the node's ``weight``, and the ``bands`` in which it has that pivot."""
+    members = nodes.select("node", "weight", F.posexplode("buckets").alias("band", "bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
     pivots = stash(buckets.where(F.col("n") > 1).drop("n"), "pivots")
-    gathered = join_screened(members, pivots, "bucket", "node").drop("bucket").distinct()
-    gathered = stash(gathered, "gathered")
+    gathered = join_screened(members, pivots, "bucket", "node").groupBy("pivot", "node", "weight")
+    return stash(gathered.agg(F.collect_list("band").alias("bands")), "neighbourhoods")
+
+
+def _homes(neighbours: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` with its ``home``, and how many ``tiles`` all nodes of that home fill."""
+    homes = neighbours.groupBy("node", "weight").agg(F.min("pivot").alias("home"))
     tiles = F.ceil(F.sum("weight") / similarity.tile_shingles).alias("tiles")
-    sized = join_salted(gathered, gathered.groupBy("pivot").agg(tiles), ["pivot"], ["node"])
-    return stash(sized, "neighbourhoods")
+    sized = join_salted(homes, homes.groupBy("home").agg(tiles), ["home"], ["node"])
+    return stash(sized.drop("weight"), "homes")
 
 
-def _first_tiles(neighbours: DataFrame) -> DataFrame:
-    tile = F.pmod(F.xxhash64("pivot", "node"), "tiles").alias("tile")
-    seats = neighbours.select("pivot", tile, F.explode(F.array("node", "pivot")).alias("node"))
+def _first_tiles(homes: DataFrame) -> DataFrame:
+    """A home of several tiles is dealt out twice, so that each deal ties the other's together."""
+    deal = F.explode(F.sequence(F.lit(1), F.least("tiles", F.lit(2))))
+    tile = F.array("deal", F.pmod(F.xxhash64("deal", "node"), "tiles")).alias("tile")
+    with_pivot = F.explode(F.array("node", "home")).alias("node")
+    guests = homes.where(F.col("node") != F.col("home")).withColumn("deal", deal)
+    seats = guests.select(F.col("home").alias("pivot"), tile, with_pivot)
     return seats.distinct().withColumn("root", F.col("node"))
 
 
-def _remaining_tiles(neighbours: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+def _unsettled(
+    neighbours: DataFrame, homes: DataFrame, roots: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The neighbourhoods of several groups that shared no first tile; some ``is_crowd``."""
+    members = neighbours.join(_with_root(homes, roots), "node")
+    is_pivot = F.col("node") == F.col("pivot")
+    at_home = F.every(is_pivot | (F.col("home") == F.col("pivot")))
+    have_met = (at_home | (F.min("home") == F.max("home"))) & (F.max("tiles") == 1)
+    is_open = (F.min("root") != F.max("root")) & ~have_met
+    is_crowd = F.sum("weight") > similarity.tile_shingles
+    states = members.groupBy("pivot").agg(is_open.alias("is_open"), is_crowd.alias("is_crowd"))
+    still_open = states.where("is_open").drop("is_open")
+    chosen = join_salted(members, still_open, ["pivot"], ["node"], among=neighbours)
+    return stash(chosen.drop("home", "tiles"), "unsettled")
+
+
+def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles in which each stray, a node outside its pivot's main group, meets all the others."""
-    members = stash(_with_root(neighbours, roots), "crowds")
     main_weight = F.col("main.weight")
     layouts = (
         members.groupBy("pivot", "root")
@@ -188,12 +218,13 @@ def _remaining_tiles(neighbours: DataFrame, roots: DataFrame, similarity: Simila
         join_salted(members, layouts, ["pivot"], ["node"])
         .withColumn("partner", F.explode(F.sequence(first_partner, F.col("stray_parts") - 1)))
         .where(F.col("partner") != part)
-        .select("pivot", F.sort_array(F.array(part, "partner")).alias("tile"), "node", "root")
+        .withColumns({"part": part, "tile": F.sort_array(F.array(part, "partner"))})
+        .select("pivot", "tile", "part", "node", "root", "bands")
     )
 
 
-def _without_loners(crowded: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the texts with too many shingles of their own to be linked to anything.
+def _without_loners(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rid the crowds of the texts with too many shingles of their own to be linked to anything.
 
     That dissolves the crowds which a common passage draws into one bucket.
     """
@@ -206,7 +237,7 @@ def _without_loners(crowded: DataFrame, candidates: DataFrame, similarity: Simil
             yield pa.record_batch({"node": node, "size": size, "hash": hashes})
 
     loners = (
-        candidates.join(crowded, "node", "left_semi")
+        candidates.join(members.where("is_crowd"), "node", "left_semi")
         .mapInArrow(list_shingles, "node long, size long, hash long")
         .groupBy("hash")
         .agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("size").alias("size"))
@@ -214,8 +245,29 @@ def _without_loners(crowded: DataFrame, candidates: DataFrame, similarity: Simil
         .groupBy("node", "size")
         .count()
         .where(~similarity.holds(F.col("size") - F.col("count"), F.col("size")))
+        .withColumn("is_crowd", F.lit(True))
     )
-    return crowded.join(loners, "node", "left_anti")
+    return members.join(loners, ["node", "is_crowd"], "left_anti")
+
+
+def _screen(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The seats in `_remaining_tiles` of the nodes that may still gain a link there."""
+
+    def sketch(batches: Batches) -> Batches:
+        for batch in portions(batches, _PORTION_BYTES):
+            sets = ShingleSets(batch["text"], similarity.width)
+            described = {"size": sets.sizes, "sketch": sketches_of(sets.hashes(), sets.sizes)}
+            yield pa.record_batch({"node": batch["node"], "buckets": batch["buckets"], **described})
+
+    def screen(tile: pa.Table) -> pa.Table:
+        return tile.select(_SEAT).filter(_may_link(tile, similarity))
+
+    sketches = candidates.join(members, "node", "left_semi").mapInArrow(
+        sketch, "node long, buckets array<long>, size long, sketch binary"
+    )
+    seats = _remaining_tiles(members, similarity).join(sketches, "node")
+    schema = "pivot long, tile array<long>, node long, root long"
+    return stash(_by_tile(seats).applyInArrow(screen, schema), "hopeful")
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -229,7 +281,13 @@ def _verify(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) ->
             release_memory()
         return links
 
-    return tiles.join(candidates, "node").groupBy("pivot", "tile").applyInArrow(link, LINK_SCHEMA)
+    return _by_tile(tiles.join(candidates, "node")).applyInArrow(link, LINK_SCHEMA)
+
+
+def _by_tile(seats: DataFrame) -> GroupedData:
+    """Deal the tiles to all tasks. Left alone, Spark would size tasks by bytes and not by work."""
+    tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return seats.repartition(tasks, "pivot", "tile").groupBy("pivot", "tile")
 
 
 def _sign(batches: Batches, similarity: Similarity) -> Batches:
@@ -248,11 +306,33 @@ def _sign(batches: Batches, similarity: Similarity) -> Batches:
         )
 
 
+def _may_link(tile: pa.Table, similarity: Similarity) -> np.ndarray:
+    """Whether each node has a possible link for which this tile answers."""
+    parts, sizes, roots = (tile[name].to_numpy() for name in ("part", "size", "root"))
+    low, high = tile["tile"][0].as_py()
+    # The strays of a part meet each other where they meet the first part of the main group.
+    ones, others = np.flatnonzero(parts == high), np.flatnonzero((parts == low) | (low == -1))
+    apart, both = least_differences(tile["sketch"], ones, others), sizes[ones, None] + sizes[others]
+    is_close = similarity.holds(both - apart, both + apart) & (roots[ones, None] != roots[others])
+
+    buckets, is_hopeful = _buckets(tile), np.zeros(len(tile), bool)
+    for row in np.flatnonzero(is_close.any(axis=1)):
+        one, partners = ones[row], others[is_close[row]]
+        shares = buckets[partners] == buckets[one]
+        is_due = shares.any(axis=1) & np.isin(shares.argmax(axis=1), tile["bands"][one].as_py())
+        is_hopeful[partners[is_due]] = True
+        is_hopeful[one] |= is_due.any()
+    return is_hopeful
+
+
+def _buckets(tile: pa.Table) -> np.ndarray:
+    return tile["buckets"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+
+
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Links that unite the roots of all similar texts in a tile that share a bucket."""
     sets = ShingleSets(tile["text"].combine_chunks(), similarity.width)
-    buckets = tile["buckets"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    given_roots = tile["root"].to_numpy()
+    buckets, given_roots = _buckets(tile), tile["root"].to_numpy()
     roots = given_roots.copy()
 
     holders = np.bincount(sets.members)

@@ -6,10 +6,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from catalogsift.llm import near_duplicates
+from catalogsift.llm.bloom import BloomFilter
 from catalogsift.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
+from catalogsift.llm.parity_sketches import least_differences, sketches_of
 from catalogsift.llm.superminhash import SIGNATURE_SIZE, signatures
 from catalogsift.llm.union_find import LINK_SCHEMA, find_roots
-from catalogsift.operators.bloom import BloomFilter
 from tests.llm import brute_force
 from tests.llm.samples import LONG_DOCUMENTS, ODD_DOCUMENTS, bag, documents_of, edited, prose
 
@@ -40,6 +42,33 @@ def test_estimates_are_unbiased_and_vary_less_than_independent_hashes():
     assert estimates.var() < 0.7 * 0.25 / SIGNATURE_SIZE
 
 
+def test_sketches_of_any_widths_never_overstate_a_difference():
+    pool, chance = random_hashes(3, 900), np.random.default_rng(3)
+    sets = [pool[:size][chance.random(size) < 0.95] for size in (40, 300, 300, 330, 900, 900)]
+    sketches = sketches_of(np.concatenate(sets), np.array(list(map(len, sets))))
+    true = np.array([[len(np.setxor1d(one, other)) for other in sets] for one in sets])
+    assert (least_differences(sketches, np.arange(6), np.arange(6)) <= true).all()
+    assert least_differences(sketches[4:], np.array([0]), np.array([1])) > 0.85 * true[4, 5]
+
+
+def test_templated_pages_travel_a_few_times_and_lose_no_link(spark, monkeypatch):
+    def filled(seed):
+        chance, words = random.Random(seed), prose(9, 300).split()
+        for slot in chance.sample(range(0, 300, 3), 9 if seed % 10 else 4 + seed % 3):
+            words[slot] = f"value{chance.randrange(3)}"
+        return " ".join(words)
+
+    verify, seats = near_duplicates._verify, []
+    monkeypatch.setattr(
+        near_duplicates, "_verify", lambda *given: seats.append(given[0].count()) or verify(*given)
+    )
+    rows = [(seed, filled(seed)) for seed in range(400)]
+    found = group_near_duplicates(documents_of(spark, rows), Similarity(3, 0.85, 20_000))
+    expected = brute_force.near_duplicates(rows, 3, 0.85)
+    assert bag(found) == expected and not all(kept for *_, kept in expected)
+    assert len(seats) == 2 and sum(seats) < 3 * len(rows)
+
+
 def test_roots_of_a_long_chain_and_a_hub_that_no_task_sees_whole(spark):
     chain = random.Random(0).sample(range(120), 120)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]
