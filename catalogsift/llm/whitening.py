@@ -24,7 +24,9 @@ BLOCK_SIZE = 8
 
 def is_usable(vector: Column | str) -> Column:
     """Whether a vector is present, and all its entries are present and finite."""
-    return F.forall(vector, lambda entry: F.abs(entry) < float("inf")).eqNullSafe(True)
+    # Each test is null, and not false, if the vector or one of its entries is null.
+    nan, above, below = (F.array_contains(vector, float(name)) for name in ("nan", "inf", "-inf"))
+    return (nan | above | below).eqNullSafe(False)
 
 
 @dataclass(frozen=True)
