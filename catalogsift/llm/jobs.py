@@ -23,17 +23,28 @@ from catalogsift.llm.quality_model import QualityModel
 from catalogsift.llm.quality_rules import BASE_RULES, judge_quality
 from catalogsift.llm.repeated_spans import remove_repeated_spans
 from catalogsift.llm.tables import read_corpus_table
-from catalogsift.llm.token_counts import length_histogram
-from catalogsift.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
-from catalogsift.llm.warc import read_archive, write_archive
+from catalogsift.llm.token_counts import context_limits, length_histogram
+from catalogsift.llm.url_filter import ALLOW, BLOCK, UrlRule, compile_block_list, judge_urls
+from catalogsift.llm.warc import FILE_BYTES, SHARD_BYTES, read_archive, write_archive
 from catalogsift.llm.whitening import Whitening, is_usable, scaled_deviation
 from catalogsift.sources.workspace import new_folder, stash
 
+# Words in a host's name that mark advertising, gambling, adult and spam sites.
+UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "spam")
 
-def warc_round_trip(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+
+def warc_round_trip(
+    spark: SparkSession,
+    folder: str,
+    *,
+    shard_bytes: int = SHARD_BYTES,
+    file_bytes: int = FILE_BYTES,
+    output: str | None = None,
+) -> DataFrame:
     """Archive all pages as WARC files, and list what reads back from them."""
+    pages = read_corpus_table(spark, folder, "pages")
     archive = output or new_folder(spark, "archive")
-    write_archive(read_corpus_table(spark, folder, "pages"), archive)
+    write_archive(pages, archive, shard_bytes=shard_bytes, file_bytes=file_bytes)
     return read_archive(spark, archive).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
@@ -93,10 +104,21 @@ def filtered_urls(
     spark: SparkSession, folder: str, *, allow: Sequence[str] = (), block: Sequence[str] = ()
 ) -> DataFrame:
     """Judge every page by rules such as ``example.org/news/``, and by the table ``block_list``."""
-    rules = [UrlRule.parse(ALLOW, name) for name in allow]
-    rules += [UrlRule.parse(BLOCK, name) for name in block]
     pages, listed = (read_corpus_table(spark, folder, name) for name in ("pages", "block_list"))
-    return judge_urls(pages, rules, listed)
+    return judge_urls(pages, _url_rules(allow, block), listed)
+
+
+def url_verdicts(
+    spark: SparkSession,
+    folder: str,
+    *,
+    allow: Sequence[str] = ("org/", "com/fr/"),
+    block: Sequence[str] = ("example.org/es/", "example.org/en/1", "com/de/"),
+    host_words: Sequence[str] = UNWANTED_HOST_WORDS,
+) -> DataFrame:
+    """Judge every page by rules, and by a block list compiled from the crawl's unwanted hosts."""
+    pages = read_corpus_table(spark, folder, "pages")
+    return judge_urls(pages, _url_rules(allow, block), compile_block_list(pages, host_words))
 
 
 def repeated_spans(spark: SparkSession, folder: str, *, length: int = 50) -> DataFrame:
@@ -131,9 +153,20 @@ def near_duplicates(
     return group_near_duplicates(documents, Similarity(width, threshold))
 
 
-def token_lengths(spark: SparkSession, folder: str, *, tokenizer: str | None = None) -> DataFrame:
-    """Count documents by length in tokens, with what each length would leave as a context limit."""
-    return length_histogram(read_corpus_table(spark, folder, "documents"), tokenizer)
+def token_lengths(
+    spark: SparkSession,
+    folder: str,
+    *,
+    limits: Sequence[int] = (),
+    shares: Sequence[float] = (),
+    tokenizer: str | None = None,
+) -> DataFrame:
+    """Count documents by length in tokens, with what each length would leave as a context limit.
+
+    Given ``limits``, or ``shares`` of the documents that are to stay whole, report only on those.
+    """
+    histogram = length_histogram(read_corpus_table(spark, folder, "documents"), tokenizer)
+    return context_limits(histogram, limits, shares) if limits or shares else histogram
 
 
 def benchmark_overlap(
@@ -220,6 +253,11 @@ def languages(
     )
 
 
+def _url_rules(allow: Sequence[str], block: Sequence[str]) -> list[UrlRule]:
+    named = {ALLOW: allow, BLOCK: block}
+    return [UrlRule.parse(verdict, name) for verdict, names in named.items() for name in names]
+
+
 def _is_held_out() -> Column:
     """Whether a document is among the fifth that no model learns from."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)

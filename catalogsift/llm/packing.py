@@ -90,7 +90,11 @@ def pack_pieces(pieces: DataFrame, context: int = CONTEXT) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    Null and repeated ids are listed like any other. Other columns are ignored, and no pieces give
+    no rows.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return (

@@ -86,7 +86,8 @@ class QualityModel:
         """``doc_id`` and ``score``, the probability that the whole ``text`` is good.
 
         A null text is scored as the empty one, and null metadata is a category of its own. Each
-        row gives one row, whatever its id; other columns are ignored.
+        row gives one row, whatever its id, so an empty table gives none; other columns are ignored.
+        A text of any length is read whole, in the memory of one task.
         """
         machine = self.machine
 

@@ -79,7 +79,8 @@ def judge_quality(
     ``n_bullet_lines`` and ``n_ellipsis_lines``.
 
     A null text is empty, and all its counts are 0. Each row is judged alone, whatever its id and
-    however often it comes. Other columns pass through, unless named like one that is added.
+    however often it comes. Other columns pass through, unless named like one that is added. An
+    empty table stays empty. A text of any length is counted whole, in the memory of one task.
     """
     counts = let(text_or_empty(), lambda text: _counts(text, stop_words))
     failures = [F.when(rule.is_broken(), rule.name) for rule in rules]

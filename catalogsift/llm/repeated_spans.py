@@ -74,7 +74,8 @@ def remove_repeated_spans(
     result.
 
     A null text is empty. Each row gives one row. Rows with the same id take nothing from each
-    other, and a null id counts as the largest. Other columns are ignored.
+    other, and a null id counts as the largest. Other columns are ignored, and an empty table gives
+    no rows. A text of any length is searched whole, and cut up in the memory of one task.
     """
     if length < 8:
         raise ValueError("repeated strings must have at least 8 bytes")

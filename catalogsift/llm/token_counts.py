@@ -61,7 +61,10 @@ def length_histogram(documents: DataFrame, tokenizer: str | None = None) -> Data
 
 
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """For each ``context_limit``, the ``truncated_docs`` it cuts and ``truncated_tokens`` left."""
+    """For each ``context_limit``, the ``truncated_docs`` it cuts and ``truncated_tokens`` left.
+
+    A repeated limit gives one row, and an empty histogram none.
+    """
     limit = F.col("context_limit")
     is_cut = F.col("n_tokens") > limit
     # Both sums are largest in the row of the shortest length that is cut.
@@ -78,13 +81,26 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
 
 
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """For each ``share``, the least ``n_tokens`` that so many of the documents do not exceed."""
+    """For each ``share``, the least ``n_tokens`` that so many of the documents do not exceed.
+
+    A repeated share gives one row. A share above 1, like an empty histogram, gives none.
+    """
     asked = F.explode(F.lit([float(share) for share in shares]).cast("array<double>"))
     needed = F.col("share").cast("decimal(13, 12)") * F.col("total_docs")
     enough = histogram.withColumn("share", asked).where(_docs_at_most() >= needed)
     return enough.groupBy("share").agg(F.min("n_tokens").alias("n_tokens"))
 
 
+def context_limits(
+    histogram: DataFrame, limits: Sequence[int], shares: Sequence[float]
+) -> DataFrame:
+    """`truncated_totals` for some limits, and for the quantile of each ``share``."""
+    n_longer = F.col("docs_at_least") - F.col("n_docs")
+    quantiles = length_quantiles(histogram, shares).join(histogram, "n_tokens")
+    by_share = quantiles.select("n_tokens", n_longer, "truncated_tokens", "share")
+    return truncated_totals(histogram, limits).withColumn("share", F.lit(None)).union(by_share)
+
+
 def _tokens_beyond(limit: Column) -> Column:
     return F.col("tokens_at_least") - limit * F.col("docs_at_least")
 

@@ -79,6 +79,13 @@ def test_filtered_urls(spark, tmp_path):
     assert [row.verdict for row in sorted(judged.collect())] == ["block", "allow", "allow", "block"]
 
 
+def test_url_verdicts(spark, data_folder):
+    sample = str(data_folder / "sf0.01")
+    expected = brute_force.url_verdicts(rows_in(sample, "pages"))
+    assert bag(jobs.url_verdicts(spark, sample)) == expected
+    assert {row[3:] for row in expected} >= {(None, "block", True), (None, "allow", False)}
+
+
 def test_repeated_spans(spark, data_folder):
     sample = str(data_folder / "sf0.001")
     expected = brute_force.repeated_spans(rows_in(sample), 50)
@@ -98,6 +105,29 @@ def test_quality_scores_on_held_out_labels(spark, data_folder):
         assert guesses.count(label) >= 0.9 * len(guesses) > 0
 
 
+def test_quality_scores_ignore_held_out_labels_language_and_source(spark, data_folder, tmp_path):
+    sample = data_folder / "sf0.001"
+    labels, documents = (
+        pq.read_table(sample / f"{name}.parquet").to_pydict() for name in ("labels", "documents")
+    )
+    held_out = [zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in labels["doc_id"]]
+    labels["quality"] = [label ^ flip for label, flip in zip(labels["quality"], held_out)]
+    documents |= {name: documents[name][::-1] for name in ("lang", "source")}
+    pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
+    pq.write_table(pa.table(documents), tmp_path / "documents.parquet")
+    scores, altered = (bag(jobs.quality_scores(spark, str(place))) for place in (sample, tmp_path))
+    assert any(held_out) and altered == scores
+
+
+def test_token_lengths_at_chosen_limits_and_shares(spark, data_folder):
+    sample = str(data_folder / "sf0.001")
+    lengths = np.sort([len(plain_ids(text)) for _, text in rows_in(sample)])
+    asked = [(None, 512), (0.5, lengths[len(lengths) // 2 - 1]), (1.0, lengths[-1])]
+    assert bag(jobs.token_lengths(spark, sample, limits=[512], shares=[0.5, 1])) == Counter(
+        (most, sum(lengths > most), lengths.clip(max=most).sum(), share) for share, most in asked
+    )
+
+
 def test_token_lengths(spark, data_folder):
     sample = str(data_folder / "sf0.001")
     counted = dict(jobs.token_lengths(spark, sample).select("n_tokens", "n_docs").collect())

@@ -92,3 +92,7 @@ def test_no_documents_and_oversized_pieces(spark):
     assert plan_sequences(documents_of(spark, [])).collect() == []
     with pytest.raises(ValueError, match="from 1 to 8"):
         pack_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS piece, 9 AS length"), 8)
+
+
+def test_no_pieces_make_no_sequences(spark):
+    assert assemble_sequences(pack_pieces(cut_pieces(documents_of(spark, [])))).collect() == []

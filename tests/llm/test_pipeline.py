@@ -63,6 +63,19 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert dict(packed.groupBy("doc_id").sum("length").collect()) == expected
 
 
+@pytest.mark.parametrize("rows", [ODD_DOCUMENTS + LONG_DOCUMENTS, []], ids=["odd", "empty"])
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[1:]])
+def test_a_later_stage_takes_the_rows_that_the_first_would_drop(spark, tmp_path, name, rows):
+    docs = corpus_in(spark, tmp_path, rows).drop("n_chars")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    if name == "packing":
+        assert bag(result.where("piece = 0"), "doc_id") == bag(docs, "doc_id")
+    else:
+        copies = [(903, prose(903, 40))] if name == "near_duplicates" else []
+        assert result.dtypes == docs.dtypes
+        assert bag(result, "doc_id", "text") == Counter(rows) - Counter(copies)
+
+
 @pytest.mark.parametrize(("rows", "packed"), [(PLANTED, {1, 2, 3}), ([], set())])
 def test_the_whole_run(spark, tmp_path, rows, packed):
     corpus_in(spark, tmp_path, rows)

@@ -51,4 +51,7 @@ def test_the_histogram_answers_totals_truncation_and_quantiles(spark):
 
 
 def test_no_documents_give_no_lengths(spark):
-    assert length_histogram(documents_of(spark, [])).collect() == []
+    histogram = length_histogram(documents_of(spark, []))
+    assert histogram.collect() == []
+    assert truncated_totals(histogram, [8]).collect() == []
+    assert length_quantiles(histogram, [0.5]).collect() == []
