@@ -33,8 +33,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put placeholders for personal data, and count ``n_chars`` anew. A null text stays null."""
-    return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Put placeholders for personal data and named secrets. A null text stays null.
+
+    Where there is a column ``n_chars``, it is counted anew.
+    """
+    length = F.length("text").cast("long")
+    recounted = {"n_chars": length} if "n_chars" in docs.columns else {}
+    return redact_personal_data(docs).withColumns(recounted)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
