@@ -35,14 +35,14 @@ def model_of(spark):
 
 
 def test_words_end_where_the_script_changes_and_keep_their_marks():
-    texts = ["Cafés, 12 Москва2go", "", "́ 😀", "हिन्दी 東京へ ᚠx"]
+    texts = ["Cafe\u0301s, 12 Москва2go", "", "\u0301 😀", "हिन्दी 東京へ ᚠx"]
     words = script_words(pa.array(texts))
     owners = np.repeat(range(len(texts)), words.counts)
     assert [
         (texts[owner][start : start + length], SCRIPTS[words.scripts[code]])
         for owner, start, length, code in zip(owners, words.starts, words.lengths, words.codes)
     ] == [
-        *[("Cafés", "Latin"), ("Москва", "Cyrillic"), ("go", "Latin")],
+        *[("Cafe\u0301s", "Latin"), ("Москва", "Cyrillic"), ("go", "Latin")],
         *[("हिन्दी", "Devanagari"), ("東京", "Han"), ("へ", "Kana"), ("ᚠ", "other"), ("x", "Latin")],
     ]
 
@@ -93,7 +93,7 @@ def test_spans_follow_the_languages_of_a_mixed_text(spark):
 
 def test_odd_rows_and_very_long_texts(spark):
     long = speech("soft", 1, 20_000) + " " + speech("hard", 2, 60_000)
-    silent = [(1, None), (2, ""), (None, "12 😀 ́?"), (None, None)]
+    silent = [(1, None), (2, ""), (None, "12 😀 \u0301?"), (None, None)]
     rows = [*silent, (3, long), (4, "KRATZ"), (4, "KRATZ"), (5, "sch" * 200_000), (6, "αβγ")]
     model = model_of(spark)
     found = model.identify(documents_of(spark, rows, "score", "spans", "lang", "lang_pred"))

@@ -1,7 +1,6 @@
 """Trie numbering and the groups of spellings, against comparing all words."""
 
 import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ def test_nodes_are_equal_just_for_equal_prefixes_across_slices(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "11")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    words = random_words(150, "ab￿😀") + ["common" + word for word in random_words(400, "ab")]
+    words = random_words(150, "ab\uffff😀") + ["common" + word for word in random_words(400, "ab")]
     keys = session.createDataFrame(zip(words), "word string")
     rows = with_trie_paths(keys, F.col("word"), "path")
     nodes = {(word[:at], node) for word, path in rows.collect() for at, node in enumerate(path)}
