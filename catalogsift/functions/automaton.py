@@ -8,7 +8,8 @@ once, and only a keyword with wildcards or spaces is confirmed against the value
 import re
 import sys
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import ahocorasick
@@ -19,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from catalogsift.functions.collation import RULES, fold_keyword
+from catalogsift.functions.collation import keyword_forms
 from catalogsift.functions.patterns import regex_parts
 
 # Sent along with each task, so executors need no copy of this package.
@@ -27,6 +28,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ANCHOR_CHARS = 16
 
+# From a keyword to its form under each rule, in the order of the rules' numbers.
+Forms = Callable[[str], list[str]]
+
 
 class _Pattern(NamedTuple):
     """One folded form of a keyword, the rules it applies under, and how to confirm it."""
@@ -36,9 +40,18 @@ class _Pattern(NamedTuple):
     regex: str | None
 
 
-def keywords_in(folded: Column | str, rule: Column | str, keywords: Sequence[str]) -> Column:
-    """The array of the keywords in a value that was folded by ``rule``; empty for a null value."""
-    searcher = _build_searcher(keywords)
+def keywords_in(
+    folded: Column | str,
+    rule: Column | str,
+    keywords: Sequence[str],
+    forms_of: Forms = keyword_forms,
+    literal: bool = False,
+) -> Column:
+    """The array of the keywords in a value that was folded by ``rule``; empty for a null value.
+
+    ``literal`` keywords have no wildcards.
+    """
+    searcher = _build_searcher(keywords, forms_of, literal)
 
     @F.arrow_udf("array<string>")
     def find_keywords(values: pa.Array, rules: pa.Array) -> pa.Array:
@@ -91,15 +104,19 @@ class _Searcher(NamedTuple):
                 yield pattern, holders.values.to_numpy()
 
 
-def _build_searcher(keywords: Sequence[str]) -> _Searcher:
+def _build_searcher(
+    keywords: Sequence[str], forms_of: Forms = keyword_forms, literal: bool = False
+) -> _Searcher:
     """A pattern's anchor is its longest piece without wildcards or white space."""
-    by_anchor = defaultdict(list)
+    by_anchor, shared_array = defaultdict(list), cache(np.array)
     for keyword in keywords:
-        forms = [fold_keyword(keyword, rule) for rule in RULES]
+        forms = forms_of(keyword)
         for form in dict.fromkeys(forms):
-            anchor = max(re.split(r"[%_\s]", form), key=len)[:_ANCHOR_CHARS]
-            regex = None if anchor == form else "(?s)" + ".*".join(regex_parts(form))
-            applies = np.array([other == form for other in forms])
+            anchor = max(re.split(r"\s" if literal else r"[%_\s]", form), key=len)[:_ANCHOR_CHARS]
+            regex = None
+            if anchor != form:
+                regex = re.escape(form) if literal else "(?s)" + ".*".join(regex_parts(form))
+            applies = shared_array(tuple(other == form for other in forms))
             by_anchor[anchor].append(_Pattern(keyword, applies, regex))
     unanchored = by_anchor.pop("", [])
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)

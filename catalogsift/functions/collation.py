@@ -40,12 +40,17 @@ def fold_keyword(keyword: str, rule: int) -> str:
     """The form of a keyword that is compared with values folded by the same rule."""
     if rule == EXACT:
         return keyword
-    if rule == IGNORE_CASE:
+    if rule == IGNORE_CASE or keyword.isascii():
         return keyword.lower()
     letters = _accented_letters()
     return "".join(letters.get(char, char) for char in _without_marks(keyword.lower()))
 
 
+def keyword_forms(keyword: str) -> list[str]:
+    """A keyword's form under each of `RULES`."""
+    return [fold_keyword(keyword, rule) for rule in RULES]
+
+
 def _without_marks(text: str) -> str:
     return "".join(char for char in text if unicodedata.category(char) != "Mn")
 

@@ -9,25 +9,26 @@ from pyspark.sql import functions as F
 MAX_RANGES = 256
 
 
-def in_ranges_around(column: str, values: Sequence[int] | np.ndarray) -> Column:
+def in_ranges_around(column: str, values: Sequence[int] | np.ndarray, width: int = 1) -> Column:
     """True for all the given integers, and for as few others as `MAX_RANGES` ranges allow.
 
+    With a ``width``, each value stands for so many integers, from its product with the width on.
     Parquet skips row groups and pages by such ranges, but not by a long ``IN`` list. They are
     nested like a search tree, so testing a row takes only a few comparisons.
     """
     wanted = np.unique(np.asarray(values, np.int64))
     if not len(wanted):
         return F.lit(False)
-    gaps = np.diff(wanted)
+    gaps, firsts, lasts = np.diff(wanted), wanted * width, wanted * width + (width - 1)
     widest = np.argsort(-gaps, kind="stable")[: MAX_RANGES - 1]
 
     def outside(cuts: np.ndarray) -> str:
         if not len(cuts):
             return "true"
         middle = len(cuts) // 2
-        below = f"{column} <= {wanted[cuts[middle]]} AND {outside(cuts[:middle])}"
-        above = f"{column} >= {wanted[cuts[middle] + 1]} AND {outside(cuts[middle + 1 :])}"
+        below = f"{column} <= {lasts[cuts[middle]]} AND {outside(cuts[:middle])}"
+        above = f"{column} >= {firsts[cuts[middle] + 1]} AND {outside(cuts[middle + 1 :])}"
         return f"({below} OR {above})"
 
     outside_gaps = outside(np.sort(widest[gaps[widest] > 1]))
-    return F.expr(f"{column} >= {wanted[0]} AND {column} <= {wanted[-1]} AND {outside_gaps}")
+    return F.expr(f"{column} >= {firsts[0]} AND {column} <= {lasts[-1]} AND {outside_gaps}")

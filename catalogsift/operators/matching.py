@@ -1,17 +1,13 @@
-"""Testing every value against every keyword in a single pass over the values.
+"""Testing every value against every keyword where the values are read, without a shuffle.
 
-The number of keywords decides how:
-
-* a few become JVM expressions, one substring test each;
-* more are found together by an Aho-Corasick automaton over Arrow batches, whose cost per
-  character does not grow with their number;
-* a table too large to send to every task is joined to the values on short substrings.
-
-All three give the same rows.
+A few keywords become JVM expressions, one substring test each. More are found together by an
+Aho-Corasick automaton over Arrow batches, whose cost per character does not grow with their number.
+A table of keywords is divided among as many automata of bounded size as it needs.
 """
 
 from collections.abc import Iterable
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,24 +18,14 @@ from catalogsift.functions.collation import (
     EXACT,
     IGNORE_ACCENTS,
     IGNORE_CASE,
-    RULES,
-    fold_keyword,
+    keyword_forms,
     strip_accents,
 )
-from catalogsift.functions.patterns import (
-    check_keywords,
-    contains_keyword,
-    in_report_order,
-    keyword_regex_column,
-)
-from catalogsift.operators.bloom import BloomFilter
-from catalogsift.operators.skew import join_salted
+from catalogsift.functions.patterns import check_keywords, contains_keyword, in_report_order
 
 MAX_EXPRESSION_KEYWORDS = 8
 MAX_AUTOMATON_KEYWORDS = 200_000
 
-_GRAM_WIDTHS = (8, 4, 2, 1, 0)
-
 
 def fold_values(rows: DataFrame, column: str, lowered: Column | bool) -> DataFrame:
     """Replace ``column`` by ``folded``, its form under each row's comparison ``rule``.
@@ -56,6 +42,8 @@ def fold_values(rows: DataFrame, column: str, lowered: Column | bool) -> DataFra
 class KeywordList:
     """Keywords that are few enough to be part of the query plan."""
 
+    fold = staticmethod(fold_values)
+
     def __init__(self, keywords: Iterable[str]) -> None:
         """Take distinct keywords; `words` holds them in report order."""
         self.words = in_report_order(keywords)
@@ -66,9 +54,7 @@ class KeywordList:
 
     def match(self, folded: DataFrame) -> DataFrame:
         """One row per folded value and ``keyword`` that it holds."""
-        # Exploding first keeps the optimizer from folding the value again for each keyword.
-        hits = folded.withColumn("keyword", F.explode(self._found))
-        return hits.where(F.isnotnull("keyword")).drop("folded", "rule")
+        return _each_keyword(folded, self._found)
 
     def held(self) -> Column:
         """The array of the keywords that a row's folded value holds; empty for a null value."""
@@ -81,30 +67,24 @@ class KeywordList:
         return keywords_in("folded", "rule", self.words)
 
 
-class KeywordJoin:
-    """Keywords that stay a distributed table, however many they are."""
+class KeywordDictionary:
+    """A table of any number of keywords, in automata of at most `MAX_AUTOMATON_KEYWORDS` each.
+
+    The automata are built and broadcast one after another. Each has a pass of its own over the
+    values, so that a task holds only one. A stream cannot be read a varying number of times from
+    one checkpoint, so there a task applies them all in one pass.
+    """
+
+    fold = staticmethod(fold_values)
+    forms = staticmethod(keyword_forms)
 
-    def __init__(self, keywords: DataFrame) -> None:
-        """Take a table of distinct, non-null values of ``keyword``."""
+    def __init__(self, keywords: DataFrame, literal: bool = False) -> None:
+        """Take distinct, non-null values of ``keyword``; ``literal`` ones have no wildcards."""
         self._table = keywords.select("keyword")
-        by_rule = keywords.select(
-            "keyword", F.col("keyword").alias("form"), F.explode(F.lit(list(RULES))).alias("rule")
-        )
-        longest = F.aggregate(
-            F.split("folded", "[%_]"),
-            F.lit(""),
-            lambda best, piece: F.when(F.length(piece) > F.length(best), piece).otherwise(best),
-        )
-        length = F.length("anchor")
-        prefixes = (F.when(length >= n, F.left("anchor", F.lit(n))) for n in _GRAM_WIDTHS)
-        self._patterns = (
-            fold_values(by_rule, "form", lowered=False)
-            .withColumns({"anchor": longest, "regex": keyword_regex_column(F.col("folded"))})
-            .select("keyword", "rule", "regex", F.coalesce(*prefixes).alias("gram"))
-        )
-        widths = self._patterns.select(F.length("gram")).distinct().collect()
-        self._widths = [width for (width,) in widths]
-        self._screen = BloomFilter(self._patterns.select("gram").distinct(), "gram")
+        waiting = (keyword for (keyword,) in self._table.toLocalIterator())
+        self._automata: list[Column] = []
+        while (words := list(islice(waiting, MAX_AUTOMATON_KEYWORDS))) or not self._automata:
+            self._automata.append(keywords_in("folded", "rule", words, self.forms, literal))
 
     @cached_property
     def words(self) -> list[str]:
@@ -116,22 +96,12 @@ class KeywordJoin:
         return self._table
 
     def match(self, folded: DataFrame) -> DataFrame:
-        """One row per folded value and ``keyword`` that it holds.
-
-        A Bloom filter drops the substrings that no keyword has where the value is read. The others
-        meet the keyword table with the value's digest, which spreads those that most values have.
-        The value itself is fetched by its digest to confirm each candidate.
-        """
-        values = folded.where(F.isnotnull("folded")).withColumn("digest", F.sha2("folded", 256))
-        grams = F.array_distinct(F.concat(*(_substrings("folded", n) for n in self._widths)))
-        each_gram = values.select("rule", "digest", F.explode(grams).alias("gram"))
-        likely = self._screen.possible(each_gram).distinct()
-        candidates = join_salted(likely, self._patterns, ["rule", "gram"], spread_by=["digest"])
-        hits = values.join(candidates, ["rule", "digest"]).where(F.rlike("folded", "regex"))
-        return hits.drop("folded", "rule", "digest", "gram", "regex")
+        """One row per folded value and ``keyword`` that it holds."""
+        passes = [F.concat(*self._automata)] if folded.isStreaming else self._automata
+        return reduce(DataFrame.union, (_each_keyword(folded, found) for found in passes))
 
 
-Keywords = KeywordList | KeywordJoin
+Keywords = KeywordList | KeywordDictionary
 
 
 def keyword_list(keywords: Iterable[str] | None) -> KeywordList:
@@ -139,19 +109,16 @@ def keyword_list(keywords: Iterable[str] | None) -> KeywordList:
     return KeywordList(check_keywords(keywords))
 
 
-def keyword_table(keywords: DataFrame) -> Keywords:
-    """The distinct, non-null keywords of a table, matched in the way that suits their number."""
-    first = keywords.select("keyword").limit(MAX_AUTOMATON_KEYWORDS + 1).collect()
-    if len(first) > MAX_AUTOMATON_KEYWORDS:
-        return KeywordJoin(keywords)
-    return KeywordList(row.keyword for row in first)
+def keyword_table(keywords: DataFrame) -> KeywordDictionary:
+    """The distinct, non-null keywords of a table, however many they are."""
+    return KeywordDictionary(keywords)
 
 
 def match_keywords(
     rows: DataFrame, column: str, keywords: Keywords, lowered: Column | bool
 ) -> DataFrame:
     """One row per input row and ``keyword`` in ``column``, without that column and ``rule``."""
-    return keywords.match(fold_values(rows, column, lowered))
+    return keywords.match(keywords.fold(rows, column, lowered))
 
 
 def match_text(rows: DataFrame, keywords: Keywords) -> DataFrame:
@@ -170,8 +137,14 @@ def held_in_text(rows: DataFrame, keywords: KeywordList) -> DataFrame:
     return folded.withColumn("held", keywords.held()).drop("folded", "rule")
 
 
+def _each_keyword(folded: DataFrame, found: Column) -> DataFrame:
+    # Exploding first keeps the optimizer from folding the value again for each keyword.
+    hits = folded.withColumn("keyword", F.explode(found))
+    return hits.where(F.isnotnull("keyword")).drop("folded", "rule")
+
+
 def _holds(keyword: str) -> Column:
-    forms = [fold_keyword(keyword, rule) for rule in RULES]
+    forms = keyword_forms(keyword)
     tests = {form: contains_keyword(F.col("folded"), form) for form in set(forms)}
     if len(tests) == 1:
         return tests[keyword]
@@ -180,7 +153,3 @@ def _holds(keyword: str) -> Column:
         .when(F.col("rule") == IGNORE_CASE, tests[forms[IGNORE_CASE]])
         .otherwise(tests[forms[IGNORE_ACCENTS]])
     )
-
-
-def _substrings(value: Column | str, width: int) -> Column:
-    return F.regexp_extract_all(value, F.lit(f"(?s)(?=(.{{{width}}}))(?:.|\\z)"), 1)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from catalogsift.functions.text import inner_part, outer_parts
 from catalogsift.functions.tokenizer import Tokenizer
-from catalogsift.operators.bloom import BloomFilter
+from catalogsift.operators.screens import split_by_hash
 from catalogsift.sources.schemas import FRAGMENT_KEY, OBJECT_KEY
 from catalogsift.sources.workspace import stash
 
@@ -45,7 +45,7 @@ def distinct_fragments(definitions: DataFrame) -> DataFrame:
     """Each fragment once. Repeats are found by their keys, and little other text is shuffled."""
     keyed = definitions.withColumn("fragment", F.xxhash64(*FRAGMENT_KEY))
     repeated = keyed.groupBy("fragment").count().where(F.col("count") > 1)
-    suspects, single = BloomFilter(stash(repeated, "repeats"), "fragment").split(keyed)
+    suspects, single = split_by_hash(keyed, stash(repeated.drop("count"), "repeats"))
     return single.unionByName(suspects.distinct()).drop("fragment")
 
 

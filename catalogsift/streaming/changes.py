@@ -6,7 +6,6 @@ jobs set no watermark. Their state holds ids and keywords only, never text.
 
 from collections.abc import Iterable
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from catalogsift.functions.times import utc_date
 from catalogsift.operators.changes import VERSION, is_drop, latest_changes
 from catalogsift.operators.databases import DatabaseScope
 from catalogsift.operators.history import states_after
-from catalogsift.operators.matching import KeywordList, Keywords, keyword_list, match_keywords
+from catalogsift.operators.matching import Keywords, keyword_list, match_keywords
 from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.tables import KeyedTable, Table
 from catalogsift.streaming.feeds import Feed, append_once
@@ -27,7 +26,10 @@ _LIVE_COLUMNS = [*OBJECT_KEY, "name", "change_id", "changed_at"]
 def change_alerts(
     changes: DataFrame, databases: DatabaseScope, keywords: Keywords, folder: str
 ) -> Feed:
-    """Append one alert per change and keyword that its name or its new text holds."""
+    """Append one alert per change and keyword that its name or its new text holds.
+
+    The state is the same for any number of keywords, so the list may grow between two runs.
+    """
     schema = (
         "change_id bigint, keyword string, db string, object_id bigint, changed_at timestamp, "
         "in_name boolean, in_text boolean"
@@ -37,22 +39,15 @@ def change_alerts(
     values = databases.with_rule(changes.where(~is_drop())).unpivot(
         [*OBJECT_KEY, *VERSION, "rule"], ["name", "text"], "place", "value"
     )
-    match = partial(match_keywords, column="value", keywords=keywords, lowered=in_text)
-    # A table of keywords is matched by joins that a stream cannot hold, so in each micro-batch.
-    in_stream = isinstance(keywords, KeywordList)
-    if in_stream:
-        new_rows = match(values).dropDuplicates(["change_id", "keyword", "place"])
-    else:
-        new_rows = values.dropDuplicates(["change_id", "place"])
+    hits = match_keywords(values, "value", keywords, lowered=in_text)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        hits = batch if in_stream else match(batch)
-        alerts = hits.groupBy("change_id", "keyword", *OBJECT_KEY, "changed_at").agg(
+        alerts = batch.groupBy("change_id", "keyword", *OBJECT_KEY, "changed_at").agg(
             F.bool_or(~in_text).alias("in_name"), F.bool_or(in_text).alias("in_text")
         )
         append_once(table, alerts, batch_id)
 
-    return Feed(new_rows, table, write_batch, folder)
+    return Feed(hits.dropDuplicates(["change_id", "keyword", "place"]), table, write_batch, folder)
 
 
 def current_matches(

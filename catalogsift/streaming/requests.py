@@ -11,6 +11,7 @@ from catalogsift.operators.saved_searches import run_searches, validate_searches
 from catalogsift.sources.schemas import SCHEMAS
 from catalogsift.sources.snapshot import Catalog
 from catalogsift.sources.tables import Table
+from catalogsift.sources.workspace import scratch_scope
 from catalogsift.streaming.feeds import Feed, append_once, batch_label
 
 _ENTITY = "search_id bigint, db string, object_name string, type string, type_desc string"
@@ -53,8 +54,9 @@ def _answer(searches: DataFrame, catalog: Catalog, folder: str, label: str) -> D
     tables = {profile: result_table(spark, folder, profile) for profile in PROFILES}
     asked = searches.where(F.isnull("problem")).select("profile").distinct().collect()
     if pending := [profile for (profile,) in asked if label not in tables[profile].labels()]:
-        results = run_searches(catalog, searches, pending)
-        side_by_side(spark, lambda name: tables[name].append(results[name], label), pending)
+        with scratch_scope(spark):
+            results = run_searches(catalog, searches, pending)
+            side_by_side(spark, lambda name: tables[name].append(results[name], label), pending)
     stored = (table.read([label]).select("search_id", "db") for table in tables.values())
     return reduce(DataFrame.union, stored)
 

@@ -20,10 +20,10 @@ from catalogsift.functions.collation import (
 )
 from catalogsift.functions.tokenizer import Tokenizer
 from catalogsift.operators import matching
-from catalogsift.operators.matching import keyword_table, match_name
+from catalogsift.operators.matching import KeywordList, keyword_table, match_name
 
-# The limits under which a table of keywords is matched in each way.
-WAYS = {"expressions": (1_000, 1_000), "automaton": (0, 1_000), "join": (0, 0)}
+# The limits under which keywords are matched in each way.
+WAYS = {"expressions": (1_000, 1_000), "automaton": (0, 1_000), "many automata": (0, 7)}
 
 
 def fold(text, rule):
@@ -49,6 +49,8 @@ def matches(request, spark, monkeypatch):
         rows = [(value, rule, rule) for value in values for rule in RULES]
         names = spark.createDataFrame(rows, "name string, under int, rule int").coalesce(2)
         wanted = keyword_table(spark.createDataFrame(zip(keywords), "keyword string").coalesce(1))
+        if request.param == "expressions":
+            wanted = KeywordList(keywords)
         return sorted(map(tuple, match_name(names, wanted).collect()))
 
     return match

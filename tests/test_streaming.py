@@ -3,10 +3,12 @@
 import random
 import shutil
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from catalogsift.operators import matching
 from catalogsift.plans import streams, streams_sql
 from catalogsift.plans.common import DEAD_LOCK, open_catalog, watch_keywords
 from catalogsift.sources.snapshot import read_stream
@@ -102,3 +104,22 @@ def test_a_job_resumes_in_the_middle_of_a_backlog(spark, snapshot_of, tmp_path,
     found = streams.stream_definition_search(spark, str(inbox), files_per_batch=1, output=output)
     assert sorted(row.object_id for row in found.collect()) == [1, 2, 3]
     assert attempts == ["batch0", "batch1", "batch1", "batch2"]
+
+
+def test_alerts_resume_when_keywords_outgrow_an_automaton(spark, awkward, tmp_path, monkeypatch):
+    table, statement = STREAMS["alerts"]
+    rows, folder = awkward_tables()[table], str(tmp_path / "output")
+    deliver(tmp_path, table, 0, rows[:200])
+    feed_of("alerts", read_stream(spark, tmp_path, table), awkward, folder).catch_up()
+    monkeypatch.setattr(matching, "MAX_AUTOMATON_KEYWORDS", 5)
+    deliver(tmp_path, table, 1, rows[100:])
+    alerts = feed_of("alerts", read_stream(spark, tmp_path, table), awkward, folder).catch_up()
+    assert_same_result(alerts, run_sql(awkward, statement))
+
+
+def test_answering_requests_leaves_no_scratch_tables(spark, snapshot_of, tmp_path, monkeypatch):
+    monkeypatch.setattr("catalogsift.sources.workspace.shared_folder", lambda _: str(tmp_path))
+    snapshot = snapshot_of(**SHOP, saved_searches=[(1, "flat", ["dead"], None, None, None, "shop")])
+    output = str(Path(snapshot, "output"))
+    (outcome,) = streams.stream_saved_searches(spark, snapshot, output=output).collect()
+    assert outcome.result_rows == 4 and not list(tmp_path.iterdir())
