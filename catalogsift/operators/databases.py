@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogsift.functions.collation import EXACT, IGNORE_ACCENTS, IGNORE_CASE, collation_rule
+from catalogsift.functions.collation import IGNORE_CASE, collation_rule
 from catalogsift.functions.names import list_items
+from catalogsift.sources.snapshot import Catalog
 
 FLAT, DETAILED = PROFILES = ("flat", "detailed")
 
@@ -56,44 +57,55 @@ def select_databases(
 class DatabaseScope:
     """A set of databases to search, applied to any table that has a ``db`` column.
 
-    Up to `MAX_INLINE` databases become literal filters: source text then meets no join before it
-    is matched, and the scan skips the folders and row groups of other databases. A larger set
-    stays a table and is joined.
+    However many they are, a table that is divided by ``db`` has only their folders opened. Up to
+    `MAX_INLINE` databases become literal filters, which also skip the row groups of a table that
+    is merely sorted. More are broadcast, and Spark prunes the folders by them at run time. Beyond
+    `MAX_BROADCAST`, they are joined like any table.
 
     Attributes:
         rules: Each database's name ``db`` and comparison ``rule``.
     """
 
     MAX_INLINE = 2_000
+    MAX_BROADCAST = 2_000_000
 
-    def __init__(self, databases: DataFrame) -> None:
-        """Take the ``db`` and ``collation_name`` of each database to search."""
-        self.rules = databases.select("db", collation_rule(F.col("collation_name")).alias("rule"))
+    def __init__(self, databases: DataFrame, rule: Column | None = None) -> None:
+        """Take each ``db`` to search; its ``rule`` is by default that of its ``collation_name``."""
+        rule = collation_rule(F.col("collation_name")) if rule is None else rule
+        self.rules = databases.select("db", rule.alias("rule"))
         first = self.rules.limit(self.MAX_INLINE + 1).collect()
         self._inline = len(first) <= self.MAX_INLINE
         if self._inline:
-
-            def under(*rules: int) -> Column:
-                return _is_one_of([row.db for row in first if row.rule in rules])
-
-            self._member = under(EXACT, IGNORE_CASE, IGNORE_ACCENTS)
-            self._rule = (
-                F.when(under(EXACT), EXACT)
-                .when(under(IGNORE_ACCENTS), IGNORE_ACCENTS)
-                .otherwise(IGNORE_CASE)
-            )
+            self._member, self._rule = _is_one_of([row.db for row in first]), F.lit(IGNORE_CASE)
+            for other in sorted({row.rule for row in first} - {IGNORE_CASE}):
+                has_it = _is_one_of([row.db for row in first if row.rule == other])
+                self._rule = F.when(has_it, other).otherwise(self._rule)
+        else:
+            count, least, greatest = self.rules.agg(F.count("*"), F.min("db"), F.max("db")).first()
+            # Spark prunes at run time only by a table that has a filter. This one reaches the scan.
+            in_range = self.rules.where(F.col("db").between(least, greatest))
+            self._table = F.broadcast(in_range) if count <= self.MAX_BROADCAST else in_range
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows of these databases."""
         if self._inline:
             return rows.where(self._member)
-        return rows.join(self.rules, "db", "left_semi")
+        return rows.join(self._table, "db", "left_semi")
 
     def with_rule(self, rows: DataFrame) -> DataFrame:
         """The rows of these databases, with their database's comparison rule as ``rule``."""
         if self._inline:
             return self.restrict(rows).withColumn("rule", self._rule)
-        return rows.join(self.rules, "db")
+        return rows.join(self._table, "db")
+
+    def pruning(self, catalog: Catalog) -> Catalog:
+        """The catalog for a search of these databases, in which no scan opens those of others.
+
+        Literal filters find their own way through unions and joins. Pruning at run time does not.
+        """
+        if self._inline:
+            return catalog
+        return Catalog(lambda name: self.restrict(catalog.table(name)), catalog.hubs)
 
 
 def database_scope(

@@ -1,20 +1,21 @@
 """Turning ids into the names, types and parents that a report shows.
 
 Each lookup table is made distinct before it is joined, so copies on both sides of a join never
-multiply. None is broadcast by hint: Spark chooses by measured size, and splits skewed partitions.
+multiply. Spark chooses by measured size which to broadcast, and splits skewed partitions. It cannot
+split those of objects that are kept in buckets, so there the hubs are looked up apart.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogsift.functions.names import qualify_name
-from catalogsift.sources.schemas import OBJECT_KEY
+from catalogsift.sources.schemas import NO_PARENT, OBJECT_KEY
 from catalogsift.sources.snapshot import Catalog
 
 SYSTEM_TABLE = "S"
-NO_PARENT = 0
 PARENT_COLUMNS = ["parent_object_name", "parent_type", "parent_type_desc"]
 
 # The type description under which each broker table's entities are reported.
@@ -52,15 +53,21 @@ def join_objects(rows: DataFrame, catalog: Catalog, *columns: str) -> DataFrame:
 
     Rows whose object has no object row or no schema are dropped.
     """
-    objects = distinct_objects(catalog, "schema_id", "name", "type", *columns)
-    return join_schemas(rows.join(objects, OBJECT_KEY), catalog)
+
+    def objects(source: Catalog) -> DataFrame:
+        return distinct_objects(source, "schema_id", "name", "type", *columns)
+
+    return join_schemas(_look_up(rows, catalog, objects, "inner"), catalog)
 
 
 def join_parents(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Add `PARENT_COLUMNS` by ``parent_object_id``, each null where it is not available."""
-    parents = distinct_objects(catalog, "schema_id", "name", "type", "type_desc").toDF(
-        "db", "lookup_id", "parent_schema_id", "parent_name", "parent_type", "parent_type_desc"
-    )
+
+    def parents(source: Catalog) -> DataFrame:
+        return distinct_objects(source, "schema_id", "name", "type", "type_desc").toDF(
+            "db", "lookup_id", "parent_schema_id", "parent_name", "parent_type", "parent_type_desc"
+        )
+
     schemas = distinct_schemas(catalog).toDF("db", "parent_schema_id", "parent_schema")
     has_parent = F.col("parent_object_id") != NO_PARENT
     shown = {
@@ -69,8 +76,7 @@ def join_parents(rows: DataFrame, catalog: Catalog) -> DataFrame:
         "parent_type_desc": F.when(has_parent, F.col("parent_type_desc")),
     }
     return (
-        rows.withColumn("lookup_id", parent_or_self())
-        .join(parents, ["db", "lookup_id"], "left")
+        _look_up(rows.withColumn("lookup_id", parent_or_self()), catalog, parents, "left")
         .join(schemas, ["db", "parent_schema_id"], "left")
         .withColumns(shown)
         .drop("lookup_id", "parent_schema_id", "parent_schema", "parent_name")
@@ -107,3 +113,27 @@ def broker_entities(catalog: Catalog) -> DataFrame:
         for table, kind in BROKER_KINDS.items()
     )
     return reduce(DataFrame.unionByName, tagged)
+
+
+def _look_up(
+    rows: DataFrame, catalog: Catalog, describe: Callable[[Catalog], DataFrame], how: str
+) -> DataFrame:
+    """Inner or left join to a description of the objects, whose first two columns are its key."""
+    objects = describe(catalog)
+    key, facts = objects.columns[:2], F.struct(*objects.columns[2:])
+    if catalog.hubs is None:
+        return rows.join(objects, key, how)
+
+    only_hubs = catalog.replacing(catalog_objects=catalog.hubs)
+    hubs = describe(only_hubs).select(*key, facts.alias("hub"))
+    stored = objects.select("db", F.col(key[1]).alias("bucket_key"), facts.alias("stored"))
+    # A row that has met its hub needs nothing from the buckets, and passes through any of them.
+    bucket_key = F.when(F.isnull("hub"), F.col(key[1])).otherwise(F.xxhash64(*rows.columns))
+    joined = (
+        rows.join(F.broadcast(hubs), key, "left")
+        .withColumn("bucket_key", bucket_key)
+        .join(stored, ["db", "bucket_key"], "left")
+        .withColumn("found", F.coalesce("hub", "stored"))
+    )
+    kept = joined.where(F.isnotnull("found")) if how == "inner" else joined
+    return kept.select(*key, *rows.drop(*key).columns, "found.*")

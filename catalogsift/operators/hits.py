@@ -69,13 +69,14 @@ def object_hits(
     catalog: Catalog, databases: DatabaseScope, keywords: Keywords, sets: Collection[int]
 ) -> DataFrame:
     """The distinct hits among `searchable_values`, with ``keyword`` in place of ``value``."""
-    values = databases.with_rule(searchable_values(catalog, sets))
+    values = databases.with_rule(searchable_values(databases.pruning(catalog), sets))
     return match_keywords(values, "value", keywords, lowered=F.col("set") == BODY).distinct()
 
 
 def broker_hits(catalog: Catalog, databases: DatabaseScope, keywords: Keywords) -> DataFrame:
     """One row per message type, contract or service and keyword in its name."""
-    return match_name(databases.with_rule(broker_entities(catalog)), keywords).select(
+    entities = broker_entities(databases.pruning(catalog))
+    return match_name(databases.with_rule(entities), keywords).select(
         "db",
         F.col("name").alias("object_name"),
         F.lit("SB").alias("type"),
@@ -89,7 +90,7 @@ def flat_hits(
     catalog: Catalog, databases: DatabaseScope, keywords: Keywords, sets: Collection[int] = ALL_SETS
 ) -> DataFrame:
     """The hits of the flat search in the given sets, as `shown_flat` describes them."""
-    return shown_flat(object_hits(catalog, databases, keywords, sets), catalog)
+    return shown_flat(object_hits(catalog, databases, keywords, sets), databases.pruning(catalog))
 
 
 def detailed_hits(
@@ -103,7 +104,7 @@ def detailed_hits(
     branches = []
     if set(sets) - {BROKER}:
         found = object_hits(catalog, databases, keywords, sets)
-        branches.append(shown_in_detail(found, catalog, include_system))
+        branches.append(shown_in_detail(found, databases.pruning(catalog), include_system))
     if BROKER in sets:
         no_parent = dict.fromkeys(PARENT_COLUMNS, F.lit(None).cast("string"))
         found = broker_hits(catalog, databases, keywords).withColumns(no_parent)

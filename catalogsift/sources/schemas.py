@@ -34,6 +34,7 @@ SCHEMAS = {
 # Ids hold only within one database, so every key starts with it.
 OBJECT_KEY = ["db", "object_id"]
 FRAGMENT_KEY = [*OBJECT_KEY, "seq"]
+NO_PARENT = 0
 
 
 def check_schema(table: str, actual: StructType) -> None:

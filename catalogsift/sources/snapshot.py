@@ -43,11 +43,18 @@ class Catalog:
 
     A table is opened when it is first used, so a search of names needs no source text. Rows are
     as they were captured: some are repeated, and some point to rows that are missing.
+
+    Attributes:
+        hubs: Where the objects are kept in buckets, a bounded number of them that own too many
+            columns or children for one task to look up.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self, open_table: Callable[[str], DataFrame], hubs: DataFrame | None = None
+    ) -> None:
         """Wrap any function from a table's name to its rows, such as ``spark.table``."""
         self.table = cache(open_table)
+        self.hubs = hubs
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Catalog:
@@ -56,7 +63,8 @@ class Catalog:
 
     def replacing(self, **tables: DataFrame) -> Catalog:
         """This catalog with some tables, given by name, exchanged for others."""
-        return Catalog(lambda name: tables[name] if name in tables else self.table(name))
+        hubs = None if "catalog_objects" in tables else self.hubs
+        return Catalog(lambda name: tables[name] if name in tables else self.table(name), hubs)
 
     @property
     def databases(self) -> DataFrame:

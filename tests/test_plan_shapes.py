@@ -6,19 +6,20 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from catalogsift import Catalog, search_flat
+from catalogsift import Catalog, search_detailed, search_flat
 from catalogsift.functions.collation import EXACT
 from catalogsift.operators import words
-from catalogsift.operators.databases import database_scope
-from catalogsift.operators.entities import column_directory
+from catalogsift.operators.databases import DatabaseScope, database_scope
+from catalogsift.operators.entities import column_directory, object_directory
 from catalogsift.operators.hits import BODY, DETAILED_ENTITY, detailed_hits, text_hits
-from catalogsift.operators.matching import KeywordJoin, keyword_list, match_name
+from catalogsift.operators.matching import keyword_list, keyword_table, match_name
 from catalogsift.operators.mentions import column_users, object_mentions
 from catalogsift.operators.occurrences import top_users
 from catalogsift.operators.quality import CHECKED_TABLES, offending_rows
 from catalogsift.operators.report import keyword_matrix
 from catalogsift.operators.saved_searches import run_searches
 from catalogsift.operators.texts import Passages, distinct_fragments
+from catalogsift.sources.exports import PER_DATABASE_TABLES
 from catalogsift.sources.snapshot import read_stream
 from catalogsift.sources.workspace import stash
 from catalogsift.streaming.changes import change_alerts
@@ -72,6 +73,20 @@ def test_only_the_listed_folders_of_a_divided_snapshot_are_read(spark, shop, pla
     assert [tuple(row) for row in hits.collect()] == [("audit", 10, "lock")]
 
 
+@pytest.mark.parametrize("max_inline", [0, 2_000])
+def test_any_list_keeps_other_folders_shut(spark, shop, tmp_path, monkeypatch, max_inline):
+    for table in PER_DATABASE_TABLES:
+        shop.table(table).write.partitionBy("db").parquet(f"{tmp_path}/{table}.parquet")
+        # A database between the listed ones, whose files are corrupted on purpose.
+        (tmp_path / f"{table}.parquet" / "db=other").mkdir()
+        (tmp_path / f"{table}.parquet" / "db=other" / "part.parquet").write_text("unreadable")
+    divided = Catalog.from_folder(spark, str(tmp_path)).replacing(catalog_databases=shop.databases)
+    expected = search_detailed(shop, ["lock"], "audit, shop", scope="both").collect()
+    monkeypatch.setattr(DatabaseScope, "MAX_INLINE", max_inline)
+    found = search_detailed(divided, ["lock"], "audit, shop", scope="both").collect()
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 @pytest.fixture
 def session(spark):
     """A session in which a few thousand rows are too many to broadcast or to leave to one task."""
@@ -126,10 +141,9 @@ def test_the_users_of_a_hub_are_spread(hot_catalog):
 
 def test_a_substring_that_every_value_has_is_no_hot_join_key(session, plan_of):
     names = session.sql(f"SELECT 'a' || id AS name, {EXACT} AS rule FROM range(3000)")
-    keywords = KeywordJoin(session.createDataFrame([("a",), ("%",), ("b",)], "keyword string"))
+    keywords = keyword_table(session.createDataFrame([("a",), ("%",), ("b",)], "keyword string"))
     hits = match_name(names, keywords)
-    keys = re.findall(r"\) Exchange\nInput .*digest#.*\nArguments: (.*)", plan_of(hits))
-    assert keys and all("digest" in key or "salt" in key for key in keys)
+    assert not re.search("Exchange|Join", plan_of(hits))
     assert hits.count() == 6000
 
 
@@ -178,6 +192,19 @@ def test_an_owner_of_a_third_of_all_columns_is_split_among_tasks(session, plan_o
     assert "skew=true" in plan_of(columns)
 
 
+def test_a_parent_of_a_third_of_all_objects_is_split_among_tasks(session, plan_of):
+    statements = {
+        "catalog_schemas": "SELECT 'shop' db, 1L schema_id, 'dbo' name",
+        "catalog_objects": (
+            "SELECT 'shop' db, id object_id, 1L schema_id, if(id % 3 = 0, 1L, 0L) parent_object_id,"
+            " md5(string(id)) name, 'U' type, 'TABLE' type_desc FROM range(60000)"
+        ),
+    }
+    objects = object_directory(Catalog(lambda name: stash(session.sql(statements[name]), name)))
+    assert objects.toArrow()["parent_object_name"].null_count == 40_000
+    assert "skew=true" in plan_of(objects)
+
+
 def test_one_ranking_of_all_rows_needs_no_single_task(shop, plan_of):
     assert "SinglePartition" not in plan_of(search_flat(shop, ["dead"], all_databases=True))
 
