@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogsift.operators import watchlist
-from catalogsift.operators.hits import broker_hits
+from catalogsift.operators.databases import select_databases
+from catalogsift.operators.full_collations import FullCollations
+from catalogsift.operators.hits import broker_hits, detailed_hits
 from catalogsift.plans.common import open_catalog, watch_keywords
-from catalogsift.sources.snapshot import read_table
+from catalogsift.sources.snapshot import Catalog, read_table
 from catalogsift.sources.tables import save_table
 from catalogsift.sources.workspace import new_folder
 
@@ -34,6 +36,20 @@ def watchlist_broker_hits(spark: SparkSession, snapshot: str) -> DataFrame:
     return broker_hits(catalog, databases, watch_keywords(spark, snapshot))
 
 
+def search_locale_collations(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Find the watch keywords in text and names by the letters of each database's own language.
+
+    Case and accents count or not independently, as the ``collation`` shown says. ``set`` tells
+    where a hit lies, as in the detailed search. An entity without a parent has an empty one.
+    """
+    catalog = Catalog.from_folder(spark, snapshot)
+    collations = FullCollations(select_databases(catalog.databases))
+    keywords = collations.keywords(read_table(spark, snapshot, "watch_keywords"))
+    hits = collations.with_collation(detailed_hits(catalog, collations.scope, keywords))
+    shown = ["db", "collation", "object_name", "type", "parent_object_name", "set", "keyword"]
+    return hits.select(*shown).fillna("", "parent_object_name").distinct()
+
+
 def watchlist_matrix(spark: SparkSession, snapshot: str, *, output: str | None = None) -> DataFrame:
     """Write a table with a flag column per watch keyword, and list each object's flags from it."""
     catalog, databases = open_catalog(spark, snapshot)
