@@ -5,11 +5,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogsift.functions.names import flag
+from catalogsift.functions.names import flag, flag_names
 from catalogsift.functions.patterns import check_keywords
 from catalogsift.operators.databases import exclude_system_databases
 from catalogsift.operators.entities import named_objects
-from catalogsift.operators.report import name_flags
 from catalogsift.operators.skew import join_salted
 from catalogsift.operators.texts import Passages, breaks_outside
 from catalogsift.sources.schemas import OBJECT_KEY
@@ -26,7 +25,8 @@ def drifted_copies(catalog: Catalog, keywords: Iterable[str]) -> DataFrame:
     """
     words = check_keywords(keywords)
     shown = [*OBJECT_KEY, "name_key", "copies", "versions", "same_text"]
-    return name_flags(_drifted(catalog, words), words, shown)
+    flags = (F.col("flags")[at].alias(name) for at, name in enumerate(flag_names(words, shown)))
+    return _drifted(catalog, words).select(*shown, *flags)
 
 
 def differing_lines(catalog: Catalog) -> DataFrame:

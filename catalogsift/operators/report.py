@@ -1,17 +1,18 @@
 """From long-form hits to the ranked report with one flag column per keyword.
 
-Inside the plan, a row's flags are the one array ``flags``. They become columns only in the last
-projection, so no keyword is ever parsed as a column name, and the plan is as narrow for hundreds
-of keywords as for one.
+Inside the plan, a row's ``flags`` are a bitmap and ``score`` is the number of its bits. They become
+columns only in the last projection. So no keyword is ever parsed as a column name, and one long is
+aggregated, shuffled and sorted for every 63 keywords.
 """
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, ShortType, StructField, StructType
 
-from catalogsift.functions.names import flag, flag_names, type_priority
+from catalogsift.functions.names import flag_names, type_priority
 from catalogsift.operators.skew import join_salted, rank_rows
 from catalogsift.sources.workspace import checkpoint
 
@@ -21,11 +22,13 @@ MATCH_RULES = ("all", "any")
 FLAT_LEADING_TYPES = ("P", "V", "IF", "FN")
 DETAILED_LEADING_TYPES = ("P", "V", "IF", "FN", "U")
 
+# The first keyword has the highest bit below the sign, so bitmaps sort as their flags would.
+_WORD_BITS = 63
+
 
 def keyword_matrix(hits: DataFrame, entity: Sequence[str], keywords: Sequence[str]) -> DataFrame:
-    """One row per entity with a hit and its ``flags``, from a single aggregate."""
-    flags = F.array(*(F.max(flag(F.col("keyword") == keyword)) for keyword in keywords))
-    return hits.groupBy(*entity).agg(flags.alias("flags"))
+    """One row per entity with a hit, with its ``flags`` and ``score``, from a single aggregate."""
+    return _with_score(_with_bits(hits, keywords).groupBy(*entity).agg(_bitmap(keywords)))
 
 
 def pooled_matrix(
@@ -42,15 +45,14 @@ def pooled_matrix(
     times. The rows are counted and never produced.
     """
     hits = checkpoint(hits.distinct().withColumns({"pool": F.struct(*pool), "weight": weight}))
-    counts = F.array(*(F.sum(F.when(F.col("keyword") == word, hits.weight)) for word in keywords))
-    flags = F.transform("counts", lambda count: flag(count > 0))
+    counts = hits.groupBy("pool", "keyword").agg(F.sum("weight").alias("count"))
     pools = (
-        hits.groupBy("pool")
-        .agg(counts.alias("counts"))
-        .select("pool", flags.alias("flags"), multiplicity(F.col("counts")))
+        _with_bits(counts, keywords)
+        .groupBy("pool")
+        .agg(_bitmap(keywords), multiplicity(F.collect_list("count")))
     )
     entities = hits.select(*entity, "pool").distinct()
-    return join_salted(entities, pools, ["pool"], spread_by=entity).drop("pool")
+    return join_salted(entities, _with_score(pools), ["pool"], spread_by=entity).drop("pool")
 
 
 def multiplicity(counts: Column) -> Column:
@@ -59,14 +61,9 @@ def multiplicity(counts: Column) -> Column:
     return F.aggregate(F.array_compact(counts), one, F.try_multiply).alias("multiplicity")
 
 
-def match_score() -> Column:
-    """The number of keywords, not of occurrences, that a row of the matrix holds."""
-    return F.size(F.array_compact("flags"))
-
-
-def apply_match_rule(matrix: DataFrame, match: str) -> DataFrame:
+def apply_match_rule(matrix: DataFrame, keywords: Sequence[str], match: str) -> DataFrame:
     """Keep the entities that hold ``all`` the keywords, or ``any`` of them."""
-    return matrix.where(match_score() == F.size("flags")) if match == "all" else matrix
+    return matrix.where(F.col("score") == len(keywords)) if match == "all" else matrix
 
 
 def order_flat(matrix: DataFrame, report: Sequence[str] = ()) -> DataFrame:
@@ -99,9 +96,11 @@ def name_flags(
     matrix: DataFrame, keywords: Sequence[str], before: Sequence[str], after: Sequence[str] = ()
 ) -> DataFrame:
     """The columns ``before``, each flag under its keyword's name, and the columns ``after``."""
-    names = flag_names(keywords, [*before, *after])
-    flags = (F.col("flags")[number].alias(name) for number, name in enumerate(names))
-    return matrix.select(*before, *flags, *after)
+    places = (divmod(number, _WORD_BITS) for number in range(len(keywords)))
+    bits = (f"getbit(flags[{word}], {_WORD_BITS - 1 - place})" for word, place in places)
+    flags = (f"if({bit} = 1Y, 1S, NULL) AS flag" for bit in bits)
+    wide = matrix.selectExpr(*before, *flags, *after)
+    return wide.toDF(*before, *flag_names(keywords, [*before, *after]), *after)
 
 
 def widen_flags(
@@ -118,9 +117,33 @@ def widen_flags(
     return wide.toDF(*before, *flag_names(keywords, [*before, *after]), *after)
 
 
+def _with_bits(hits: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """Add the ``word`` of the bitmap in which each row's keyword lies, and its ``bit`` there."""
+    if len(keywords) <= _WORD_BITS:
+        number = F.array_position(F.lit(list(keywords)), F.col("keyword")) - 1
+        numbered = hits.withColumn("number", number)
+    else:
+        numbers = pa.table({"keyword": list(keywords), "number": range(len(keywords))})
+        numbered = hits.join(F.broadcast(hits.sparkSession.createDataFrame(numbers)), "keyword")
+    bit = f"shiftleft(1L, int({_WORD_BITS - 1} - number % {_WORD_BITS}))"
+    return numbered.selectExpr("*", f"number div {_WORD_BITS} AS word", f"{bit} AS bit")
+
+
+def _bitmap(keywords: Sequence[str]) -> Column:
+    numbers = range(-(-len(keywords) // _WORD_BITS))
+    words = ", ".join(f"bit_or(if(word = {number}, bit, 0L))" for number in numbers)
+    return F.expr(f"array({words})").alias("flags")
+
+
+def _with_score(matrix: DataFrame) -> DataFrame:
+    """Add the number of keywords, not of occurrences, that each row holds."""
+    score = F.aggregate("flags", F.lit(0), lambda so_far, word: so_far + F.bit_count(word))
+    return matrix.withColumn("score", score)
+
+
 def _keyword_order() -> list[Column | str]:
     """More keywords first, then by each flag in turn, a missing one first."""
-    return [-match_score(), "flags"]
+    return [-F.col("score"), "flags"]
 
 
 def _ranked(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -189,14 +189,14 @@ def _results(offered: DataFrame, entity: Sequence[str]) -> DataFrame:
 
 def _pooled_flat(offered: DataFrame) -> DataFrame:
     pooled = _pooled(offered, FLAT_ENTITY, [F.lower("object_name")], weight=F.lit(1))
-    return order_flat(pooled, ["search_id"]).drop("flags")
+    return order_flat(pooled, ["search_id"]).drop("flags", "score")
 
 
 def _pooled_detailed(offered: DataFrame) -> DataFrame:
     parent = F.lower(F.coalesce("parent_object_name", F.lit("")))
     pool = ["db", "set", F.lower("object_name"), parent]
     pooled = _pooled(offered, DETAILED_ENTITY, pool, weight=F.col("times_listed"))
-    return order_detailed(pooled, ["search_id"]).drop("flags")
+    return order_detailed(pooled, ["search_id"]).drop("flags", "score")
 
 
 def _pooled(
@@ -220,6 +220,7 @@ def _pooled(
             F.col("held.keyword").alias("matched"),
             multiplicity(F.col("held.count")),
             F.transform("held.place", lambda place: -place).alias("flags"),
+            F.size("held").alias("score"),
         )
     )
     entities = hits.select("search_id", *entity, "pool").distinct()

@@ -9,9 +9,11 @@ from catalogsift.operators.databases import (
     DETAILED,
     FLAT,
     DatabaseList,
-    database_scope,
+    DatabaseScope,
+    select_databases,
     times_listed,
 )
+from catalogsift.operators.full_collations import FullCollations
 from catalogsift.operators.hits import (
     DETAILED_ENTITY,
     FLAT_ENTITY,
@@ -19,7 +21,7 @@ from catalogsift.operators.hits import (
     detailed_hits,
     flat_hits,
 )
-from catalogsift.operators.matching import keyword_list
+from catalogsift.operators.matching import Keywords, keyword_list
 from catalogsift.operators.report import (
     MATCH_RULES,
     apply_match_rule,
@@ -44,6 +46,7 @@ def search_flat(
     all_databases: bool = False,
     pool_names: bool = False,
     ranked: bool | None = None,
+    full_collations: bool = False,
 ) -> DataFrame:
     """Find the objects and columns that hold the keywords, as one ranking over all databases.
 
@@ -60,6 +63,7 @@ def search_flat(
         pool_names: Let entities of the same name, in any database, share their keywords, and add
             their ``multiplicity``.
         ranked: Order the rows and add ``sort_rank``; by default, unless names are pooled.
+        full_collations: Compare by the letters of each database's language, not by three rules.
 
     Returns:
         ``db``, ``object_name``, ``type``, ``type_desc``, a flag per keyword, and ``sort_rank``.
@@ -73,14 +77,14 @@ def search_flat(
     if bool(databases) == all_databases or (all_databases and databases is not None):
         raise ValueError("give either a non-empty list of databases or all_databases=True")
 
-    searched = database_scope(catalog.databases, FLAT, databases)
-    hits = flat_hits(catalog, searched, wanted, SETS_BY_SCOPE[scope])
+    searched = select_databases(catalog.databases, FLAT, databases)
+    hits = flat_hits(catalog, *_compared(searched, wanted, full_collations), SETS_BY_SCOPE[scope])
     words = wanted.words
     if pool_names:
         matrix = pooled_matrix(hits, FLAT_ENTITY, words, [F.lower("object_name")], F.lit(1))
     else:
         matrix = keyword_matrix(hits, FLAT_ENTITY, words)
-    report, last = _finish(apply_match_rule(matrix, match), order_flat, pool_names, ranked)
+    report, last = _finish(apply_match_rule(matrix, words, match), order_flat, pool_names, ranked)
     return name_flags(report, words, FLAT_ENTITY, last)
 
 
@@ -94,6 +98,7 @@ def search_detailed(
     include_system: bool = False,
     pool_names: bool = False,
     ranked: bool | None = None,
+    full_collations: bool = False,
 ) -> DataFrame:
     """Find the objects, columns and broker entities that hold the keywords, with their parents.
 
@@ -111,6 +116,7 @@ def search_detailed(
         pool_names: Let entities of one database, set, name and parent name share their keywords,
             and add their ``multiplicity``, in which a database counts once per listing.
         ranked: Order the rows and add ``sort_rank``; by default, unless names are pooled.
+        full_collations: Compare by the letters of each database's language, not by three rules.
 
     Returns:
         ``db``, the entity's and its parent's name, type and type description, a flag per keyword,
@@ -124,8 +130,9 @@ def search_detailed(
     _check_option("scope", scope, SETS_BY_SCOPE)
     _check_option("include_system", include_system, (False, True))
 
-    searched = database_scope(catalog.databases, DETAILED, databases)
-    hits = detailed_hits(catalog, searched, wanted, SETS_BY_SCOPE[scope], include_system)
+    searched = select_databases(catalog.databases, DETAILED, databases)
+    compared = _compared(searched, wanted, full_collations)
+    hits = detailed_hits(catalog, *compared, SETS_BY_SCOPE[scope], include_system)
     words = wanted.words
     if pool_names:
         parent = F.lower(F.coalesce("parent_object_name", F.lit("")))
@@ -133,10 +140,20 @@ def search_detailed(
         matrix = pooled_matrix(hits, DETAILED_ENTITY, words, pool, times_listed("db", databases))
     else:
         matrix = keyword_matrix(hits, DETAILED_ENTITY, words)
-    report, last = _finish(apply_match_rule(matrix, match), order_detailed, pool_names, ranked)
+    matching = apply_match_rule(matrix, words, match)
+    report, last = _finish(matching, order_detailed, pool_names, ranked)
     return name_flags(report, words, DETAILED_ENTITY[:-1], ["set", *last])
 
 
+def _compared(
+    databases: DataFrame, keywords: Keywords, full_collations: bool
+) -> tuple[DatabaseScope, Keywords]:
+    if not full_collations:
+        return DatabaseScope(databases), keywords
+    collations = FullCollations(databases)
+    return collations.scope, collations.keywords(keywords.table(databases.sparkSession))
+
+
 def _finish(
     report: DataFrame, order: Callable[[DataFrame], DataFrame], pooled: bool, ranked: bool | None
 ) -> tuple[DataFrame, list[str]]:

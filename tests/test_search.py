@@ -1,5 +1,7 @@
 """The two searches against results that were worked out by hand."""
 
+import random
+
 import pytest
 
 from catalogsift import Catalog, search_detailed, search_flat
@@ -181,6 +183,24 @@ def test_a_hundred_keywords(shop, pool_names):
     assert len(result.where("dead = 1 AND lock = 1 AND word7 IS NULL").collect()) == 4
 
 
+@pytest.mark.parametrize(("count", "pool_names"), [(63, False), (130, True), (5_000, False)])
+def test_flags_order_a_report_of_any_width(catalog_of, count, pool_names):
+    chance, keywords = random.Random(count), [f"w{number:04}" for number in range(count)]
+    near_borders = [word for n, word in enumerate(keywords) if n in (0, 1, 62, 63, 64, count - 1)]
+    held = [chance.sample(near_borders, 2) + chance.sample(keywords, n % 3) for n in range(40)]
+    catalog = catalog_of(
+        catalog_databases=[("shop", IGNORES_CASE)],
+        catalog_schemas=[("shop", 1, "dbo")],
+        catalog_objects=[("shop", n, 1, 0, f"r{n:02}", *PROCEDURE) for n in range(40)],
+        catalog_definitions=[("shop", n, 1, " ".join(words)) for n, words in enumerate(held)],
+    )
+    found = search_flat(catalog, keywords, "shop", match="any", pool_names=pool_names, ranked=True)
+    rows = [([word in words for word in keywords], f"dbo.r{n:02}") for n, words in enumerate(held)]
+    assert [
+        ([flag == 1 for flag in row[4 : 4 + count]], row[1]) for row in found.collect()
+    ] == sorted(rows, key=lambda row: (-sum(row[0]), *row))
+
+
 def test_a_search_of_names_never_opens_source_text(shop):
     opened = []
     search_detailed(Catalog(lambda name: opened.append(name) or shop.table(name)), DEAD_LOCK)
