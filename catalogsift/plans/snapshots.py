@@ -4,22 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalogsift.operators import quality
 from catalogsift.sources.exports import export_databases, load_exports
+from catalogsift.sources.quarantine import load_sound_lines
 from catalogsift.sources.snapshot import Catalog, check_tables
 from catalogsift.sources.tables import save_table
 from catalogsift.sources.workspace import new_folder
 
 
 def snapshot_folders_load(
-    spark: SparkSession, snapshot: str, *, exported: bool = False, output: str | None = None
+    spark: SparkSession,
+    snapshot: str,
+    *,
+    exported: bool = False,
+    quarantine: bool = False,
+    output: str | None = None,
 ) -> DataFrame:
     """Load one folder of text files per database into stacked tables, and count what arrived.
 
     The snapshot is exported in that form first, unless it is such a folder of ``exported`` files.
+    A damaged line stops the load. With ``quarantine`` it is set aside instead, and the result
+    accounts for every line.
     """
     folder = output or new_folder(spark, "shipped-snapshot")
     exports = snapshot if exported else f"{folder}/exports"
     if not exported:
         export_databases(spark, Catalog.from_folder(spark, snapshot), exports)
+    if quarantine:
+        return load_sound_lines(spark, exports, f"{folder}/stacked")
     return quality.load_summary(load_exports(spark, exports, f"{folder}/stacked"))
 
 
