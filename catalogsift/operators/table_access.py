@@ -23,6 +23,7 @@ ANNOUNCEMENTS = {
     "reads": ("from", "join", "using"),
 }
 KINDS = [*ANNOUNCEMENTS, "others"]
+WRITES = ["inserts", "updates", "deletes", "merges"]
 
 
 def table_uses(catalog: Catalog) -> DataFrame:
@@ -30,16 +31,35 @@ def table_uses(catalog: Catalog) -> DataFrame:
 
     A use is the table's ``schema.name`` in live code. Aliases and bare names are not resolved.
     """
+    counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in KINDS)
+    return _by_table(_dotted_tokens(catalog), catalog, *counts)
+
+
+def first_writes(catalog: Catalog) -> DataFrame:
+    """Per text ``from_id`` and ``table_id`` that it changes, the ``place`` where it first does.
+
+    Places rise along a text. Uses are those of `table_uses`.
+    """
+    writes = _dotted_tokens(catalog).where(F.col("kind").isin(WRITES))
+    return _by_table(writes, catalog, F.min(F.struct("passage", "at")).alias("place"))
+
+
+def _dotted_tokens(catalog: Catalog) -> DataFrame:
+    """Each dotted ``token`` of live code, its ``kind`` of use, and where it is ``at``."""
     tokens = F.col("tokens")
 
     def use(token: Column, at: Column) -> Column:
         kind = _kind(F.get(tokens, at - 2), F.get(tokens, at - 1)).alias("kind")
-        return F.when((at >= 2) & token.contains("."), F.struct(token.alias("token"), kind))
+        described = F.struct(token.alias("token"), kind, at.alias("at"))
+        return F.when((at >= 2) & token.contains("."), described)
 
     passages = _tokens_in_context(exclude_system_databases(catalog.definitions))
-    uses = passages.select(*OBJECT_KEY, F.inline(F.array_compact(F.transform(tokens, use))))
-    counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in KINDS)
-    counted = starting_with_a_schema(uses, catalog).groupBy(*OBJECT_KEY, "token").agg(*counts)
+    return passages.select(*PASSAGE_KEY, F.inline(F.array_compact(F.transform(tokens, use))))
+
+
+def _by_table(uses: DataFrame, catalog: Catalog, *measures: Column) -> DataFrame:
+    """Aggregate each text's uses of a token, and name the other tables that it stands for."""
+    counted = starting_with_a_schema(uses, catalog).groupBy(*OBJECT_KEY, "token").agg(*measures)
     tables = (
         named_objects(catalog, "type")
         .where(F.col("type").isin("U", "V"))
@@ -48,7 +68,7 @@ def table_uses(catalog: Catalog) -> DataFrame:
     return (
         join_salted(stash(counted, "uses"), tables, ["db", "token"], spread_by=["object_id"])
         .where(F.col("object_id") != F.col("table_id"))
-        .select("db", F.col("object_id").alias("from_id"), "table_id", *KINDS)
+        .select("db", F.col("object_id").alias("from_id"), "table_id", *counted.columns[3:])
     )
 
 

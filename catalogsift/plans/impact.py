@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogsift.operators import dependencies, mentions
-from catalogsift.operators.table_access import table_uses
+from catalogsift.operators.table_access import first_writes, table_uses
+from catalogsift.operators.write_order import opposed_orders
 from catalogsift.plans.common import DEAD_LOCK
 from catalogsift.sources.snapshot import Catalog, read_table
 from catalogsift.sources.tables import save_table
@@ -53,6 +54,14 @@ def table_access_matrix(spark: SparkSession, snapshot: str) -> DataFrame:
     return table_uses(Catalog.from_folder(spark, snapshot))
 
 
+def write_order_conflicts(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Find the texts that change two tables in opposite orders, a common cause of deadlocks.
+
+    A text's order is that of its first writes; branches, transactions and calls are not followed.
+    """
+    return opposed_orders(first_writes(Catalog.from_folder(spark, snapshot)))
+
+
 def impact_closure(
     spark: SparkSession, snapshot: str, *, keywords: Sequence[str] = DEAD_LOCK
 ) -> DataFrame:

@@ -153,8 +153,7 @@ SELECT db, object_id, coalesce(importance, 0.15) AS importance,
        (SELECT count(*) FROM mentions m WHERE m.db = s.db AND m.to_id = s.object_id) AS mentioned_by
 FROM seeds s LEFT JOIN (FROM ranks WHERE step = 20) USING (db, object_id)"""
 
-TABLE_ACCESS_MATRIX = rf"""
-WITH {texts()}, {OBJECTS},
+_TABLE_USES = rf"""{texts()}, {OBJECTS},
 code AS (
     SELECT db, object_id, regexp_extract_all(translate(lower(regexp_replace(
         text, '(?s)--[^\n]*|/\*.*?(\*/|\z)|''[^'']*''?', ' ', 'g')), '[]', ''),
@@ -166,16 +165,31 @@ preceded AS (
     SELECT *, lag(token) OVER text AS one, lag(token, 2) OVER text || ' ' || one AS two
     FROM placed WINDOW text AS (PARTITION BY db, object_id ORDER BY n)),
 uses AS (
-    SELECT p.db, p.object_id AS from_id, n.object_id AS table_id, CASE
+    SELECT p.db, p.object_id AS from_id, n.object_id AS table_id, p.n AS place, CASE
         WHEN one = 'insert' OR two = 'insert into' THEN 'i'
         WHEN one = 'update' THEN 'u'
         WHEN one = 'delete' OR two IN ('delete from', 'truncate table') THEN 'd'
         WHEN one = 'merge' OR two = 'merge into' THEN 'm'
         WHEN one IN ('from', 'join', 'using') THEN 'r' ELSE 'o' END AS kind
     FROM preceded p JOIN named n ON n.db = p.db AND lower(n.object_name) = token
-    WHERE n.object_id <> p.object_id AND n.type IN ('U', 'V'))
+    WHERE n.object_id <> p.object_id AND n.type IN ('U', 'V'))"""
+
+TABLE_ACCESS_MATRIX = f"""
+WITH {_TABLE_USES}
 SELECT db, from_id, table_id,
        count(*) FILTER (kind = 'i') AS inserts, count(*) FILTER (kind = 'u') AS updates,
        count(*) FILTER (kind = 'd') AS deletes, count(*) FILTER (kind = 'm') AS merges,
        count(*) FILTER (kind = 'r') AS reads, count(*) FILTER (kind = 'o') AS others
 FROM uses GROUP BY ALL"""
+
+WRITE_ORDER_CONFLICTS = f"""
+WITH {_TABLE_USES},
+writes AS (
+    SELECT db, from_id, table_id, min(place) AS place
+    FROM uses WHERE kind IN ('i', 'u', 'd', 'm') GROUP BY ALL),
+orders AS (
+    SELECT db, from_id, a.table_id AS first_id, b.table_id AS second_id
+    FROM writes a JOIN writes b USING (db, from_id) WHERE a.place < b.place)
+SELECT o.db, o.from_id, o.first_id, o.second_id, count(*) AS opposed, min(r.from_id) AS opposed_id
+FROM orders o JOIN orders r ON r.db = o.db AND r.first_id = o.second_id AND r.second_id = o.first_id
+GROUP BY ALL"""

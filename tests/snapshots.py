@@ -200,8 +200,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         rows = rows + chance.choices(rows, k=len(rows) // 8) + [rows[2]] * 40
         return chance.sample(rows, len(rows))
 
+    def statements(count: int) -> str:
+        verbs = ["UPDATE", "insert into", "delete\nfrom", "merge", "select 1 from", "-- update"]
+        return "".join(f"{pick(verbs)} [log].w{chance.randrange(5)}\n" for _ in range(count))
+
     keys = [(db, object_id) for db in databases for object_id in ids]
-    return {
+    tables = {
         "catalog_databases": list(_DATABASES.items()),
         "catalog_schemas": untidy(
             [(db, *row) for db in databases for row in enumerate(chance.sample(_SCHEMAS, 3), 1)]
@@ -221,3 +225,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             for review_id in range(600)
         ],
     }
+    # Texts that change the same tables in many orders. Two of the tables have one name.
+    for db in ("ledger_core", "cold", "MASTER"):
+        tables["catalog_schemas"].append((db, 4, "log"))
+        tables["catalog_objects"] += [(db, 600 + n, 4, 0, f"w{n % 5}", "U", None) for n in range(6)]
+        for object_id in range(604, 612):
+            pieces = enumerate(cut(statements(6), chance, 25), 1)
+            tables["catalog_definitions"] += [(db, object_id, *piece) for piece in pieces]
+    return tables

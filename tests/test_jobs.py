@@ -81,6 +81,7 @@ def test_estimates_and_models_cope_with_an_awkward_snapshot(spark, awkward, toge
         "table_access_matrix",
         "top_objects_by_occurrences",
         "word_index_build",
+        "write_order_conflicts",
     ],
 )
 def test_when_nearly_every_text_is_divided(spark, awkward, monkeypatch, together, name):
@@ -97,7 +98,9 @@ def test_when_nearly_every_text_is_divided(spark, awkward, monkeypatch, together
         "hits_refresh_from_changes",
         "impact_closure",
         "keyword_pairs",
+        "name_dictionary_search",
         "saved_searches_run_detailed",
+        "search_detailed_bucketed",
         "search_detailed_everywhere",
         "stream_change_alerts",
         "stream_current_matches",
