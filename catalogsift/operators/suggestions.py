@@ -2,8 +2,8 @@
 
 A word's profile says how much more often than by chance each other word stands directly before
 or after it (positive pointwise mutual information). Words with similar profiles fill the same
-slots, as ``nolock`` and ``readpast`` do. So do all general nouns, which would find everything, so
-similarity is weighed by what makes a useful keyword.
+slots, as ``nolock`` and ``readpast`` do. Spelling has no say in that ranking. Words that are
+also spelled like the keyword, such as its misspellings, are listed apart and crowd out no others.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,8 +19,14 @@ from catalogsift.sources.workspace import stash
 # A word, or a pair of words, counts half when it was seen this often. Nothing is cut off.
 HALF_TRUSTED_USES = 3
 HALF_TRUSTED_PAIRS = 1
-# What is left of the score of a word that shares no three letters with the keyword.
-UNLIKE_SPELLING = 0.15
+# A similarity counts half when it rests on so many common slots.
+HALF_TRUSTED_SLOTS = 3
+# A word with this share of all uses would find too much, and counts half.
+BROAD_SHARE = 0.003
+# Words look alike if they have this share of their letter triples in common.
+ALIKE_SPELLING = 0.4
+
+RELATED, LOOK_ALIKE = "related", "look-alike"
 
 _PLAIN_WORDS = Tokenizer(LETTERS, rewrites=(INNER_CAPITALS,))
 _SLOT = ["side", "neighbour"]
@@ -33,13 +39,15 @@ def suggest_keywords(
     """For each keyword, the words with the best ``score`` among all that are used like it.
 
     The score is the cosine ``similarity`` of the profiles, lowered for a word that is about as
-    similar to every word, that has few ``uses`` to judge by, that is much commoner than the
-    keyword, or that is spelled unlike it. A keyword of several words has the sum of their
-    profiles. Left out are its own words, words that it already finds, and words on the list.
+    similar to every word, that has few ``uses`` or common slots to judge by, or that is too common
+    to search for. A keyword of several words has the sum of their profiles. Left out are its own
+    words, words that it already finds, and words on the list. Each ``kind`` has its own ``places``:
+    `RELATED` words go by their score alone, and the `LOOK_ALIKE` by their spelling first.
     """
     texts = unbroken_pieces(definitions, LINE_END).union(columns.distinct().select("name"))
     entries = _profiles(_PLAIN_WORDS.neighbours(texts))
     words = stash(_describe_words(entries), "words")
+    (all_uses,) = words.agg(F.zeroifnull(F.sum("uses"))).first()
 
     own_words = plain_words(F.col("keyword"))
     parts = watchlist.select("keyword", F.explode(F.array_distinct(own_words)).alias("word"))
@@ -57,34 +65,39 @@ def suggest_keywords(
     listed = watchlist.select(F.lower("keyword").alias("word"))
     already_found = F.rlike("word", keyword_regex_column(F.lower("keyword")))
     known = already_found | F.array_contains(own_words, F.col("word"))
-    ranking = Window.partitionBy("keyword").orderBy(F.desc("score"), "word")
+    likeness = F.when(F.col("likeness") >= ALIKE_SPELLING, F.col("likeness"))
+    ranking = Window.partitionBy("keyword", "kind").orderBy(-likeness, F.desc("score"), "word")
     return (
         join_salted(entries.drop("uses"), wanted.drop("uses"), _SLOT, spread_by=["word"])
         .groupBy("keyword", "word")
-        .agg(F.sum(F.col("wanted") * F.col("weight")).alias("product"))
+        .agg(F.sum(F.col("wanted") * F.col("weight")).alias("product"), F.count("*").alias("slots"))
         .join(words, "word")
         .join(listed, "word", "left_anti")
         .join(keywords, "keyword")
         .withColumn("known", computed_once(known))
         .where(~F.col("known"))
         .withColumn("similarity", F.col("product") / F.col("length") / F.col("keyword_length"))
-        .withColumns({"score": F.round(_score(), 9), "similarity": F.round("similarity", 6)})
+        .withColumn("score", F.round(_score(all_uses), 9))
+        .withColumns({"similarity": F.round("similarity", 6), "likeness": _likeness()})
+        .withColumn("kind", F.when(likeness.isNull(), RELATED).otherwise(LOOK_ALIKE))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .withColumnRenamed("word", "suggestion")
-        .select("keyword", "place", "suggestion", "score", "similarity", "uses")
+        .select("keyword", "kind", "place", "suggestion", "score", "similarity", "uses")
     )
 
 
-def _score() -> Column:
-    similarity, uses, keyword_uses = F.col("similarity"), F.col("uses"), F.col("keyword_uses")
+def _score(all_uses: int) -> Column:
+    similarity, uses, slots = F.col("similarity"), F.col("uses"), F.col("slots")
     distinctive = similarity / (similarity + F.col("usual_similarity"))
-    trusted = uses / (uses + HALF_TRUSTED_USES)
-    narrow = keyword_uses / (keyword_uses + uses)
+    trusted = uses / (uses + HALF_TRUSTED_USES) * slots / (slots + HALF_TRUSTED_SLOTS)
+    narrow = BROAD_SHARE * all_uses / (BROAD_SHARE * all_uses + uses)
+    return similarity * distinctive * trusted * narrow
+
+
+def _likeness() -> Column:
     one, other = _trigrams(F.lower("keyword")), _trigrams(F.col("word"))
-    alike = 2 * F.size(F.array_intersect(one, other)) / (F.size(one) + F.size(other))
-    spelling = UNLIKE_SPELLING + (1 - UNLIKE_SPELLING) * alike
-    return similarity * distinctive * trusted * narrow * spelling
+    return 2 * F.size(F.array_intersect(one, other)) / (F.size(one) + F.size(other))
 
 
 def _trigrams(word: Column) -> Column:

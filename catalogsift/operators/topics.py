@@ -32,13 +32,21 @@ SQL_WORDS = """
 
 
 def topic_groups(
-    definitions: DataFrame, objects: DataFrame, topics: int = 12, seed: int = 1
+    definitions: DataFrame,
+    objects: DataFrame,
+    topics: int = 12,
+    seed: int = 1,
+    max_features: int = MAX_FEATURES,
 ) -> DataFrame:
     """Give each distinct object a ``topic``, with the ``topic_words`` that set it apart.
 
     All words of a text are hashed into a TF-IDF vector, and the vectors are clustered by spherical
     k-means. Topics are numbered from 1, the largest first; there are fewer than asked for if the
     texts do not differ enough. An object with no words but those that all have is in topic 0.
+
+    A vector has `FEATURES_PER_WORD` features for each distinct word, up to ``max_features``. Each
+    task holds that many numbers per topic. Fewer features drop no word, but let more of them
+    collide, which can merge subjects.
     """
     if topics < 2:
         raise ValueError("topics must be at least 2")
@@ -46,7 +54,7 @@ def topic_groups(
     texts = Passages(definitions.join(objects, OBJECT_KEY, "left_semi"))
     counts = stash(texts.words(_SUBJECT_WORDS).where(~F.col("word").isin(SQL_WORDS)), "words")
     assigned, labels = objects.withColumn("topic", F.lit(0)), []
-    if not counts.isEmpty() and not (vectors := _vectors(counts)).isEmpty():
+    if not counts.isEmpty() and not (vectors := _vectors(counts, max_features)).isEmpty():
         model = KMeans(k=topics, seed=seed, distanceMeasure="cosine", maxIter=15).fit(vectors)
         clustered = stash(model.transform(vectors).drop("features"), "clusters")
         sizes = dict(clustered.groupBy("prediction").count().collect())
@@ -59,10 +67,10 @@ def topic_groups(
     return sorted_objects.withColumn("topic_words", label)
 
 
-def _vectors(counts: DataFrame) -> DataFrame:
+def _vectors(counts: DataFrame, max_features: int) -> DataFrame:
     """The vectors that are not zero. A word counts by the log of its uses."""
     # Folding words into features first bounds the bag of even the longest text.
-    feature = F.pmod(F.xxhash64("word"), F.lit(4 * MAX_FEATURES)).alias("feature")
+    feature = F.pmod(F.xxhash64("word"), F.lit(4 * max_features)).alias("feature")
     damped = F.array_repeat("feature", F.ceil(F.log2(F.col("uses") + 1)).cast("int"))
     bags = (
         counts.groupBy(*OBJECT_KEY, feature)
@@ -72,7 +80,7 @@ def _vectors(counts: DataFrame) -> DataFrame:
         .sortWithinPartitions(*OBJECT_KEY)
     )
     (n_words,) = counts.agg(F.approx_count_distinct("word")).first()
-    n_features = min(max(FEATURES_PER_WORD * n_words, 1 << 12), MAX_FEATURES)
+    n_features = min(max(FEATURES_PER_WORD * n_words, 1 << 12), max_features)
     hashing = HashingTF(numFeatures=n_features, inputCol="bag", outputCol="uses")
     hashed = checkpoint(hashing.transform(bags).drop("bag"))
     weighted = IDF(inputCol="uses", outputCol="features").fit(hashed).transform(hashed)

@@ -10,7 +10,7 @@ from catalogsift.operators.hits import held_keywords
 from catalogsift.operators.matching import keyword_list
 from catalogsift.operators.relevance_model import RelevanceModel, describe_hits
 from catalogsift.operators.suggestions import suggest_keywords
-from catalogsift.operators.topics import topic_groups
+from catalogsift.operators.topics import MAX_FEATURES, topic_groups
 from catalogsift.plans.common import DEAD_LOCK, open_catalog, user_definitions
 from catalogsift.sources.snapshot import read_table
 from catalogsift.sources.workspace import checkpoint, new_folder
@@ -43,9 +43,15 @@ def related_keyword_suggestions(
 
 
 def hit_topic_groups(
-    spark: SparkSession, snapshot: str, *, keywords: Sequence[str] = DEAD_LOCK, topics: int = 12
+    spark: SparkSession,
+    snapshot: str,
+    *,
+    keywords: Sequence[str] = DEAD_LOCK,
+    topics: int = 12,
+    max_features: int = MAX_FEATURES,
 ) -> DataFrame:
     """Sort the objects whose text holds any keyword into topics, to go through them in batches."""
     catalog, databases = open_catalog(spark, snapshot)
     found = held_keywords(catalog.definitions, databases, keyword_list(keywords))
-    return topic_groups(databases.restrict(catalog.definitions), found, topics)
+    definitions = databases.restrict(catalog.definitions)
+    return topic_groups(definitions, found, topics, max_features=max_features)

@@ -1,16 +1,20 @@
 """The models recover what was planted, and hold up on verdicts that they have not seen."""
 
 import random
+import re
 from collections import Counter, defaultdict
+from difflib import get_close_matches
 from itertools import product
 from string import ascii_lowercase
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from catalogsift.plans import learning
 from catalogsift.sources.snapshot import read_table
 from tests.snapshots import IGNORES_CASE
+from tests.word_classes import classes_of
 
 
 def test_relevance_on_held_out_verdicts(spark, data_folder):
@@ -70,6 +74,29 @@ def test_suggestions_for_the_sample_are_specific_and_reach_rare_keywords(spark,
     assert suggested["cursor"]
 
 
+def test_suggestions_share_their_keywords_class_far_oftener_than_look_alikes(spark, data_folder):
+    sample = data_folder / "sf0.01"
+    texts = pq.read_table(sample / "catalog_definitions.parquet")["text"].drop_null().to_pylist()
+    vocabulary = set(re.findall(r"[^\W\d_]+", " ".join(texts).lower()))
+    watched = pq.read_table(sample / "watch_keywords.parquet")["keyword"].to_pylist()
+    vocabulary -= set(map(str.lower, watched))
+
+    def precision(suggest):
+        judged = list(filter(classes_of, watched))
+        fits = (classes_of(word) & classes_of(other) for word in judged for other in suggest(word))
+        return sum(map(bool, fits)) / (5 * len(judged))
+
+    def look_alikes(keyword):
+        others = [word for word in vocabulary if keyword not in word and word not in keyword]
+        return get_close_matches(keyword, others, n=5, cutoff=0)
+
+    suggestions = learning.related_keyword_suggestions(spark, str(sample), places=5)
+    related = suggestions.where("kind = 'related'").collect()
+    by_context = precision(lambda word: [row.suggestion for row in related if row.keyword == word])
+    by_spelling = precision(lambda word: look_alikes(word.lower()))
+    assert by_context > 1.5 * by_spelling > 0
+
+
 def test_a_word_seen_once_and_cut_by_a_fragment_is_suggested(spark, snapshot_of):
     fragments = [("shop", 1, 1, "open tx now\nopen c"), ("shop", 1, 2, "x now\nsomething else")]
     snapshot = snapshot_of(catalog_definitions=fragments * 2, watch_keywords=[("tx",)])
