@@ -20,6 +20,8 @@ from catalogsift.sources.workspace import checkpoint, stash
 
 LANE_SIZE = 50_000
 HOPS_PER_CHECKPOINT = 5
+# Finished rows are gathered into one table whenever they lie in so many.
+MAX_FINISHED_PARTS = 4
 
 _FACTS = ["links_out", "links_in"]
 
@@ -94,6 +96,8 @@ class Links:
                 done = final & ~F.col("active")
                 finished.append(state.where(done))
                 state = state.where(~done)
+            if len(finished) >= MAX_FINISHED_PARTS:
+                finished = [stash(reduce(DataFrame.unionByName, finished), "finished")]
 
     def _hop(self, updates: Mapping[str, Column]) -> Callable[[DataFrame], DataFrame]:
         active = F.col("active")
