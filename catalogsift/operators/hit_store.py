@@ -13,7 +13,7 @@ from catalogsift.operators.matching import KeywordList, Keywords, keyword_table
 from catalogsift.operators.report import widen_flags
 from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.snapshot import Catalog
-from catalogsift.sources.tables import LedgerTable, Table
+from catalogsift.sources.tables import KeyedTable, LedgerTable, Table
 from catalogsift.sources.workspace import checkpoint
 
 HIT_SCHEMA = "db string, object_id bigint, keyword string"
@@ -88,6 +88,34 @@ class GrowingHitTable:
         return widen_flags(held.withColumn("score", F.size("held")), words, OBJECT_KEY, ["score"])
 
 
+class DatabaseHitTable:
+    """Text hits in which some databases can be searched anew, leaving the files of others alone."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, databases: DatabaseScope, keywords: Keywords
+    ) -> None:
+        """Open the table at ``path``, which refuses other databases or keywords than its first."""
+        pin_search_terms(spark, path, databases, keywords)
+        self._table = KeyedTable(spark, f"{path}/hits", HIT_SCHEMA, ["db"])
+        self._databases, self._keywords = databases, keywords
+
+    def update(self, definitions: DataFrame, changed: DatabaseScope) -> None:
+        """Replace the hits of the ``changed`` databases in one step, even by none at all.
+
+        The first update searches all databases.
+        """
+        if not self._table.exists():
+            self._table.replace(text_hits(definitions, self._databases, self._keywords))
+            return
+        hits = text_hits(definitions, changed, self._keywords)
+        cleared = hits.unionByName(changed.rules.select("db"), allowMissingColumns=True)
+        self._table.merge(cleared, delete_when=F.isnull("keyword"))
+
+    def hits(self) -> DataFrame:
+        """The current hits: ``db``, ``object_id`` and ``keyword``."""
+        return self._table.read()
+
+
 class ResumableSearch:
     """A long search that stores its hits a wave of databases at a time and can be restarted.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogsift.operators.databases import FLAT, database_scope
-from catalogsift.operators.hit_store import GrowingHitTable, ResumableSearch
+from catalogsift.operators.hit_store import DatabaseHitTable, GrowingHitTable, ResumableSearch
 from catalogsift.operators.hits import detailed_hits, flat_hits
 from catalogsift.operators.matching import keyword_list
 from catalogsift.plans.common import DEAD_LOCK, open_catalog, watch_keywords
@@ -60,6 +60,20 @@ def hits_append_keyword(
     return table.report()
 
 
+def hits_replace_databases(
+    spark: SparkSession, snapshot: str, *, databases: Sequence[str] = (), output: str | None = None
+) -> DataFrame:
+    """Keep the watch keywords' text hits, searching only the newly exported ``databases`` again.
+
+    The first run with an ``output`` searches all of them.
+    """
+    catalog, online = open_catalog(spark, snapshot)
+    path = output or new_folder(spark, "database-hits")
+    table = DatabaseHitTable(spark, path, online, watch_keywords(spark, snapshot))
+    table.update(catalog.definitions, database_scope(catalog.databases, listed=databases))
+    return table.hits()
+
+
 def search_resume_after_stop(
     spark: SparkSession, snapshot: str, *, wave_size: int | None = None, output: str | None = None
 ) -> DataFrame:

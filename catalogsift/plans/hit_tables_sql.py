@@ -26,6 +26,10 @@ HITS_APPEND_KEYWORD = f"""
 WITH {keywords(*_STORED)}, {searched()}, {TEXT_HITS}
 SELECT db, object_id, {flags(*_STORED)}, count(*)::INT AS score FROM text_hits GROUP BY ALL"""
 
+HITS_REPLACE_DATABASES = f"""
+WITH {WATCH_KEYWORDS}, {searched()}, {TEXT_HITS}
+SELECT db, object_id, keyword FROM text_hits"""
+
 SEARCH_RESUME_AFTER_STOP = f"""
 WITH {WATCH_KEYWORDS}, {searched()}, {TEXT_HITS}
 SELECT db, keyword, count(*) AS hits, count(*) AS objects FROM text_hits GROUP BY ALL"""

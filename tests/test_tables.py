@@ -212,3 +212,20 @@ def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_replacing_some_databases_leaves_the_files_of_others_alone(spark, snapshot_of, tmp_path):
+    def stored(snapshot, **options):
+        hits = hit_tables.hits_replace_databases(spark, snapshot, output=str(tmp_path), **options)
+        return sorted(map(tuple, hits.collect()))
+
+    assert {db for db, *_ in stored(snapshot_of(**SHOP))} == {"audit", "shop", "strict"}
+    before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    exported = [("shop", 1, 1, "dead"), ("audit", 10, 1, "cleaned up"), ("strict", 9, 1, "lock")]
+    later = snapshot_of(**SHOP | {"catalog_definitions": exported})
+    assert stored(later, databases=["SHOP", "audit"]) == [
+        ("shop", 1, "dead"),
+        ("strict", 1, "dead"),
+        ("strict", 1, "lock"),
+    ]
+    assert before == {path: path.stat().st_mtime_ns for path in before}
