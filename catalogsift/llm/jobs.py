@@ -205,10 +205,12 @@ def whitened_embeddings(
     distinct = stash(vectors.select("embedding").distinct(), "grid-points")
     whitening = Whitening.fit(distinct, components)
     explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    # An inner explode would have Spark whiten each row once more, to see if the result is empty.
     return (
         whitening.transform(vectors)
         .withColumn("deviation", scaled_deviation(distinct, "embedding"))
-        .select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened"))
+        .select("vec_id", "deviation", F.posexplode_outer("whitened").alias("axis", "whitened"))
+        .where(F.isnotnull("axis"))
         .select(
             "vec_id",
             (F.col("axis") + 1).alias("component"),
