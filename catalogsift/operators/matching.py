@@ -80,11 +80,7 @@ class KeywordDictionary:
 
     def __init__(self, keywords: DataFrame, literal: bool = False) -> None:
         """Take distinct, non-null values of ``keyword``; ``literal`` ones have no wildcards."""
-        self._table = keywords.select("keyword")
-        waiting = (keyword for (keyword,) in self._table.toLocalIterator())
-        self._automata: list[Column] = []
-        while (words := list(islice(waiting, MAX_AUTOMATON_KEYWORDS))) or not self._automata:
-            self._automata.append(keywords_in("folded", "rule", words, self.forms, literal))
+        self._table, self._literal = keywords.select("keyword"), literal
 
     @cached_property
     def words(self) -> list[str]:
@@ -100,6 +96,13 @@ class KeywordDictionary:
         passes = [F.concat(*self._automata)] if folded.isStreaming else self._automata
         return reduce(DataFrame.union, (_each_keyword(folded, found) for found in passes))
 
+    @cached_property
+    def _automata(self) -> list[Column]:
+        waiting, automata = (keyword for (keyword,) in self._table.toLocalIterator()), []
+        while (words := list(islice(waiting, MAX_AUTOMATON_KEYWORDS))) or not automata:
+            automata.append(keywords_in("folded", "rule", words, self.forms, self._literal))
+        return automata
+
 
 Keywords = KeywordList | KeywordDictionary
 

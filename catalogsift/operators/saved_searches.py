@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalogsift.concurrency import side_by_side
 from catalogsift.functions.names import list_items
 from catalogsift.functions.patterns import MAX_KEYWORD_LENGTH
 from catalogsift.operators.databases import (
@@ -127,9 +128,12 @@ def run_searches(
     """
     chosen = searches.where(F.col("profile").isin(*profiles))
     wants = stash(_wanted_hits(catalog, chosen), "wanted-hits")
-    databases = DatabaseScope(catalog.databases.join(wants, "db", "left_semi"))
+    look_ups = {
+        "databases": lambda: DatabaseScope(catalog.databases.join(wants, "db", "left_semi")),
+        "sets": lambda: wants.agg(F.collect_set("set")).first()[0] or [NAME],
+    }
+    databases, sets = side_by_side(wants.sparkSession, lambda n: look_ups[n](), look_ups).values()
     keywords = keyword_table(wants.select("keyword").distinct())
-    sets = [number for (number,) in wants.select("set").distinct().collect()] or [NAME]
 
     found = object_hits(catalog, databases, keywords, sets).join(wants, _WANTED, "left_semi")
     if len(profiles) > 1:

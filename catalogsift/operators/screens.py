@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from catalogsift.functions.ranges import in_ranges_around
 from catalogsift.sources.workspace import stash
 
-# The most numbers that a screen ever collects or broadcasts.
-MAX_CELLS = 1 << 21
+# The most numbers that each kind of screen ever broadcasts.
+HASH_CELLS = 1 << 22
+MAX_CELLS = 1 << 19
 
 _COARSENING_BITS = 4
 
 
 def split_by_hash(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that may agree with a row of ``keys`` in its columns, and those that do not."""
-    cell = F.pmod(F.xxhash64(*keys.columns), F.lit(MAX_CELLS))
+    cell = F.pmod(F.xxhash64(*keys.columns), F.lit(HASH_CELLS))
     taken = F.broadcast(keys.select(cell.alias("cell")).distinct())
     return tuple(rows.join(taken, cell == F.col("cell"), how) for how in ("left_semi", "left_anti"))
 

@@ -33,7 +33,8 @@ from catalogsift.sources.workspace import scratch_scope, stash
 LISTS_PER_KEYWORD = 4
 SHELVES = 16
 
-_VOLUME_BITS = 36
+# The fragments that one task numbers agree in all higher bits, so a volume is one file.
+_VOLUME_BITS = 33
 _SCHEMAS = {
     "texts": f"{SCHEMAS['catalog_definitions']}, fragment bigint, volume bigint",
     "postings": "gram bigint, segment bigint, size bigint, slots array<smallint>, shelf bigint",

@@ -31,7 +31,7 @@ def substring_index_search(
     catalog, databases = open_catalog(spark, snapshot)
     index = SubstringIndex(spark, output or new_folder(spark, "substring-index"))
     if not reuse:
-        index.build(databases.restrict(catalog.definitions))
+        index.build(catalog.definitions)
     return index.search(databases, keyword_list(ask) if ask else watch_keywords(spark, snapshot))
 
 
@@ -46,11 +46,10 @@ def search_detailed_indexed(
     output: str | None = None,
 ) -> DataFrame:
     """Run the detailed search on only the text that a substring index, new or reused, points to."""
-    catalog, databases = open_catalog(spark, snapshot)
-    wanted = keyword_list(keywords)
+    catalog, wanted = Catalog.from_folder(spark, snapshot), keyword_list(keywords)
     index = SubstringIndex(spark, output or new_folder(spark, "substring-index"))
     if not reuse:
-        index.build(databases.restrict(catalog.definitions))
+        index.build(catalog.definitions)
     return search_detailed(index.narrow(catalog, wanted), keywords, match=match, scope=scope)
 
 

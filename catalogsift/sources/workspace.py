@@ -50,23 +50,30 @@ def stash(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def condense(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """`stash` what a function returns, and remove the tables that it stashed on the way."""
+    with _recording() as made:
+        rows = compute()
+    result = stash(rows, purpose)
+    for folder in made:
+        files.delete(rows.sparkSession, folder)
+    return result
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
-    """On leaving, remove the tables that were stashed inside; their folders are the value."""
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that were stashed inside."""
+    with _recording() as made:
+        yield
+    for folder in made:
+        files.delete(spark, folder)
+
+
+@contextmanager
+def _recording() -> Iterator[list[str]]:
     made: list[str] = []
     scope = _stashed_on_the_way.set(made)
     try:
         yield made
     finally:
         _stashed_on_the_way.reset(scope)
-        for folder in made:
-            files.delete(spark, folder)
-
-
-def condense(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
-    """`stash` what a function returns, and remove the tables that it stashed on the way."""
-    outer = _stashed_on_the_way.get([])
-    with scratch_scope(SparkSession.active()) as made:
-        result = stash(compute(), purpose)
-        outer.append(made.pop())
-    return result

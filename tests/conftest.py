@@ -21,6 +21,7 @@ OUTCOME = pytest.StashKey[Future]()
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "6g",
         # On so little data, the optimizing compiler costs more than it gains.

@@ -47,7 +47,7 @@ def test_names_are_literal_and_follow_the_collation_of_the_text(spark, snapshot_
 
 
 def test_a_screen_that_passes_everything_changes_nothing(spark, awkward, monkeypatch):
-    monkeypatch.setattr(screens, "MAX_CELLS", 1)
+    monkeypatch.setattr(screens, "HASH_CELLS", 1)
     found = name_dictionary_search(spark, awkward)
     assert_same_result(found, run_sql(awkward, NAME_DICTIONARY_SEARCH))
 
