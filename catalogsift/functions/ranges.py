@@ -6,21 +6,22 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_RANGES = 256
 
-
-def in_ranges_around(column: str, values: Sequence[int] | np.ndarray, width: int = 1) -> Column:
-    """True for all the given integers, and for as few others as `MAX_RANGES` ranges allow.
+def in_ranges_around(
+    column: str, values: Sequence[int] | np.ndarray, max_ranges: int, width: int = 1
+) -> Column:
+    """True for all the given integers, and for as few others as ``max_ranges`` ranges allow.
 
     With a ``width``, each value stands for so many integers, from its product with the width on.
     Parquet skips row groups and pages by such ranges, but not by a long ``IN`` list. They are
-    nested like a search tree, so testing a row takes only a few comparisons.
+    nested like a search tree, so testing a row takes only a few comparisons. Beyond a few dozen,
+    though, the JVM no longer compiles the scan's loop, which costs about a microsecond a row.
     """
     wanted = np.unique(np.asarray(values, np.int64))
     if not len(wanted):
         return F.lit(False)
     gaps, firsts, lasts = np.diff(wanted), wanted * width, wanted * width + (width - 1)
-    widest = np.argsort(-gaps, kind="stable")[: MAX_RANGES - 1]
+    widest = np.argsort(-gaps, kind="stable")[: max_ranges - 1]
 
     def outside(cuts: np.ndarray) -> str:
         if not len(cuts):

@@ -14,6 +14,7 @@ from catalogsift.sources.workspace import stash
 # The most numbers that each kind of screen ever broadcasts.
 HASH_CELLS = 1 << 22
 MAX_CELLS = 1 << 19
+MAX_RANGES = 256
 
 _COARSENING_BITS = 4
 
@@ -41,7 +42,8 @@ class Cover:
 
     def restrict(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` is covered; the pages between them are skipped."""
-        in_ranges = in_ranges_around(column, self._cells["cell"].to_numpy(), 1 << self._bits)
+        numbers = self._cells["cell"].to_numpy()
+        in_ranges = in_ranges_around(column, numbers, MAX_RANGES, width=1 << self._bits)
         cells = F.broadcast(rows.sparkSession.createDataFrame(self._cells))
         is_covered = F.shiftright(column, self._bits) == F.col("cell")
         return rows.where(in_ranges).join(cells, is_covered, "left_semi")

@@ -8,7 +8,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from catalogsift import Catalog
-from catalogsift.functions import ranges
 from catalogsift.functions.collation import EXACT, IGNORE_ACCENTS, IGNORE_CASE
 from catalogsift.functions.grams import pattern_grams, posting_lists
 from catalogsift.operators import screens
@@ -119,7 +118,7 @@ def test_a_rare_keyword_reads_a_small_share(metered, data_folder, tmp_path):
 
 def test_a_coarse_cover_loses_no_number(spark, monkeypatch):
     monkeypatch.setattr(screens, "MAX_CELLS", 5)
-    monkeypatch.setattr(ranges, "MAX_RANGES", 3)
+    monkeypatch.setattr(screens, "MAX_RANGES", 3)
     wanted = {-40, 0, 1, 15, 16, 700, 701, 702, 4095}
     cover = screens.Cover(spark.createDataFrame(zip(wanted), "id long"))
     passed = {number for (number,) in cover.restrict(spark.range(-99, 5000), "id").collect()}
