@@ -16,6 +16,8 @@ TERM = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
 # Terms are stored, and looked up, by so many leading bits of their hash.
 _BUCKET_BITS = 12
+# Enough for the terms of one phrase, and few enough to leave a scan of all postings fast.
+_BUCKET_RANGES = 12
 # Lists are intersected within stretches of so many positions, so no join key is hot.
 _STRETCH = 64
 _PLACE = ["doc", "stretch", "term"]
@@ -127,7 +129,7 @@ class _Lookup:
 
     def __init__(self, terms: DataFrame) -> None:
         buckets = terms.select(_bucket("term")).distinct().collect()
-        self.in_buckets = in_ranges_around("bucket", [bucket for (bucket,) in buckets])
+        self.in_buckets = in_ranges_around("bucket", [row[0] for row in buckets], _BUCKET_RANGES)
         self.screen = _screen(terms)
 
     def select(self, rows: DataFrame) -> DataFrame:
