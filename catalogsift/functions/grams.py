@@ -24,6 +24,8 @@ _CHAR_BITS = 17
 _CHAR_MASK = (1 << _CHAR_BITS) - 1
 # A segment has at most 4,096 fragments, so that a gram and a slot fit in one long.
 _SLOT_BITS = 12
+# So much text is inverted at a time, which keeps its arrays small enough to be reused and cached.
+_PORTION_CHARS = 1 << 17
 
 
 def pattern_grams(pattern: Column | str) -> Column:
@@ -65,10 +67,27 @@ def posting_lists(values: DataFrame) -> DataFrame:
 
 
 def _invert_segment(numbers: np.ndarray, texts: list[str]) -> pa.RecordBatch:
+    slots, portions = numbers - numbers.min(), np.cumsum(list(map(len, texts))) // _PORTION_CHARS
+    cuts = pairwise([*_run_starts(portions), len(texts)])
+    parts = pa.Table.from_batches(_invert(slots[low:high], texts[low:high]) for low, high in cuts)
+    grams, lists = (column.combine_chunks() for column in parts.sort_by("gram").columns)
+    firsts = _run_starts(grams.to_numpy())
+    bounds = lists.offsets.to_numpy()[np.append(firsts, len(grams))]
+    return pa.record_batch(
+        {
+            "gram": grams.take(firsts),
+            "segment": np.full(len(firsts), numbers.min()),
+            "size": np.diff(bounds).astype(np.int64),
+            "slots": pa.ListArray.from_arrays(bounds, lists.values),
+        }
+    )
+
+
+def _invert(slots: np.ndarray, texts: list[str]) -> pa.RecordBatch:
     padding = "\0" * (GRAM_CHARS - 1)
     points = np.frombuffer(padding.join([*texts, padding]).encode("utf-32-le"), np.int32)
     lengths = [len(text) + len(padding) for text in texts]
-    entries = np.repeat(numbers - numbers.min(), lengths)
+    entries = np.repeat(slots, lengths)
     shifts = [_SLOT_BITS + _CHAR_BITS * place for place in range(GRAM_CHARS)]
     for at, shift in enumerate(reversed(shifts)):
         entries |= (points[at : at + len(entries)] & _CHAR_MASK).astype(np.int64) << shift
@@ -79,16 +98,10 @@ def _invert_segment(numbers: np.ndarray, texts: list[str]) -> pa.RecordBatch:
     by_length = [_distinct(entries)]
     for shift in shifts:
         by_length.append(_distinct(by_length[-1] & ~(_CHAR_MASK << shift)))
-    grams, slots = np.divmod(_distinct(np.concatenate(by_length)), 1 << _SLOT_BITS)
-    bounds = np.append(_run_starts(grams), len(grams))
-    return pa.record_batch(
-        {
-            "gram": grams[bounds[:-1]],
-            "segment": np.full(len(bounds) - 1, numbers.min()),
-            "size": np.diff(bounds),
-            "slots": pa.ListArray.from_arrays(bounds, slots.astype(np.int16)),
-        }
-    )
+    grams, holders = np.divmod(_distinct(np.concatenate(by_length)), 1 << _SLOT_BITS)
+    firsts = _run_starts(grams)
+    lists = pa.ListArray.from_arrays(np.append(firsts, len(grams)), holders.astype(np.int16))
+    return pa.record_batch({"gram": grams[firsts], "slots": lists})
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
