@@ -6,11 +6,12 @@ candidate pairs never become rows, and a pair that is already connected is not c
 
 A text may be in dozens of neighbourhoods, but first travels only to that of its least pivot, its
 home. That settles most of them, and unites a crowd of true copies in linear time. Where members of
-a neighbourhood are still apart and have not met, they meet tile by tile as small sketches, each
-pair only in the first band that it shares. Just the texts that a sketch cannot rule out travel
-again, so no link is lost.
+a neighbourhood are still apart and have not met, they meet tile by tile as small sketches.
+Neighbourhoods that overlap are merged for that, and a pair counts only in the first band that it
+shares. Just the texts that a sketch cannot rule out travel again, so no link is lost.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -29,7 +30,7 @@ from catalogsift.llm.arrays import (
 )
 from catalogsift.llm.bloom import BloomFilter, join_screened
 from catalogsift.llm.columns import WORD, text_digest, text_or_empty
-from catalogsift.llm.parity_sketches import least_differences, sketches_of
+from catalogsift.llm.parity_sketches import at_one_width, least_differences, sketches_of
 from catalogsift.llm.superminhash import ShingleSets, band_buckets, band_height, signatures
 from catalogsift.llm.union_find import LINK_SCHEMA, find_roots
 from catalogsift.operators.skew import join_salted
@@ -39,6 +40,7 @@ from catalogsift.sources.workspace import condense, stash
 # However long two texts are, they fit in one.
 _TEXT_WEIGHT = 256
 _PORTION_BYTES = 1 << 19
+_SKETCHES_AT_ONCE = 64
 _SEAT = ["pivot", "tile", "node", "root"]
 
 
@@ -138,7 +140,7 @@ def _group_texts(documents: DataFrame, similarity: Similarity) -> tuple[DataFram
     roots = find_roots(_verify(_first_tiles(homes), candidates, similarity))
     unsettled = _unsettled(neighbours, homes, roots, similarity)
     if not unsettled.isEmpty():
-        members = stash(_without_loners(unsettled, candidates, similarity), "crowds")
+        members = stash(_without_loners(_merged(unsettled), candidates, similarity), "crowds")
         hopeful = _screen(members, candidates, similarity)
         links = stash(_verify(hopeful, candidates, similarity), "links")
         roots = roots if links.isEmpty() else find_roots(roots.union(links))
@@ -181,19 +183,43 @@ def _first_tiles(homes: DataFrame) -> DataFrame:
 def _unsettled(
     neighbours: DataFrame, homes: DataFrame, roots: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The neighbourhoods of several groups that shared no first tile; some ``is_crowd``."""
+    """The neighbourhoods of several groups that shared no first tile.
+
+    Each has ``n`` members, ``is_crowd`` if they fill several tiles, and lies in the ``district``
+    that is its pivot's home.
+    """
     members = neighbours.join(_with_root(homes, roots), "node")
     is_pivot = F.col("node") == F.col("pivot")
     at_home = F.every(is_pivot | (F.col("home") == F.col("pivot")))
     have_met = (at_home | (F.min("home") == F.max("home"))) & (F.max("tiles") == 1)
     is_open = (F.min("root") != F.max("root")) & ~have_met
-    is_crowd = F.sum("weight") > similarity.tile_shingles
-    states = members.groupBy("pivot").agg(is_open.alias("is_open"), is_crowd.alias("is_crowd"))
+    states = members.groupBy("pivot").agg(
+        is_open.alias("is_open"),
+        F.count("*").alias("n"),
+        (F.sum("weight") > similarity.tile_shingles).alias("is_crowd"),
+        F.min_by("home", "node").alias("district"),
+    )
     still_open = states.where("is_open").drop("is_open")
     chosen = join_salted(members, still_open, ["pivot"], ["node"], among=neighbours)
     return stash(chosen.drop("home", "tiles"), "unsettled")
 
 
+def _merged(members: DataFrame) -> DataFrame:
+    """Make one neighbourhood, with a negative number, of a district that has fewer pairs so."""
+    districts = (
+        members.groupBy("district", "node")
+        .agg(F.sum(F.col("n").cast("double")).alias("pairs"))
+        .groupBy("district")
+        .agg((F.count("*") ** 2 < F.sum("pairs")).alias("merges"))
+    )
+    pivot = F.when(F.col("merges"), -1 - F.col("district")).otherwise(F.col("pivot"))
+    return (
+        join_salted(members, districts, ["district"], ["node"])
+        .groupBy(pivot.alias("pivot"), "node", "root", "weight")
+        .agg(F.flatten(F.collect_list("bands")).alias("bands"), F.max("is_crowd").alias("is_crowd"))
+    )
+
+
 def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles in which each stray, a node outside its pivot's main group, meets all the others."""
     main_weight = F.col("main.weight")
@@ -308,16 +334,8 @@ def _sign(batches: Batches, similarity: Similarity) -> Batches:
 
 def _may_link(tile: pa.Table, similarity: Similarity) -> np.ndarray:
     """Whether each node has a possible link for which this tile answers."""
-    parts, sizes, roots = (tile[name].to_numpy() for name in ("part", "size", "root"))
-    low, high = tile["tile"][0].as_py()
-    # The strays of a part meet each other where they meet the first part of the main group.
-    ones, others = np.flatnonzero(parts == high), np.flatnonzero((parts == low) | (low == -1))
-    apart, both = least_differences(tile["sketch"], ones, others), sizes[ones, None] + sizes[others]
-    is_close = similarity.holds(both - apart, both + apart) & (roots[ones, None] != roots[others])
-
     buckets, is_hopeful = _buckets(tile), np.zeros(len(tile), bool)
-    for row in np.flatnonzero(is_close.any(axis=1)):
-        one, partners = ones[row], others[is_close[row]]
+    for one, partners in _close_by_sketch(tile, similarity):
         shares = buckets[partners] == buckets[one]
         is_due = shares.any(axis=1) & np.isin(shares.argmax(axis=1), tile["bands"][one].as_py())
         is_hopeful[partners[is_due]] = True
@@ -325,6 +343,22 @@ def _may_link(tile: pa.Table, similarity: Similarity) -> np.ndarray:
     return is_hopeful
 
 
+def _close_by_sketch(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
+    """Each stray of a tile with the nodes of other groups that its sketch does not rule out."""
+    parts, sizes, roots = (tile[name].to_numpy() for name in ("part", "size", "root"))
+    sketches, (low, high) = at_one_width(tile["sketch"]), tile["tile"][0].as_py()
+    # The strays of a part meet each other where they meet the first part of the main group.
+    strays, others = np.flatnonzero(parts == high), np.flatnonzero((parts == low) | (low == -1))
+    for first in range(0, len(strays), _SKETCHES_AT_ONCE):
+        ones = strays[first : first + _SKETCHES_AT_ONCE]
+        apart = least_differences(sketches[ones], sketches[others])
+        both = sizes[ones, None] + sizes[others]
+        is_close = similarity.holds(both - apart, both + apart)
+        is_close &= roots[ones, None] != roots[others]
+        for row in np.flatnonzero(is_close.any(axis=1)):
+            yield ones[row], others[is_close[row]]
+
+
 def _buckets(tile: pa.Table) -> np.ndarray:
     return tile["buckets"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
 

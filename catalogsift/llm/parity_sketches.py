@@ -22,16 +22,18 @@ def sketches_of(elements: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return from_buffers(np.packbits(is_odd), offsets // 8)
 
 
-def least_differences(
-    sketches: pa.Array | pa.ChunkedArray, ones: np.ndarray, others: np.ndarray
-) -> np.ndarray:
-    """For each of the sets ``ones`` and ``others``, how many elements at least only one has."""
+def at_one_width(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A row of 64-bit words for each sketch, as wide as the narrowest of them."""
     data, offsets = to_buffers(sketches)
     narrowest = np.diff(offsets).min()
     # A bitmap folded onto itself is the one that the narrower width would have given.
     rows = data.view(np.uint64).reshape(-1, narrowest // 8)
-    folded = np.bitwise_xor.reduceat(rows, offsets[:-1] // narrowest)
+    return np.bitwise_xor.reduceat(rows, offsets[:-1] // narrowest)
+
+
+def least_differences(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each two of some rows of `at_one_width`, how many elements at least only one set has."""
     differences = np.zeros((len(ones), len(others)), np.int32)
-    for word in folded.T:
-        differences += np.bitwise_count(word[ones, None] ^ word[others])
+    for own, theirs in zip(ones.T, others.T.copy()):
+        differences += np.bitwise_count(own[:, None] ^ theirs)
     return differences

@@ -9,7 +9,7 @@ import pytest
 from catalogsift.llm import near_duplicates
 from catalogsift.llm.bloom import BloomFilter
 from catalogsift.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
-from catalogsift.llm.parity_sketches import least_differences, sketches_of
+from catalogsift.llm.parity_sketches import at_one_width, least_differences, sketches_of
 from catalogsift.llm.superminhash import SIGNATURE_SIZE, signatures
 from catalogsift.llm.union_find import LINK_SCHEMA, find_roots
 from tests.llm import brute_force
@@ -47,8 +47,9 @@ def test_sketches_of_any_widths_never_overstate_a_difference():
     sets = [pool[:size][chance.random(size) < 0.95] for size in (40, 300, 300, 330, 900, 900)]
     sketches = sketches_of(np.concatenate(sets), np.array(list(map(len, sets))))
     true = np.array([[len(np.setxor1d(one, other)) for other in sets] for one in sets])
-    assert (least_differences(sketches, np.arange(6), np.arange(6)) <= true).all()
-    assert least_differences(sketches[4:], np.array([0]), np.array([1])) > 0.85 * true[4, 5]
+    folded, widest = at_one_width(sketches), at_one_width(sketches[4:])
+    assert (least_differences(folded, folded) <= true).all()
+    assert least_differences(widest[:1], widest[1:]) > 0.85 * true[4, 5]
 
 
 def test_templated_pages_travel_a_few_times_and_lose_no_link(spark, monkeypatch):
