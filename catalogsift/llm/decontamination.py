@@ -69,7 +69,11 @@ def find_contamination(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window: int = WINDOW
 ) -> DataFrame:
-    """The whole rows in which `find_contamination` hits no word."""
+    """The whole rows in which `find_contamination` hits no word.
+
+    A null text is never hit. Rows go or stay by their own text, whatever their ids and however
+    often they come. All columns stay as they are, and either side may be empty.
+    """
 
     def find_leaks() -> DataFrame:
         report = find_contamination(PhraseIndex.build(documents), benchmark, window, slop=0)
