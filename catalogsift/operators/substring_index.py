@@ -13,6 +13,9 @@ A build has three tables:
 * ``texts``: the numbered fragments, in small pages and divided by ``volume``;
 * ``postings``: a list per gram and segment of fragments, sorted by gram and divided by ``shelf``;
 * ``lexicon``: the number of fragments that have each gram.
+
+Later changes go to an overlay, a small build of the same kind that also lists the ``changed``
+objects. Their fragments in the main build no longer count.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,10 +23,12 @@ from pyspark.sql import functions as F
 
 from catalogsift.functions.collation import IGNORE_ACCENTS
 from catalogsift.functions.grams import pattern_grams, posting_lists
+from catalogsift.operators.changes import is_drop, latest_changes
 from catalogsift.operators.databases import DatabaseScope
 from catalogsift.operators.matching import Keywords, fold_values, match_text
-from catalogsift.operators.screens import Cover
+from catalogsift.operators.screens import Cover, split_by_hash
 from catalogsift.operators.skew import join_salted
+from catalogsift.operators.texts import cut_into_fragments
 from catalogsift.sources.builds import Builds
 from catalogsift.sources.schemas import FRAGMENT_KEY, OBJECT_KEY, SCHEMAS
 from catalogsift.sources.snapshot import Catalog, literal_path
@@ -39,6 +44,7 @@ _SCHEMAS = {
     "texts": f"{SCHEMAS['catalog_definitions']}, fragment bigint, volume bigint",
     "postings": "gram bigint, segment bigint, size bigint, slots array<smallint>, shelf bigint",
     "lexicon": "gram bigint, holders bigint",
+    "changed": "db string, object_id bigint",
 }
 # A page is the least that can be read. The second format stores sorted numbers as differences.
 _PAGE_ROWS = {"texts": 16, "postings": 64, "lexicon": 1024}
@@ -55,30 +61,30 @@ class SubstringIndex:
 
     def build(self, definitions: DataFrame) -> None:
         """Index all readable fragments in place of any earlier ones. No text is shuffled."""
-        numbered = (
-            definitions.where(F.isnotnull("text"))
-            .select(*FRAGMENT_KEY, "text", F.monotonically_increasing_id().alias("fragment"))
-            .withColumn("volume", _volume())
-        )
         with self.builds.new() as folder:
-            texts = self._write(numbered, folder, "texts", "volume", "fragment")
-            lists = posting_lists(_most_folded(texts, "text")).withColumn("shelf", _shelf())
-            shelved = lists.hint("rebalance", "shelf")
-            postings = self._write(shelved, folder, "postings", "shelf", "gram")
-            holders = postings.groupBy("gram").agg(F.sum("size").alias("holders"))
-            self._write(holders, folder, "lexicon", "gram")
+            self._index(definitions, folder)
+
+    def follow(self, changes: DataFrame) -> None:
+        """Bring the index up to date with the whole log of changes since its snapshot.
+
+        The cost follows the size of that log. Its rows may be repeated and in any order.
+        """
+        with scratch_scope(self._spark), self._overlays(self.builds.latest()).new() as folder:
+            latest = stash(latest_changes(changes), "latest-changes")
+            latest.select(*OBJECT_KEY).write.parquet(f"{folder}/changed")
+            self._index(cut_into_fragments(latest.where(~is_drop())), folder)
 
     def fragments(self, keywords: Keywords) -> DataFrame:
-        """The indexed fragments that hold any of the keywords, and a few that only seem to."""
+        """The current fragments that hold any of the keywords, and a few that only seem to."""
         folder = self.builds.latest()
-        with scratch_scope(self._spark):
-            chosen = stash(self._rarest_grams(folder, keywords), "keyword-grams")
-            postings = _only(self._read(folder, "postings"), chosen.select("gram"), _shelf())
-            runs = stash(_intersect(postings, chosen), "candidates")
-            numbers = F.explode(F.transform("slots", lambda slot: F.col("segment") + slot))
-            candidates = runs.select(numbers.alias("fragment"))
-            texts = _only(self._read(folder, "texts"), candidates, _volume())
-        return texts.select(*FRAGMENT_KEY, "text")
+        found, overlays = self._candidates(folder, keywords), self._overlays(folder)
+        if not overlays.exist():
+            return found
+        overlay = overlays.latest()
+        changed = self._read(overlay, "changed")
+        suspects, untouched = split_by_hash(found, changed)
+        unchanged = untouched.union(suspects.join(changed, OBJECT_KEY, "left_anti"))
+        return unchanged.union(self._candidates(overlay, keywords))
 
     def narrow(self, catalog: Catalog, keywords: Keywords) -> Catalog:
         """A catalog on which a search for these keywords takes its source text from the index."""
@@ -91,6 +97,32 @@ class SubstringIndex:
             F.count_distinct("seq").alias("fragments"), F.min("seq").alias("first_seq")
         )
 
+    def _overlays(self, folder: str) -> Builds:
+        return Builds(self._spark, f"{folder}/overlays")
+
+    def _index(self, definitions: DataFrame, folder: str) -> None:
+        numbered = (
+            definitions.where(F.isnotnull("text"))
+            .select(*FRAGMENT_KEY, "text", F.monotonically_increasing_id().alias("fragment"))
+            .withColumn("volume", _volume())
+        )
+        texts = self._write(numbered, folder, "texts", "volume", "fragment")
+        lists = posting_lists(_most_folded(texts, "text")).withColumn("shelf", _shelf())
+        shelved = lists.hint("rebalance", "shelf")
+        postings = self._write(shelved, folder, "postings", "shelf", "gram")
+        holders = postings.groupBy("gram").agg(F.sum("size").alias("holders"))
+        self._write(holders, folder, "lexicon", "gram")
+
+    def _candidates(self, folder: str, keywords: Keywords) -> DataFrame:
+        with scratch_scope(self._spark):
+            chosen = stash(self._rarest_grams(folder, keywords), "keyword-grams")
+            postings = _only(self._read(folder, "postings"), chosen.select("gram"), _shelf())
+            runs = stash(_intersect(postings, chosen), "candidates")
+            numbers = F.explode(F.transform("slots", lambda slot: F.col("segment") + slot))
+            candidates = runs.select(numbers.alias("fragment"))
+            texts = _only(self._read(folder, "texts"), candidates, _volume())
+        return texts.select(*FRAGMENT_KEY, "text")
+
     def _rarest_grams(self, folder: str, keywords: Keywords) -> DataFrame:
         """Each ``keyword`` with each ``gram`` to look up, and how many those are, as ``lists``."""
         patterns = keywords.table(self._spark).withColumn("pattern", F.col("keyword"))

@@ -10,7 +10,7 @@ from catalogsift.operators.search import search_detailed
 from catalogsift.operators.substring_index import SubstringIndex
 from catalogsift.plans.common import DEAD_LOCK, open_catalog, watch_keywords
 from catalogsift.sources.buckets import BucketedObjects
-from catalogsift.sources.snapshot import Catalog
+from catalogsift.sources.snapshot import Catalog, read_table
 from catalogsift.sources.tables import save_table
 from catalogsift.sources.workspace import new_folder, scratch_scope
 
@@ -35,6 +35,21 @@ def substring_index_search(
     return index.search(databases, keyword_list(ask) if ask else watch_keywords(spark, snapshot))
 
 
+def substring_index_refresh(
+    spark: SparkSession, snapshot: str, *, output: str | None = None
+) -> DataFrame:
+    """Bring a substring index up to date with the change log, and find the watch keywords in it.
+
+    The first run with an ``output`` indexes the snapshot. After that, only changed texts are.
+    """
+    catalog, databases = open_catalog(spark, snapshot)
+    index = SubstringIndex(spark, output or new_folder(spark, "substring-index"))
+    if not index.builds.exist():
+        index.build(catalog.definitions)
+    index.follow(read_table(spark, snapshot, "object_changes"))
+    return index.search(databases, watch_keywords(spark, snapshot))
+
+
 def search_detailed_indexed(
     spark: SparkSession,
     snapshot: str,

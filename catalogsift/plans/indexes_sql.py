@@ -1,5 +1,6 @@
 """The results of the jobs in `indexes`, in DuckDB SQL that reads all the text."""
 
+from catalogsift.plans.change_log_sql import latest
 from catalogsift.plans.common_sql import WATCH_KEYWORDS, holds, searched
 from catalogsift.plans.searches_sql import SEARCH_DETAILED, SEARCH_DETAILED_BODIES
 
@@ -9,6 +10,18 @@ SELECT db, object_id, keyword, count(DISTINCT seq) AS fragments, min(seq) AS fir
 FROM catalog_definitions JOIN searched USING (db) JOIN keywords ON {holds("lower(text)")}
 GROUP BY ALL"""
 
+SUBSTRING_INDEX_REFRESH = f"""
+WITH {WATCH_KEYWORDS}, {searched()}, {latest("object_changes")},
+current AS (
+    SELECT db, object_id, seq, text FROM catalog_definitions ANTI JOIN latest USING (db, object_id)
+    UNION ALL
+    SELECT db, object_id, (start // 4000 + 1)::INT, substr(text, start + 1, 4000)
+    FROM latest, unnest(range(0, greatest(length(text), 1), 4000)) AS starts(start)
+    WHERE action <> 'DROP')
+SELECT db, object_id, keyword, count(DISTINCT seq) AS fragments, min(seq) AS first_seq
+FROM current JOIN searched USING (db) JOIN keywords ON {holds("lower(text)")}
+GROUP BY ALL"""
+
 SEARCH_DETAILED_INDEXED = SEARCH_DETAILED_BODIES
 
 SEARCH_DETAILED_BUCKETED = SEARCH_DETAILED

@@ -18,6 +18,8 @@ from catalogsift.functions.collation import (
     RULES,
     collation_rule,
 )
+from catalogsift.functions.grams import _invert_segment
+from catalogsift.functions.locales import Alphabet
 from catalogsift.functions.tokenizer import Tokenizer
 from catalogsift.operators import matching
 from catalogsift.operators.matching import KeywordList, keyword_table, match_name
@@ -98,6 +100,7 @@ def test_collation_names(spark):
 
 
 def test_executors_need_no_copy_of_the_package(tmp_path):
-    shipped = cloudpickle.dumps([_build_searcher(["dead", "de%lock"]), Tokenizer("a-z")])
+    helpers = [Tokenizer("a-z"), Alphabet({}, {}, {}), _invert_segment]
+    shipped = cloudpickle.dumps([_build_searcher(["dead", "de%lock"]), *helpers])
     script = "import pickle, sys; sys.modules['catalogsift'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from catalogsift import Catalog
+from catalogsift.concurrency import side_by_side
 from catalogsift.functions.collation import EXACT, IGNORE_ACCENTS, IGNORE_CASE
 from catalogsift.functions.grams import pattern_grams, posting_lists
 from catalogsift.operators import screens
@@ -17,7 +18,7 @@ from catalogsift.operators.matching import KeywordList, keyword_list
 from catalogsift.operators.substring_index import SubstringIndex
 from catalogsift.plans.indexes import substring_index_search
 from tests.measuring import bytes_read_by, stored_bytes
-from tests.snapshots import COMPARES_EXACTLY, IGNORES_ACCENTS, IGNORES_CASE, SHOP
+from tests.snapshots import COMPARES_EXACTLY, IGNORES_ACCENTS, IGNORES_CASE, SHOP, change
 from tests.test_matching import holds
 from tests.test_search import CASES, searched
 
@@ -95,11 +96,17 @@ def test_only_the_fragments_with_the_grams_are_fetched(shop_index, together, key
     assert {row.object_id for row in together(fetch)} == objects
 
 
+@pytest.fixture(scope="module")
+def narrowed(spark, shop, shop_index):
+    """The shop as the index gives it for each case's keywords."""
+    keys = {" ".join(keywords) for _, keywords, *_ in CASES.values()}
+    return side_by_side(spark, lambda key: shop_index.narrow(shop, keyword_list(key.split())), keys)
+
+
 @pytest.mark.parametrize("case", CASES)
-def test_a_search_through_the_index_equals_the_plain_one(shop, shop_index, together, case):
+def test_a_search_through_the_index_equals_the_plain_one(shop, narrowed, together, case):
     def both(case):
-        narrowed = shop_index.narrow(shop, keyword_list(CASES[case][1]))
-        return searched(narrowed, case), searched(shop, case)
+        return searched(narrowed[" ".join(CASES[case][1])], case), searched(shop, case)
 
     indexed, plain = together(both)
     assert sorted(indexed, key=str) == sorted(plain, key=str)
@@ -141,3 +148,16 @@ def test_further_keywords_come_from_the_latest_whole_build(spark, snapshot_of, t
     assert holders(later, reuse=True, ask=["again"]) == {5}
     assert holders(later, ask=["again"]) == {77}
     assert index.builds.replaced() == [f"{tmp_path}/build-000001"]
+
+
+def test_following_changes_leaves_the_main_build_alone(spark, shop, catalog_of, tmp_path):
+    log = [change(1, 2, "DROP", None, 5), change(2, 50, "CREATE", "x" * 4_000 + "dead", 5)]
+    index = index_of(spark, shop.definitions.where("db = 'shop'"), tmp_path)
+    built = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    index.follow(catalog_of(object_changes=log[:1]).table("object_changes"))
+    log += [change(3, 2, "ALTER", "dead, but older", 4), change(4, 5, "ALTER", "mended", 6), *log]
+    index.follow(catalog_of(object_changes=log).table("object_changes"))
+
+    found = index.fragments(keyword_list(["dead"])).collect()
+    assert sorted((row.object_id, row.seq) for row in found) == [(6, 1), (10, 1), (50, 2)]
+    assert built == {path: path.stat().st_mtime_ns for path in built}
