@@ -35,7 +35,8 @@ MAX_WEIGHTS = 1 << 25
 
 # How much of each language's n-gram distribution is that of all languages together.
 _SMOOTHING = 0.01
-_PORTION_BYTES = 1 << 21
+# Keeps arrays under the 4 MiB from which NumPy asks for huge pages, which can be slow to get.
+_PORTION_BYTES = 3 << 18
 _SPAN = pa.struct(
     {"lang": pa.string(), "start": pa.int64(), "end": pa.int64(), "n_letters": pa.int64()}
 )
@@ -121,12 +122,12 @@ class LanguageModel:
 
         It is minus infinity for a language that the entry's script rules out.
         """
-        entries, features = words.grams(self.weights.shape[1])
-        is_candidate = self.writes.T[words.scripts]
+        features, sizes = words.grams(self.weights.shape[1])
+        starts, is_candidate = offsets_of(sizes)[:-1], self.writes.T[words.scripts]
         scores = np.full(is_candidate.shape, -np.inf)
         for language in np.flatnonzero(is_candidate.any(axis=0)):
             # The n-grams of every length tell of the same letters, so they count as one opinion.
-            sums = np.bincount(entries, self.weights[language][features], len(scores))
+            sums = np.add.reduceat(sum(map(self.weights[language].take, features)), starts)
             np.copyto(scores[:, language], sums / LONGEST_GRAM, where=is_candidate[:, language])
         scores -= scores.max(axis=1, keepdims=True)
         return np.maximum(scores, -LOAN_PENALTY, out=scores, where=is_candidate).astype(np.float32)
@@ -172,8 +173,10 @@ def _count(batches: Batches, labels: list[str], n_features: int) -> Batches:
             for part in portions([batch.filter(pc.equal(batch["lang"], label))], _PORTION_BYTES):
                 words = script_words(part["text"])
                 uses = np.bincount(words.codes, minlength=len(words.scripts))
-                entries, features = words.grams(n_features)
-                row[:n_features] += np.bincount(features, uses[entries], n_features)
+                features, sizes = words.grams(n_features)
+                by_place = np.repeat(uses.astype(float), sizes)
+                for of_length in features:
+                    row[1:n_features] += np.bincount(of_length, by_place, n_features)[1:]
                 row[n_features:] += np.bincount(words.scripts, uses, len(SCRIPTS))
     for number, row in counts.items():
         used = np.flatnonzero(row)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from catalogsift.llm.arrays import from_buffers, mix, offsets_of, owners, ranges, to_buffers
+from catalogsift.llm.arrays import from_buffers, mix, offsets_of, ranges, to_buffers
 
 # The main Unicode blocks of each script. A letter outside all of them is of the script "other".
 SCRIPT_RANGES = {
@@ -61,24 +61,25 @@ class ScriptWords(NamedTuple):
     scripts: np.ndarray
     spellings: pa.Array
 
-    def grams(self, n_features: int) -> tuple[np.ndarray, np.ndarray]:
-        """The vocabulary entry and the feature of every n-gram; a space frames each word."""
+    def grams(self, n_features: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """For each n, the feature of the n-gram at every place of the vocabulary.
+
+        A space frames each entry, and the second result is how many places that gives it. Feature 0
+        stands where an n-gram would run over the end.
+        """
         data, offsets = to_buffers(self.spellings)
-        lengths = np.diff(offsets) // 4
-        bounds = offsets_of(lengths + 2)
-        framed = np.full(bounds[-1], ord(" "), np.uint64)
-        framed[ranges(bounds[:-1] + 1, lengths)] = data.view(np.uint32)
-
-        entries, places = owners(lengths + 2), np.arange(len(framed))
-        hashes, found = np.zeros(len(framed), np.uint64), []
-        for _ in range(LONGEST_GRAM):
-            hashes = mix(hashes + framed[places])
-            features = (hashes >> 32) * n_features >> 32
-            found.append((entries.astype(np.int32), features.astype(np.int32)))
-            goes_on = places + 1 < bounds[entries + 1]
-            entries, places, hashes = entries[goes_on], places[goes_on] + 1, hashes[goes_on]
-        entries, features = zip(*found)
-        return np.concatenate(entries), np.concatenate(features)
+        sizes = np.diff(offsets) // 4 + 2
+        bounds = offsets_of(sizes)
+        framed = np.full(bounds[-1] + LONGEST_GRAM, ord(" "), np.uint64)
+        framed[ranges(bounds[:-1] + 1, sizes - 2)] = data.view(np.uint32)
+
+        room = np.repeat(bounds[1:], sizes) - np.arange(bounds[-1])
+        hashes, features = np.zeros(bounds[-1], np.uint64), []
+        for last in range(LONGEST_GRAM):
+            hashes = mix(hashes + framed[last : last + len(hashes)])
+            feature = ((hashes >> 32) * (n_features - 1) >> 32).view(np.int64) + 1
+            features.append(feature * (room > last))
+        return features, sizes
 
 
 def script_words(texts: pa.Array) -> ScriptWords:

@@ -2,16 +2,40 @@
 
 import numpy as np
 
-from catalogsift.llm.arrays import offsets_of, owners, ranges
+from catalogsift.llm.arrays import offsets_of, owners, ranges, run_bounds
 
 
 def best_labels(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
     """The label of each item that gives its sequence the highest total, by Viterbi's algorithm.
 
     ``scores`` has a row per item, sequence after sequence, and a column per label, which is minus
-    infinity where the label is ruled out. Each item must allow some label. A tie goes to the lower
-    label, and to staying rather than switching.
+    infinity where the label is ruled out. Each item must allow some label. Ties are broken the same
+    way whatever the other sequences are.
     """
+    return _decode(*_cut_where_certain(scores, lengths, penalty), penalty)
+
+
+def _cut_where_certain(
+    scores: np.ndarray, lengths: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Shorter sequences with the same best labels, which take fewer steps to decode together.
+
+    A run of items that all favour one label, by more than two switches in all, has that label in a
+    best path. So a sequence can be cut inside the run, with the label fixed on both sides.
+    """
+    items, favourites, others = np.arange(len(scores)), scores.argmax(axis=1), scores.T.copy()
+    others[favourites, items] = -np.inf
+    leads = scores[items, favourites] - others.max(axis=0)
+    bounds = run_bounds(owners(lengths) * scores.shape[1] + favourites)
+    is_certain = (np.add.reduceat(leads, bounds[:-1]) > 2 * penalty) & (np.diff(bounds) > 1)
+    cuts, fixed = bounds[:-1][is_certain] + 1, scores.copy()
+    for side in (cuts - 1, cuts):
+        fixed[side] = -np.inf
+        fixed[side, favourites[side]] = 0
+    return fixed, np.diff(np.sort(np.concatenate([offsets_of(lengths), cuts])))
+
+
+def _decode(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
     # With the longest sequences first, those that reach a step are always the leading ones.
     longest_first = np.argsort(-lengths, kind="stable")
     n_going = len(lengths) - np.sort(lengths).searchsorted(np.arange(lengths.max(initial=0)) + 1)
