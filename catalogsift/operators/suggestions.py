@@ -21,8 +21,8 @@ HALF_TRUSTED_USES = 3
 HALF_TRUSTED_PAIRS = 1
 # A similarity counts half when it rests on so many common slots.
 HALF_TRUSTED_SLOTS = 3
-# A word with this share of all uses would find too much, and counts half.
-BROAD_SHARE = 0.003
+# A word would find too much if it is commoner than the keyword and above this share of all uses.
+BROAD_SHARE = 0.002
 # Words look alike if they have this share of their letter triples in common.
 ALIKE_SPELLING = 0.4
 
@@ -91,7 +91,7 @@ def _score(all_uses: int) -> Column:
     similarity, uses, slots = F.col("similarity"), F.col("uses"), F.col("slots")
     distinctive = similarity / (similarity + F.col("usual_similarity"))
     trusted = uses / (uses + HALF_TRUSTED_USES) * slots / (slots + HALF_TRUSTED_SLOTS)
-    narrow = BROAD_SHARE * all_uses / (BROAD_SHARE * all_uses + uses)
+    narrow = F.least(F.greatest("keyword_uses", F.lit(BROAD_SHARE * all_uses)) / uses, F.lit(1.0))
     return similarity * distinctive * trusted * narrow
 
 
