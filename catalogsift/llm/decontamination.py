@@ -10,6 +10,8 @@ from catalogsift.operators.skew import join_salted
 from catalogsift.sources.workspace import condense, stash
 
 WINDOW = 10
+# The postings of so much text are sorted in about 100 MB.
+SEGMENT_BYTES = 6 << 20
 
 
 def find_contamination(
@@ -67,16 +69,20 @@ def find_contamination(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    segment_bytes: int | None = SEGMENT_BYTES,
 ) -> DataFrame:
-    """The whole rows in which `find_contamination` hits no word.
+    """The whole rows in which `find_contamination` hits no word, by an index of small segments.
 
     A null text is never hit. Rows go or stay by their own text, whatever their ids and however
     often they come. All columns stay as they are, and either side may be empty.
     """
 
     def find_leaks() -> DataFrame:
-        report = find_contamination(PhraseIndex.build(documents), benchmark, window, slop=0)
+        index = PhraseIndex.build(documents, segment_bytes=segment_bytes)
+        report = find_contamination(index, benchmark, window, slop=0)
         return report.where("contaminated").select("key", "contaminated").distinct()
 
     leaks = condense(find_leaks, "leaks")

@@ -56,9 +56,15 @@ class PhraseIndex:
         return cls(*(spark.read.parquet(f"{folder}/{name}") for name in ("postings", "lexicon")))
 
     @classmethod
-    def build(cls, documents: DataFrame, folder: str | None = None) -> Self:
+    def build(
+        cls, documents: DataFrame, folder: str | None = None, segment_bytes: int | None = None
+    ) -> Self:
         """Index every word of every row, and keep the index in a new ``folder`` if one is named.
 
+        By default a segment is made of each partition where it lies, and sorting it takes all the
+        memory that a task can get. With ``segment_bytes``, the text is first dealt out in about
+        such portions, which costs a shuffle of it and keeps every sort small.
+
         Each row is a document of its own, whatever its id and however often it comes. A null text
         has no words, and one of any length is indexed whole. Other columns are ignored, and an
         empty table gives an index that finds nothing.
@@ -70,6 +76,9 @@ class PhraseIndex:
             rows.write.parquet(f"{folder}/{name}", compression="zstd")
             return rows.sparkSession.read.parquet(f"{literal_path(folder)}/{name}")
 
+        if segment_bytes is not None:
+            (size,) = documents.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+            documents = documents.select("doc_id", "text").repartition(size // segment_bytes + 1)
         numbered = documents.select(
             F.monotonically_increasing_id().alias("doc"), document_key().alias("key"), "text"
         )
