@@ -45,13 +45,9 @@ def keywords_in(
     rule: Column | str,
     keywords: Sequence[str],
     forms_of: Forms = keyword_forms,
-    literal: bool = False,
 ) -> Column:
-    """The array of the keywords in a value that was folded by ``rule``; empty for a null value.
-
-    ``literal`` keywords have no wildcards.
-    """
-    searcher = _build_searcher(keywords, forms_of, literal)
+    """The array of the keywords in a value that was folded by ``rule``; empty for a null value."""
+    searcher = _build_searcher(keywords, forms_of)
 
     @F.arrow_udf("array<string>")
     def find_keywords(values: pa.Array, rules: pa.Array) -> pa.Array:
@@ -104,18 +100,14 @@ class _Searcher(NamedTuple):
                 yield pattern, holders.values.to_numpy()
 
 
-def _build_searcher(
-    keywords: Sequence[str], forms_of: Forms = keyword_forms, literal: bool = False
-) -> _Searcher:
+def _build_searcher(keywords: Sequence[str], forms_of: Forms = keyword_forms) -> _Searcher:
     """A pattern's anchor is its longest piece without wildcards or white space."""
     by_anchor, shared_array = defaultdict(list), cache(np.array)
     for keyword in keywords:
         forms = forms_of(keyword)
         for form in dict.fromkeys(forms):
-            anchor = max(re.split(r"\s" if literal else r"[%_\s]", form), key=len)[:_ANCHOR_CHARS]
-            regex = None
-            if anchor != form:
-                regex = re.escape(form) if literal else "(?s)" + ".*".join(regex_parts(form))
+            anchor = max(re.split(r"[%_\s]", form), key=len)[:_ANCHOR_CHARS]
+            regex = None if anchor == form else "(?s)" + ".*".join(regex_parts(form))
             applies = shared_array(tuple(other == form for other in forms))
             by_anchor[anchor].append(_Pattern(keyword, applies, regex))
     unanchored = by_anchor.pop("", [])

@@ -78,9 +78,9 @@ class KeywordDictionary:
     fold = staticmethod(fold_values)
     forms = staticmethod(keyword_forms)
 
-    def __init__(self, keywords: DataFrame, literal: bool = False) -> None:
-        """Take distinct, non-null values of ``keyword``; ``literal`` ones have no wildcards."""
-        self._table, self._literal = keywords.select("keyword"), literal
+    def __init__(self, keywords: DataFrame) -> None:
+        """Take distinct, non-null values of ``keyword``."""
+        self._table = keywords.select("keyword")
 
     @cached_property
     def words(self) -> list[str]:
@@ -100,7 +100,7 @@ class KeywordDictionary:
     def _automata(self) -> list[Column]:
         waiting, automata = (keyword for (keyword,) in self._table.toLocalIterator()), []
         while (words := list(islice(waiting, MAX_AUTOMATON_KEYWORDS))) or not automata:
-            automata.append(keywords_in("folded", "rule", words, self.forms, self._literal))
+            automata.append(keywords_in("folded", "rule", words, self.forms))
         return automata
 
 

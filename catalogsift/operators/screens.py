@@ -4,10 +4,13 @@ A screen lets every wanted row through. The more keys there are, the more others
 an exact step has to follow.
 """
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalogsift.functions.prefixes import END_BITS, marked_substrings, prefix_bitmap
 from catalogsift.functions.ranges import in_ranges_around
 from catalogsift.sources.workspace import stash
 
@@ -15,8 +18,11 @@ from catalogsift.sources.workspace import stash
 HASH_CELLS = 1 << 22
 MAX_CELLS = 1 << 19
 MAX_RANGES = 256
+MAX_BITMAP_CELLS = 1 << 22
 
 _COARSENING_BITS = 4
+# With so many bits set in a cell of 64, about a quarter of a bitmap is taken.
+_MARKS_PER_CELL = 20
 
 
 def split_by_hash(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -26,6 +32,27 @@ def split_by_hash(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     return tuple(rows.join(taken, cell == F.col("cell"), how) for how in ("left_semi", "left_anti"))
 
 
+def likely_substrings(rows: DataFrame, literals: DataFrame) -> DataFrame:
+    """Each row once for every distinct substring of its value that may be one of the ``literals``.
+
+    Their only column names the value, which the substring replaces. The rows are read once for
+    each bitmap, and a full one holds some three million literals of twenty characters.
+    """
+    (column,) = literals.columns
+    literals, length = literals.where(F.isnotnull(column)), F.length(column)
+    marks, shortest = literals.agg(F.zeroifnull(F.sum(length + END_BITS)), F.min(length)).first()
+    cells = min(marks + 1, MAX_BITMAP_CELLS)
+    bitmaps = marks // (cells * _MARKS_PER_CELL) + 1
+    home = F.pmod(F.xxhash64(column), F.lit(bitmaps))
+
+    def one_pass(number: int) -> DataFrame:
+        found = marked_substrings(column, prefix_bitmap(literals.where(home == number), cells))
+        with_empty = F.array_append(found, "") if shortest == 0 else found
+        return rows.withColumn(column, F.explode(with_empty)).where(home == number)
+
+    return reduce(DataFrame.union, map(one_pass, range(bitmaps)))
+
+
 class Cover:
     """Equal stretches of the integers, as narrow as `MAX_CELLS` allows, that hold given numbers.
 

@@ -3,7 +3,8 @@
 The names grow with the catalog just as the text does, so testing all text for all of them would
 take quadratic time. But a name made of letters, digits and underscores can only lie inside one word
 of a text. Such names are joined to the substrings of the *distinct* words, and reach the texts
-through the words that those have. Only the few other names are searched for in the text itself.
+through the words that those have. The few other names are marked in a bitmap of bounded size, and
+joined to the substrings of the text that it lets through. Either way, no name is ever collected.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,8 @@ from catalogsift.functions.collation import IGNORE_ACCENTS, IGNORE_CASE
 from catalogsift.functions.text import IDENTIFIER_CHARS, runs
 from catalogsift.operators.databases import DatabaseScope
 from catalogsift.operators.entities import distinct_objects
-from catalogsift.operators.matching import KeywordDictionary, fold_values
-from catalogsift.operators.screens import split_by_hash
+from catalogsift.operators.matching import fold_values
+from catalogsift.operators.screens import likely_substrings, split_by_hash
 from catalogsift.operators.skew import join_salted
 from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.snapshot import Catalog
@@ -39,8 +40,7 @@ def name_uses(definitions: DataFrame, databases: DatabaseScope, names: DataFrame
     texts = fold_values(ruled, "text", lowered=True)
     is_one_word = F.col("name").rlike(rf"\A[{IDENTIFIER_CHARS}]++\z")
     in_words = _uses_within_words(texts, names.where(is_one_word))
-    others = KeywordDictionary(names.where(~is_one_word).toDF("keyword"), literal=True)
-    return in_words.union(others.match(texts).select("keyword", *OBJECT_KEY)).distinct()
+    return in_words.union(_uses_across_words(texts, names.where(~is_one_word))).distinct()
 
 
 def usage_counts(uses: DataFrame, names: DataFrame, catalog: Catalog) -> DataFrame:
@@ -64,8 +64,7 @@ def usage_counts(uses: DataFrame, names: DataFrame, catalog: Catalog) -> DataFra
 def _uses_within_words(texts: DataFrame, names: DataFrame) -> DataFrame:
     each_word = F.explode(F.array_distinct(runs(F.col("folded"), IDENTIFIER_CHARS)))
     words = stash(texts.select(*OBJECT_KEY, "rule", each_word.alias("word")), "words")
-    each_rule = F.explode(F.lit([IGNORE_CASE, IGNORE_ACCENTS])).alias("rule")
-    forms = fold_values(names.select("name", each_rule, F.col("name").alias("form")), "form", True)
+    forms = _forms(names)
 
     (longest,) = names.agg(F.zeroifnull(F.max(F.length("name")))).first()
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -88,5 +87,18 @@ def _uses_within_words(texts: DataFrame, names: DataFrame) -> DataFrame:
     return holders.select(F.explode("names").alias("name"), *OBJECT_KEY)
 
 
+def _uses_across_words(texts: DataFrame, names: DataFrame) -> DataFrame:
+    forms, values = _forms(names), texts.select(*OBJECT_KEY, "rule", "folded")
+    likely = stash(likely_substrings(values, forms.select("folded").distinct()), "substrings")
+    holders = join_salted(likely, forms, ["rule", "folded"], spread_by=OBJECT_KEY)
+    return holders.select("name", *OBJECT_KEY)
+
+
+def _forms(names: DataFrame) -> DataFrame:
+    """Each ``name`` as it is ``folded`` under each ``rule`` that ignores case."""
+    each_rule = F.explode(F.lit([IGNORE_CASE, IGNORE_ACCENTS])).alias("rule")
+    return fold_values(names.select("name", each_rule, F.col("name").alias("form")), "form", True)
+
+
 def _each_up_to(last: Column) -> Column:
     return F.explode(F.sequence(F.lit(1), last))
