@@ -21,11 +21,15 @@ from catalogsift.sources.workspace import scratch_scope, stash
 
 BLOCK_SIZE = 8
 
+_MAX_LONG = (1 << 63) - 1
+
 
 def is_usable(vector: Column | str) -> Column:
     """Whether a vector is present, and all its entries are present and finite."""
     # Each test is null, and not false, if the vector or one of its entries is null.
-    nan, above, below = (F.array_contains(vector, float(name)) for name in ("nan", "inf", "-inf"))
+    # The values are single floats, since doubles would have Spark widen each vector three times.
+    unfit = (F.lit(float(name)).cast("float") for name in ("nan", "inf", "-inf"))
+    nan, above, below = (F.array_contains(vector, value) for value in unfit)
     return (nan | above | below).eqNullSafe(False)
 
 
@@ -105,12 +109,12 @@ class Whitening:
 
         @F.arrow_udf("array<double>")
         def whiten(given: pa.Array) -> pa.Array:
-            whitened = (_matrix(*_entries(given), len(mean)) - mean) @ projection
-            offsets = np.arange(len(given) + 1) * whitened.shape[1]
-            return pa.ListArray.from_arrays(offsets, whitened.ravel(), mask=given.is_null())
+            usable, entries, widths = _usable_entries(given)
+            whitened = (_matrix(entries, widths, len(mean)) - mean) @ projection
+            offsets = offsets_of(usable * whitened.shape[1])
+            return pa.ListArray.from_arrays(offsets, whitened.ravel(), mask=pa.array(~usable))
 
-        vector = F.col(column).cast("array<double>")
-        return vectors.withColumn(output, whiten(F.when(is_usable(vector), vector)))
+        return vectors.withColumn(output, whiten(column))
 
     def identity_error(self, vectors: DataFrame, column: str = "embedding") -> float:
         """The largest entry by which the whitened vectors' covariance is off the identity.
@@ -132,20 +136,40 @@ class Whitening:
 def scaled_deviation(fitted: DataFrame, column: str) -> Column:
     """For vectors x of integers, Σ(n·x − S)² exactly, where the n ``fitted`` vectors sum to S.
 
-    That is n² times the squared distance from their mean. It is null beyond the range of a long.
+    That is n² times the squared distance from their mean. Missing entries count as 0. It is null
+    beyond the range of a long, and for a vector that is null or longer than all the fitted ones.
     """
-    each_entry = fitted.select(F.posexplode(column).alias("dimension", "entry"))
-    by_dimension = each_entry.groupBy("dimension").agg(F.try_sum("entry")).collect()
-    sums = F.lit([total for _, total in sorted(by_dimension)]).cast("array<long>")
-    n_fitted = F.lit(fitted.count()).cast("long")
+    n_fitted, sums = fitted.count(), _exact_sums(fitted.select(column))
+
+    @F.arrow_udf("long")
+    def deviation(given: pa.Array) -> pa.Array:
+        entries, widths = _integer_entries(given)
+        reach = max(int(entries.max(initial=0)), -int(entries.min(initial=0)))
+        kind = np.int64 if n_fitted * reach + max(map(abs, [0, *sums])) <= _MAX_LONG else object
+        gaps = n_fitted * _matrix(entries, widths, len(sums)).astype(kind) - np.array(sums, kind)
+        totals, rough = np.square(gaps).sum(axis=1), np.square(gaps.astype(float)).sum(axis=1)
+        # Longs wrap around: to a negative sum just beyond their range, and to any sum further out.
+        fits = (totals >= 0) & (totals <= _MAX_LONG) & (rough < 1.5 * _MAX_LONG)
+        is_known = fits & (widths <= len(sums)) & np.asarray(given.is_valid())
+        return pa.array(np.where(is_known, totals, 0).astype(np.int64), mask=~is_known)
+
+    return deviation(column)
 
-    def gap(entry: Column, total: Column) -> Column:
-        return F.try_subtract(F.try_multiply(n_fitted, F.coalesce(entry, F.lit(0))), total)
 
-    def add_square(so_far: Column, value: Column) -> Column:
-        return F.try_add(so_far, F.try_multiply(value, value))
+def _exact_sums(vectors: DataFrame) -> list[int]:
+    """The sum of some vectors of integers. Their halves are added apart, so nothing overflows."""
+
+    def add_up(batches: Batches) -> Batches:
+        for batch in batches:
+            entries, widths = _integer_entries(batch[0])
+            x = _matrix(entries, widths, widths.max(initial=0))
+            high, low = (x >> 32).sum(axis=0), (x & 0xFFFFFFFF).sum(axis=0)
+            yield pa.record_batch({"dimension": np.arange(len(low)), "high": high, "low": low})
 
-    return F.aggregate(F.zip_with(column, sums, gap), F.lit(0).cast("long"), add_square)
+    per_batch = vectors.mapInArrow(add_up, "dimension long, high long, low long")
+    halves = (F.sum(F.col(half).cast("decimal(38)")) for half in ("high", "low"))
+    by_dimension = sorted(per_batch.groupBy("dimension").agg(*halves).collect())
+    return [(int(high) << 32) + int(low) for _, high, low in by_dimension]
 
 
 def _packed(vectors: DataFrame, column: str) -> DataFrame:
@@ -153,12 +177,11 @@ def _packed(vectors: DataFrame, column: str) -> DataFrame:
 
     def pack(batches: Batches) -> Batches:
         for batch in batches:
-            entries, widths = _entries(batch["vector"])
+            _, entries, widths = _usable_entries(batch[0])
             packed = from_buffers(entries, offsets_of(widths))
             yield pa.record_batch({"width": widths.astype(np.int64), "packed": packed})
 
-    usable = vectors.select(F.col(column).cast("array<double>").alias("vector"))
-    return usable.where(is_usable("vector")).mapInArrow(pack, "width long, packed binary")
+    return vectors.select(column).mapInArrow(pack, "width long, packed binary")
 
 
 def _summed(rows: DataFrame, width: int, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -180,16 +203,28 @@ def _summed(rows: DataFrame, width: int, term: Callable[[np.ndarray], np.ndarray
     return result
 
 
-def _entries(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All entries of some vectors, and how many each has; a null vector has none."""
-    widths = pc.list_value_length(vectors).fill_null(0).to_numpy()
-    return vectors.flatten().to_numpy(zero_copy_only=False), widths
+def _usable_entries(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which vectors are usable, all entries of those as doubles, and how many each of them has."""
+    doubles = vectors.flatten().cast(pa.float64(), safe=False)
+    entries, widths = doubles.fill_null(np.nan).to_numpy(), _widths(vectors)
+    usable = np.array(vectors.is_valid())
+    usable[widths.cumsum().searchsorted(np.flatnonzero(~np.isfinite(entries)), "right")] = False
+    return usable, entries if usable.all() else entries[usable.repeat(widths)], widths[usable]
+
+
+def _integer_entries(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All entries of some vectors as longs, and how many each has."""
+    return vectors.flatten().cast(pa.int64()).fill_null(0).to_numpy(), _widths(vectors)
+
+
+def _widths(vectors: pa.Array) -> np.ndarray:
+    return pc.list_value_length(vectors).fill_null(0).to_numpy()
 
 
 def _matrix(entries: np.ndarray, widths: np.ndarray, width: int) -> np.ndarray:
     if (widths == width).all():
         return entries.reshape(len(widths), width)
-    matrix, places = np.zeros((len(widths), width)), ranges(0, widths)
+    matrix, places = np.zeros((len(widths), width), entries.dtype), ranges(0, widths)
     fits = places < width
     matrix[owners(widths)[fits], places[fits]] = entries[fits]
     return matrix

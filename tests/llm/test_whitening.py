@@ -105,3 +105,32 @@ def test_deviations_are_exact_or_null(spark):
 
     assert deviations([2**60, 0], [2**60 + 2**31 - 1]) == [(2**31 - 1) ** 2] * 2
     assert deviations([0], [2**32]) == [None, None]
+
+
+@pytest.mark.parametrize(
+    "vectors",
+    [
+        [[0], [3_037_000_499]],
+        [[0], [3_037_000_500]],
+        [[0], [2**32]],
+        [[2**63 - 1, -(2**63)], [2**63 - 3, 4 - 2**63], [2**63 - 2, 1 - 2**63]],
+        [[2**62, 1], [-(2**62)], [0, 2]],
+    ],
+    ids=["largest", "just beyond", "wraps to zero", "far from the origin", "one in range"],
+)
+def test_deviations_are_exact_up_to_the_largest_long(spark, vectors):
+    padded = np.array([(vector + [0])[:2] for vector in vectors], object)
+    exact = np.square(len(vectors) * padded - padded.sum(axis=0)).sum(axis=1)
+    rows = spark.createDataFrame(zip(vectors), "x array<long>").coalesce(2)
+    found = rows.select(scaled_deviation(rows, "x")).collect()
+    assert [value for (value,) in found] == [value if value < 2**63 else None for value in exact]
+
+
+@pytest.mark.parametrize("kind", ["tinyint", "long", "float", "decimal(5, 1)"])
+def test_entries_may_be_of_any_numeric_type(spark, kind):
+    vectors = [None, [1, 7], [None, 9], [5, 7], [2, None]]
+    rows = spark.createDataFrame(zip(vectors), "x array<int>").coalesce(1)
+    rows = rows.select(F.col("x").cast(f"array<{kind}>").alias("embedding"))
+    whitened = Whitening.fit(rows, 2).transform(rows).collect()
+    below, above = pytest.approx([-1]), pytest.approx([1])
+    assert [row.whitened for row in whitened] == [None, below, None, above, None]
