@@ -22,6 +22,7 @@ from catalogsift.llm.phrase_index import PhraseIndex
 from catalogsift.llm.quality_model import QualityModel
 from catalogsift.llm.quality_rules import BASE_RULES, judge_quality
 from catalogsift.llm.repeated_spans import remove_repeated_spans
+from catalogsift.llm.stored_models import load_model, save_model
 from catalogsift.llm.tables import read_corpus_table
 from catalogsift.llm.token_counts import context_limits, length_histogram
 from catalogsift.llm.url_filter import ALLOW, BLOCK, UrlRule, compile_block_list, judge_urls
@@ -237,14 +238,27 @@ def spelling_variants(
 
 
 def languages(
-    spark: SparkSession, folder: str, *, switch_penalty: float = SWITCH_PENALTY
+    spark: SparkSession,
+    folder: str,
+    *,
+    switch_penalty: float = SWITCH_PENALTY,
+    reuse: bool = False,
+    output: str | None = None,
 ) -> DataFrame:
     """Name every document's language by a model of the labelled ones, a fifth of them held out.
 
-    ``spans`` lists each stretch in one language as ``lang:start:end``.
+    ``spans`` lists each stretch in one language as ``lang:start:end``. The model is kept in
+    ``output``, if that is given; ``reuse`` it from there for a corpus that has no labels.
     """
+    if reuse and not output:
+        raise ValueError("reuse needs the output in which a model was kept")
     documents = read_corpus_table(spark, folder, "documents")
-    model = LanguageModel.fit(documents.where(~_is_held_out()))
+    if reuse:
+        model = load_model(spark, LanguageModel, output)
+    else:
+        model = LanguageModel.fit(documents.where(~_is_held_out()))
+        if output:
+            save_model(spark, model, output)
     places = F.transform("spans", lambda s: F.concat_ws(":", s["lang"], s["start"], s["end"]))
     return model.identify(documents.select("doc_id", "text"), switch_penalty).select(
         "doc_id",
