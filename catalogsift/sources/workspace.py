@@ -12,6 +12,7 @@ from catalogsift.session import is_local
 from catalogsift.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _stashed_on_the_way: ContextVar[list[str]] = ContextVar("stashed_on_the_way")
 
@@ -43,11 +44,28 @@ def stash(rows: DataFrame, purpose: str) -> DataFrame:
 
     The copy lasts as long as the application, or as the `scratch_scope` that it is made in.
     """
+    return rows.sparkSession.read.schema(rows.schema).parquet(stash_folder(rows, purpose))
+
+
+def stash_folder(rows: DataFrame, purpose: str) -> str:
+    """`stash` the rows and return their folder, which any session of the application can read."""
     path = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path, compression="zstd")
     files.delete_on_exit(rows.sparkSession, path)
     _stashed_on_the_way.get([]).append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return path
+
+
+def tidy_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, in which Spark frees each query's shuffle when it ends.
+
+    Otherwise shuffle files stay on disk until the driver happens to collect its garbage.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    return session
 
 
 def condense(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:

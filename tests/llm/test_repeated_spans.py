@@ -1,6 +1,7 @@
 """Suffix sorting and the removal of repeated passages, against brute force."""
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -8,10 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from catalogsift.llm import repeated_spans
 from catalogsift.llm.repeated_spans import remove_repeated_spans
 from catalogsift.llm.suffix_array import sort_suffixes
+from catalogsift.sources.workspace import stash_folder
 from tests.llm import brute_force
 from tests.llm.samples import LONG_DOCUMENTS, ODD_DOCUMENTS, documents_of, edited, prose
+from tests.measuring import shuffle_files
 
 
 def removal(spark, rows, length=50, **tuning):
@@ -67,3 +71,20 @@ def test_very_long_texts(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_text_at_all(spark, rows):
     assert removal(spark, rows) == brute_force.repeated_spans(rows, 50)
+
+
+def test_segments_travel_in_waves_that_leave_no_shuffle_on_disk(spark, monkeypatch):
+    earlier, purposes = shuffle_files(spark), []
+
+    def stash_and_look(rows, purpose):
+        folder, deadline = stash_folder(rows, purpose), time.monotonic() + 10
+        while shuffle_files(spark) - earlier and time.monotonic() < deadline:
+            time.sleep(0.05)
+        assert not shuffle_files(spark) - earlier
+        purposes.append(purpose)
+        return folder
+
+    monkeypatch.setattr(repeated_spans, "stash_folder", stash_and_look)
+    rows = [(number, prose(number % 20, 60)) for number in range(24)]
+    assert removal(spark, rows, shard_bytes=1000) == brute_force.repeated_spans(rows, 50)
+    assert purposes.count("verdicts") > 1

@@ -1,4 +1,4 @@
-"""Measuring how much of some stored tables a job reads."""
+"""Measuring how much of some stored tables a job reads, and what it keeps on disk."""
 
 from collections.abc import Callable
 from pathlib import Path
@@ -14,6 +14,12 @@ def stored_bytes(folder: Path) -> int:
     return sum(path.stat().st_size for path in folder.rglob("*.parquet"))
 
 
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """The files of shuffled rows that a local session has on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+
 def bytes_read_by(spark: SparkSession, job: Callable[[], _Result]) -> tuple[_Result, int]:
     """What a job returns, and how many bytes Spark read from files while it ran."""
 
