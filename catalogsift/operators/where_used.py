@@ -2,11 +2,13 @@
 
 The names grow with the catalog just as the text does, so testing all text for all of them would
 take quadratic time. But a name made of letters, digits and underscores can only lie inside one word
-of a text. Such names are joined to the substrings of the *distinct* words, and reach the texts
+of a text. Such names are joined by their openings to the *distinct* words, and reach the texts
 through the words that those have. The few other names are marked in a bitmap of bounded size, and
 joined to the substrings of the text that it lets through. Either way, no name is ever collected.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,12 @@ from catalogsift.sources.schemas import OBJECT_KEY
 from catalogsift.sources.snapshot import Catalog
 from catalogsift.sources.workspace import stash
 
+# So many of the commonest words are broadcast with their names; all others are joined.
+MAX_COMMON_WORDS = 30_000
+_MAX_COMMON_LENGTH = 64
+
+_WORD = ["rule", "word"]
+
 
 def catalog_names(catalog: Catalog, databases: DatabaseScope) -> DataFrame:
     """Each non-empty bare ``name`` of an object or column in the databases once, in lower case."""
@@ -62,31 +70,60 @@ def usage_counts(uses: DataFrame, names: DataFrame, catalog: Catalog) -> DataFra
 
 
 def _uses_within_words(texts: DataFrame, names: DataFrame) -> DataFrame:
-    each_word = F.explode(F.array_distinct(runs(F.col("folded"), IDENTIFIER_CHARS)))
-    words = stash(texts.select(*OBJECT_KEY, "rule", each_word.alias("word")), "words")
-    forms = _forms(names)
-
-    (longest,) = names.agg(F.zeroifnull(F.max(F.length("name")))).first()
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    substrings = (
-        words.select("rule", "word")
-        .distinct()
-        .repartition(tasks, "word")
-        .withColumn("start", _each_up_to(F.length("word")))
-        .withColumn("rest", F.substring("word", F.col("start"), longest))
-        .withColumn("width", _each_up_to(F.length("rest")))
-        .select("rule", "word", F.left("rest", "width").alias("folded"))
-    )
-    likely = stash(split_by_hash(substrings, forms.select("rule", "folded"))[0], "substrings")
-    held = (
-        join_salted(likely, forms, ["rule", "folded"], spread_by=["word"])
-        .groupBy("rule", "word")
-        .agg(F.collect_set("name").alias("names"))
-    )
-    holders = join_salted(words, held, ["rule", "word"], spread_by=OBJECT_KEY)
+    distinct_words = F.array_distinct(runs(F.col("folded"), IDENTIFIER_CHARS))
+    fragments = stash(texts.select(*OBJECT_KEY, "rule", distinct_words.alias("word")), "words")
+    words = fragments.withColumn("word", F.explode("word"))
+    vocabulary = stash(words.groupBy(*_WORD).count(), "vocabulary")
+    held = stash(_names_in_words(vocabulary.select(*_WORD), _forms(names)), "held-names")
+
+    short = vocabulary.where(F.length("word") <= _MAX_COMMON_LENGTH)
+    commonest = short.orderBy(F.desc("count")).limit(MAX_COMMON_WORDS).select(*_WORD)
+    common = F.broadcast(stash(commonest, "common-words"))
+    in_place = words.join(F.broadcast(held.join(common, _WORD, "left_semi")), _WORD)
+    holders = in_place.unionByName(words.join(common, _WORD, "left_anti").join(held, _WORD))
     return holders.select(F.explode("names").alias("name"), *OBJECT_KEY)
 
 
+def _names_in_words(vocabulary: DataFrame, forms: DataFrame) -> DataFrame:
+    """The ``names`` that lie in each ``word`` under its ``rule``, for the words that hold any."""
+    candidates = _candidates(vocabulary, forms.select("folded"))
+    # Names compress so well that Spark would take millions of them for a table to broadcast.
+    found = candidates.join(forms.hint("merge"), ["folded", "rule"])
+    return found.groupBy("word", "rule").agg(F.collect_set("name").alias("names"))
+
+
+def _candidates(vocabulary: DataFrame, literals: DataFrame) -> DataFrame:
+    """Each ``word`` with the substrings that have the opening and the size of a ``folded`` literal.
+
+    A literal's opening is its longest prefix whose width is a power of two. So a word is cut at
+    each position only once per such width, and not into all of its substrings. Each width has a
+    screen of its own, so that the many long literals do not fill that of the short ones.
+    """
+    size = F.length("folded")
+    its_opening = F.left("folded", F.expr("shiftleft(1, length(bin(length(folded))) - 1)"))
+    sizes = literals.where(size > 0).groupBy(its_opening.alias("opening"))
+    openings = stash(sizes.agg(F.collect_set(size).alias("sizes")), "openings")
+    (widths,) = openings.agg(F.collect_set(F.length("opening"))).first()
+
+    def likely_starts(width: int) -> DataFrame:
+        starts = (
+            vocabulary.where(F.length("word") >= width)
+            .withColumn("start", _each_up_to(F.length("word") - width + 1))
+            .withColumn("opening", F.substring("word", F.col("start"), width))
+        )
+        of_width = openings.where(F.length("opening") == width)
+        return split_by_hash(starts, of_width.select("opening"))[0]
+
+    return (
+        reduce(DataFrame.union, map(likely_starts, widths or [1]))
+        .join(openings.hint("merge"), "opening")
+        .withColumn("size", F.explode("sizes"))
+        .withColumn("folded", F.substring("word", F.col("start"), F.col("size")))
+        .where(size == F.col("size"))
+        .select(*vocabulary.columns, "folded")
+    )
+
+
 def _uses_across_words(texts: DataFrame, names: DataFrame) -> DataFrame:
     forms, values = _forms(names), texts.select(*OBJECT_KEY, "rule", "folded")
     likely = stash(likely_substrings(values, forms.select("folded").distinct()), "substrings")

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from catalogsift.operators import screens
+from catalogsift.operators import screens, where_used
 from catalogsift.operators.databases import database_scope
 from catalogsift.operators.hits import text_hits
 from catalogsift.operators.matching import keyword_table
@@ -77,3 +77,19 @@ def test_half_a_million_keywords_are_matched_without_shuffling_text(spark, catal
     assert plan.count(") ArrowEvalPython") == 3
     assert shuffled_columns(plan) == {"db", "object_id", "keyword"}
     assert sorted(map(tuple, hits.collect())) == sorted(expected)
+
+
+def test_a_full_screen_does_not_let_every_substring_of_a_word_through(spark, monkeypatch):
+    monkeypatch.setattr(screens, "HASH_CELLS", 1)
+    word = "".join(map(chr, range(0x4E00, 0x4E00 + 150)))
+    held = [word[:1], word[5:8], word[5:21], word[5:36], word[5:37], word[-31:], word]
+    names = [(name,) for name in [*held, "absent", word[-20:] + "x", ""]]
+    vocabulary = spark.createDataFrame([(word,)], "word string")
+    found = where_used._candidates(vocabulary, spark.createDataFrame(names, "folded string"))
+    assert sorted(row.folded for row in found.collect()) == sorted(held)
+
+
+def test_rare_words_hold_names_just_as_common_ones_do(spark, awkward, monkeypatch):
+    monkeypatch.setattr(where_used, "MAX_COMMON_WORDS", 5)
+    found = name_dictionary_search(spark, awkward)
+    assert_same_result(found, run_sql(awkward, NAME_DICTIONARY_SEARCH))
