@@ -127,15 +127,18 @@ def shown_flat(found: DataFrame, catalog: Catalog) -> DataFrame:
     return hits.select(*FLAT_ENTITY, "set", "keyword")
 
 
-def shown_in_detail(found: DataFrame, catalog: Catalog, include_system: bool) -> DataFrame:
+def shown_in_detail(
+    found: DataFrame, catalog: Catalog, include_system: bool, parents: Catalog | None = None
+) -> DataFrame:
     """`object_hits` as `DETAILED_ENTITY` and ``keyword``; a column's parent is its owner.
 
-    A row repeats only if different objects are shown alike.
+    A row repeats only if different objects are shown alike. ``parents`` is a smaller catalog to
+    look parents up in, if there is one that has them all.
     """
     hits = join_objects(found, catalog, "type_desc", "parent_object_id")
     # A column has no use for its owner's parent, so that join key is free to spread a wide table.
     hits = _relabel(hits, COLUMN, {"parent_object_id": F.xxhash64("object_id", "column_name")})
-    hits = join_parents(exclude_system_objects(hits, include_system), catalog)
+    hits = join_parents(exclude_system_objects(hits, include_system), parents or catalog)
     as_name = {"object_name": display_name(F.col("type"), F.col("name"), F.col("object_name"))}
     as_column = {
         "object_name": F.col("column_name"),

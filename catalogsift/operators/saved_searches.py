@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from catalogsift.concurrency import side_by_side
@@ -26,18 +26,23 @@ from catalogsift.operators.hits import (
     SETS_BY_SCOPE,
     detailed_hits,
     object_hits,
+    searchable_values,
     shown_flat,
     shown_in_detail,
 )
 from catalogsift.operators.matching import keyword_table
 from catalogsift.operators.report import MATCH_RULES, multiplicity, order_detailed, order_flat
+from catalogsift.operators.screens import split_by_hash
 from catalogsift.operators.search import FLAT_SCOPES
-from catalogsift.operators.skew import join_salted
 from catalogsift.sources.snapshot import Catalog
-from catalogsift.sources.workspace import checkpoint, stash
+from catalogsift.sources.workspace import stash
+
+# One task hands out the hits in so many fragments and names, at most.
+VALUES_PER_TASK = 250_000
 
 _SEARCH = ["search_id", "needed"]
 _WANTED = ["db", "set", "keyword"]
+_ENTITY = {FLAT: FLAT_ENTITY, DETAILED: DETAILED_ENTITY}
 
 
 def validate_searches(searches: DataFrame) -> DataFrame:
@@ -138,17 +143,26 @@ def run_searches(
     found = object_hits(catalog, databases, keywords, sets).join(wants, _WANTED, "left_semi")
     if len(profiles) > 1:
         found = stash(found, "hits")
+    values = databases.restrict(searchable_values(databases.pruning(catalog), sets)).count()
+    least = int(wants.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least, values // VALUES_PER_TASK + 1)
+
+    def offer(hits: DataFrame, profile: str) -> DataFrame:
+        together = _pool(profile) if pool_names else _ENTITY[profile]
+        return _offer(hits, together, wants.where(F.col("profile") == profile), tasks)
+
     results = {}
     if FLAT in profiles:
-        offered = _offer(shown_flat(found, catalog), FLAT_ENTITY, wants, FLAT)
+        offered = offer(shown_flat(found, catalog), FLAT)
         results[FLAT] = _pooled_flat(offered) if pool_names else _results(offered, FLAT_ENTITY)
     if DETAILED in profiles:
-        hits = shown_in_detail(found, catalog, include_system=True)
+        parents = _likely_parents(catalog, databases)
+        hits = shown_in_detail(found, catalog, include_system=True, parents=parents)
         if BROKER in sets:
             hits = hits.unionByName(detailed_hits(catalog, databases, keywords, [BROKER]))
         owner_type = F.when(F.col("set") == COLUMN, F.col("parent_type")).otherwise(F.col("type"))
         admitted = F.col("include_system") | (owner_type != SYSTEM_TABLE)
-        offered = _offer(hits, DETAILED_ENTITY, wants, DETAILED).where(admitted)
+        offered = offer(hits, DETAILED).where(admitted)
         results[DETAILED] = (
             _pooled_detailed(offered) if pool_names else _results(offered, DETAILED_ENTITY)
         )
@@ -172,34 +186,53 @@ def _wanted_hits(catalog: Catalog, searches: DataFrame) -> DataFrame:
     )
 
 
-def _offer(hits: DataFrame, entity: Sequence[str], wants: DataFrame, profile: str) -> DataFrame:
-    """Each hit once per search of the profile that wants it.
+def _likely_parents(catalog: Catalog, databases: DatabaseScope) -> Catalog:
+    """The catalog without most objects that have no child, unless its objects never move anyway."""
+    if catalog.hubs is not None:
+        return catalog
+    objects = databases.restrict(catalog.objects)
+    keys = objects.select("db", F.col("parent_object_id").alias("object_id"))
+    return catalog.replacing(catalog_objects=split_by_hash(objects, keys)[0])
+
 
-    An entity's hits are brought together before they multiply. As long as Spark finds ``wants``
-    small enough to broadcast, the copies are then grouped in place and never shuffled.
+def _offer(
+    hits: DataFrame, together: Sequence[Column | str], wants: DataFrame, tasks: int
+) -> DataFrame:
+    """Each hit once per search that wants it, with the hash of ``together`` as its ``home``.
+
+    Hits go to their home before they multiply. As long as Spark finds ``wants`` small enough to
+    broadcast, the copies are then grouped in place and never shuffled. The number of tasks is
+    fixed, since Spark would choose it by the compressed size of the hits alone.
     """
-    return hits.repartition(*entity).join(wants.where(F.col("profile") == profile), _WANTED)
+    homed = hits.withColumn("home", F.hash(*together))
+    return homed.repartition(tasks, "home").join(wants, _WANTED)
 
 
 def _results(offered: DataFrame, entity: Sequence[str]) -> DataFrame:
     matched, score = _in_report_order("held"), F.size("held")
     return (
-        offered.groupBy("search_id", *entity, "needed")
+        offered.groupBy("home", "search_id", *entity, "needed")
         .agg(F.collect_set("keyword").alias("held"))
         .where(score >= F.col("needed"))
         .select("search_id", *entity, matched.alias("matched"), score.alias("score"))
     )
 
 
+def _pool(profile: str) -> list[Column | str]:
+    """What the entities that share their keywords agree in."""
+    if profile == FLAT:
+        return [F.lower("object_name")]
+    parent = F.lower(F.coalesce("parent_object_name", F.lit("")))
+    return ["db", "set", F.lower("object_name"), parent]
+
+
 def _pooled_flat(offered: DataFrame) -> DataFrame:
-    pooled = _pooled(offered, FLAT_ENTITY, [F.lower("object_name")], weight=F.lit(1))
+    pooled = _pooled(offered, FLAT_ENTITY, _pool(FLAT), weight=F.lit(1))
     return order_flat(pooled, ["search_id"]).drop("flags", "score")
 
 
 def _pooled_detailed(offered: DataFrame) -> DataFrame:
-    parent = F.lower(F.coalesce("parent_object_name", F.lit("")))
-    pool = ["db", "set", F.lower("object_name"), parent]
-    pooled = _pooled(offered, DETAILED_ENTITY, pool, weight=F.col("times_listed"))
+    pooled = _pooled(offered, DETAILED_ENTITY, _pool(DETAILED), weight=F.col("times_listed"))
     return order_detailed(pooled, ["search_id"]).drop("flags", "score")
 
 
@@ -208,27 +241,38 @@ def _pooled(
 ) -> DataFrame:
     """Each entity whose pool satisfies its search, with what the pool has ``matched``.
 
-    Searches differ in their keywords, so ``flags`` holds the negated places of the matched ones,
-    which sort as a flag per keyword would.
+    A pool holds the spellings of one name, and is summed up at its home by windows that move
+    nothing. Searches differ in their keywords, so ``flags`` holds the negated places of the
+    matched ones, which sort as a flag per keyword would.
     """
-    hits = checkpoint(offered.distinct().withColumn("pool", F.struct("search_id", *pool)))
-    held = F.sort_array(F.collect_list(F.struct("place", "keyword", "count"))).alias("held")
-    pools = (
-        hits.groupBy("pool", "needed", "place", "keyword")
-        .agg(F.sum(weight).alias("count"))
-        .groupBy("pool", "needed")
-        .agg(held)
-        .where(F.size("held") >= F.col("needed"))
+    in_pool = Window.partitionBy("home", "search_id", "pool")
+    hit = ["entity", "set", "place"]
+    by_hit, by_keyword = in_pool.orderBy(*hit), in_pool.orderBy("place")
+    whole_pool = by_keyword.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_keyword = by_keyword.rangeBetween(Window.currentRow, Window.currentRow)
+
+    def is_new(name: str, window: WindowSpec) -> Column:
+        return ~F.lag(name).over(window).eqNullSafe(F.col(name))
+
+    packed = [F.struct(*entity).alias("entity"), F.struct(*pool).alias("pool")]
+    counted = F.when(F.col("opens_keyword"), F.struct("place", "keyword", "count"))
+    return (
+        offered.select("home", *_SEARCH, *packed, "set", "place", "keyword", "times_listed")
+        .withColumns({f"new_{name}": is_new(name, by_hit) for name in hit})
+        .where(F.col("new_entity") | F.col("new_set") | F.col("new_place"))
+        .withColumn("count", F.sum(weight).over(same_keyword))
+        .withColumn("opens_keyword", is_new("place", by_keyword))
+        .withColumn("held", F.collect_list(counted).over(whole_pool))
+        .where(F.col("new_entity") & (F.size("held") >= F.col("needed")))
         .select(
-            "pool",
+            "search_id",
+            "entity.*",
             F.col("held.keyword").alias("matched"),
             multiplicity(F.col("held.count")),
             F.transform("held.place", lambda place: -place).alias("flags"),
             F.size("held").alias("score"),
         )
     )
-    entities = hits.select("search_id", *entity, "pool").distinct()
-    return join_salted(entities, pools, ["pool"], spread_by=entity).drop("pool")
 
 
 def _in_report_order(keywords: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from catalogsift import Catalog, search_detailed, search_flat
 from catalogsift.functions.collation import EXACT
-from catalogsift.operators import words
+from catalogsift.operators import saved_searches, words
 from catalogsift.operators.databases import DatabaseScope, database_scope
 from catalogsift.operators.entities import column_directory, object_directory
 from catalogsift.operators.hits import BODY, DETAILED_ENTITY, detailed_hits, text_hits
@@ -225,3 +225,21 @@ def test_hits_are_not_shuffled_after_they_multiply_by_search(shop, catalog_of, p
     plan = plan_of(run_searches(shop, saved, ["detailed"])["detailed"])
     shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
     assert shuffled and not any("search_id" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize("profile", ["flat", "detailed"])
+def test_pools_are_summed_up_without_a_shuffle(shop, catalog_of, plan_of, monkeypatch, profile):
+    monkeypatch.setattr(saved_searches, f"order_{profile}", lambda pooled, _: pooled)
+    searches = [(number, profile, ["dead"], None, "both", None, "shop") for number in range(50)]
+    saved = catalog_of(saved_searches=searches).table("saved_searches")
+    plan = plan_of(run_searches(shop, saved, [profile], pool_names=True)[profile])
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert shuffled and not any("search_id" in columns for columns in shuffled)
+    assert "ExistingRDD" not in plan
+
+
+def test_objects_without_children_stay_out_of_the_lookup_of_parents(shop):
+    parents = saved_searches._likely_parents(shop, database_scope(shop.databases, listed="shop"))
+    objects = shop.objects.where("db = 'shop'").collect()
+    expected = {row.object_id for row in objects} & {row.parent_object_id for row in objects}
+    assert expected and {row.object_id for row in parents.objects.collect()} == expected

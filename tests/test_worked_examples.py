@@ -339,3 +339,15 @@ def test_a_pooled_report_on_one_given_search(spark, snapshot_of):
     ]
     with pytest.raises(ValueError, match="bad_scope"):
         report(for_keywords=["sync"], scope="everything")
+
+
+def test_a_flat_pool_counts_a_name_hit_and_a_text_hit_but_no_repeats(spark, snapshot_of):
+    snapshot = snapshot_of(
+        catalog_databases=SHOP["catalog_databases"],
+        catalog_schemas=SHOP["catalog_schemas"],
+        catalog_objects=[("shop", n, 1, 0, "unlock", "P ", None) for n in (1, 2)],
+        catalog_definitions=[("shop", n, 1, "lock") for n in (1, 2)],
+    )
+    options = {"for_keywords": ["lock"], "scope": "both", "databases": "shop"}
+    report = all_jobs()["flat_pooled_report"](spark, snapshot, **options)
+    assert [(row.object_name, row.multiplicity) for row in report.collect()] == [("dbo.unlock", 2)]
