@@ -124,16 +124,19 @@ class Passages:
         self.divided = bool(breaks) and has_long_texts(self._fragments)
         self.rows = self._passages_of(self._fragments, self.divided)
 
-    def words(self, tokenizer: Tokenizer) -> DataFrame:
-        """One row per object and ``word`` with its ``uses``; only long texts need summing up."""
+    def words(self, tokenizer: Tokenizer, tasks: int | None = None) -> DataFrame:
+        """One row per object and ``word`` with its ``uses``; only long texts need summing up.
+
+        The other texts are dealt to so many ``tasks``, or else to as few as Spark sees fit.
+        """
         counts = F.inline(tokenizer.counts("text"))
         if not self.divided:
-            return self.rows.select(*OBJECT_KEY, counts)
+            return self._passages_of(self._fragments, False, tasks).select(*OBJECT_KEY, counts)
         first_blocks = self._fragments.where(F.col("seq") <= BLOCK_FRAGMENTS)
         short = first_blocks.join(self.long_objects, OBJECT_KEY, "left_anti")
         long = self.of_long_texts().select(*OBJECT_KEY, counts)
         summed = long.groupBy(*OBJECT_KEY, "word").agg(F.sum("uses").alias("uses"))
-        return self._passages_of(short, divided=False).select(*OBJECT_KEY, counts).union(summed)
+        return self._passages_of(short, False, tasks).select(*OBJECT_KEY, counts).union(summed)
 
     @cached_property
     def long_objects(self) -> DataFrame:
@@ -192,13 +195,17 @@ class Passages:
             .agg(F.sha2(joined_text("chunk"), 256).alias("digest"), *greatest)
         )
 
-    def _passages_of(self, fragments: DataFrame, divided: bool) -> DataFrame:
+    def _passages_of(
+        self, fragments: DataFrame, divided: bool, tasks: int | None = None
+    ) -> DataFrame:
         readable = fragments.where(F.isnotnull("text"))
         if self._thinned is not None:
             readable = readable.withColumn("text", self._thinned)
         if divided:
             pieces = _pieces_by_passage(readable, self._breaks)
             return pieces.groupBy(*PASSAGE_KEY).agg(joined_text().alias("text"))
+        if tasks:
+            readable = readable.repartition(tasks, *OBJECT_KEY)
         texts = readable.groupBy(*OBJECT_KEY).agg(joined_text().alias("text"))
         return texts.withColumn("passage", F.lit(0).cast("bigint"))
 

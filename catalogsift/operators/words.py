@@ -27,13 +27,16 @@ from catalogsift.sources.workspace import checkpoint, stash
 BM25_SATURATION = 1.2
 BM25_LENGTH_WEIGHT = 0.75
 
+# The text whose entries one task sorts. They take about six times as much memory.
+INDEX_SHARD_BYTES = 16 << 20
+
 
 class WordIndex:
     """A stored index from lower-case words to the objects that use them.
 
     The index is sharded by object, so no word is ever shuffled and the commonest one is spread as
     evenly as the texts are. Each file is sorted by a hash of the word, and a lookup reads only the
-    pages with that hash.
+    pages with that hash. More text makes more shards, not larger ones.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -43,9 +46,11 @@ class WordIndex:
 
     def build(self, definitions: DataFrame) -> None:
         """Index every run of letters, digits and underscores, replacing an earlier index."""
+        (size,) = definitions.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+        cores = definitions.sparkSession.sparkContext.defaultParallelism
         self._table.replace(
             Passages(definitions)
-            .words(Tokenizer(IDENTIFIER_CHARS))
+            .words(Tokenizer(IDENTIFIER_CHARS), max(cores, size // INDEX_SHARD_BYTES + 1))
             .withColumnRenamed("uses", "occurrences")
             .withColumn("word_hash", F.hash("word"))
             .sortWithinPartitions("word_hash")

@@ -148,6 +148,17 @@ def test_the_word_index_is_replaced_and_answers_alone(spark, shop, tmp_path):
     assert all(str(tmp_path) in file for file in found.inputFiles())
 
 
+def test_more_text_makes_more_shards_of_the_word_index(spark, catalog_of, tmp_path, monkeypatch):
+    monkeypatch.setattr("catalogsift.operators.words.INDEX_SHARD_BYTES", 400, raising=False)
+    rows = [("shop", n, 1, f"lock word{n:04}") for n in range(1200)]
+    index = WordIndex(spark, tmp_path)
+    index.build(catalog_of(catalog_definitions=rows).definitions)
+    shards = index.entries().select(F.input_file_name().alias("file"))
+    sizes = [row["count"] for row in shards.groupBy("file").count().collect()]
+    assert sum(sizes) == 2400 and max(sizes) < 120
+    assert index.lookup(["lock"]).count() == 1200
+
+
 def test_terms_that_occur_nowhere_change_no_score(shop):
     many = ["dead", "LOCK", *("z" * length for length in range(1, 40))]
     expected = rows_of(relevance_scores(shop.definitions, ["dead", "lock"]))
