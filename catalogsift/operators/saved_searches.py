@@ -209,11 +209,18 @@ def _offer(
 
 
 def _results(offered: DataFrame, entity: Sequence[str]) -> DataFrame:
+    """Each entity that satisfies its search, with the keywords that it has ``matched``.
+
+    A window sorts each row once. An aggregate that collects would sort it twice, and hold the
+    entity in both key and value.
+    """
+    alike = Window.partitionBy("home", "search_id", *entity).orderBy("place")
+    whole = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = {"held": F.collect_set("keyword").over(whole), "number": F.row_number().over(alike)}
     matched, score = _in_report_order("held"), F.size("held")
     return (
-        offered.groupBy("home", "search_id", *entity, "needed")
-        .agg(F.collect_set("keyword").alias("held"))
-        .where(score >= F.col("needed"))
+        offered.withColumns(marks)
+        .where((F.col("number") == 1) & (score >= F.col("needed")))
         .select("search_id", *entity, matched.alias("matched"), score.alias("score"))
     )
 

@@ -243,3 +243,13 @@ def test_objects_without_children_stay_out_of_the_lookup_of_parents(shop):
     objects = shop.objects.where("db = 'shop'").collect()
     expected = {row.object_id for row in objects} & {row.parent_object_id for row in objects}
     assert expected and {row.object_id for row in parents.objects.collect()} == expected
+
+
+def test_multiplied_hits_are_sorted_once_in_enough_tasks(shop, catalog_of, plan_of, monkeypatch):
+    monkeypatch.setattr(saved_searches, "VALUES_PER_TASK", 1)
+    saved = catalog_of(saved_searches=[(1, "detailed", ["dead"], None, None, None, None)])
+    plan = plan_of(run_searches(shop, saved.table("saved_searches"), ["detailed"])["detailed"])
+    assert "ObjectHashAggregate" not in plan
+    assert len(re.findall(r"\) Sort\nInput .*search_id", plan)) == 1
+    (tasks,) = re.findall(r"hashpartitioning\(home#\d+, (\d+)\)", plan)
+    assert int(tasks) > shop.objects.where("db = 'shop'").count()
