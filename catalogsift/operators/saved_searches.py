@@ -147,17 +147,20 @@ def run_searches(
     least = int(wants.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(least, values // VALUES_PER_TASK + 1)
 
+    def found_for(profile: str) -> DataFrame:
+        return found if len(profiles) == 1 else _wanted_by(profile, found, wants, catalog)
+
     def offer(hits: DataFrame, profile: str) -> DataFrame:
         together = _pool(profile) if pool_names else _ENTITY[profile]
         return _offer(hits, together, wants.where(F.col("profile") == profile), tasks)
 
     results = {}
     if FLAT in profiles:
-        offered = offer(shown_flat(found, catalog), FLAT)
+        offered = offer(shown_flat(found_for(FLAT), catalog), FLAT)
         results[FLAT] = _pooled_flat(offered) if pool_names else _results(offered, FLAT_ENTITY)
     if DETAILED in profiles:
         parents = _likely_parents(catalog, databases)
-        hits = shown_in_detail(found, catalog, include_system=True, parents=parents)
+        hits = shown_in_detail(found_for(DETAILED), catalog, include_system=True, parents=parents)
         if BROKER in sets:
             hits = hits.unionByName(detailed_hits(catalog, databases, keywords, [BROKER]))
         owner_type = F.when(F.col("set") == COLUMN, F.col("parent_type")).otherwise(F.col("type"))
@@ -186,6 +189,13 @@ def _wanted_hits(catalog: Catalog, searches: DataFrame) -> DataFrame:
     )
 
 
+def _wanted_by(profile: str, found: DataFrame, wants: DataFrame, catalog: Catalog) -> DataFrame:
+    """The hits that one profile wants. Its databases also narrow the objects that they join."""
+    own = wants.where(F.col("profile") == profile)
+    databases = DatabaseScope(catalog.databases.join(own, "db", "left_semi"))
+    return databases.restrict(found).join(own, _WANTED, "left_semi")
+
+
 def _likely_parents(catalog: Catalog, databases: DatabaseScope) -> Catalog:
     """The catalog without most objects that have no child, unless its objects never move anyway."""
     if catalog.hubs is not None:

@@ -253,3 +253,19 @@ def test_multiplied_hits_are_sorted_once_in_enough_tasks(shop, catalog_of, plan_
     assert len(re.findall(r"\) Sort\nInput .*search_id", plan)) == 1
     (tasks,) = re.findall(r"hashpartitioning\(home#\d+, (\d+)\)", plan)
     assert int(tasks) > shop.objects.where("db = 'shop'").count()
+
+
+def test_a_profile_looks_up_only_the_hits_that_it_wants(shop, catalog_of, monkeypatch):
+    looked_up, shown_flat = [], saved_searches.shown_flat
+
+    def record(found, catalog):
+        looked_up.extend(found.collect())
+        return shown_flat(found, catalog)
+
+    monkeypatch.setattr(saved_searches, "shown_flat", record)
+    searches = [
+        (1, "flat", ["lock"], None, None, None, "audit"),
+        (2, "detailed", ["dead", "lock"], None, "both", None, None),
+    ]
+    run_searches(shop, catalog_of(saved_searches=searches).table("saved_searches"))
+    assert [(row.db, row.object_id, row.keyword) for row in looked_up] == [("audit", 10, "lock")]
