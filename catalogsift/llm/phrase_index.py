Sort the postings of benchmark_overlap in bounded segments

Symptom: benchmark_overlap spilled to disk while it built its phrase index.
Evidence: Each task sorted all postings of its input partition; over 0.51 GB that one stage held up to 369 MB in a task and made all 803 MB of spill.
Fix: Keep a segment under about 16 MiB of text. Up to three tasks read a partition and each keep their share; larger partitions are shuffled into as many as the text needs.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 941 -> 750 s, shuffle 0.24 -> 0.92 GB, spill 1.17 -> 0.00 GB, read 1.85 -> 2.59 GB, longest task 46 -> 14 s, peak JVM execution memory of a task 738 -> 467 MB; at 6 GB of input CPU 4947 -> 4201 s, shuffle 3.98 -> 11.01 GB, spill 14.02 -> 0.00 GB, read 18.32 -> 25.74 GB, longest task 84 -> 18 s, peak JVM execution memory of a task 738 -> 302 MB; with hot keys, at 0.6 GB of input CPU 526 -> 500 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.99 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 570 -> 349 MB.

@@ -1,5 +1,6 @@
 """A positional inverted index of a corpus, built and searched with DataFrame operations only."""
 
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +15,11 @@ from catalogsift.sources.workspace import stash
 
 TERM = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
+# The postings of so much text are sorted in about 300 MB.
+MAX_SEGMENT_BYTES = 16 << 20
+# A shuffle reads, writes and rereads the text, so it pays only in place of more reads than that.
+_MAX_READS = 3
+
 # Terms are stored, and looked up, by so many leading bits of their hash.
 _BUCKET_BITS = 12
 # Enough for the terms of one phrase, and few enough to leave a scan of all postings fast.
@@ -61,9 +67,9 @@ class PhraseIndex:
     ) -> Self:
         """Index every word of every row, and keep the index in a new ``folder`` if one is named.
 
-        By default a segment is made of each partition where it lies, and sorting it takes all the
-        memory that a task can get. With ``segment_bytes``, the text is first dealt out in about
-        such portions, which costs a shuffle of it and keeps every sort small.
+        By default a segment is made of each partition, or of a part of it if any has more than
+        `MAX_SEGMENT_BYTES` of text, so the rows are read repeatedly. With ``segment_bytes``, the
+        text is always dealt out in about such portions, which costs a shuffle of it.
 
         Each row is a document of its own, whatever its id and however often it comes. A null text
         has no words, and one of any length is indexed whole. Other columns are ignored, and an
@@ -76,7 +82,9 @@ class PhraseIndex:
             rows.write.parquet(f"{folder}/{name}", compression="zstd")
             return rows.sparkSession.read.parquet(f"{literal_path(folder)}/{name}")
 
-        if segment_bytes is not None:
+        if segment_bytes is None:
+            documents = _in_small_partitions(documents.select("doc_id", "text"))
+        else:
             (size,) = documents.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
             documents = documents.select("doc_id", "text").repartition(size // segment_bytes + 1)
         numbered = documents.select(
@@ -145,6 +153,24 @@ class _Lookup:
         return self.screen.possible(rows.where(self.in_buckets))
 
 
+def _in_small_partitions(documents: DataFrame) -> DataFrame:
+    """The same rows, with at most about `MAX_SEGMENT_BYTES` of text in a partition.
+
+    If a few parts will do, each is a task that reads the partition and keeps its own share, so no
+    text goes to disk. Larger partitions are dealt out by a shuffle.
+    """
+    size = F.sum(F.octet_length("text")).alias("size")
+    sizes = documents.groupBy(F.spark_partition_id()).agg(size)
+    total, largest = sizes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
+    parts = largest // MAX_SEGMENT_BYTES + 1
+    if parts == 1:
+        return documents
+    if parts > _MAX_READS:
+        return documents.repartition(total // MAX_SEGMENT_BYTES + 1)
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))
+    return reduce(DataFrame.union, (documents.where(part == number) for number in range(parts)))
+
+
 def _bucket(term: Column | str) -> Column:
     return F.shiftright(F.hash(term), 32 - _BUCKET_BITS)
 

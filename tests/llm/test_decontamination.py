@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from catalogsift.llm import phrase_index
 from catalogsift.llm.decontamination import drop_contaminated, find_contamination
 from catalogsift.llm.phrase_index import PhraseIndex
 from tests.llm import brute_force
@@ -87,6 +88,33 @@ def test_one_phrase_reads_a_small_share_of_a_stored_index(metered, tmp_path):
     assert read < 0.2 * stored_bytes(tmp_path)
 
 
+@pytest.mark.parametrize(("parts", "is_shuffled"), [(3, False), (8, True)])
+def test_a_large_partition_is_sorted_in_parts(spark, tmp_path, monkeypatch, parts, is_shuffled):
+    rows = [(number, prose(number, 40)) for number in range(400)]
+    rows += [(number, prose(0, 40)) for number in range(400)]
+    rows += [(None, prose(number, 40)) for number in range(400)]
+    rows += [(1, None), (1, None), (2, ""), (None, None), (3, "?!")]
+    documents_of(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/documents")
+    documents = spark.read.parquet(f"{tmp_path}/documents")
+    whole = PhraseIndex.build(documents)
+
+    size = sum(len((text or "").encode()) for _, text in rows)
+    monkeypatch.setattr(phrase_index, "MAX_SEGMENT_BYTES", size // parts + 1)
+    index = PhraseIndex.build(documents, f"{tmp_path}/index")
+    stored = spark.read.parquet(f"{tmp_path}/index/postings")
+    segments = [count for _, count in stored.groupBy("_metadata.file_path").count().collect()]
+    assert len(segments) == parts and max(segments) < 1.25 * sum(segments) / parts
+    plan = phrase_index._in_small_partitions(documents)._jdf.queryExecution().executedPlan()
+    assert ("Exchange" in plan.toString()) == is_shuffled
+
+    def entries(built):
+        joined = built.documents.join(built.postings, "doc", "left")
+        return bag(joined, "key", "n_words", "term", "position")
+
+    assert entries(index) == entries(whole)
+    assert bag(index.lexicon, "term", "count") == bag(whole.lexicon, "term", "count")
+
+
 def test_only_exact_passages_get_a_row_dropped(spark):
     item = prose(1, 12).split()
     reworded = " ".join([*item[:6], "really", *item[6:]])
