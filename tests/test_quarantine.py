@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from catalogsift.plans.snapshots import snapshot_folders_load
 from catalogsift.sources.exports import stacked_table
 from catalogsift.sources.quarantine import MALFORMED, MISTYPED, load_sound_lines, quarantine_table
+from tests.measuring import bytes_read_by
 
 TABLE = "catalog_definitions"
 SOUND = {
@@ -55,6 +56,23 @@ def test_every_line_is_loaded_or_kept_as_it_stood(spark, tmp_path):
     assert all(row.db == "007" and row.file.endswith("db=007/part.json") for row in kept)
 
 
+def test_the_files_are_read_once_and_nothing_stays_cached(metered, tmp_path):
+    padded = b'{"object_id":1,"seq":1,"text":"ab"}' + b" " * 2000
+    content = b"\n".join([*[padded] * 1000, *SOUND, *BAD, *BAD])
+    (tmp_path / TABLE / "db=shop").mkdir(parents=True)
+    (tmp_path / TABLE / "db=shop" / "part.json").write_bytes(content)
+    cached = metered.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+
+    def load():
+        return load_sound_lines(metered, str(tmp_path), f"{tmp_path}/stacked", [TABLE]).collect()
+
+    counts, read = bytes_read_by(metered, load)
+    assert list(map(tuple, counts)) == [(TABLE, "shop", 1038, 1004, 20, 14, 2005)]
+    assert len(content) <= read < 1.5 * len(content)
+    assert set(cached()) <= before
+
+
 def test_an_export_that_is_missing_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="does not exist"):
         load_sound_lines(spark, str(tmp_path), str(tmp_path / "stacked"), [TABLE])
