@@ -147,7 +147,5 @@ def _keyword_order() -> list[Column | str]:
 
 
 def _ranked(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``sort_rank``. Sort keys are computed once per row, not in every comparison."""
-    keys = {key if isinstance(key, str) else f"sort_key_{at}": key for at, key in enumerate(order)}
-    computed = {name: key for name, key in keys.items() if isinstance(key, Column)}
-    return rank_rows(rows.withColumns(computed), group, list(keys), "sort_rank").drop(*computed)
+    """Add ``sort_rank``."""
+    return rank_rows(rows, group, order, "sort_rank")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogsift.sources.workspace import checkpoint
+from catalogsift.sources.workspace import checkpoint, stash
 
 MIN_SALTS = 256
 
@@ -38,19 +38,25 @@ def with_rank(sliced: DataFrame, group: Sequence[str], order: Order, name: str)
     return ranked.join(offsets, part).withColumn(name, rank).drop("local_rank")
 
 
-def rank_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def rank_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """`with_rank` for rows that are not sliced yet, which then are shuffled only once.
 
     Rows are numbered where the range shuffle leaves them. Ties lie side by side there, so the
-    window that gives them one number moves nothing.
+    window that gives them one number moves nothing. Sort keys that are expressions become columns
+    only there, so they are neither shuffled nor computed in every comparison.
     """
-    keys, part = [*group, *order], [*group, "slice"]
+    named = {key if isinstance(key, str) else f"sort_key_{at}": key for at, key in enumerate(order)}
+    computed = {alias: key for alias, key in named.items() if isinstance(key, Column)}
+    keys, part = [*group, *named], [*group, "slice"]
     numbers = {"slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    numbered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(numbers)
-    placed = checkpoint(numbered.withColumn(name, F.min(name).over(Window.partitionBy(*keys))))
+    ranged = rows.repartitionByRange(*group, *order).withColumns(computed)
+    numbered = ranged.sortWithinPartitions(*keys).withColumns(numbers)
+    tied = numbered.withColumn(name, F.min(name).over(Window.partitionBy(*keys)))
+    placed = checkpoint(tied.drop(*computed))
     sizes = placed.groupBy(*part).agg(F.count("*").alias("count"), F.min(name).alias("first"))
     before = F.sum("count").over(Window.partitionBy(*group).orderBy("slice")) - F.col("count")
-    shifts = sizes.select(*part, (before + 1 - F.col("first")).alias("shift"))
+    # Unless Spark knows the size of the shifts beforehand, it shuffles all rows to meet them.
+    shifts = stash(sizes.select(*part, (before + 1 - F.col("first")).alias("shift")), "shifts")
     ranked = placed.join(shifts, part).withColumn(name, F.col(name) + F.col("shift"))
     return ranked.drop("slice", "shift")
 

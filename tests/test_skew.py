@@ -1,9 +1,12 @@
 """Rankings over slices, against a plain count of the rows that come before."""
 
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from catalogsift.operators import skew
 from catalogsift.operators.skew import rank_rows
 
 
@@ -22,3 +25,26 @@ def test_ranks_with_ties_nulls_and_a_hot_group(spark, count):
     ranked = rank_rows(scores, ["team"], ["score"], "rank").collect()
     assert len(ranked) == count
     assert set(map(tuple, ranked)) == {(*row, rank(*row)) for row in rows}
+
+
+def test_ranked_rows_are_shuffled_once_and_without_their_sort_keys(spark, monkeypatch, capsys):
+    checkpoint = skew.checkpoint
+
+    def explained(rows):
+        rows.explain("formatted")
+        return checkpoint(rows)
+
+    monkeypatch.setattr(skew, "checkpoint", explained)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    names = F.lit(["b", "A", None, "a", ""])[(F.col("id") % 5).cast("int")]
+    rows = session.range(5000).select((F.col("id") % 2).alias("team"), names.alias("name"))
+    ranked = rank_rows(rows, ["team"], [F.lower("name")], "rank")
+    (shuffled,) = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert re.findall(r"(\w+)#", shuffled) == ["team", "name"]
+    ranked.explain("formatted")
+    assert ") Exchange" not in capsys.readouterr().out
+
+    places = {None: 1, "": 501, "A": 1001, "a": 1001, "b": 2001}
+    counted = ranked.groupBy(*ranked.columns).count().collect()
+    assert set(counted) == {(team, *place, 500) for team in (0, 1) for place in places.items()}
