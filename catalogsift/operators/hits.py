@@ -19,7 +19,7 @@ from catalogsift.operators.entities import (
     join_parents,
 )
 from catalogsift.operators.matching import Keywords, match_keywords, match_name, match_text
-from catalogsift.sources.schemas import OBJECT_KEY
+from catalogsift.sources.schemas import NO_PARENT, OBJECT_KEY
 from catalogsift.sources.snapshot import Catalog
 
 # Where a hit lies; the detailed search reports this as ``set``.
@@ -133,12 +133,17 @@ def shown_in_detail(
     """`object_hits` as `DETAILED_ENTITY` and ``keyword``; a column's parent is its owner.
 
     A row repeats only if different objects are shown alike. ``parents`` is a smaller catalog to
-    look parents up in, if there is one that has them all.
+    look parents up in, if there is one that has them all. Only the hits in objects that have a
+    parent are shuffled to meet it.
     """
     hits = join_objects(found, catalog, "type_desc", "parent_object_id")
-    # A column has no use for its owner's parent, so that join key is free to spread a wide table.
-    hits = _relabel(hits, COLUMN, {"parent_object_id": F.xxhash64("object_id", "column_name")})
-    hits = join_parents(exclude_system_objects(hits, include_system), parents or catalog)
+    hits = exclude_system_objects(hits, include_system)
+    if parents is None or parents is catalog:
+        hits = _with_parents(hits, catalog)
+    else:
+        is_child = F.coalesce("parent_object_id", F.lit(NO_PARENT)) != NO_PARENT
+        in_children = _with_parents(hits.where(is_child), parents)
+        hits = in_children.unionByName(hits.where(~is_child), allowMissingColumns=True)
     as_name = {"object_name": display_name(F.col("type"), F.col("name"), F.col("object_name"))}
     as_column = {
         "object_name": F.col("column_name"),
@@ -150,6 +155,12 @@ def shown_in_detail(
     return hits.select(*DETAILED_ENTITY, "keyword")
 
 
+def _with_parents(hits: DataFrame, parents: Catalog) -> DataFrame:
+    # A column has no use for its owner's parent, so that join key is free to spread a wide table.
+    spread = _relabel(hits, COLUMN, {"parent_object_id": F.xxhash64("object_id", "column_name")})
+    return join_parents(spread, parents)
+
+
 def _set(number: int) -> Column:
     return F.lit(number).cast("tinyint").alias("set")
 

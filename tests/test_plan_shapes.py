@@ -10,8 +10,16 @@ from catalogsift import Catalog, search_detailed, search_flat
 from catalogsift.functions.collation import EXACT
 from catalogsift.operators import saved_searches, words
 from catalogsift.operators.databases import DatabaseScope, database_scope
-from catalogsift.operators.entities import column_directory, object_directory
-from catalogsift.operators.hits import BODY, DETAILED_ENTITY, detailed_hits, text_hits
+from catalogsift.operators.entities import column_directory, join_parents, object_directory
+from catalogsift.operators.hits import (
+    ALL_SETS,
+    BODY,
+    DETAILED_ENTITY,
+    detailed_hits,
+    object_hits,
+    shown_in_detail,
+    text_hits,
+)
 from catalogsift.operators.matching import keyword_list, keyword_table, match_name
 from catalogsift.operators.mentions import column_users, object_mentions
 from catalogsift.operators.occurrences import top_users
@@ -245,6 +253,42 @@ def test_objects_without_children_stay_out_of_the_lookup_of_parents(shop):
     assert expected and {row.object_id for row in parents.objects.collect()} == expected
 
 
+def test_only_the_hits_in_children_look_up_a_parent(catalog_of, monkeypatch):
+    parent_of = {0: 0, 1: 0, 2: None, 3: 1, 4: 99, 5: 5, None: 1}
+    catalog = catalog_of(
+        catalog_databases=[("shop", "Latin1_General_CI_AS")],
+        catalog_schemas=[("shop", 1, "dbo")],
+        catalog_objects=[
+            ("shop", number, 1, parent, f"lock{number}", "U ", "USER_TABLE")
+            for number, parent in [*parent_of.items()] * 2
+        ],
+        catalog_columns=[("shop", number, name) for number in parent_of for name in ("lock", None)],
+        catalog_definitions=[("shop", number, 1, "lock") for number in parent_of] * 2,
+    )
+    databases = database_scope(catalog.databases)
+    found = object_hits(catalog, databases, keyword_list(["lock"]), ALL_SETS)
+    expected = Counter(shown_in_detail(found, catalog, True).collect())
+    looked_up = set()
+
+    def record(rows, parents):
+        looked_up.update(row.object_id for row in rows.collect())
+        return join_parents(rows, parents)
+
+    monkeypatch.setattr("catalogsift.operators.hits.join_parents", record)
+    parents = saved_searches._likely_parents(catalog, databases)
+    assert Counter(shown_in_detail(found, catalog, True, parents).collect()) == expected
+    assert expected.total() == 18 and looked_up == {3, 4, 5}
+
+
+def test_saved_searches_match_the_text_once(shop, catalog_of, capsys):
+    saved = catalog_of(saved_searches=[(1, "detailed", ["dead"], None, "both", None, None)])
+    results = run_searches(shop, saved.table("saved_searches"), ["detailed"])["detailed"]
+    assert {row.parent_object_name for row in results.collect()} >= {None, "dbo.orders"}
+    results.explain()
+    as_run = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^\]]*text#", as_run)) == 1
+
+
 def test_multiplied_hits_are_sorted_once_in_enough_tasks(shop, catalog_of, plan_of, monkeypatch):
     monkeypatch.setattr(saved_searches, "VALUES_PER_TASK", 1)
     saved = catalog_of(saved_searches=[(1, "detailed", ["dead"], None, None, None, None)])
